@@ -1,0 +1,36 @@
+"""Feeding archived rows to a streaming job, to reprocess history with the code that runs live."""
+
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from varve.scratch import scratch_path
+from varve.sources.raw import SCHEMAS, raw_path
+from varve.streaming.connectors import Folder
+
+# Keeps each micro-batch, and so the work that a crash can cost, bounded however large the archive is.
+BOUNDED_BATCHES = {"maxBytesPerTrigger": str(256 * 1024**3)}
+
+
+def archive_source(data_dir: str, name: str, bounded: bool = True) -> Folder:
+    """Stream a raw table from where it lies, in no particular order; unless ``bounded``, as a single batch."""
+    # A stream must be given a folder or a pattern, and as a pattern the path may also be a single file.
+    pattern = raw_path(data_dir, f"{{{name}}}")
+    return Folder(pattern, schema=SCHEMAS[name], options=BOUNDED_BATCHES if bounded else {})
+
+
+def replay_in_order(archive: DataFrame, time: str, portions: int) -> Iterator[Folder]:
+    """Deliver an archive to a new folder in portions of about equal size, and yield the folder after each.
+
+    No row comes in an earlier portion than one with an earlier ``time``; rows without one come first.
+    """
+    topic = Folder(scratch_path(archive.sparkSession, "topic"), schema=archive.schema.toDDL())
+    fractions = [number / portions for number in range(1, portions + 1)]
+    ends = archive.agg(F.percentile_approx(time, fractions).cast("array<string>")).first()[0] or []
+    portion = F.lit(0)
+    for end in ends[:-1]:
+        portion += F.when(F.col(time) > F.lit(end).cast(archive.schema[time].dataType), 1).otherwise(0)
+    for number in range(portions):
+        archive.where(portion == number).write.parquet(topic.path, mode="append")
+        yield topic
