@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 ONE_DAY = timedelta(days=1)
 
 # How messages spell an instant, as in 2023-03-31T08:05:09.123Z.
-UTC_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
 UTC_SHAPE = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{3}Z\z"
 
 
@@ -42,13 +41,15 @@ def period_spine(first: Column, last: Column, step: int = 1) -> Column:
 
 
 def parse_utc(text: Column) -> Column:
-    """Read an instant spelled as ``UTC_FORMAT``; other shapes and impossible dates give null."""
+    """Read an instant of ``UTC_SHAPE``; other shapes and impossible dates give null."""
     return F.when(text.rlike(UTC_SHAPE), text.try_cast("timestamp_ltz"))
 
 
 def format_utc(instant: Column | str) -> Column:
-    """Spell an instant as ``UTC_FORMAT``."""
-    return F.date_format(utc_clock(instant), UTC_FORMAT)
+    """Spell an instant in ``UTC_SHAPE``. ``date_format`` would go through the session's time zone."""
+    text = utc_clock(instant).cast("string")
+    milliseconds = F.rpad(text.substr(21, 3), 3, "0")
+    return F.concat(text.substr(1, 10), F.lit("T"), text.substr(12, 8), F.lit("."), milliseconds, F.lit("Z"))
 
 
 def utc_clock(instant: Column | str) -> Column:

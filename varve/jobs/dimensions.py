@@ -61,8 +61,12 @@ def backfill_players(player_seasons: DataFrame, target: str, first_season: int,
     """Replace the players table with every season's snapshot, after checking the snapshots' key."""
     observations = observe_seasons(player_seasons.where(F.col("season") >= first_season))
     snapshots = cumulate_backfill(observations, PLAYERS, last_season, static_rule="greatest")
-    require_key(snapshots, [*PLAYERS.keys, PLAYERS.snapshot], target)
-    replace_table(snapshots, target, Layout((PLAYERS.snapshot,)))
+    _replace_snapshots(snapshots, PLAYERS, target)
+
+
+def backfill_actors(actor_films: DataFrame, target: str, last_year: int) -> None:
+    """Replace the actors table with every year's snapshot, after checking the snapshots' key."""
+    _replace_snapshots(cumulate_backfill(observe_films(actor_films), ACTORS, last_year), ACTORS, target)
 
 
 def load_players(player_seasons: DataFrame, target: str, season: int, rebuild: bool = False) -> None:
@@ -96,6 +100,11 @@ def load_actor_history(actors: DataFrame, target: str, year: int, rebuild: bool
     _load_history(actors, ACTOR_STATUS, target, year, rebuild)
 
 
+def _replace_snapshots(snapshots: DataFrame, dimension: Dimension, target: str) -> None:
+    require_key(snapshots, [*dimension.keys, dimension.snapshot], target)
+    replace_table(snapshots, target, Layout((dimension.snapshot,)))
+
+
 def _load_snapshot(observed: DataFrame, dimension: Dimension, target: str, period: int, rebuild: bool) -> None:
     table = SnapshotTable(observed.sparkSession, target, dimension.snapshot)
     if rebuild:

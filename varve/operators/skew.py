@@ -11,9 +11,12 @@ from varve.session import shuffle_width
 
 SLICES = "_slices"
 
-# Session setting: a key is not worth cutting into slices that stand for fewer rows than this.
-MIN_SLICE_ROWS = "spark.varve.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 10_000
+# Session setting: a key that leads to no more rows than this is never worth cutting into slices.
+MIN_HOT_ROWS = "spark.varve.minHotRows"
+DEFAULT_MIN_HOT_ROWS = 10_000
+
+# Slices are hashed to tasks and some collide, so each is kept well below a task's share.
+SLICES_PER_SHARE = 4
 
 
 def hot_keys(df: DataFrame, keys: Sequence[str], exponent: int = 1) -> DataFrame | None:
@@ -24,11 +27,12 @@ def hot_keys(df: DataFrame, keys: Sequence[str], exponent: int = 1) -> DataFrame
     whatever the size of the input. It is ``None`` if no key is hot.
     """
     spark = df.sparkSession
-    floor = int(spark.conf.get(MIN_SLICE_ROWS, str(DEFAULT_MIN_SLICE_ROWS)))
+    floor = int(spark.conf.get(MIN_HOT_ROWS, str(DEFAULT_MIN_HOT_ROWS)))
     work = df.groupBy(*keys).agg(F.pow(F.count("*"), exponent).alias("_work"))
     share = work.agg(F.greatest(F.sum("_work") / shuffle_width(spark), F.lit(floor))).scalar()
-    slices = F.ceil(F.pow(F.col("_work") / share, 1 / exponent)).cast("int")
-    hot = materialize(work.select(*keys, slices.alias(SLICES)).where(F.col(SLICES) > 1))
+    shares = work.select(*keys, (F.col("_work") / share).alias("_shares")).where("_shares > 1")
+    slices = F.ceil(F.pow(F.col("_shares") * SLICES_PER_SHARE, 1 / exponent)).cast("int")
+    hot = materialize(shares.select(*keys, slices.alias(SLICES)))
     return None if hot.isEmpty() else hot
 
 
