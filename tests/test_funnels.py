@@ -2,7 +2,10 @@ import random
 from collections import defaultdict
 from itertools import product
 
+import pytest
+
 from tests.support import day, frame, hit, in_order, raw, rows
+from varve.operators import funnels
 from varve.operators.funnels import later_page_counts, page_conversion
 from varve.operators.trends import fill_calendar, rolling_sums
 
@@ -29,14 +32,16 @@ def test_only_a_strictly_later_goal_on_the_same_day_converts(spark):
     assert rows(page_conversion(hits, "/goal", min_hits=1, count_exits=True)) == [("/", 3, 1, 1 / 3)]
 
 
-def test_later_page_counts_equal_pairing_every_two_hits(spark, as_if_large):
+@pytest.mark.parametrize("hits_per_slot", [7, 10_000])
+def test_later_page_counts_equal_pairing_every_two_hits(spark, as_if_large, monkeypatch, hits_per_slot):
+    monkeypatch.setattr(funnels, "HITS_PER_SLOT", hits_per_slot)
     chance = random.Random(8)
     # A crawler makes most hits, and many hits share a second or an instant.
     visits = [
         hit(
             chance.choice([1, 1, 1, 1, 2, 3]),
             chance.choice([1, 2]),
-            chance.choice([0, 59, 60, 3600, 86399]) + chance.choice([0, 0.000001, 0.5, 0.999999]),
+            chance.choice([0, 59, 60, 3600, 43200, 86399]) + chance.choice([0, 0.000001, 0.5, 0.999999]),
             url=f"/{chance.randrange(12)}",
         )
         for _ in range(500)

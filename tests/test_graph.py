@@ -13,6 +13,7 @@ from varve.jobs.graph import (
     rebuild_graph,
     rebuild_team_vertices,
 )
+from varve.operators import components
 from varve.operators.components import group_components
 from varve.operators.quality import ConstraintError
 from varve.plans.games import BOX_SCORES
@@ -100,7 +101,9 @@ def components_by_merging_sets(memberships):
     return in_order((member, min(peers), len(peers)) for member, peers in component.items())
 
 
-def test_components_of_a_long_chain_a_hub_and_loners(spark):
+@pytest.mark.parametrize("remnant_links", [0, 1000])
+def test_components_of_a_long_chain_a_hub_and_loners(spark, monkeypatch, remnant_links):
+    monkeypatch.setattr(components, "REMNANT_LINKS", remnant_links)
     chance = random.Random(9)
     chain = [(link + end, f"link {link}") for link in range(150) for end in (0, 1)]
     hub = [(member, f"spoke {spoke}") for spoke in range(1001, 1100) for member in (2**62, spoke)]

@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ONE_DAY = timedelta(days=1)
+DAY_MICROS = 86_400_000_000
 
 # How messages spell an instant, as in 2023-03-31T08:05:09.123Z.
 UTC_SHAPE = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{3}Z\z"
@@ -26,6 +27,12 @@ def on_day(time: str, day: date) -> Column:
     return between_days(time, day, day)
 
 
+def micros_of_day(time: str) -> Column:
+    """The microseconds that the clock shows since midnight."""
+    since_midnight = F.col(time).cast("timestamp_ntz") - F.to_date(time).cast("timestamp_ntz")
+    return (since_midnight * 1_000_000).cast("bigint")
+
+
 def week_start(day: Column) -> Column:
     """The Monday of a date's week."""
     return F.date_sub(day, F.weekday(day))

@@ -36,8 +36,8 @@ COMPLETE_THROUGH = "varve.complete_through"
 def browser_days(hits: DataFrame, devices: DataFrame) -> DataFrame:
     """The days on which each user used each browser. Hits of unlisted devices are left out."""
     browsers = devices.select("device_id", "browser_type").fillna("unknown").distinct()
-    days = hits.select("user_id", "device_id", F.to_date("event_time").alias("event_time")).dropna().distinct()
-    return join_dimension(days, browsers, ["device_id"])
+    days = hits.select("user_id", "device_id", F.to_date("event_time").alias("event_time")).dropna()
+    return join_dimension(days.distinct(), browsers, ["device_id"], skewed_like=days)
 
 
 def load_user_datelists(

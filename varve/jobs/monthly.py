@@ -19,7 +19,7 @@ from varve.operators.reduced import (
     reduce_backfill,
     reduce_step,
 )
-from varve.sources.tables import Layout, SnapshotTable, overwrite_partition, overwrite_rows
+from varve.sources.tables import Layout, SnapshotTable, overwrite_partition, overwrite_rows, read_partition
 
 PARTITION = "date_partition"
 FIRST_DAYS = ("num_hits_first_day", "num_hits_second_day", "num_hits_third_day")
@@ -68,17 +68,12 @@ def _load_in_place(
     hits: DataFrame, fact: ReducedFact, target: str, day: date, labels: dict[str, str], rebuild: bool
 ) -> None:
     """Rewrite only the partition of the day's month and ``labels``, once its arrays prove equally long."""
-    spark = hits.sparkSession
     partition = {MONTH: day.replace(day=1)} | labels
     if rebuild:
         months = reduce_backfill(hits, fact, day)
         labelled = months.withColumns({column: F.lit(value) for column, value in labels.items()})
         overwrite_rows(labelled, target, Layout(tuple(partition)))
         return
-    month, days_loaded = None, 0
-    if spark.catalog.tableExists(target):
-        month = spark.table(target)
-        for column, value in partition.items():
-            month = month.where(F.col(column) == value)
-        days_loaded = common_length(month, fact)
+    month = read_partition(hits.sparkSession, target, partition)
+    days_loaded = 0 if month is None else common_length(month, fact)
     overwrite_partition(reduce_step(month, hits, fact, day, days_loaded), target, partition)

@@ -6,16 +6,20 @@ on a long chain, and each works on a smaller graph than the one before. See Bög
 "In-database connected component analysis" (ICDE 2020).
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varve.operators.joins import join_dimension
-from varve.scratch import stage
+from varve.scratch import materialize, stage
 
 ENDS = ("vertex", "neighbour")
 
+# A graph that has contracted to this few links is finished in one task, which saves many tiny passes.
+REMNANT_LINKS = 50_000
+
 
 def group_components(memberships: DataFrame, member: str, group: Sequence[str]) -> DataFrame:
     """Find the members that are connected through chains of shared groups.
@@ -24,13 +28,13 @@ def group_components(memberships: DataFrame, member: str, group: Sequence[str])
     A row with a null in ``group`` connects nobody. Members are linked to one member of each of their
     groups instead of to each other, so a group costs no more links than it has rows.
     """
-    memberships = stage(memberships.select(F.col(member).alias("vertex"), *group))
+    memberships = materialize(memberships.select(F.col(member).alias("vertex"), *group))
     grouped = memberships.dropna()
     anchors = grouped.groupBy(*group).agg(F.min("vertex").alias("neighbour"))
-    links = join_dimension(grouped, anchors, group).select(*ENDS)
+    links = _tidy(join_dimension(grouped, anchors, group))
 
     everyone = memberships.select("vertex", F.col("vertex").alias("label")).distinct()
-    labels = stage(_relabel(everyone, _contract(links)))
+    labels = materialize(_relabel(everyone, _contract(links)))
     components = labels.groupBy("label").agg(
         F.min("vertex").alias("component_id"), F.count("*").alias("component_size")
     )
@@ -39,16 +43,12 @@ def group_components(memberships: DataFrame, member: str, group: Sequence[str])
     )
 
 
-def _contract(links: DataFrame, seed: int = 0) -> DataFrame | None:
+def _contract(links: DataFrame, seed: int = 0) -> DataFrame:
     """Map the vertices of ``links`` to a ``label`` that is common to their component and to no other.
 
     Every pass is written to the shared folder, so a lost executor costs part of one pass. The joins
     read straight from those files, which lets adaptive execution split the links of a hub.
     """
-    links = links.where("vertex != neighbour").select(F.least(*ENDS), F.greatest(*ENDS)).toDF(*ENDS)
-    links = stage(links.distinct())
-    if links.isEmpty():
-        return None
 
     def rank(name: str) -> Column:
         return F.xxhash64(F.lit(seed), name)
@@ -58,12 +58,40 @@ def _contract(links: DataFrame, seed: int = 0) -> DataFrame | None:
     merges = stage(offers.groupBy("vertex").agg(F.min_by("label", rank("label")).alias("label")))
     for end in ENDS:
         links = links.join(merges.toDF(end, "label"), end).drop(end).withColumnRenamed("label", end)
-    return _relabel(merges, _contract(links, seed + 1))
+    links = _tidy(links)
+    is_remnant = links.count() <= REMNANT_LINKS
+    return _relabel(merges, _finish(links) if is_remnant else _contract(links, seed + 1))
+
+
+def _tidy(links: DataFrame) -> DataFrame:
+    """Store each link between two different vertices once."""
+    proper = links.where("vertex != neighbour")
+    return stage(proper.select(F.least(*ENDS), F.greatest(*ENDS)).toDF(*ENDS).distinct())
+
+
+def _finish(remnant: DataFrame) -> DataFrame:
+    """Label the vertices of at most ``REMNANT_LINKS`` links by union-find."""
+
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parent, schema = {}, None
+
+        def root(vertex):
+            while parent.setdefault(vertex, vertex) != vertex:
+                parent[vertex] = parent[parent[vertex]]
+                vertex = parent[vertex]
+            return vertex
+
+        for batch in batches:
+            schema = batch.schema
+            for vertex, neighbour in zip(*batch.to_pydict().values()):
+                parent[root(vertex)] = root(neighbour)
+        if parent:
+            yield pa.record_batch([list(parent), [root(vertex) for vertex in parent]], schema)
+
+    return remnant.coalesce(1).mapInArrow(label, remnant.schema).toDF("vertex", "label")
 
 
-def _relabel(labels: DataFrame, later: DataFrame | None) -> DataFrame:
+def _relabel(labels: DataFrame, later: DataFrame) -> DataFrame:
     """Follow each label through a ``later`` mapping; one that it lacks is final already."""
-    if later is None:
-        return labels
     joined = labels.join(later.toDF("label", "_later"), "label", "left")
     return joined.select("vertex", F.coalesce("_later", "label").alias("label"))

@@ -99,21 +99,19 @@ def cumulate_backfill(
         observations.where(period <= last)
         .groupBy(*dimension.keys)
         .agg(
-            F.min(period).alias("_debut"),
             F.sort_array(F.collect_list(dated(dimension.tier))).alias("_tiers"),
             F.sort_array(F.collect_list(dated(dimension.history)))["value"].alias("_entries"),
             *gathered,
         )
     )
-    start = F.greatest("_debut", F.lit(first))
-    unrolled = entities.withColumn(dimension.snapshot, period_spine(start, F.lit(last))).withColumn(
-        "_seen", F.size(F.filter("_tiers", lambda tier: tier["period"] <= snapshot))
-    )
-    latest = F.element_at("_tiers", F.col("_seen"))
-    return unrolled.select(
+    spans = entities.select("*", F.posexplode("_tiers").alias("_index", "_latest"))
+    latest, seen = F.col("_latest"), F.col("_index") + 1
+    holds_through = F.coalesce(F.get("_tiers", seen)["period"] - 1, F.lit(last))
+    periods = period_spine(F.greatest(latest["period"], F.lit(first)), holds_through)
+    return spans.withColumn(dimension.snapshot, periods).select(
         *dimension.keys,
         *shown,
-        F.flatten(F.slice("_entries", 1, F.col("_seen"))).alias(dimension.history),
+        F.flatten(F.slice("_entries", 1, seen)).alias(dimension.history),
         latest["value"].alias(dimension.tier),
         (snapshot - latest["period"]).alias(dimension.idle),
         (snapshot == latest["period"]).alias("is_active"),

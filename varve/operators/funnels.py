@@ -4,12 +4,16 @@ A hit is a distinct user, time and page. "Later" is strict, so hits at the same
 each other. Neither operator joins hits to hits, which would be quadratic for a crawler.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from varve.operators.joins import join_pairs, join_skewed
+from varve.functions.times import DAY_MICROS, micros_of_day, period_spine
+from varve.operators.joins import PIECES, join_pairs, join_skewed, with_piece_counts
 from varve.scratch import materialize
 
+# A user's day is cut into one equal slot of time for every this many hits.
+HITS_PER_SLOT = 5_000
+
 
 def page_conversion(
     events: DataFrame,
@@ -25,12 +29,12 @@ def page_conversion(
     Hits at the last instant of a user's day cannot be followed by anything, and are left out unless
     ``count_exits`` is set. Only pages with more than ``min_hits`` hits and some conversion are returned.
     """
-    hits = events.dropna(subset=[user, time]).select(user, time, page).distinct()
-    hits = hits.withColumn("_day", F.to_date(time))
-    days = hits.groupBy(user, "_day").agg(
+    dated = events.dropna(subset=[user, time]).select(user, time, page, F.to_date(time).alias("_day"))
+    hits = dated.distinct()
+    days = dated.groupBy(user, "_day").agg(
         F.max(time).alias("_last_hit"), F.max(F.when(F.col(page) == goal, F.col(time))).alias("_last_goal")
     )
-    placed = join_skewed(hits, days, [user, "_day"])
+    placed = join_skewed(hits, days, [user, "_day"], skewed_like=dated)
     if not count_exits:
         placed = placed.where(F.col(time) < F.col("_last_hit"))
     pages = placed.groupBy(page).agg(
@@ -48,70 +52,56 @@ def later_page_counts(
 
     Returns the page, ``later_<page>``, ``num_pairs`` and ``num_users``. The pairs of hits are counted
     without being formed: a user's hits on a page become one timeline, and two timelines are compared
-    in a single sweep. Only distinct pages meet, as the result demands.
+    in a single merge. Only distinct pages meet, as the result demands. A busy user's day is cut into
+    slots of time that are compared apart, each knowing only how many hits a page had before it.
     """
-    timelines = materialize(_timelines(events.dropna(subset=[user, time, page]), user, time, page))
-    earlier, later = F.col("left"), F.col("right")
-    meetings = join_pairs(timelines, [user, "_day", "_scope"], page, both_ways=True).where(
-        earlier["first"] < later["last"]
+    hits = events.dropna(subset=[user, time, page]).select(
+        user, page, F.to_date(time).alias("_day"), micros_of_day(time).alias("_tick")
     )
-    pages = [earlier[page].alias(page), later[page].alias(f"later_{page}")]
-    return meetings.groupBy(*pages).agg(
-        F.sum(_ordered_pairs(earlier, later)).alias("num_pairs"), F.count_distinct(user).alias("num_users")
+    slot = F.floor(F.col("_tick") / DAY_MICROS * F.col(PIECES)).cast("int")
+    ticks = F.collect_set("_tick")
+    timelines = materialize(
+        with_piece_counts(hits, [user, "_day"], HITS_PER_SLOT)
+        .groupBy(user, "_day", PIECES, slot.alias("_slot"), page)
+        .agg(
+            ticks.alias("ticks"),
+            F.size(ticks).cast("bigint").alias("hits"),
+            F.array_min(ticks).alias("first"),
+            F.array_max(ticks).alias("last"),
+        )
     )
-
-
-def _timelines(events: DataFrame, user: str, time: str, page: str) -> DataFrame:
-    """Per user and page, the ``marks`` (a tick and its hits) of each day and of each second.
-
-    Two hits either fall into different seconds, and are ordered by the day's timeline, or into the
-    same one, and are ordered by that second's. The clock thus bounds every timeline: at 86,400 marks
-    for a day (scope -1), and a million for a second (whose scope is its number in the day).
-    """
-    second = F.hour(time) * 3600 + F.minute(time) * 60 + F.second(time)
-    microsecond = (F.extract(F.lit("second"), time) % 1 * 1_000_000).cast("int")
-    seconds = events.groupBy(user, F.to_date(time).alias("_day"), page, second.alias("_scope")).agg(
-        F.collect_set(microsecond).alias("_ticks")
+    members = timelines.drop(PIECES).unionByName(_earlier_slots(timelines, [user, "_day", page]), True)
+    earlier, later = F.col("left"), F.col("right")
+    meetings = join_pairs(members, [user, "_day", "_slot"], page, both_ways=True)
+    ordered = meetings.where(later["ticks"].isNotNull() & (earlier["first"] < later["last"]))
+    return ordered.groupBy(earlier[page].alias(page), later[page].alias(f"later_{page}")).agg(
+        F.sum(_ordered_pairs(earlier, later)).alias("num_pairs"), F.count_distinct(user).alias("num_users")
     )
 
-    def mark(tick: Column, hits: Column) -> Column:
-        return F.struct(tick.alias("tick"), hits.cast("bigint").alias("hits"))
 
-    within_seconds = seconds.withColumns(
-        {
-            "first": F.array_min("_ticks"),
-            "last": F.array_max("_ticks"),
-            "hits": F.size("_ticks").cast("bigint"),
-            "marks": F.transform("_ticks", lambda tick: mark(tick, F.lit(1))),
-        }
-    ).drop("_ticks")
-    within_days = within_seconds.groupBy(user, "_day", page).agg(
-        F.min("_scope").alias("first"),
-        F.max("_scope").alias("last"),
-        F.sum("hits").alias("hits"),
-        F.collect_list(mark(F.col("_scope"), F.col("hits"))).alias("marks"),
+def _earlier_slots(timelines: DataFrame, keys: list[str]) -> DataFrame:
+    """For each slot of a day that was cut, a page's earlier hits as one timeline that ends before the day."""
+    in_order = Window.partitionBy(*keys).orderBy("_slot")
+    so_far = timelines.where(F.col(PIECES) > 1).select(
+        *keys,
+        F.sum("hits").over(in_order).alias("hits"),
+        (F.col("_slot") + 1).alias("_from"),
+        F.coalesce(F.lead("_slot").over(in_order), F.col(PIECES) - 1).alias("_through"),
     )
-    return within_seconds.unionByName(within_days.withColumn("_scope", F.lit(-1)))
+    slots = period_spine(F.col("_from"), F.col("_through")).alias("_slot")
+    return so_far.select(*keys, slots, "hits", F.lit(-1).alias("first"), F.lit(-1).alias("last"))
 
 
 def _ordered_pairs(earlier: Column, later: Column) -> Column:
-    """The number of pairs of a hit on the first timeline and a strictly later hit on the second."""
-
-    def tagged(timeline: Column, is_earlier: bool) -> Column:
-        side = F.lit(is_earlier).alias("is_earlier")
-        return F.transform(
-            timeline["marks"], lambda mark: F.struct(mark["tick"], side, mark["hits"].alias("hits"))
-        )
+    """The number of pairs of a hit on the first timeline and a strictly later hit on the second.
 
-    def tally(seen: Column, pairs: Column) -> Column:
-        return F.struct(seen.cast("bigint").alias("seen"), pairs.cast("bigint").alias("pairs"))
-
-    def advance(state: Column, mark: Column) -> Column:
-        return F.when(mark["is_earlier"], tally(state["seen"] + mark["hits"], state["pairs"])).otherwise(
-            tally(state["seen"], state["pairs"] + state["seen"] * mark["hits"])
-        )
-
-    # On equal ticks the later side sorts first, so that a tie makes no pair.
-    merged = F.sort_array(F.concat(tagged(earlier, True), tagged(later, False)))
-    swept = F.aggregate(merged, tally(F.lit(0), F.lit(0)), advance)["pairs"]
-    return F.when(earlier["last"] < later["first"], earlier["hits"] * later["hits"]).otherwise(swept)
+    Where the two overlap, this is the rank sum of the Mann-Whitney test: in the merged order, a later
+    hit's index counts the earlier hits ahead of it, plus the later hits ahead of it, which are known.
+    """
+    # The lowest bit tells the sides apart and sorts the later one first, so that a tie makes no pair.
+    odd = F.transform(earlier["ticks"], lambda tick: tick * 2 + 1)
+    even = F.transform(later["ticks"], lambda tick: tick * 2)
+    indexes = F.transform(F.sort_array(F.concat(odd, even)), lambda tick, index: index * (1 - tick % 2))
+    rank_sum = F.aggregate(indexes, F.lit(0).cast("bigint"), lambda total, index: total + index)
+    overlapping = rank_sum - F.shiftright(later["hits"] * (later["hits"] - 1), 1)
+    return F.when(earlier["last"] < later["first"], earlier["hits"] * later["hits"]).otherwise(overlapping)

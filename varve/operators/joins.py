@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZType, TimestampType
 
 from varve.operators.skew import SLICES, hot_keys, row_spread, with_slice_counts
+from varve.scratch import materialize
 from varve.session import shuffle_width
 
 PREVIOUS = "_previous"
 CURRENT = "_current"
+PIECES = "_pieces"
 
 # Session setting: the measured size up to which a dimension is broadcast.
 BROADCAST_BYTES = "spark.varve.broadcastBytes"
@@ -37,7 +39,12 @@ def fits_broadcast(df: DataFrame) -> bool:
 
 
 def join_dimension(
-    facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "inner", where: Column | None = None
+    facts: DataFrame,
+    dimension: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    where: Column | None = None,
+    skewed_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join facts to a dimension: by broadcast if it is measured to be small, else by ``join_skewed``.
 
@@ -45,19 +52,26 @@ def join_dimension(
     """
     if fits_broadcast(dimension):
         return _join(facts, F.broadcast(dimension), on, how, where)
-    return join_skewed(facts, dimension, on, how, where)
+    return join_skewed(facts, dimension, on, how, where, skewed_like)
 
 
 def join_skewed(
-    facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "inner", where: Column | None = None
+    facts: DataFrame,
+    dimension: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    where: Column | None = None,
+    skewed_like: DataFrame | None = None,
 ) -> DataFrame:
     """A shuffle join in which the facts of each hot key are cut into slices.
 
-    Only the dimension rows of hot keys are repeated, once per slice.
+    Only the dimension rows of hot keys are repeated, once per slice. Finding those keys takes a pass over
+    the facts. If they are costly to compute, pass the raw rows that they come from as ``skewed_like``:
+    only its key columns are read, and it affects the balance of the join but never its result.
     """
     if facts.isStreaming:
         facts, dimension = (side.withColumn(SLICES, F.lit(STREAM_SLICES)) for side in (facts, dimension))
-    elif (hot := hot_keys(facts, on)) is not None:
+    elif (hot := hot_keys(facts if skewed_like is None else skewed_like, on)) is not None:
         facts, dimension = (with_slice_counts(side, on, hot) for side in (facts, dimension))
     else:
         return _join(facts, dimension, on, how, where)
@@ -93,6 +107,13 @@ def join_pairs(df: DataFrame, group: Sequence[str], identity: str, both_ways: bo
     return pairs.select(*group, "left", "right")
 
 
+def with_piece_counts(df: DataFrame, keys: Sequence[str], rows_per_piece: int) -> DataFrame:
+    """Add ``PIECES``: into how many pieces a non-null key must be cut before its rows are gathered."""
+    sizes = df.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_piece).cast("int").alias(PIECES))
+    oversized = materialize(sizes.where(F.col(PIECES) > 1))
+    return join_dimension(df, oversized, keys, "left").fillna({PIECES: 1})
+
+
 def align(previous: DataFrame, current: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Put two inputs with unique, non-null keys side by side, one row per key that either holds.
 

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from varve.operators.joins import join_dimension
+from varve.operators.joins import PIECES, with_piece_counts
 
 LEVEL = "aggregation_level"
 
@@ -42,7 +42,6 @@ def collect_pages(df: DataFrame, keys: Sequence[str], member: str, name: str, pa
     ``df`` has one row per non-null key and member. A key with more members gets several rows, told apart
     by ``page``, so that no row and no task has to hold them all.
     """
-    sizes = df.groupBy(*keys).agg(F.ceil(F.count("*") / page_size).alias("_pages"))
-    marked = join_dimension(df, sizes.where("_pages > 1"), keys, "left")
-    page = F.zeroifnull(F.pmod(F.xxhash64(member), F.col("_pages"))).cast("int")
-    return marked.groupBy(*keys, page.alias("page")).agg(F.sort_array(F.collect_list(member)).alias(name))
+    page = F.pmod(F.xxhash64(member), F.col(PIECES)).cast("int").alias("page")
+    pages = with_piece_counts(df, keys, page_size).groupBy(*keys, page)
+    return pages.agg(F.sort_array(F.collect_list(member)).alias(name))

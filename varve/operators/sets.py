@@ -30,8 +30,9 @@ def dedupe(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) ->
 def dedupe_counting(df: DataFrame, keys: Sequence[str], merit: Sequence[Column | str]) -> DataFrame:
     """Keep each key's row of greatest ``merit``, nulls last, and count the key's rows as ``num_copies``.
 
-    A count over a window would gather all copies in one task; this aggregate combines them first.
+    The whole row settles remaining ties, so every run keeps the same copy. A count over a window would
+    gather all copies in one task; this aggregate combines them first.
     """
-    best = F.max_by(F.struct(*df.columns), F.struct(*merit))
+    best = F.max(F.struct(*merit, F.struct(*df.columns).alias("_row")))["_row"]
     groups = df.groupBy(*keys).agg(best.alias("_row"), F.count("*").alias("num_copies"))
     return groups.select("_row.*", "num_copies")

@@ -41,15 +41,14 @@ def _appearances(spark: SparkSession, data_dir: str) -> DataFrame:
     dates = games.groupBy("game_id").agg(F.min("game_date_est").alias("game_date"))
     details = read_raw(spark, data_dir, "game_details").dropna(subset=["game_id", "player_id"])
     points = details.groupBy("player_id", "game_id").agg(F.max("pts").alias("pts"))
-    return join_dimension(points, dates, ["game_id"])
+    return join_dimension(points, dates, ["game_id"], skewed_like=details)
 
 
 def game_details_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """One whole box score per game and player, that with most points, and the number of its copies."""
     details = read_raw(spark, data_dir, "game_details")
     lowest_team = F.bitwise_not("team_id")
-    # The whole row settles remaining ties, so that every run keeps the same copy.
-    return dedupe_counting(details, ["game_id", "player_id"], ["pts", lowest_team, F.struct("*")])
+    return dedupe_counting(details, ["game_id", "player_id"], ["pts", lowest_team])
 
 
 GAME_DETAILS_DEDUP_SQL = """
@@ -84,8 +83,10 @@ def scoring_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     seasons = games.groupBy("game_id").agg(F.max("season").alias("season"))
     winner = F.expr("CASE home_team_wins WHEN 1 THEN home_team_id WHEN 0 THEN visitor_team_id END")
     wins = games.select("game_id", winner.alias("team_id"), F.lit(True).alias("won")).dropna().distinct()
-    scores = box_scores(read_raw(spark, data_dir, "game_details")).select("game_id", "player_id", "team_id", "pts")
-    results = join_dimension(join_dimension(scores, seasons, ["game_id"]), wins, ["game_id", "team_id"], "left")
+    details = read_raw(spark, data_dir, "game_details")
+    scores = box_scores(details).select("game_id", "player_id", "team_id", "pts")
+    dated = join_dimension(scores, seasons, ["game_id"], skewed_like=details)
+    results = join_dimension(dated, wins, ["game_id", "team_id"], "left", skewed_like=details)
 
     # A player has one row per game but a team has many, so the team level goes through its games and is
     # folded afterwards. That counts a game and a win once without any distinct count.

@@ -190,7 +190,7 @@ def points_by_prior_class(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = read_raw(spark, data_dir, "game_details").select("game_id", "player_name", "pts").dropna()
     appearances = scored.groupBy("game_id", "player_name").agg(F.max("pts").alias("pts"))
     yearly = (
-        join_dimension(appearances, games, ["game_id"])
+        join_dimension(appearances, games, ["game_id"], skewed_like=scored)
         .groupBy("player_name", "season")
         .agg(F.count("*").alias("games"), F.sum("pts").alias("pts"))
     )

@@ -93,8 +93,10 @@ def traffic_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     one. ``traffic_week_over_week`` is the calendar version.
     """
     listings = read_raw(spark, data_dir, "devices").groupBy("device_id").agg(F.count("*").alias("weight"))
-    daily = _daily_traffic(join_dimension(read_raw(spark, data_dir, "web_events"), listings, ["device_id"]))
-    busy = period_shares(daily, SERIES, "event_date", "num_hits").where(F.col("series_total") > MIN_SERIES_HITS)
+    hits = read_raw(spark, data_dir, "web_events").select(*SERIES, "device_id", "event_time")
+    daily = _daily_traffic(join_dimension(hits.dropna(subset="referrer"), listings, ["device_id"]))
+    shares = period_shares(daily, SERIES, "event_date", "num_hits")
+    busy = shares.where(F.col("series_total") > MIN_SERIES_HITS)
     frames = {"weekly_rolling_count": (-6, 0), "previous_weekly_rolling_count": (-13, -6)}
     rolled = rolling_sums(busy, SERIES, "event_date", "num_hits", frames)
     return rolled.select(*daily.columns, *frames, "pct_of_month", "pct_of_total")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from varve.functions.times import ONE_DAY
 
 Period = int | date
+Partition = Mapping[str, Period | str]
 
 
 @dataclass(frozen=True)
@@ -74,29 +75,35 @@ def overwrite_rows(df: DataFrame, name: str, layout: Layout = Layout()) -> None:
     )
 
 
-def overwrite_partition(
-    df: DataFrame, name: str, partition: Mapping[str, Period | str], layout: Layout | None = None
-) -> None:
+def read_partition(spark: SparkSession, name: str, partition: Partition) -> DataFrame | None:
+    """The rows of one partition, or ``None`` if the table does not exist."""
+    if not spark.catalog.tableExists(name):
+        return None
+    rows = spark.table(name)
+    for column, value in partition.items():
+        rows = rows.where(F.col(column) == value)
+    return rows
+
+
+def overwrite_partition(df: DataFrame, name: str, partition: Partition, layout: Layout | None = None) -> None:
     """Make ``df`` the contents of one partition, which exists afterwards even if ``df`` is empty."""
     spark = df.sparkSession
-    rows = df.withColumns({column: F.lit(value) for column, value in partition.items()})
-    spec = ", ".join(f"`{column}` = :value{index}" for index, column in enumerate(partition))
-    arguments = {"name": name} | {f"value{index}": value for index, value in enumerate(partition.values())}
 
-    if _has_partition(spark, name, spec, arguments) and rows.isEmpty():
-        # Overwriting by rows would find no partition to replace and leave the stale one in place.
-        nothing = spark.createDataFrame([], rows.drop(*partition).schema)
-        statement = f"INSERT OVERWRITE IDENTIFIER(:name) PARTITION ({spec}) BY NAME SELECT * FROM {{rows}}"
-        spark.sql(statement, arguments, rows=nothing)
-    else:
-        overwrite_rows(rows, name, layout or Layout(tuple(partition)))
-    spark.sql(f"ALTER TABLE IDENTIFIER(:name) ADD IF NOT EXISTS PARTITION ({spec})", arguments)
+    def files() -> set[str]:
+        stored = read_partition(spark, name, partition)
+        return set() if stored is None else set(stored.inputFiles())
 
+    earlier_files = files()
+    rows = df.withColumns({column: F.lit(value) for column, value in partition.items()})
+    overwrite_rows(rows, name, layout or Layout(tuple(partition)))
 
-def _has_partition(spark: SparkSession, name: str, spec: str, arguments: dict) -> bool:
-    if not spark.catalog.tableExists(name):
-        return False
-    return bool(spark.sql(f"SHOW PARTITIONS IDENTIFIER(:name) PARTITION ({spec})", arguments).collect())
+    spec = ", ".join(f"`{column}` = :value{index}" for index, column in enumerate(partition))
+    arguments = {"name": name} | {f"value{index}": value for index, value in enumerate(partition.values())}
+    if not earlier_files:
+        spark.sql(f"ALTER TABLE IDENTIFIER(:name) ADD IF NOT EXISTS PARTITION ({spec})", arguments)
+    elif files() == earlier_files:
+        # Spark replaces only partitions that it has rows for, so an empty result left the old files.
+        spark.sql(f"TRUNCATE TABLE IDENTIFIER(:name) PARTITION ({spec})", arguments)
 
 
 @dataclass(frozen=True)
@@ -120,18 +127,22 @@ class SnapshotTable:
 
     def read(self, period: Period) -> DataFrame:
         """One period's snapshot, which must have been written."""
-        if period not in self._periods(like=period):
-            raise MissingSnapshot(f"{self.name} has no snapshot for {self.period_column} = {period}")
-        return self.spark.table(self.name).where(F.col(self.period_column) == period)
+        return self._read(period, self._periods(like=period))
 
     def before(self, period: Period) -> DataFrame | None:
         """The snapshot that ``period`` builds on, or ``None`` if the table's history starts with it.
 
         A skipped period is an error, since starting afresh after it would silently lose all history.
         """
-        if not any(stored < period for stored in self._periods(like=period)):
+        written = self._periods(like=period)
+        if not any(earlier < period for earlier in written):
             return None
-        return self.read(period - (ONE_DAY if isinstance(period, date) else 1))
+        return self._read(period - (ONE_DAY if isinstance(period, date) else 1), written)
+
+    def _read(self, period: Period, written: set[Period]) -> DataFrame:
+        if period not in written:
+            raise MissingSnapshot(f"{self.name} has no snapshot for {self.period_column} = {period}")
+        return self.spark.table(self.name).where(F.col(self.period_column) == period)
 
     def _periods(self, like: Period) -> set[Period]:
         if not self.spark.catalog.tableExists(self.name):
