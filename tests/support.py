@@ -36,7 +36,8 @@ def hit(user, day_number, second=0.0, **columns) -> dict:
 def rows(df: DataFrame, *columns) -> list[tuple]:
     """The rows as tuples in a fixed order, nulls last, with instants as readings of the UTC clock."""
     table = (df.select(*columns) if columns else df).toArrow()
-    arrays = [array.cast(pa.timestamp("us")) if pa.types.is_timestamp(array.type) else array for array in table]
+    zoneless = pa.timestamp("us")
+    arrays = [array.cast(zoneless) if pa.types.is_timestamp(array.type) else array for array in table]
     return in_order(zip(*[array.to_pylist() for array in arrays]))
 
 

@@ -20,7 +20,8 @@ def test_any_text_survives_a_trip_through_csv(spark, tmp_path, declared):
     texts = [None, "x" * 20_000, *map("".join, product(FRAGMENTS, repeat=3))]
     original = frame(spark, "first string, middle string, last string", [(text,) * 3 for text in texts])
     write_csv(original, str(tmp_path / "csv"))
-    assert rows(read_csv(spark, str(tmp_path / "csv"), original.schema if declared else None)) == rows(original)
+    schema = original.schema if declared else None
+    assert rows(read_csv(spark, str(tmp_path / "csv"), schema)) == rows(original)
 
 
 def test_typed_values_survive_a_trip_through_csv(spark, tmp_path):
@@ -44,8 +45,10 @@ def test_rejected_rows_keep_their_text_and_say_why(spark, database, tmp_path):
         "/anonymous,,,7,a.example,2023-03-01 10:00:00\n"
         "/broken,,one,7,,2023-03-01 10:00:00\n"
     )
-    (tmp_path / "devices.csv").write_text("device_id,browser_type,os_type,device_type\n7,fox,os,pad\n7,,os,pad\n")
-    joined = read_typed_hits(spark, str(tmp_path / "hits.csv"), str(tmp_path / "devices.csv"), f"{database}.bad")
+    (tmp_path / "devices.csv").write_text(
+        "device_id,browser_type,os_type,device_type\n7,fox,os,pad\n7,,os,pad\n"
+    )
+    joined = read_typed_hits(spark, f"{tmp_path}/hits.csv", f"{tmp_path}/devices.csv", f"{database}.bad")
     assert rows(joined, "user_id", "browser_type", "referrer", "url") == [(1, "FOX", "unknown", "")]
     assert rows(spark.table(f"{database}.bad_hits"), "user_id", "reasons") == [
         ("one", ["user_id is not a valid bigint", "host is missing"])
@@ -76,5 +79,6 @@ def test_inferred_scan_recovers_the_types_and_counts_of_the_source(spark, rough_
     for table in ("arena_matches", "match_details"):
         for ordinal, (name, kind) in enumerate(read_raw(spark, rough_dir, table).dtypes, start=1):
             counts = f"SELECT count(*), count(*) - count({name}), count(DISTINCT {name}) FROM {table}"
-            expected.append((table, name, ordinal, kinds.get(kind, kind), *run_sql(rough_dir, counts).fetchone()))
+            figures = run_sql(rough_dir, counts).fetchone()
+            expected.append((table, name, ordinal, kinds.get(kind, kind), *figures))
     assert rows(csv_inferred_scan(spark, rough_dir)) == sorted(expected)

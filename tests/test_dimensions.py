@@ -82,7 +82,8 @@ def test_a_skipped_season_is_refused(database, seasons):
 
 def test_ratio_counts_a_first_zero_as_one(seasons):
     snapshot = cumulate_backfill(observe_seasons(seasons), PLAYERS, last=2004, first=2004)
-    assert rows(latest_to_first_ratio(snapshot, PLAYERS, "pts")) == [("Ada", 0, 15, 15), ("Bo", 30, None, None)]
+    ratios = latest_to_first_ratio(snapshot, PLAYERS, "pts")
+    assert rows(ratios) == [("Ada", 0, 15, 15), ("Bo", 30, None, None)]
 
 
 def test_a_career_passes_through_every_state(seasons):

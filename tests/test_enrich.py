@@ -14,10 +14,10 @@ def test_the_range_that_starts_last_wins_however_ranges_overlap(spark):
     chance, base = random.Random(11), 2**31 - 20_000
     starts = chance.sample(range(base, base + 40_000), 40)
     ranges = [(start, start + chance.choice([0, 3, 500, 9000]), "XA", None, str(start)) for start in starts]
-    ranges += [(0, 0, None, None, "first"), (2**32 - 2, 2**40, "XB", "R", "last"), (9, 5, "XC", "R", "backwards")]
+    ranges += [(0, 0, None, None, "first"), (2**32 - 2, 2**40, "XB", "R", "last"), (9, 5, "XC", "R", "empty")]
     edges = {bound + step for first, last, *_ in ranges for bound in (first, last) for step in (-1, 0, 1)}
     numbers = sorted(number for number in edges | set(range(base, base + 50_000, 97)) if 0 <= number < 2**32)
-    addresses = frame(spark, "n bigint, ip string", [(number, str(IPv4Address(number))) for number in numbers])
+    addresses = frame(spark, "n bigint, ip string", [(n, str(IPv4Address(n))) for n in numbers])
 
     def city(number):
         return max((entry for entry in ranges if entry[0] <= number <= entry[1]), default=[None])[-1]

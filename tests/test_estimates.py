@@ -3,6 +3,7 @@
 import random
 from bisect import bisect_left, bisect_right
 from datetime import date
+from itertools import product
 from statistics import mean, pvariance
 
 import pytest
@@ -46,7 +47,7 @@ def test_visitor_estimates_are_close_to_the_exact_counts(spark, sample_dir):
 
 def test_sketches_stay_small_and_merge_overlapping_days(spark):
     visits = spark.range(600_000).select(
-        F.date_add(F.lit(day(1)), (F.col("id") % 3).cast("int")).alias("day"), F.expr("id div 2").alias("user")
+        F.expr("DATE '2023-03-01' + int(id % 3) AS day"), F.expr("id div 2 AS user")
     )
     daily = distinct_sketches(visits, ["day"], "user")
     assert max(rows(daily, F.length("sketch"))) < (20_000,)
@@ -58,7 +59,8 @@ def test_storing_one_days_sketches_keeps_the_other_days(spark, database):
     table, hits = f"{database}.sketches", raw(spark, "web_events", [hit(1, 1), hit(1, 2), hit(2, 2)])
     for number in (1, 2, 2):
         store_visitor_sketches(hits, table, day(number))
-    assert rows(spark.table(table), "event_date", F.hll_sketch_estimate("sketch")) == [(day(1), 1), (day(2), 2)]
+    estimates = rows(spark.table(table), "event_date", F.hll_sketch_estimate("sketch"))
+    assert estimates == [(day(1), 1), (day(2), 2)]
 
 
 def test_session_percentiles_occur_near_their_rank(spark, sample_dir):
@@ -70,7 +72,7 @@ def test_session_percentiles_occur_near_their_rank(spark, sample_dir):
     """
     hosts = {host: measures for host, *measures in run_sql(sample_dir, exact).fetchall()}
     estimates = rows(approx_session_quantiles(spark, sample_dir))
-    assert [estimate[:2] for estimate in estimates] == [(host, p) for host in sorted(hosts) for p in (50, 90, 99)]
+    assert [estimate[:2] for estimate in estimates] == list(product(sorted(hosts), (50, 90, 99)))
     for host, percentile, count, *values in estimates:
         for value, ordered in zip(values, hosts[host]):
             first, last = bisect_left(ordered, value) + 1, bisect_right(ordered, value)
@@ -88,12 +90,13 @@ def test_return_model_beats_recency_and_a_constant_on_the_held_out_week(spark, s
     assert mean((chance - outcome) ** 2 for chance, outcome in zip(chances, returned)) < pvariance(returned)
 
 
-def test_later_hits_change_no_prediction_and_the_stored_model_repeats_them(spark, database, tiny_dir, tmp_path):
+def test_later_hits_change_no_prediction_and_the_stored_model_agrees(spark, database, tiny_dir, tmp_path):
     hits, path = read_raw(spark, tiny_dir, "web_events"), str(tmp_path / "model")
     predictions = train_return_model(hits, path, f"{database}.quality", CUT_OFF)
     assert rows(spark.table(f"{database}.quality"), "num_users") == [(predictions.count(),)]
 
-    earlier_only = datelist_backfill(hits.where(through_day("event_time", CUT_OFF)).repartition(5), USERS, CUT_OFF)
+    earlier_hits = hits.where(through_day("event_time", CUT_OFF)).repartition(5)
+    earlier_only = datelist_backfill(earlier_hits, USERS, CUT_OFF)
     assert rows(predict_returns(fit_return_model(earlier_only), earlier_only)) == rows(predictions)
     score_returns(earlier_only, path, f"{database}.scores", CUT_OFF)
     assert rows(spark.table(f"{database}.scores"), *predictions.columns) == rows(predictions)

@@ -42,7 +42,8 @@ def test_ill_defined_experiments_are_refused(cells):
 def test_a_goal_counts_from_the_instant_of_first_exposure(spark):
     visits = [hit(user, 1, 10, url="/seen") for user in (1, 2, 3)] + [hit(1, 1, 99, url="/seen")]
     visits += [hit(1, 1, 10, url="/goal"), hit(2, 1, 9, url="/goal"), hit(4, 1, 10, url="/goal")]
-    outcomes = exposure_outcomes(raw(spark, "web_events", visits), F.col("url") == "/seen", F.col("url") == "/goal")
+    page = F.col("url")
+    outcomes = exposure_outcomes(raw(spark, "web_events", visits), page == "/seen", page == "/goal")
     assert rows(outcomes, "user_id", "converted") == [(1, True), (2, False), (3, False)]
 
 

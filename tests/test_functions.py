@@ -98,12 +98,15 @@ def test_utc_helpers_ignore_the_session_time_zone(spark, x):
     texts = ["2023-03-12T02:30:00.001Z", "2023-11-05T09:30:00.000Z"]
     with session_settings(spark, {"spark.sql.session.timeZone": "America/Los_Angeles"}):
         assert_maps(spark, "string", format_utc(parse_utc(x)), [(text, text) for text in texts])
-        cases = [(datetime(2023, 3, 12, 2, 30, 0, 1), 1678588200_000001), (datetime(1969, 12, 31, 23, 59), -60e6)]
+        cases = [
+            (datetime(2023, 3, 12, 2, 30, 0, 1), 1678588200_000001),
+            (datetime(1969, 12, 31, 23, 59), -60_000000),
+        ]
         assert_maps(spark, "timestamp_ntz", utc_micros(x), cases)
 
 
 def test_only_canonical_ipv4_addresses_become_numbers(spark, x):
-    malformed = ["10.1.2", "10.300.1.1", "010.1.2.3", " 10.1.2.3", "10.1.2.3\n", "10.1.2.3:443", "::1", "", None]
+    malformed = ["1.2.3", "1.300.1.1", "01.2.3.4", " 1.2.3.4", "1.2.3.4\n", "1.2.3.4:443", "::1", "", None]
     cases = [("0.0.0.0", 0), ("10.0.1.2", 167772418), ("255.255.255.255", 2**32 - 1)]
     assert_maps(spark, "string", ipv4_number(x), cases + [(text, None) for text in malformed])
 
@@ -138,5 +141,9 @@ def test_only_exactly_one_complete_object_parses(spark, x):
         "",
         None,
     ]
-    cases = [(' {"a":"x","extra":{"b":[1]}}\n', {"a": "x"}), ('{"a":7}', {"a": "7"}), ('{"A":"x"}', {"a": None})]
+    cases = [
+        (' {"a":"x","extra":{"b":[1]}}\n', {"a": "x"}),
+        ('{"a":7}', {"a": "7"}),
+        ('{"A":"x"}', {"a": None}),
+    ]
     assert_maps(spark, "string", parse_object(x, ["a"]), cases + [(text, None) for text in broken])

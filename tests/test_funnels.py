@@ -67,7 +67,8 @@ def test_row_frames_and_calendar_frames_differ_on_a_series_with_gaps(spark):
 
 
 def test_calendar_fills_before_between_and_after_a_series(spark):
-    daily = frame(spark, "host string, day date, hits int", [("a", day(1), 5), ("a", day(3), 6), ("b", day(2), 7)])
+    records = [("a", day(1), 5), ("a", day(3), 6), ("b", day(2), 7)]
+    daily = frame(spark, "host string, day date, hits int", records)
     filled = rows(fill_calendar(daily, ["host"], "day", "hits"))
     assert [figures for _, _, *figures in filled] == [[5, 0], [0, 1], [6, 0], [0, None], [7, 0], [0, 1]]
     assert rows(fill_calendar(daily.limit(0), ["host"], "day", "hits")) == []

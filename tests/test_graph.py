@@ -40,13 +40,17 @@ def details(spark):
 @pytest.fixture
 def graph_tables(spark, database, details):
     tables = f"{database}.vertices", f"{database}.edges"
-    teams, games = raw(spark, "teams", [{"line_no": 1, "team_id": 100}]), raw(spark, "games", [{"game_id": 10}])
+    teams = raw(spark, "teams", [{"line_no": 1, "team_id": 100}])
+    games = raw(spark, "games", [{"game_id": 10}])
     rebuild_graph(teams, games, details, *tables)
     return tables
 
 
 def test_a_team_vertex_comes_whole_from_the_first_line(spark, database):
-    teams = [(2, 1, "HVN", "Bad Herons", "Havenport", "Quay Hall", 1900), (1, 1, "HVN", "Herons", "Havenport", None, 1900)]
+    teams = [
+        (2, 1, "HVN", "Bad Herons", "Havenport", "Quay Hall", 1900),
+        (1, 1, "HVN", "Herons", "Havenport", None, 1900),
+    ]
     replace_table(raw(spark, "teams", teams), f"{database}.teams")
     rebuild_team_vertices(spark, f"{database}.teams", f"{database}.vertices")
     (vertex,) = spark.table(f"{database}.vertices").collect()

@@ -29,7 +29,8 @@ def is_in_date_and_host_order(file: Path) -> bool:
 
 
 def test_loaded_hits_are_partitioned_by_year_and_ordered_in_each_file(spark, database, rough_dir):
-    load_hits_from_csv(spark, *export_raw_as_csv(spark, rough_dir, "web_events", "devices"), f"{database}.hits")
+    folders = export_raw_as_csv(spark, rough_dir, "web_events", "devices")
+    load_hits_from_csv(spark, *folders, f"{database}.hits")
     files = data_files(spark.table(f"{database}.hits"))
     assert {"event_year=2022", "event_year=2023"} < {file.parent.name for file in files}
     assert all(map(is_in_date_and_host_order, files))
@@ -47,7 +48,9 @@ def test_layout_report_gives_the_true_sizes_of_equally_split_copies(spark, datab
 
 
 def test_hit_layouts_hold_all_joined_rows(spark, rough_dir, as_if_large):
-    counts = "SELECT count(*), count(DISTINCT event_time::DATE) FROM web_events LEFT JOIN devices USING (device_id)"
+    counts = """
+        SELECT count(*), count(DISTINCT event_time::DATE) FROM web_events LEFT JOIN devices USING (device_id)
+    """
     expected = run_sql(rough_dir, counts).fetchall()
     assert rows(events_layout_comparison(spark, rough_dir), "num_rows", "num_days") == expected * 2
 
@@ -77,7 +80,8 @@ def test_export_spreads_exact_copies_over_several_files(spark, tmp_path):
 def test_bucketed_analysis_needs_no_shuffle_and_agrees_with_the_single_questions(
     spark, database, sample_dir, as_if_large
 ):
-    inputs = [read_raw(spark, sample_dir, name) for name in ("arena_matches", "match_details", "match_medals")]
+    names = ("arena_matches", "match_details", "match_medals")
+    inputs = [read_raw(spark, sample_dir, name) for name in names]
     leaders = analyse_matches(*inputs, database, f"{database}.analysis")
     questions = {
         "most_kills_per_match": (matches.avg_kills_per_player, "player_gamertag", "avg_kills"),

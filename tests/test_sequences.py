@@ -65,4 +65,5 @@ def test_longest_streak_is_the_earliest_and_null_ends_it(steps):
         best = max(runs, key=len, default=[])
         expected.append((key, len(values), len(best), min(best, default=None), max(best, default=None)))
     found = longest_streak(steps, ["key"], ["step"], F.col("value") > 0)
-    assert rows(found, "key", "num_rows", "longest_streak", "streak_start.step", "streak_end.step") == expected
+    columns = ("key", "num_rows", "longest_streak", "streak_start.step", "streak_end.step")
+    assert rows(found, *columns) == expected

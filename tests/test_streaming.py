@@ -84,7 +84,7 @@ def test_a_payload_is_parsed_once_however_it_is_filtered(spark, tiny_dir):
     assert physical_plan(hits).count("from_json") == 1
 
 
-def test_landing_takes_each_message_once_across_restarts_and_a_crash(spark, topic, checkpoint, crash, tmp_path):
+def test_each_message_lands_once_across_restarts_and_a_crash(spark, topic, checkpoint, crash, tmp_path):
     landing = Folder(str(tmp_path / "landing"))
 
     def run():
@@ -156,8 +156,9 @@ def test_a_failing_sink_stops_its_sibling_and_the_job(spark, database, topic, ch
             return schedule.writer(output.rows).foreachBatch(lambda *_: 1 / 0).start()
 
     topic.send(payload(0))
+    healthy = Table(f"{database}.counts")
     with pytest.raises(StreamingQueryException, match="ZeroDivisionError"):
-        count_windows(spark, topic.source, Table(f"{database}.t"), checkpoint, BrokenSink(), every=timedelta(seconds=1))
+        count_windows(spark, topic.source, healthy, checkpoint, BrokenSink(), every=timedelta(seconds=1))
     assert spark.streams.active == []
 
 
@@ -233,7 +234,8 @@ def test_host_activity_counts_a_visitor_once_however_late_and_often_they_come(
         track_host_activity(spark, source, table, checkpoint)
         return rows(spark.table(table), "event_date", "num_hits", "unique_visitors")
 
-    assert deliver(hit(1, 1), hit(1, 90), hit(None, 1), hit(1, 1, host=None)) == [(day(1), 2, 1), (day(90), 1, 1)]
+    first = deliver(hit(1, 1), hit(1, 90), hit(None, 1), hit(1, 1, host=None))
+    assert first == [(day(1), 2, 1), (day(90), 1, 1)]
     crash()
     assert deliver(hit(1, 1), hit(2, 1), hit(None, 2)) == [(day(1), 4, 2), (day(2), 1, 0), (day(90), 1, 1)]
 
@@ -249,7 +251,8 @@ def test_replay_delivers_every_row_once_and_in_order(spark, rough_dir):
 
 
 def test_kafka_records_become_messages_with_distinct_ids(spark):
-    records = frame(spark, "partition int, offset bigint, timestamp timestamp, value binary", [(0, 1, NOON, b"{}"), (1, 1, NOON, None)])
+    schema = "partition int, offset bigint, timestamp timestamp, value binary"
+    records = frame(spark, schema, [(0, 1, NOON, b"{}"), (1, 1, NOON, None)])
     assert rows(records_to_messages(records)) == [(1, NOON, "{}"), (2**48 + 1, NOON, None)]
 
 

@@ -56,7 +56,8 @@ def test_upsert_inserts_whole_rows_and_replaces_only_the_listed_columns(spark, d
     stock = frame(spark, STOCK, [("a", 1, 2020, 10), ("a", 2, None, 20), ("b", 1, 2020, 30)])
     replace_table(stock, table, Layout(partition_by))
     for _ in range(2):
-        upsert_table(frame(spark, STOCK, [("a", 2, 2024, None), ("c", 1, 2024, 5)]), table, ["shop", "item"], ["price"])
+        updates = frame(spark, STOCK, [("a", 2, 2024, None), ("c", 1, 2024, 5)])
+        upsert_table(updates, table, ["shop", "item"], ["price"])
     assert rows(spark.table(table), *stock.columns) == [
         ("a", 1, 2020, 10),
         ("a", 2, None, None),
@@ -100,7 +101,8 @@ def test_key_check_ranks_null_keys_before_repeats_before_null_values(spark):
 
 
 def test_one_staged_aggregate_feeds_both_rollups(spark, database):
-    hits = raw(spark, "web_events", [hit(1, 1, device_id=7)] * 3 + [hit(1, 1), hit(2, 1, device_id=7), hit(2, 1, device_id=9)])
+    visits = [hit(1, 1, device_id=7)] * 3 + [hit(1, 1), hit(2, 1, device_id=7), hit(2, 1, device_id=9)]
+    hits = raw(spark, "web_events", visits)
     devices = raw(spark, "devices", [{"device_id": 7, "device_type": "Phone"}] * 2)
     staging, by_user, by_device = (f"{database}.{name}" for name in ("staging", "by_user", "by_device"))
     stage_user_devices(hits, devices, staging, by_user, by_device, day(1))

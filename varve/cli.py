@@ -36,6 +36,7 @@ JOBS = (
     activity.load_host_datelists,
     activity.load_user_bitmaps,
     activity.load_growth_states,
+    activity.backfill_growth_states,
     activity.rebuild_growth_report,
     activity.catch_up_user_tables,
     monthly.load_user_hit_arrays,
@@ -136,8 +137,9 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[..., Any]) -> N
     for name, parameter in inspect.signature(job).parameters.items():
         (kind,) = set(get_args(parameter.annotation) or [parameter.annotation]) - {NoneType}
         if kind is not SparkSession:
-            need = {"required": True} if parameter.default is parameter.empty else {"default": parameter.default}
-            command.add_argument(f"--{name.replace('_', '-')}", **OPTION_TYPES[kind], **need)
+            required = parameter.default is parameter.empty
+            flag = f"--{name.replace('_', '-')}"
+            command.add_argument(flag, required=required, default=parameter.default, **OPTION_TYPES[kind])
 
 
 def run(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -23,7 +23,7 @@ from varve.operators.growth import growth_state_counts, growth_states
 from varve.operators.joins import join_dimension
 from varve.scratch import materialize
 from varve.session import run_together
-from varve.sources.tables import SnapshotTable, replace_table
+from varve.sources.tables import Layout, SnapshotTable, overwrite_rows, replace_table
 
 USERS = DateList(("user_id",))
 USER_BROWSERS = DateList(("user_id", "browser_type"), "device_activity_datelist")
@@ -74,8 +74,17 @@ def load_growth_states(
 ) -> None:
     """Add one day's snapshot of each user's daily and weekly growth state."""
     table = SnapshotTable(hits.sparkSession, target, SNAPSHOT, USERS.keys, buckets)
-    hits = hits.withColumn("user_id", F.col("user_id").cast("string"))
-    table.write(growth_states(_next_snapshot(table, hits, USERS, day, rebuild)), day)
+    table.write(growth_states(_next_snapshot(table, _with_text_ids(hits), USERS, day, rebuild)), day)
+
+
+def backfill_growth_states(hits: DataFrame, target: str, first_day: date, last_day: date) -> None:
+    """Write the growth states of a whole span of days at once, with one shuffle instead of one a day."""
+    snapshots = datelist_backfill(hits, USERS, last_day, first_day)
+    overwrite_rows(growth_states(_with_text_ids(snapshots)), target, Layout((SNAPSHOT,)))
+
+
+def _with_text_ids(df: DataFrame) -> DataFrame:
+    return df.withColumn("user_id", F.col("user_id").cast("string"))
 
 
 def _next_snapshot(

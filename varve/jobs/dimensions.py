@@ -105,7 +105,9 @@ def _replace_snapshots(snapshots: DataFrame, dimension: Dimension, target: str)
     replace_table(snapshots, target, Layout((dimension.snapshot,)))
 
 
-def _load_snapshot(observed: DataFrame, dimension: Dimension, target: str, period: int, rebuild: bool) -> None:
+def _load_snapshot(
+    observed: DataFrame, dimension: Dimension, target: str, period: int, rebuild: bool
+) -> None:
     table = SnapshotTable(observed.sparkSession, target, dimension.snapshot)
     if rebuild:
         table.write(cumulate_backfill(observed, dimension, last=period, first=period), period)

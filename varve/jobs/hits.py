@@ -126,7 +126,8 @@ def rebuild_device_dashboard(hits: DataFrame, devices: DataFrame, target: str) -
     Both sides are counted per device first, so the join sees a busy or much repeated device only once.
     """
     hit_counts = hits.groupBy("device_id").agg(F.count("*").alias("hits"))
-    listings = devices.fillna("unknown").groupBy("device_id", *DEVICE_TYPES).agg(F.count("*").alias("listings"))
+    typed = devices.fillna("unknown")
+    listings = typed.groupBy("device_id", *DEVICE_TYPES).agg(F.count("*").alias("listings"))
     pairs = F.sum(F.col("hits") * F.col("listings")).alias("number_of_hits")
     joined = hit_counts.join(listings, "device_id")
     replace_table(grouping_levels(joined, DASHBOARD_LEVELS, [pairs], overall="(overall)"), target)

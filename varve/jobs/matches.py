@@ -85,10 +85,14 @@ def analyse_matches(
         database, buckets, matches, match_details=results, match_medals=medals
     )
     featured = F.when(F.col("medal_name") == FEATURED_MEDAL, F.col("medal_count"))
-    tallies = {"medal_types": F.count("*"), "total_medals": F.sum("medal_count"), "killing_sprees": F.sum(featured)}
-    medals_per_result = medals.groupBy(*RESULT_KEY).agg(*[value.alias(name) for name, value in tallies.items()])
+    medals_per_result = medals.groupBy(*RESULT_KEY).agg(
+        F.count("*").alias("medal_types"),
+        F.sum("medal_count").alias("total_medals"),
+        F.sum(featured).alias("killing_sprees"),
+    )
+    tallies = medals_per_result.drop(*RESULT_KEY).columns
     joined = results.join(matches, "match_id").join(medals_per_result, RESULT_KEY, "left")
-    analysis = joined.fillna(0, subset=list(tallies)).select(
+    analysis = joined.fillna(0, subset=tallies).select(
         *RESULT_KEY, "playlist_id", "mapid", "map_name", "player_total_kills", "player_total_deaths", *tallies
     )
     # By default Spark would shuffle a join on match and player although both sides are bucketed by match.
@@ -120,7 +124,8 @@ def standing_leaders(analysis: DataFrame) -> DataFrame:
 def store_results_by_day(matches: DataFrame, results: DataFrame, target: str) -> None:
     """Replace a table with all player results and their matches, partitioned by completion day ``ds``."""
     day = F.to_date("completion_date").cast("string").alias("ds")
-    joined = join_dimension(results, matches.select("match_id", "is_team_game", "playlist_id", day), ["match_id"])
+    dated = matches.select("match_id", "is_team_game", "playlist_id", day)
+    joined = join_dimension(results, dated, ["match_id"])
     replace_table(joined.hint("rebalance", "ds"), target, Layout(("ds",)))
 
 

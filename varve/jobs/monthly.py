@@ -25,7 +25,9 @@ PARTITION = "date_partition"
 FIRST_DAYS = ("num_hits_first_day", "num_hits_second_day", "num_hits_third_day")
 
 USER_HITS = ReducedFact(("user_id",), {"hit_array": "count(*)"}, fill=None)
-HOST_ACTIVITY = ReducedFact(("host",), {"hit_array": "count(*)", "unique_visitors": "count(DISTINCT user_id)"})
+HOST_ACTIVITY = ReducedFact(
+    ("host",), {"hit_array": "count(*)", "unique_visitors": "count(DISTINCT user_id)"}
+)
 USER_METRICS = {
     "site_hits": ReducedFact(("user_id",), {"metric_array": "count(*)"}),
     "pages_seen": ReducedFact(("user_id",), {"metric_array": "count(DISTINCT url)"}),

@@ -77,7 +77,7 @@ def growth_state_counts(
 def daily_growth(snapshot: DataFrame, segments: Sequence[str] = ()) -> DataFrame:
     """One row per segment and day with the users gained, kept and lost, and the ``net_growth`` of that."""
     flows = [
-        F.sum(F.when(F.col("state") == state, F.col("num_users")).otherwise(0)).alias(f"{state.lower()}_users")
+        _users_where(F.col("state") == state).alias(f"{state.lower()}_users")
         for state in ("New", "Retained", "Resurrected", "Churned")
     ]
     days = growth_state_counts(snapshot, segments, [DAILY]).groupBy(*segments, SNAPSHOT).agg(*flows)
@@ -89,10 +89,14 @@ def active_users(
 ) -> DataFrame:
     """For every day so far, the exact number of users active in each span of days that ends on it."""
     phases = [_phase(0, days, span=F.lit(name)) for name, days in spans.items()]
-    counts = [F.sum(F.when(F.col("span") == name, F.col("num_users"))).alias(name) for name in spans]
+    counts = [_users_where(F.col("span") == name).alias(name) for name in spans]
     return _users_per_day(snapshot, segments, ["span"], phases).groupBy(*segments, SNAPSHOT).agg(*counts)
 
 
+def _users_where(condition: Column) -> Column:
+    return F.sum(F.when(condition, F.col("num_users")).otherwise(0))
+
+
 def _phase(start: int, stop: int | None, **labels: Column) -> Column:
     """The labelled days from ``start`` until before ``stop``, counted from a visit and ended by the next."""
     return F.struct(

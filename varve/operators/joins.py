@@ -83,10 +83,10 @@ def join_skewed(
 def join_pairs(df: DataFrame, group: Sequence[str], identity: str, both_ways: bool = False) -> DataFrame:
     """Pair the members of each group, as structs ``left`` and ``right`` beside the group's columns.
 
-    This is for results whose rows are pairs. ``df`` must already be reduced to one row per group and
-    ``identity``, and is read several times. Each pair comes once, greater identity on the left; with
-    ``both_ways`` it comes in both orders, and each member meets itself too. A hot group's members are
-    cut into slices and every two slices meet in a task of their own, so no task pairs a whole group.
+    This is only for results whose rows are pairs. ``df`` should already be reduced to distinct members,
+    and is read several times. Each pair comes once, greater ``identity`` on the left; with ``both_ways``
+    it comes in both orders, and each member meets itself too. A hot group's members are cut into slices
+    and every two slices meet apart from the others, so no task pairs a whole group.
     """
     members = with_slice_counts(df, group, hot_keys(df, group, exponent=2)).select(
         *group,

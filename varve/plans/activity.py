@@ -28,7 +28,9 @@ from varve.operators.datelists import (
     DateList,
     activity_metrics,
     datelist_backfill,
+    datelist_map_to_bits,
     datelist_to_bits,
+    datelists_to_map,
 )
 from varve.scratch import scratch_database
 from varve.session import run_together
@@ -155,6 +157,25 @@ USER_DEVICES_DATELIST_INT_SQL = f"""
 """
 
 
+def user_browser_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per user with a JSON map from browser to bitmap, and how many browsers they used that month."""
+    activity = browser_days(read_raw(spark, data_dir, "web_events"), read_raw(spark, data_dir, "devices"))
+    maps = datelists_to_map(datelist_backfill(activity, USER_BROWSERS, LAST_DAY), USER_BROWSERS)
+    recent = F.size(F.map_filter(BITS, lambda _, bits: bits != 0))
+    return datelist_map_to_bits(maps, USER_BROWSERS).select(
+        "user_id", F.to_json(BITS).alias("bitmaps"), recent.alias("recent_browsers"), SNAPSHOT
+    )
+
+
+USER_BROWSER_PROFILE_SQL = f"""
+    SELECT user_id,
+        to_json(map_from_entries(list((browser_type, datelist_int) ORDER BY browser_type)))::VARCHAR
+            AS bitmaps,
+        count(*) FILTER (datelist_int > 0)::INT AS recent_browsers, snapshot_date
+    FROM ({USER_DEVICES_DATELIST_INT_SQL}) GROUP BY user_id, snapshot_date
+"""
+
+
 def user_activity_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's active days and activity flags for the past month, week and the week before that."""
     return activity_metrics(datelist_to_bits(_user_datelists(spark, data_dir), USERS), USERS.keys)

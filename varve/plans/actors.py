@@ -29,7 +29,8 @@ VERSIONS = """
         SELECT actorid, year, arg_max(class, film_year) AS quality_class, max(film_year) = year AS is_active
         FROM years JOIN calendar ON film_year <= year GROUP BY actorid, year),
     runs AS (
-        SELECT *, year - row_number() OVER (PARTITION BY actorid, quality_class, is_active ORDER BY year) AS run
+        SELECT *,
+            year - row_number() OVER (PARTITION BY actorid, quality_class, is_active ORDER BY year) AS run
         FROM states),
     versions AS (
         SELECT actorid, quality_class, is_active, min(year) AS start_date, max(year) AS end_date

@@ -49,11 +49,21 @@ ASSUMED_COSTS = CostModel(
 
 BUCKET = "(('0x' || md5('button_color_v3:' || user_id)[:8])::BIGINT % 10000)::INT"
 CELL = f"if({BUCKET} < 5000, 'control', 'test')"
+WELCH_TEST = """
+    split AS (
+        SELECT metric, if(cell = 'control', x, NULL) AS c, if(cell = 'test', x, NULL) AS t
+        FROM users UNPIVOT (x FOR metric IN ({metrics})))
+    SELECT metric, count(c) AS control_users, count(t) AS test_users, avg(c) AS control_mean,
+        avg(t) AS test_mean, test_mean - control_mean AS difference,
+        difference / nullif(sqrt(var_samp(c) / count(c) + var_samp(t) / count(t)), 0) AS welch_t
+    FROM unnest([{metrics}]) metrics(metric) LEFT JOIN split USING (metric) GROUP BY metric
+"""
 LEDGER = """
     ledger AS (
         SELECT DISTINCT event_id, ts, user_id, event_type, value,
             if(event_type = 'purchase', coalesce(value, 0), 0)::DECIMAL(24, 6) AS earned,
-            earned * 0.4 + CASE event_type WHEN 'purchase' THEN 0.31 WHEN 'signup' THEN 2.01 ELSE 0.01 END AS spent
+            earned * 0.4 + 0.01
+                + CASE event_type WHEN 'purchase' THEN 0.3 WHEN 'signup' THEN 2 ELSE 0 END AS spent
         FROM events)
 """
 LEDGER_TOTALS = """
@@ -139,17 +149,10 @@ EXPERIMENT_METRICS_SQL = f"""
     WITH users AS (
         SELECT {CELL} AS cell, count(*) FILTER (event_type = 'signup')::DOUBLE AS signups,
             coalesce(sum(value) FILTER (event_type = 'purchase'), 0) AS revenue,
-            max(if(event_type = 'purchase' AND ts::DATE > (SELECT max(ts)::DATE - 7 FROM events), 1, 0))::DOUBLE
+            max(if(event_type = 'purchase' AND ts::DATE > (SELECT max(ts)::DATE - 7 FROM events), 1e0, 0e0))
                 AS continued_use
         FROM events WHERE user_id IS NOT NULL GROUP BY user_id),
-    split AS (
-        SELECT metric, if(cell = 'control', x, NULL) AS c, if(cell = 'test', x, NULL) AS t
-        FROM users UNPIVOT (x FOR metric IN (signups, revenue, continued_use)))
-    SELECT metric, count(c) AS control_users, count(t) AS test_users, avg(c) AS control_mean,
-        avg(t) AS test_mean, test_mean - control_mean AS difference,
-        difference / nullif(sqrt(var_samp(c) / count(c) + var_samp(t) / count(t)), 0) AS welch_t
-    FROM unnest(['signups', 'revenue', 'continued_use']) metrics(metric) LEFT JOIN split USING (metric)
-    GROUP BY metric
+    {WELCH_TEST.format(metrics="'signups', 'revenue', 'continued_use'")}
 """
 
 
@@ -176,7 +179,7 @@ def _amounts_as_doubles(df: DataFrame) -> DataFrame:
 
 
 def experiment_unit_profit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's revenue, assumed cost and profit beside their cell, ready for ``compare_means``."""
+    """Each user's revenue, assumed cost and profit beside their cell, as an outcome to compare."""
     users = unit_profit(ledger(read_raw(spark, data_dir, "events"), ASSUMED_COSTS))
     assigned = assign_cells(_amounts_as_doubles(users), BUTTON_TEST)
     return assigned.select("user_id", "cell", "num_purchases", "revenue", "cost", "profit")
@@ -188,6 +191,17 @@ EXPERIMENT_UNIT_PROFIT_SQL = f"""
 """
 
 
+def experiment_profit_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the test cell earns more per user than the control: revenue, cost and profit by Welch's t."""
+    users = experiment_unit_profit(spark, data_dir)
+    return compare_means(users, BUTTON_TEST, ["revenue", "cost", "profit"]).drop("cell")
+
+
+EXPERIMENT_PROFIT_COMPARISON_SQL = f"""
+    WITH users AS ({EXPERIMENT_UNIT_PROFIT_SQL}), {WELCH_TEST.format(metrics="'revenue', 'cost', 'profit'")}
+"""
+
+
 def profit_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, assumed cost, profit and margin per day, week and month, with the change on the one before."""
     return _amounts_as_doubles(period_profit(ledger(read_raw(spark, data_dir, "events"), ASSUMED_COSTS)))

@@ -20,7 +20,8 @@ BOX_SCORES = """
     scores AS (
         SELECT * FROM game_details WHERE game_id IS NOT NULL AND player_id IS NOT NULL
         QUALIFY row_number() OVER (
-            PARTITION BY game_id, player_id ORDER BY pts DESC, team_id, team_abbreviation, start_position) = 1)
+            PARTITION BY game_id, player_id
+            ORDER BY pts DESC, team_id, team_abbreviation, start_position) = 1)
 """
 FIRST_LISTINGS = """
     listings AS (
@@ -52,7 +53,8 @@ def game_details_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 GAME_DETAILS_DEDUP_SQL = """
-    WITH counted AS (SELECT *, count(*) OVER (PARTITION BY game_id, player_id) AS num_copies FROM game_details)
+    WITH counted AS (
+        SELECT *, count(*) OVER (PARTITION BY game_id, player_id) AS num_copies FROM game_details)
     SELECT DISTINCT ON (game_id, player_id) * FROM counted ORDER BY pts DESC, team_id, COLUMNS(*) DESC
 """
 
@@ -70,7 +72,8 @@ def box_scores_with_teams(spark: SparkSession, data_dir: str) -> DataFrame:
 
 BOX_SCORES_WITH_TEAMS_SQL = rf"""
     WITH {FIRST_LISTINGS}
-    SELECT game_id, player_id, team_id, upper(replace(city, 'ß', 'SS')) || ' ' || t.nickname AS team_label, pts,
+    SELECT game_id, player_id, team_id,
+        upper(replace(city, 'ß', 'SS')) || ' ' || t.nickname AS team_label, pts,
         try_cast(regexp_extract(minutes_played, '^(\d+(\.\d+)?)(:|$)', 1) AS DOUBLE) AS minutes,
         pts / nullif(minutes, 0) AS pts_per_minute
     FROM game_details LEFT JOIN listings t USING (team_id)
@@ -115,7 +118,8 @@ SCORING_LEADERS_SQL = f"""
     WITH {BOX_SCORES},
     results AS (
         SELECT game_id, player_id, team_id, pts, max(season) AS season,
-            bool_or(team_id = [visitor_team_id, home_team_id][home_team_wins + 1] AND home_team_wins >= 0) AS won
+            bool_or(home_team_wins = 1 AND team_id = home_team_id
+                OR home_team_wins = 0 AND team_id = visitor_team_id) AS won
         FROM scores JOIN games USING (game_id) GROUP BY ALL),
     totals AS (
         SELECT CASE grouping(player_id, team_id) WHEN 0 THEN 'player_team' WHEN 1 THEN 'player_season'
@@ -181,9 +185,11 @@ def player_scoring_streak(spark: SparkSession, data_dir: str) -> DataFrame:
 PLAYER_SCORING_STREAK_SQL = f"""
     WITH {APPEARANCES},
     numbered AS (
-        SELECT *, row_number() OVER (PARTITION BY player_id ORDER BY game_date, game_id) AS n FROM appearances),
+        SELECT *, row_number() OVER (PARTITION BY player_id ORDER BY game_date, game_id) AS n
+        FROM appearances),
     scored AS (
-        SELECT *, n - row_number() OVER (PARTITION BY player_id ORDER BY n) AS run FROM numbered WHERE pts > 10),
+        SELECT *, n - row_number() OVER (PARTITION BY player_id ORDER BY n) AS run
+        FROM numbered WHERE pts > 10),
     longest AS (
         SELECT player_id, count(*) AS length, min(game_date) AS streak_start, max(game_date) AS streak_end
         FROM scored GROUP BY player_id, run

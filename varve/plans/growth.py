@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from varve.functions.arrays import comma_list
 from varve.functions.times import ONE_DAY
-from varve.jobs.activity import USERS, load_growth_states, rebuild_growth_report
+from varve.jobs.activity import USERS, backfill_growth_states, load_growth_states, rebuild_growth_report
 from varve.jobs.returns import train_return_model
 from varve.operators.datelists import DATES, SNAPSHOT, datelist_backfill
 from varve.operators.growth import active_users, cohort_activity, retention_by_age
@@ -40,6 +40,22 @@ GROWTH_ACCOUNTING_STEP_SQL = f"""
 """
 
 
+def growth_states_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user's growth states on each day of the last week, stored in one run instead of seven steps."""
+    table = f"{scratch_database(spark)}.users_growth_accounting"
+    hits = read_raw(spark, data_dir, "web_events")
+    backfill_growth_states(hits, table, LAST_DAY - timedelta(days=6), LAST_DAY)
+    return spark.table(table).drop(DATES)
+
+
+GROWTH_STATES_BACKFILL_SQL = f"""
+    WITH {USER_DAYS}
+    SELECT user_id::VARCHAR AS user_id, first_day AS first_active_date, last_day AS last_active_date,
+        daily AS daily_active_state, weekly AS weekly_active_state, snapshot_date
+    FROM user_days WHERE snapshot_date >= DATE '2023-03-25'
+"""
+
+
 def growth_state_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many users were in each daily and weekly growth state on each day of the whole history."""
     table = f"{scratch_database(spark)}.growth_state_report"

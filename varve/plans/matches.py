@@ -74,6 +74,28 @@ MATCH_ANALYTICS_JOB_SQL = """
 """
 
 
+def match_standing_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report of the match analysis: the leading player, playlist and maps, with all ties."""
+    database, medals = scratch_database(spark), read_raw(spark, data_dir, "match_medals")
+    matches, results = _matches_and_results(spark, data_dir)
+    return analyse_matches(matches, results, medals, database, f"{database}.match_analysis")
+
+
+MATCH_STANDING_LEADERS_SQL = f"""
+    WITH analysis AS ({MATCH_ANALYTICS_JOB_SQL}),
+    contests(question, leader, name, score) AS (
+        SELECT 'most_kills_per_match', player_gamertag, player_gamertag, avg(player_total_kills)
+            FROM analysis GROUP BY 2
+        UNION ALL SELECT 'most_played_playlist', playlist_id, playlist_id, count(DISTINCT match_id)
+            FROM analysis GROUP BY 2
+        UNION ALL SELECT 'most_played_map', mapid, max(map_name), count(DISTINCT match_id)
+            FROM analysis GROUP BY 2
+        UNION ALL SELECT 'most_killing_sprees', mapid, max(map_name), nullif(sum(killing_sprees), 0)
+            FROM analysis GROUP BY 2)
+    SELECT * FROM contests WHERE leader IS NOT NULL QUALIFY score = max(score) OVER (PARTITION BY question)
+"""
+
+
 def match_layout_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of the joined match results under four sort orders, with the smallest marked."""
     prefix = f"{scratch_database(spark)}.results_by"
@@ -102,7 +124,8 @@ def most_played_playlist(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MOST_PLAYED_PLAYLIST_SQL = """
-    SELECT playlist_id, count(DISTINCT match_id) AS num_matches, count(DISTINCT player_gamertag) AS num_players,
+    SELECT playlist_id, count(DISTINCT match_id) AS num_matches,
+        count(DISTINCT player_gamertag) AS num_players,
         num_matches = max(num_matches) OVER () AS is_top
     FROM match_details JOIN arena_matches USING (match_id) WHERE playlist_id IS NOT NULL GROUP BY playlist_id
 """

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from varve.functions.text import in_domain
 from varve.operators.enrich import enrich_by_rule, json_extract, register_rule
-from varve.operators.event_time import SESSION_GAP, late_arrivals, session_stats, sessionize
+from varve.operators.event_time import SESSION_GAP, late_arrivals, session_stats, sessionize, window_counts
 from varve.operators.geo import PLACE, locate
 from varve.operators.sketches import percentiles
 from varve.sources.raw import read_raw
@@ -18,7 +18,8 @@ HEADER_COLUMNS = {"accept": "accept", "accept-language": "accept_language", "con
 
 HITS = r"""
     bodies AS (
-        SELECT *, CASE WHEN json_valid(payload) THEN if(json_type(payload) = 'OBJECT', payload, NULL) END AS body
+        SELECT *,
+            CASE WHEN json_valid(payload) THEN if(json_type(payload) = 'OBJECT', payload, NULL) END AS body
         FROM web_traffic),
     decoded AS (
         SELECT message_id, received_at, body, body ->> 'url' AS url, body ->> 'referrer' AS referrer,
@@ -38,7 +39,8 @@ SESSIONS = f"""
             PARTITION BY ip, host ORDER BY event_timestamp) > INTERVAL 5 MINUTE AS after_pause
         FROM hits),
     numbered AS (
-        SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY ip, host ORDER BY event_timestamp) AS pauses
+        SELECT *,
+            count(*) FILTER (after_pause) OVER (PARTITION BY ip, host ORDER BY event_timestamp) AS pauses
         FROM spaced),
     sessions AS (
         SELECT ip, host, min(event_timestamp) AS session_start,
@@ -50,7 +52,7 @@ LOCATED = rf"""
     dotted AS (
         SELECT *, if(regexp_full_match(ip, '((0|[1-9]\d?\d?)\.){{3}}(0|[1-9]\d?\d?)'),
             try_cast(split(ip, '.') AS BIGINT[]), NULL) AS part,
-            if(list_max(part) < 256, part[1] * 16777216 + part[2] * 65536 + part[3] * 256 + part[4], NULL) AS n
+            if(list_max(part) < 256, ((part[1] * 256 + part[2]) * 256 + part[3]) * 256 + part[4], NULL) AS n
         FROM hits),
     matched AS (
         SELECT *, if(ip_from IS NULL, NULL, struct_pack(country := coalesce(country_code, ''),
@@ -69,6 +71,24 @@ def _host_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessionize(_hits(spark, data_dir, "ip", "host").dropna(subset="host"), ["ip", "host"])
 
 
+def archived_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every visitor session by address and host, late hits included, to correct the streamed table by."""
+    return sessionize(_hits(spark, data_dir, "ip", "host"), ["ip", "host"])
+
+
+ARCHIVED_SESSIONS_SQL = f"WITH {SESSIONS} SELECT * FROM sessions"
+
+
+def archived_window_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-minute hits per host and referrer, late ones included, to correct the streamed table by."""
+    return window_counts(_hits(spark, data_dir, "host", "referrer"), ["host", "referrer"])
+
+
+ARCHIVED_WINDOW_HITS_SQL = f"""
+    WITH {HITS} SELECT window_start, host, referrer, count(host) AS num_hits FROM hits GROUP BY ALL
+"""
+
+
 def session_stats_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean number of events per session for each host, and for one family of hosts together."""
     family = F.when(in_domain(F.col("host"), HOST_FAMILY), HOST_FAMILY)

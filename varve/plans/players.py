@@ -69,7 +69,8 @@ def players_cumulative_backfill(spark: SparkSession, data_dir: str) -> DataFrame
 
 PLAYERS_CUMULATIVE_BACKFILL_SQL = f"""
     WITH {CAREERS},
-    profiles AS (SELECT player_name, max(COLUMNS('^(height|college|country|draft_.*)$')) FROM lines GROUP BY 1)
+    profiles AS (
+        SELECT player_name, max(COLUMNS('^(height|college|country|draft_.*)$')) FROM lines GROUP BY 1)
     SELECT * FROM profiles JOIN careers USING (player_name)
 """
 

@@ -44,7 +44,8 @@ SOURCED_HITS = """
                  WHEN contains(referrer, 't.co') THEN 'Twitter'
                  WHEN contains(referrer, 'google') THEN 'Google'
                  WHEN contains(referrer, 'lnkd') THEN 'Linkedin'
-                 WHEN regexp_matches(referrer, 'quillfen|tavrino') THEN 'On Site' ELSE referrer END AS referrer
+                 WHEN regexp_matches(referrer, 'quillfen|tavrino') THEN 'On Site'
+                 ELSE referrer END AS referrer
         FROM web_events WHERE referrer IS NOT NULL AND event_time IS NOT NULL)
 """
 
@@ -66,6 +67,26 @@ FUNNEL_CONVERSION_SQL = """
 """
 
 
+def funnel_with_exits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sign-up funnel over all hits, so that a page on which users leave is not flattered."""
+    return page_conversion(read_raw(spark, data_dir, "web_events"), SIGN_UP_CALL, count_exits=True)
+
+
+FUNNEL_WITH_EXITS_SQL = """
+    WITH hits AS (
+        SELECT DISTINCT user_id, event_time::DATE AS day, event_time, url FROM web_events
+        WHERE user_id IS NOT NULL AND event_time IS NOT NULL),
+    outcomes AS (
+        SELECT url, EXISTS (
+            FROM hits b WHERE b.user_id = a.user_id AND b.day = a.day
+                AND b.event_time > a.event_time AND b.url = '/api/v1/user') AS converted
+        FROM hits a)
+    SELECT url, count(*) AS num_hits, count(*) FILTER (converted) AS num_converted,
+        num_converted / num_hits AS conversion_rate
+    FROM outcomes GROUP BY url HAVING num_hits > 100 AND num_converted > 0
+"""
+
+
 def later_page_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every two pages, how often and for how many users a hit on one precedes the other that day."""
     return later_page_counts(read_raw(spark, data_dir, "web_events"))
@@ -185,7 +206,8 @@ def latest_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LATEST_HITS_SQL = """
-    SELECT row_number() OVER (ORDER BY event_time DESC, user_id, device_id, host, url, referrer)::INT AS place, *
+    SELECT row_number() OVER (ORDER BY event_time DESC, user_id, device_id, host, url, referrer)::INT
+        AS place, *
     FROM web_events QUALIFY place <= 5
 """
 
@@ -257,7 +279,8 @@ def user_device_staging_job(spark: SparkSession, data_dir: str) -> DataFrame:
     database = scratch_database(spark)
     staging = f"{database}.events_aggregated_staging"
     hits, devices = read_raw(spark, data_dir, "web_events"), read_raw(spark, data_dir, "devices")
-    stage_user_devices(hits, devices, staging, f"{database}.user_devices", f"{database}.device_users", LAST_DAY)
+    by_user, by_device = f"{database}.user_devices", f"{database}.device_users"
+    stage_user_devices(hits, devices, staging, by_user, by_device, LAST_DAY)
     hosts = {"hosts": comma_list("hosts"), "num_hosts": F.size("hosts")}
     return spark.table(staging).drop("ds").withColumns(hosts)
 
@@ -273,7 +296,8 @@ USER_DEVICE_STAGING_JOB_SQL = """
 def user_device_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's devices, with their total hits and the hits on their busiest device."""
     users = devices_per_user(hits_per_user_and_device(read_raw(spark, data_dir, "web_events")))
-    return users.withColumns({"devices": comma_list("devices"), "num_devices": F.size("devices").cast("bigint")})
+    num_devices = F.size("devices").cast("bigint")
+    return users.withColumns({"devices": comma_list("devices"), "num_devices": num_devices})
 
 
 USER_DEVICE_ROLLUP_SQL = """

@@ -14,7 +14,7 @@ BOUNDED_BATCHES = {"maxBytesPerTrigger": str(256 * 1024**3)}
 
 
 def archive_source(data_dir: str, name: str, bounded: bool = True) -> Folder:
-    """Stream a raw table from where it lies, in no particular order; unless ``bounded``, as a single batch."""
+    """Stream a raw table from where it lies, in no particular order; unless ``bounded``, in one batch."""
     # A stream must be given a folder or a pattern, and as a pattern the path may also be a single file.
     pattern = raw_path(data_dir, f"{{{name}}}")
     return Folder(pattern, schema=SCHEMAS[name], options=BOUNDED_BATCHES if bounded else {})
