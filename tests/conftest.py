@@ -3,13 +3,10 @@ import os
 import pytest
 
 from tests.rough_tables import write_rough_tables
-from varve.operators.joins import BROADCAST_BYTES
-from varve.operators.skew import MIN_HOT_ROWS
+from tests.support import AS_IF_LARGE
 from varve.scratch import scratch_database
 from varve.session import build_session, session_settings
 
-pytest.register_assert_rewrite("tests.support")
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -39,14 +36,7 @@ def database(spark):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make small inputs take the paths of large ones: nothing is broadcast or merged, and keys are hot."""
-    settings = {
-        BROADCAST_BYTES: "0",
-        MIN_HOT_ROWS: "1",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-    }
-    with session_settings(spark, settings):
+    with session_settings(spark, AS_IF_LARGE):
         yield
 
 

@@ -9,8 +9,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from varve.operators.joins import BROADCAST_BYTES
+from varve.operators.skew import MIN_HOT_ROWS
 from varve.sources.raw import SCHEMAS, raw_path
 
+# Makes small inputs take the paths of large ones: nothing is broadcast or merged, and keys are hot.
+AS_IF_LARGE = {
+    BROADCAST_BYTES: "0",
+    MIN_HOT_ROWS: "1",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+}
+
 
 def frame(spark, schema: str, records) -> DataFrame:
     """A DataFrame from tuples in the schema's order, or from dicts in which a missing column is null."""

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tests.support import frame, in_order, physical_plan, rows
 from varve.operators.joins import BROADCAST_BYTES, fits_broadcast, join_dimension, join_pairs
 from varve.operators.ranking import mark_leaders, top_k
-from varve.operators.rollups import collect_pages, grouping_levels
+from varve.operators.rollups import collect_pages, grouping_levels, member_lists
 from varve.operators.sets import dedupe, dedupe_counting
 from varve.operators.skew import hot_keys
 from varve.session import session_settings
@@ -109,3 +109,15 @@ def test_pages_hold_every_member_once_and_stay_near_their_size(facts):
     assert rows(pages, "key", F.explode("ids")) == rows(facts.dropna())
     assert max(rows(pages, F.size("ids"))) < (150,)
     assert rows(pages.where("key != 0").select("page").distinct()) == [(0,)]
+
+
+def test_a_list_that_spans_many_ranges_stays_in_numeric_order(spark, facts, as_if_large):
+    unlisted = frame(spark, "key bigint, id bigint", [(0, None), (-1, None)])
+    members = facts.union(unlisted).withColumn("rows", F.lit(1))
+    lists = member_lists(members, ["key"], "id", "ids", sums=["rows"]).where("key < 2 OR key IS NULL")
+    assert rows(lists) == [
+        (-1, 1, "", 0),
+        (0, 1001, ",".join(map(str, range(0, 3000, 3))), 1000),
+        (1, 1, "1", 1),
+        (None, 1000, ",".join(map(str, range(2, 3000, 3))), 1000),
+    ]

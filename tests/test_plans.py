@@ -1,12 +1,12 @@
 """Every plan that SQL can state is compared with that SQL, on the sample tables and on a damaged copy."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import AS_IF_LARGE, assert_matches_sql
 from varve.plans import all_plans
-from varve.session import session_settings
 
 PLANS = all_plans()
 STATEMENTS = {
@@ -14,17 +14,33 @@ STATEMENTS = {
     for name, plan in PLANS.items()
     if (statement := getattr(inspect.getmodule(plan), f"{name.upper()}_SQL", None))
 }
+SETTINGS = {
+    "sample": {},
+    "rough": AS_IF_LARGE | {"spark.sql.session.timeZone": "America/St_Johns"},
+}
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_plan_matches_its_sql(spark, sample_dir, name):
-    assert_matches_sql(PLANS[name](spark, sample_dir), sample_dir, STATEMENTS[name])
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, rough_dir):
+    """The selected comparisons, started side by side in sessions of their own, as one leaves cores idle."""
+    folders = {"sample": sample_dir, "rough": rough_dir}
+
+    def compare(name, tables):
+        session = spark.newSession()
+        for key, value in SETTINGS[tables].items():
+            session.conf.set(key, value)
+        assert_matches_sql(PLANS[name](session, folders[tables]), folders[tables], STATEMENTS[name])
+
+    selected = [test.callspec.params for test in request.session.items if "comparisons" in test.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        yield {(case["name"], case["tables"]): pool.submit(compare, **case) for case in selected}
+        pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("tables", SETTINGS)
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_plan_withstands_hot_keys_nulls_and_a_foreign_time_zone(spark, rough_dir, as_if_large, name):
-    with session_settings(spark, {"spark.sql.session.timeZone": "America/St_Johns"}):
-        assert_matches_sql(PLANS[name](spark, rough_dir), rough_dir, STATEMENTS[name])
+def test_plan_matches_its_sql(comparisons, name, tables):
+    comparisons[name, tables].result()
 
 
 def test_the_comparison_notices_a_wrong_value(spark, tiny_dir):

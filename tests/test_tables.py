@@ -106,7 +106,7 @@ def test_one_staged_aggregate_feeds_both_rollups(spark, database):
     devices = raw(spark, "devices", [{"device_id": 7, "device_type": "Phone"}] * 2)
     staging, by_user, by_device = (f"{database}.{name}" for name in ("staging", "by_user", "by_device"))
     stage_user_devices(hits, devices, staging, by_user, by_device, day(1))
-    assert rows(spark.table(by_user).drop("ds")) == [(1, 3, 4, [7]), (2, 1, 2, [7, 9])]
+    assert rows(spark.table(by_user).drop("ds", "page")) == [(1, 3, 4, [7]), (2, 1, 2, [7, 9])]
     assert rows(spark.table(by_device), "device_id", "device_type", "users") == [(7, "Phone", [1, 2])]
 
 

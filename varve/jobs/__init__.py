@@ -1,5 +1,5 @@
 """The jobs that keep a warehouse's tables current, one module per subject.
 
-A job takes its inputs, the names of its tables and its period as arguments, and can be run again for the
-same period without changing the outcome. ``varve.cli`` offers each as a command.
+A job takes its inputs, the names of its tables and its period as arguments. Running it again for the same
+period leaves the same rows in its tables. ``varve.cli`` offers each job as a command.
 """

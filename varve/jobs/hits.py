@@ -46,7 +46,7 @@ DEVICE_FIELDS = (
     *[Field(name, "string", required=True) for name in DEVICE_TYPES],
 )
 
-USERS_PER_PAGE = 100_000
+IDS_PER_PAGE = 100_000
 
 
 def with_event_date(hits: DataFrame) -> DataFrame:
@@ -139,35 +139,36 @@ def hits_per_user_and_device(hits: DataFrame) -> DataFrame:
     return pairs.agg(F.count("*").alias("event_counts"), F.sort_array(F.collect_set("host")).alias("hosts"))
 
 
-def devices_per_user(pairs: DataFrame) -> DataFrame:
-    """Roll ``hits_per_user_and_device`` up to each user's devices, total hits and hits on the busiest."""
-    return pairs.groupBy("user_id").agg(
-        F.max("event_counts").alias("max_device_hits"),
-        F.sum("event_counts").alias("total_hits"),
-        F.sort_array(F.collect_list("device_id")).alias("devices"),
-    )
-
-
 def stage_user_devices(
     hits: DataFrame, devices: DataFrame, staging: str, user_table: str, device_table: str, day: date
 ) -> None:
     """Aggregate hits per user and device once, and feed a per-user and a per-device table from that.
 
     All three get a partition ``ds`` for the day. The rollups share the stored partition instead of a
-    cache, so no memory is held and a lost executor does not cost the aggregate. A device's users come
-    in pages, since a shared device may have any number of them.
+    cache, so no memory is held and a lost executor does not cost the aggregate. Their lists come in
+    pages, since a shared device may have any number of users and a crawler any number of devices.
     """
     spark = hits.sparkSession
     staged = SnapshotTable(spark, staging, "ds")
     staged.write(hits_per_user_and_device(hits), day)
     pairs = staged.read(day)
-    pages = collect_pages(pairs.dropna(subset="device_id"), ["device_id"], "user_id", "users", USERS_PER_PAGE)
-    users_per_device = devices.select("device_id", "device_type").distinct().join(pages, "device_id")
     run_together(
         spark,
-        partial(overwrite_partition, devices_per_user(pairs), user_table, {"ds": day}),
-        partial(overwrite_partition, users_per_device, device_table, {"ds": day}),
+        lambda: overwrite_partition(_devices_per_user(pairs), user_table, {"ds": day}),
+        lambda: overwrite_partition(_users_per_device(pairs, devices), device_table, {"ds": day}),
+    )
+
+
+def _devices_per_user(pairs: DataFrame) -> DataFrame:
+    totals = pairs.groupBy("user_id").agg(
+        F.max("event_counts").alias("max_device_hits"), F.sum("event_counts").alias("total_hits")
     )
+    return totals.join(collect_pages(pairs, ["user_id"], "device_id", "devices", IDS_PER_PAGE), "user_id")
+
+
+def _users_per_device(pairs: DataFrame, devices: DataFrame) -> DataFrame:
+    pages = collect_pages(pairs.dropna(subset="device_id"), ["device_id"], "user_id", "users", IDS_PER_PAGE)
+    return devices.select("device_id", "device_type").distinct().join(pages, "device_id")
 
 
 def store_visitor_sketches(hits: DataFrame, target: str, day: date | None = None) -> None:

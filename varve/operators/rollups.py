@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from varve.functions.arrays import comma_list
 from varve.operators.joins import PIECES, with_piece_counts
 
 LEVEL = "aggregation_level"
@@ -45,3 +46,27 @@ def collect_pages(df: DataFrame, keys: Sequence[str], member: str, name: str, pa
     page = F.pmod(F.xxhash64(member), F.col(PIECES)).cast("int").alias("page")
     pages = with_piece_counts(df, keys, page_size).groupBy(*keys, page)
     return pages.agg(F.sort_array(F.collect_list(member)).alias(name))
+
+
+def member_lists(
+    df: DataFrame,
+    keys: Sequence[str],
+    member: str,
+    name: str,
+    sums: Sequence[str] = (),
+    maxima: Sequence[str] = (),
+) -> DataFrame:
+    """List each key's members, ascending and joined by commas, as ``name``, and count them as ``num_<name>``.
+
+    ``df`` has one row per key and member; a null member is not listed. The columns ``sums`` and ``maxima``
+    are aggregated alongside. A long list is sorted and spelled in consecutive ranges by many tasks, which
+    leaves the task that builds its row only a few finished pieces to put end to end.
+    """
+    count = f"num_{name}"
+    folds = [F.max(column).alias(column) for column in maxima]
+    folds += [F.sum(column).alias(column) for column in sums]
+    ranges = df.repartitionByRange(*keys, member).withColumn("_range", F.spark_partition_id())
+    text = F.nullif(comma_list(F.sort_array(F.collect_list(member))), F.lit(""))
+    pieces = ranges.groupBy(*keys, "_range").agg(*folds, text.alias("_text"), F.count(member).alias(count))
+    whole = F.array_join(F.sort_array(F.collect_list(F.struct("_range", "_text")))["_text"], ",")
+    return pieces.groupBy(*keys).agg(*folds, whole.alias(name), F.sum(count).alias(count))

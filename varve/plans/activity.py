@@ -40,6 +40,7 @@ from varve.sources.tables import SnapshotTable
 # The last whole day of the site's hits.
 LAST_DAY = date(2023, 3, 31)
 
+# Shared by the DuckDB statements below.
 VISITS = """
     visits AS (
         SELECT DISTINCT user_id, event_time::DATE AS day FROM web_events

@@ -12,12 +12,13 @@ from varve.jobs.dimensions import (
     observe_films,
 )
 from varve.operators.cumulative import cumulate_backfill
-from varve.scratch import scratch_database
+from varve.scratch import materialize, scratch_database
 from varve.sources.raw import read_raw
 from varve.sources.tables import SnapshotTable
 
 LAST_YEAR = 2021
 
+# Shared by the DuckDB statements below.
 VERSIONS = """
     years AS (
         SELECT actorid, film_year, sum(round(rating::DOUBLE, 1)::DECIMAL(9, 1)) AS total, count(rating) AS n,
@@ -84,7 +85,7 @@ ACTORS_SCD_BACKFILL_SQL = f"WITH {VERSIONS} SELECT * FROM versions"
 
 def actors_scd_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The actors' type-2 history after the last year is merged into the stored one."""
-    table, states = f"{scratch_database(spark)}.actors_history_scd", _states(spark, data_dir)
+    table, states = f"{scratch_database(spark)}.actors_history_scd", materialize(_states(spark, data_dir))
     load_actor_history(states, table, LAST_YEAR - 1, rebuild=True)
     load_actor_history(states, table, LAST_YEAR)
     return SnapshotTable(spark, table, ACTORS.snapshot).read(LAST_YEAR)

@@ -47,6 +47,7 @@ ASSUMED_COSTS = CostModel(
     per_event=Decimal("0.01"),
 )
 
+# Shared by the DuckDB statements below.
 BUCKET = "(('0x' || md5('button_color_v3:' || user_id)[:8])::BIGINT % 10000)::INT"
 CELL = f"if({BUCKET} < 5000, 'control', 'test')"
 WELCH_TEST = """

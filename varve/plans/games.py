@@ -16,6 +16,7 @@ STRETCH_GAMES = 90
 STREAK_POINTS = 10
 GAME_ORDER = ("game_date", "game_id")
 
+# Shared by the DuckDB statements below.
 BOX_SCORES = """
     scores AS (
         SELECT * FROM game_details WHERE game_id IS NOT NULL AND player_id IS NOT NULL
@@ -63,10 +64,10 @@ def box_scores_with_teams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every box score with a label from the team list, and its minutes as a number fit for analysis."""
     label = F.concat(upper_unicode("city"), F.lit(" "), "nickname").alias("team_label")
     teams = first_listings(read_raw(spark, data_dir, "teams")).select("team_id", label)
-    labelled = join_dimension(read_raw(spark, data_dir, "game_details"), teams, ["team_id"], "left")
-    minutes = number_before("minutes_played", ":").alias("minutes")
-    return labelled.select("game_id", "player_id", "team_id", "team_label", "pts", minutes).withColumn(
-        "pts_per_minute", F.try_divide("pts", "minutes")
+    ids, minutes = ["game_id", "player_id", "team_id"], number_before("minutes_played", ":").alias("minutes")
+    scores = read_raw(spark, data_dir, "game_details").select(*ids, "pts", minutes)
+    return join_dimension(scores, teams, ["team_id"], "left").select(
+        *ids, "team_label", "pts", "minutes", F.try_divide("pts", "minutes").alias("pts_per_minute")
     )
 
 

@@ -19,6 +19,7 @@ from varve.scratch import materialize, scratch_database
 from varve.sources.raw import read_raw
 from varve.sources.tables import replace_table
 
+# Shared by the DuckDB statements below.
 PAIRS = f"""
     {BOX_SCORES},
     pairs AS (

@@ -105,7 +105,8 @@ def match_layout_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def avg_kills_per_player(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's mean kills per known match, with those who average the most marked."""
     matches, results = _matches_and_results(spark, data_dir)
-    known = join_dimension(results, matches.select("match_id"), ["match_id"], "semi")
+    kills = results.select(*RESULT_KEY, "player_total_kills")
+    known = join_dimension(kills, matches.select("match_id"), ["match_id"], "semi")
     return mark_leaders(kills_per_player(known), F.col("avg_kills"))
 
 
@@ -119,7 +120,8 @@ AVG_KILLS_PER_PLAYER_SQL = """
 def most_played_playlist(spark: SparkSession, data_dir: str) -> DataFrame:
     """The played matches and distinct players of each playlist, with the most played marked."""
     matches, results = _matches_and_results(spark, data_dir)
-    listed = join_dimension(results, matches.select("match_id", "playlist_id"), ["match_id"])
+    playlists = matches.select("match_id", "playlist_id").dropna()
+    listed = join_dimension(results.select(*RESULT_KEY), playlists, ["match_id"])
     return mark_leaders(plays_per_playlist(listed), F.col("num_matches"))
 
 

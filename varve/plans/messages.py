@@ -16,6 +16,7 @@ from varve.streaming.messages import valid_hits
 HOST_FAMILY = "tavrino.example"
 HEADER_COLUMNS = {"accept": "accept", "accept-language": "accept_language", "connection": "connection"}
 
+# Shared by the DuckDB statements below.
 HITS = r"""
     bodies AS (
         SELECT *,

@@ -24,7 +24,7 @@ from varve.sources.raw import read_raw
 
 REPORTED_DAYS = (date(2023, 1, 1), date(2023, 3, 3))
 
-# One row per user, month with a hit and day of that month; hits is null on idle days.
+# Shared by the DuckDB statements below: a row per user, month with a hit and day of that month.
 USER_MONTH_DAYS = """
     daily AS (
         SELECT user_id, event_time::DATE AS day, count(*) AS hits FROM web_events

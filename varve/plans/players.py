@@ -16,13 +16,14 @@ from varve.jobs.dimensions import (
 from varve.operators.cumulative import cumulate_backfill, latest_to_first_ratio, unnest_history
 from varve.operators.joins import join_dimension
 from varve.operators.scd import join_version_at, scd2_backfill, state_changes
-from varve.scratch import scratch_database
+from varve.scratch import materialize, scratch_database
 from varve.sources.raw import read_raw
 from varve.sources.tables import SnapshotTable, replace_table
 from varve.sources.upsert import upsert_table
 
 FIRST_SEASON, LAST_SEASON = 1996, 2022
 
+# Shared by the DuckDB statements below.
 CAREERS = """
     lines AS (SELECT * FROM player_seasons WHERE season BETWEEN 1996 AND 2022),
     seasons AS (SELECT player_name, season, max(pts) AS pts FROM lines GROUP BY ALL),
@@ -116,7 +117,8 @@ PLAYERS_SCD_JOB_SQL = f"""
 
 def players_scd_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The players' history of class and activity after the last season is merged into the stored one."""
-    table, players = f"{scratch_database(spark)}.players_scd", _snapshots(spark, data_dir)
+    table = f"{scratch_database(spark)}.players_scd"
+    players = materialize(_snapshots(spark, data_dir).drop(*PLAYERS.static, PLAYERS.history))
     load_player_history(players, table, LAST_SEASON - 1, rebuild=True)
     load_player_history(players, table, LAST_SEASON)
     return SnapshotTable(spark, table, PLAYERS.snapshot).read(LAST_SEASON)

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from varve.functions.arrays import comma_list
 from varve.functions.classify import classify_patterns
 from varve.jobs.hits import (
-    devices_per_user,
     hits_per_user_and_device,
     rebuild_device_dashboard,
     stage_user_devices,
@@ -16,6 +15,7 @@ from varve.jobs.hits import (
 from varve.operators.funnels import later_page_counts, page_conversion
 from varve.operators.joins import join_dimension
 from varve.operators.ranking import top_k
+from varve.operators.rollups import member_lists
 from varve.operators.sketches import period_estimates
 from varve.operators.trends import fill_calendar, period_shares, rolling_sums
 from varve.plans.activity import LAST_DAY
@@ -37,6 +37,7 @@ TRAFFIC_SOURCES = (
 SERIES = ("referrer", "url")
 MIN_SERIES_HITS = 500
 
+# Shared by the DuckDB statements below.
 SOURCED_HITS = """
     sourced AS (
         SELECT url, device_id, event_time::DATE AS event_date,
@@ -295,9 +296,9 @@ USER_DEVICE_STAGING_JOB_SQL = """
 
 def user_device_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's devices, with their total hits and the hits on their busiest device."""
-    users = devices_per_user(hits_per_user_and_device(read_raw(spark, data_dir, "web_events")))
-    num_devices = F.size("devices").cast("bigint")
-    return users.withColumns({"devices": comma_list("devices"), "num_devices": num_devices})
+    pairs = hits_per_user_and_device(read_raw(spark, data_dir, "web_events"))
+    hits = pairs.withColumns({"max_device_hits": F.col("event_counts"), "total_hits": F.col("event_counts")})
+    return member_lists(hits, ["user_id"], "device_id", "devices", ["total_hits"], maxima=["max_device_hits"])
 
 
 USER_DEVICE_ROLLUP_SQL = """
@@ -313,9 +314,7 @@ USER_DEVICE_ROLLUP_SQL = """
 def device_user_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users seen on each listed device, all in one row. ``stage_user_devices`` stores them in pages."""
     pairs = read_raw(spark, data_dir, "web_events").select("device_id", "user_id").dropna().distinct()
-    users = pairs.groupBy("device_id").agg(
-        comma_list(F.sort_array(F.collect_list("user_id"))).alias("users"), F.count("*").alias("num_users")
-    )
+    users = member_lists(pairs, ["device_id"], "user_id", "users")
     types = read_raw(spark, data_dir, "devices").select("device_id", "device_type").distinct()
     return types.join(users, "device_id")
 

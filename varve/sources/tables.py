@@ -103,7 +103,8 @@ def overwrite_partition(df: DataFrame, name: str, partition: Partition, layout:
         spark.sql(f"ALTER TABLE IDENTIFIER(:name) ADD IF NOT EXISTS PARTITION ({spec})", arguments)
     elif files() == earlier_files:
         # Spark replaces only partitions that it has rows for, so an empty result left the old files.
-        spark.sql(f"TRUNCATE TABLE IDENTIFIER(:name) PARTITION ({spec})", arguments)
+        statement = f"INSERT OVERWRITE IDENTIFIER(:name) PARTITION ({spec}) BY NAME SELECT * FROM {{rows}}"
+        spark.sql(statement, arguments, rows=spark.createDataFrame([], rows.drop(*partition).schema))
 
 
 @dataclass(frozen=True)

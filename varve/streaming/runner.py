@@ -79,12 +79,12 @@ class Report:
 
     Spark sums a batch's rows per task, window and key before it drops the late ones, so ``dropped_late``
     counts those partial groups; each stands for one row or more. ``open_state`` is the number of windows
-    or sessions still open at the end.
+    or sessions still open at the end, and unknown if the run found nothing to do.
     """
 
     rows_read: int = 0
     dropped_late: int = 0
-    open_state: int = 0
+    open_state: int | None = None
     last_batch: int = -1
 
     def catch_up(self, query: StreamingQuery) -> None:
