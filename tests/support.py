@@ -1,7 +1,10 @@
 """Helpers for building small inputs and comparing results."""
 
+import json
 import math
 from datetime import date, datetime, timedelta
+from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
@@ -13,6 +16,8 @@ from varve.operators.joins import BROADCAST_BYTES
 from varve.operators.skew import MIN_HOT_ROWS
 from varve.sources.raw import SCHEMAS, raw_path
 
+NOON = datetime(2023, 3, 31, 12)
+
 # Makes small inputs take the paths of large ones: nothing is broadcast or merged, and keys are hot.
 AS_IF_LARGE = {
     BROADCAST_BYTES: "0",
@@ -33,6 +38,13 @@ def raw(spark, name: str, records) -> DataFrame:
     return frame(spark, SCHEMAS[name], records)
 
 
+def write_raw(spark, folder, **tables) -> str:
+    """Write hand-made raw tables to a folder, for a plan to read."""
+    for name, records in tables.items():
+        raw(spark, name, records).write.parquet(raw_path(folder, name))
+    return str(folder)
+
+
 def day(number: int) -> date:
     """The given day of March 2023; numbers outside the month run on into its neighbours."""
     return date(2023, 3, 1) + timedelta(days=number - 1)
@@ -43,6 +55,15 @@ def hit(user, day_number, second=0.0, **columns) -> dict:
     return {"user_id": user, "event_time": time, "host": "a.example", "url": "/"} | columns
 
 
+def at(second: float) -> datetime:
+    return NOON + timedelta(seconds=second)
+
+
+def payload(second: float, **members) -> str:
+    event_time = at(second).isoformat(timespec="milliseconds") + "Z"
+    return json.dumps({"host": "a.example", "event_time": event_time} | members)
+
+
 def rows(df: DataFrame, *columns) -> list[tuple]:
     """The rows as tuples in a fixed order, nulls last, with instants as readings of the UTC clock."""
     table = (df.select(*columns) if columns else df).toArrow()
@@ -83,3 +104,12 @@ def _close(got, wanted) -> bool:
 
 def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+def data_files(df) -> list[Path]:
+    return sorted(Path(urlparse(name).path) for name in df.inputFiles())
+
+
+def is_ascending_with_nulls_first(records) -> bool:
+    keys = [[(value is not None, value) for value in record] for record in records]
+    return keys == sorted(keys)

@@ -3,9 +3,10 @@ from collections import Counter
 
 import pytest
 
-from tests.support import day, hit, in_order, physical_plan, raw, rows
+from tests.support import data_files, day, hit, in_order, physical_plan, raw, rows
 from varve.jobs import activity
 from varve.jobs.activity import USER_BROWSERS, USERS, browser_days, catch_up_user_tables, load_user_datelists
+from varve.jobs.hits import store_hits_by_day
 from varve.operators.datelists import (
     datelist_backfill,
     datelist_map_to_bits,
@@ -42,6 +43,17 @@ def test_a_bucketed_snapshot_is_not_shuffled_by_the_next_step(spark, database, h
     assert rows(step) == rows(datelist_backfill(hits, USERS, day(4)))
 
 
+def test_a_step_never_opens_the_other_days_of_a_partitioned_table(spark, database, hits):
+    store_hits_by_day(hits, f"{database}.hits")
+    stored, table = spark.table(f"{database}.hits"), f"{database}.users"
+    load_user_datelists(stored, table, day(3), rebuild=True)
+    for file in data_files(stored):
+        if file.parent.name != f"event_date={day(4)}":
+            file.write_text("made-up damage that would fail any read")
+    load_user_datelists(stored, table, day(4))
+    assert rows(SnapshotTable(spark, table).read(day(4))) == rows(datelist_backfill(hits, USERS, day(4)))
+
+
 def test_catch_up_redoes_a_half_written_day_and_no_complete_one(spark, database, hits, monkeypatch):
     lists, states = f"{database}.lists", f"{database}.states"
     load_states = activity.load_growth_states

@@ -4,12 +4,10 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, rows, run_sql
+from tests.support import frame, rows
 from varve.jobs.hits import read_typed_hits
 from varve.operators.typed import profile_text_columns
-from varve.plans.loads import csv_inferred_scan
-from varve.sources.csv import read_csv, write_csv
-from varve.sources.raw import read_raw
+from varve.sources.csv import profile_csv, read_csv, write_csv
 
 # Made-up fragments that CSV readers and writers tend to mangle.
 FRAGMENTS = ["", " ", "\t", ",", '"', '""', "'", "\\", "\n", "\r", "#", "null", "\\N", "\0", "\ufeff", "é🙂"]
@@ -73,12 +71,9 @@ def test_one_odd_value_among_many_decides_the_kind(spark):
     assert rows(profile_text_columns(texts.select("integer").limit(0))) == [("integer", 1, "string", 0, 0, 0)]
 
 
-def test_inferred_scan_recovers_the_types_and_counts_of_the_source(spark, rough_dir):
-    kinds = {"int": "integer", "timestamp_ntz": "timestamp"}
-    expected = []
-    for table in ("arena_matches", "match_details"):
-        for ordinal, (name, kind) in enumerate(read_raw(spark, rough_dir, table).dtypes, start=1):
-            counts = f"SELECT count(*), count(*) - count({name}), count(DISTINCT {name}) FROM {table}"
-            figures = run_sql(rough_dir, counts).fetchone()
-            expected.append((table, name, ordinal, kinds.get(kind, kind), *figures))
-    assert rows(csv_inferred_scan(spark, rough_dir)) == sorted(expected)
+def test_a_profile_takes_names_from_the_header_and_tells_empty_text_from_null(spark, tmp_path):
+    (tmp_path / "maps.csv").write_text('map.id,name\n1,""\n2,\n2,"two\nlines"\n')
+    assert rows(profile_csv(spark, str(tmp_path))) == [
+        ("map.id", 1, "integer", 3, 0, 2),
+        ("name", 2, "string", 3, 1, 2),
+    ]

@@ -9,12 +9,12 @@ from statistics import mean, pvariance
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import day, frame, hit, raw, rows, run_sql
-from varve.functions.times import through_day
+from tests.support import NOON, day, frame, hit, payload, raw, rows, run_sql, write_raw
 from varve.jobs.activity import USERS
 from varve.jobs.hits import store_visitor_sketches
 from varve.jobs.returns import score_returns, train_return_model
 from varve.operators.datelists import datelist_backfill
+from varve.operators.days import within_days
 from varve.operators.return_model import fit_return_model, predict_returns, prediction_quality
 from varve.operators.sketches import distinct_sketches, period_estimates
 from varve.plans.growth import user_return_model
@@ -45,6 +45,17 @@ def test_visitor_estimates_are_close_to_the_exact_counts(spark, sample_dir):
     ]
 
 
+def test_visitor_estimates_ignore_repeats_and_incomplete_hits(spark, tmp_path):
+    hits = [hit(1, 0), hit(1, 2), hit(1, 2), hit(2, 2), hit(None, 3), hit(3, 3, host=None), {"user_id": 4}]
+    assert rows(approx_unique_visitors(spark, write_raw(spark, tmp_path, web_events=hits)).drop("host")) == [
+        ("all", day(0), 2),
+        ("day", day(0), 1),
+        ("day", day(2), 2),
+        ("month", day(-27), 1),
+        ("month", day(1), 2),
+    ]
+
+
 def test_sketches_stay_small_and_merge_overlapping_days(spark):
     visits = spark.range(600_000).select(
         F.expr("DATE '2023-03-01' + int(id % 3) AS day"), F.expr("id div 2 AS user")
@@ -80,6 +91,28 @@ def test_session_percentiles_occur_near_their_rank(spark, sample_dir):
             assert first - 1 <= count * percentile / 100 <= last + 1
 
 
+def test_one_huge_session_moves_the_tail_but_not_the_median(spark, tmp_path):
+    sent = [payload(0, ip=f"10.0.0.{n}") for n in range(19)] + [payload(n * 300, ip=None) for n in range(50)]
+    # Made-up messages that must not count.
+    sent += [payload(0, host=None), payload(0, event_time="noon"), "{", None]
+    folder = write_raw(spark, tmp_path, web_traffic=[(id, NOON, text) for id, text in enumerate(sent)])
+    assert rows(approx_session_quantiles(spark, folder).drop("host")) == [
+        (50, 20, 1, 0),
+        (90, 20, 1, 0),
+        (99, 20, 50, 49 * 300_000),
+    ]
+
+
+def test_regulars_get_better_odds_than_users_who_came_once(spark, tmp_path):
+    regulars = [hit(user, number) for user in range(10) for number in range(user % 3 - 40, 32, 3)]
+    passers_by = [hit(100 + number, number) for number in range(-40, 25)] * 2
+    unusable = [hit(None, 1), hit(999, 25), {"user_id": 998}]
+    folder = write_raw(spark, tmp_path, web_events=regulars + passers_by + unusable)
+    chances = dict(rows(user_return_model(spark, folder), "user_id", "return_probability"))
+    assert chances.keys() == {*range(10), *range(60, 125)}
+    assert all((chance > 0.5) == (user < 10) for user, chance in chances.items())
+
+
 def test_return_model_beats_recency_and_a_constant_on_the_held_out_week(spark, sample_dir):
     week = "SELECT user_id FROM web_events WHERE event_time::DATE BETWEEN '2023-03-25' AND '2023-03-31'"
     returners = {user for (user,) in run_sql(sample_dir, week).fetchall()}
@@ -95,7 +128,7 @@ def test_later_hits_change_no_prediction_and_the_stored_model_agrees(spark, data
     predictions = train_return_model(hits, path, f"{database}.quality", CUT_OFF)
     assert rows(spark.table(f"{database}.quality"), "num_users") == [(predictions.count(),)]
 
-    earlier_hits = hits.where(through_day("event_time", CUT_OFF)).repartition(5)
+    earlier_hits = within_days(hits, None, CUT_OFF).repartition(5)
     earlier_only = datelist_backfill(earlier_hits, USERS, CUT_OFF)
     assert rows(predict_returns(fit_return_model(earlier_only), earlier_only)) == rows(predictions)
     score_returns(earlier_only, path, f"{database}.scores", CUT_OFF)

@@ -4,7 +4,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, in_order, raw, rows, run_sql
+from tests.support import frame, in_order, raw, rows, write_raw
 from varve.jobs.graph import (
     box_scores,
     load_game_edges,
@@ -16,7 +16,6 @@ from varve.jobs.graph import (
 from varve.operators import components
 from varve.operators.components import group_components
 from varve.operators.quality import ConstraintError
-from varve.plans.games import BOX_SCORES
 from varve.plans.graph import teammate_components
 from varve.sources.tables import replace_table
 
@@ -117,7 +116,13 @@ def test_components_of_a_long_chain_a_hub_and_loners(spark, monkeypatch, remnant
     assert rows(found) == components_by_merging_sets(memberships)
 
 
-def test_teammate_components_of_the_sample(spark, sample_dir):
-    rosters = f"WITH {BOX_SCORES} SELECT player_id, game_id || ' ' || team_abbreviation FROM scores"
-    expected = components_by_merging_sets(run_sql(sample_dir, rosters).fetchall())
-    assert rows(teammate_components(spark, sample_dir)) == expected
+def test_only_a_kept_row_with_a_known_team_links_two_players(spark, tmp_path):
+    columns = ("game_id", "player_id", "team_abbreviation", "pts")
+    scores = [
+        *[(1, 5, "AAA", 1.0), (1, 6, "AAA", None), (2, 6, "BBB", 1.0), (2, 4, "BBB", 1.0)],
+        *[(1, 7, "AAA", 1.0), (1, 7, "aaa", 2.0)],
+        *[(1, 8, None, 1.0), (1, 9, None, 1.0), (None, 1, "AAA", 1.0), (1, None, "AAA", 1.0)],
+    ]
+    folder = write_raw(spark, tmp_path, game_details=[dict(zip(columns, score)) for score in scores])
+    linked, alone = [(player, 4, 3) for player in (4, 5, 6)], [(player, player, 1) for player in (7, 8, 9)]
+    assert rows(teammate_components(spark, folder)) == linked + alone

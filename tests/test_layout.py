@@ -1,26 +1,26 @@
 from datetime import date
 from pathlib import Path
-from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
-from tests.support import physical_plan, rows, run_sql
+from tests.support import (
+    data_files,
+    hit,
+    is_ascending_with_nulls_first,
+    physical_plan,
+    rows,
+    run_sql,
+    write_raw,
+)
 from varve.jobs.hits import compare_hit_layouts, load_hits_from_csv
-from varve.jobs.matches import analyse_matches, results_of_day
+from varve.jobs.matches import analyse_matches, load_bucketed_matches, results_of_day
 from varve.plans import matches
 from varve.plans.loads import events_layout_comparison, events_sorted_export
+from varve.sources.csv import write_csv
 from varve.sources.layout import export_sorted
-from varve.sources.raw import export_raw_as_csv, read_raw
-
-
-def data_files(df) -> list[Path]:
-    return sorted(Path(urlparse(name).path) for name in df.inputFiles())
-
-
-def is_ascending_with_nulls_first(records) -> bool:
-    keys = [[(value is not None, value) for value in record] for record in records]
-    return keys == sorted(keys)
+from varve.sources.raw import read_raw
 
 
 def is_in_date_and_host_order(file: Path) -> bool:
@@ -28,9 +28,17 @@ def is_in_date_and_host_order(file: Path) -> bool:
     return is_ascending_with_nulls_first(zip(table["event_date"].to_pylist(), table["host"].to_pylist()))
 
 
-def test_loaded_hits_are_partitioned_by_year_and_ordered_in_each_file(spark, database, rough_dir):
-    folders = export_raw_as_csv(spark, rough_dir, "web_events", "devices")
-    load_hits_from_csv(spark, *folders, f"{database}.hits")
+@pytest.fixture
+def as_csv(spark, rough_dir, tmp_path):
+    def export(name):
+        write_csv(read_raw(spark, rough_dir, name), str(tmp_path / name))
+        return str(tmp_path / name)
+
+    return export
+
+
+def test_loaded_hits_are_partitioned_by_year_and_ordered_in_each_file(spark, database, as_csv):
+    load_hits_from_csv(spark, as_csv("web_events"), as_csv("devices"), f"{database}.hits")
     files = data_files(spark.table(f"{database}.hits"))
     assert {"event_year=2022", "event_year=2023"} < {file.parent.name for file in files}
     assert all(map(is_in_date_and_host_order, files))
@@ -63,6 +71,26 @@ def test_match_layouts_agree_and_the_smallest_is_marked(spark, sample_dir):
     assert [flag for _, flag in sizes] == [size == sizes[0][0] for size, _ in sizes]
 
 
+def test_layouts_keep_repeats_and_null_times_and_count_null_kills_as_zero(spark, tmp_path):
+    folder = write_raw(
+        spark,
+        tmp_path,
+        web_events=[hit(1, 1, device_id=7), hit(1, 1, device_id=7), hit(2, 400, device_id=9), {}],
+        devices=[{"device_id": 7}, {"device_id": 7}, {}],
+        arena_matches=[{"match_id": "played"}, {"match_id": "empty"}],
+        match_details=[("played", "a", None, 1), ("played", "b", None, None), ("unlisted", "a", 5, 0)],
+    )
+    assert rows(events_layout_comparison(spark, folder), "num_rows", "num_days") == [(6, 2)] * 2
+    assert rows(matches.match_layout_comparison(spark, folder), "num_rows", "total_kills") == [(2, 0)] * 4
+
+
+def test_export_puts_nulls_first_and_hosts_in_code_point_order(spark, tmp_path):
+    hosts = [None, "", "B", "a", "a", "é", "\uffee", "🙂"]
+    hits = [{"host": "timeless"}, *[hit(1, 1, host=host) for host in hosts], hit(1, 2, host="A")]
+    exported = events_sorted_export(spark, write_raw(spark, tmp_path, web_events=hits[::-1]))
+    assert rows(exported, "row_no", "host") == list(enumerate(["timeless", *hosts, "A"], start=1))
+
+
 def test_export_numbers_every_row_once_in_order(spark, rough_dir):
     exported, hits = events_sorted_export(spark, rough_dir), read_raw(spark, rough_dir, "web_events")
     numbered = rows(exported, "row_no", "event_date", "host")
@@ -77,9 +105,7 @@ def test_export_spreads_exact_copies_over_several_files(spark, tmp_path):
     assert max(pq.read_metadata(file).num_rows for file in (tmp_path / "out").glob("*.parquet")) <= 2000
 
 
-def test_bucketed_analysis_needs_no_shuffle_and_agrees_with_the_single_questions(
-    spark, database, sample_dir, as_if_large
-):
+def test_the_match_analysis_agrees_with_the_single_questions(spark, database, sample_dir):
     names = ("arena_matches", "match_details", "match_medals")
     inputs = [read_raw(spark, sample_dir, name) for name in names]
     leaders = analyse_matches(*inputs, database, f"{database}.analysis")
@@ -93,6 +119,13 @@ def test_bucketed_analysis_needs_no_shuffle_and_agrees_with_the_single_questions
         expected = rows(plan(spark, sample_dir).where("is_top"), leader, score)
         assert rows(leaders.where(F.col("question") == question), "leader", "score") == expected
 
+
+def test_tables_bucketed_alike_join_without_a_shuffle(spark, database, rough_dir, as_csv, as_if_large):
+    folders = as_csv("arena_matches"), as_csv("match_details")
+    for _ in range(2):
+        load_bucketed_matches(spark, *folders, database)
+    stored = spark.table(f"{database}.match_details_bucketed")
+    assert rows(stored) == rows(read_raw(spark, rough_dir, "match_details"))
     plan = physical_plan(results_of_day(spark, database, date(2016, 1, 1)))
     assert "SortMergeJoin" in plan and "Exchange" not in plan
     assert "PartitionFilters: [isnotnull(completion_year" in plan

@@ -54,10 +54,8 @@ def test_plans_without_sql_are_those_checked_by_their_properties():
     assert PLANS.keys() - STATEMENTS.keys() == {
         "approx_session_quantiles",
         "approx_unique_visitors",
-        "csv_inferred_scan",
         "events_layout_comparison",
         "events_sorted_export",
         "match_layout_comparison",
-        "teammate_components",
         "user_return_model",
     }

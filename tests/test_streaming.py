@@ -1,7 +1,7 @@
 import json
 import random
 from dataclasses import dataclass, field
-from datetime import datetime, timedelta
+from datetime import timedelta
 from itertools import count
 from uuid import uuid4
 
@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.support import day, frame, hit, physical_plan, raw, rows
+from tests.support import NOON, at, day, frame, hit, payload, physical_plan, raw, rows
 from varve.jobs.streams import (
     count_windows,
     forward_hits,
@@ -24,20 +24,8 @@ from varve.sources.raw import SCHEMAS, read_raw
 from varve.streaming.connectors import Folder, KafkaTopic, Table, output_to_records, records_to_messages
 from varve.streaming.database import Database
 from varve.streaming.messages import valid_hits
-from varve.streaming.replay import replay_in_order
 from varve.streaming.runner import Output
 
-NOON = datetime(2023, 3, 31, 12)
-
-
-def at(second: float) -> datetime:
-    return NOON + timedelta(seconds=second)
-
-
-def payload(second: float, **members) -> str:
-    event_time = at(second).isoformat(timespec="milliseconds") + "Z"
-    return json.dumps({"host": "a.example", "event_time": event_time} | members)
-
 
 @dataclass
 class Topic:
@@ -240,16 +228,6 @@ def test_host_activity_counts_a_visitor_once_however_late_and_often_they_come(
     assert deliver(hit(1, 1), hit(2, 1), hit(None, 2)) == [(day(1), 4, 2), (day(2), 1, 0), (day(90), 1, 1)]
 
 
-def test_replay_delivers_every_row_once_and_in_order(spark, rough_dir):
-    hits, seen = read_raw(spark, rough_dir, "web_events"), []
-    for folder in replay_in_order(hits, "event_time", portions=3):
-        delivered = spark.read.parquet(folder.path)
-        times = rows(delivered.dropna(subset="event_time"), "event_time")
-        assert times[: len(seen)] == seen and len(times) > len(seen)
-        seen = times
-    assert rows(delivered) == rows(hits)
-
-
 def test_kafka_records_become_messages_with_distinct_ids(spark):
     schema = "partition int, offset bigint, timestamp timestamp, value binary"
     records = frame(spark, schema, [(0, 1, NOON, b"{}"), (1, 1, NOON, None)])

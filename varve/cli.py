@@ -18,11 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from varve.jobs import activity, dimensions, graph, hits, matches, monthly, returns, streams
 from varve.plans import all_plans
 from varve.session import build_session
+from varve.sources.csv import profile_csv
 from varve.streaming.connectors import Folder, KafkaTopic, Table
 from varve.streaming.database import Database
 from varve.streaming.runner import Sink, Source
 
 JOBS = (
+    profile_csv,
     dimensions.backfill_players,
     dimensions.load_players,
     dimensions.rebuild_player_classes,
@@ -31,6 +33,8 @@ JOBS = (
     dimensions.load_actors,
     dimensions.backfill_actor_history,
     dimensions.load_actor_history,
+    dimensions.load_career_spans,
+    dimensions.store_typed_seasons,
     activity.load_user_datelists,
     activity.load_browser_datelists,
     activity.load_host_datelists,

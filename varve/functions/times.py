@@ -12,19 +12,13 @@ DAY_MICROS = 86_400_000_000
 UTC_SHAPE = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{3}Z\z"
 
 
-def through_day(time: str, day: date) -> Column:
-    """Whether a time falls on or before ``day``, as a plain comparison that a scan can take over."""
-    return F.col(time) < F.lit(day + ONE_DAY)
+def between_days(time: str, first: date | None, last: date) -> Column:
+    """Whether a time or date lies in the days from ``first``, if given, to ``last``.
 
-
-def between_days(time: str, first: date, last: date) -> Column:
-    """Whether a time falls on one of the days from ``first`` to ``last``."""
-    return (F.col(time) >= F.lit(first)) & through_day(time, last)
-
-
-def on_day(time: str, day: date) -> Column:
-    """Whether a time falls on ``day``."""
-    return between_days(time, day, day)
+    The column is compared as it is, not truncated, so that a source can take the filter over.
+    """
+    in_time = F.col(time) < F.lit(last + ONE_DAY)
+    return in_time if first is None else in_time & (F.col(time) >= F.lit(first))
 
 
 def micros_of_day(time: str) -> Column:

@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from varve.functions.times import ONE_DAY, between_days, on_day, through_day
+from varve.functions.times import ONE_DAY
 from varve.operators.datelists import (
     SNAPSHOT,
     DateList,
@@ -19,6 +19,7 @@ from varve.operators.datelists import (
     datelist_step,
     datelist_to_bits,
 )
+from varve.operators.days import within_days
 from varve.operators.growth import growth_state_counts, growth_states
 from varve.operators.joins import join_dimension
 from varve.scratch import materialize
@@ -58,8 +59,7 @@ def load_browser_datelists(
 ) -> None:
     """Add one day's snapshot of each user's active dates per browser."""
     table = SnapshotTable(hits.sparkSession, target, SNAPSHOT, USER_BROWSERS.keys, buckets)
-    needed = through_day("event_time", day) if rebuild else on_day("event_time", day)
-    activity = browser_days(hits.where(needed), devices)
+    activity = browser_days(within_days(hits, None if rebuild else day, day), devices)
     table.write(_next_snapshot(table, activity, USER_BROWSERS, day, rebuild), day)
 
 
@@ -120,7 +120,7 @@ def catch_up_user_tables(
     day = first_day if complete is None else complete + ONE_DAY
     if day > last_day:
         return
-    missed = hits.where(between_days("event_time", day, last_day))
+    missed = within_days(hits, day, last_day)
     visits = materialize(missed.select("user_id", F.to_date("event_time").alias("event_time")).distinct())
     while day <= last_day:
         run_together(

@@ -1,9 +1,11 @@
 """The yearly dimensions: cumulative tables of players and actors, and their type-2 histories.
 
-A ``load_*`` job adds one period's partition from the previous one. With ``rebuild`` it computes that
-partition from all of history instead, which starts a table or repairs it.
+A ``load_*`` job reads only its own table and one period's rows. With ``rebuild`` it computes the state as
+of that period from all of history instead, which starts a table or repairs it.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +18,18 @@ from varve.operators.cumulative import (
 )
 from varve.operators.quality import require_key
 from varve.operators.scd import History, scd2_backfill, scd2_step
+from varve.operators.typed import Field, split_rejects
+from varve.session import run_together
 from varve.sources.tables import Layout, SnapshotTable, replace_table
+from varve.sources.upsert import upsert_table
+
+SEASON_FIELDS = (
+    Field("height", "string", required=True),
+    Field("pts", "float", required=True),
+    *[Field(name, "int", pattern=r"\d{1,9}") for name in ("draft_year", "draft_round", "draft_number")],
+)
 
+# The cuts are the points per game above which a season is star, good and average.
 PLAYERS = Dimension(
     keys=("player_name",),
     period="season",
@@ -32,6 +44,7 @@ PLAYER_STATUS = History(
     PLAYERS.keys, (PLAYERS.tier, "is_active"), PLAYERS.snapshot, start="start_season", end="end_season"
 )
 
+# The cuts are the mean ratings above which a year is star, good and average.
 ACTORS = Dimension(
     keys=("actorid",),
     period="film_year",
@@ -100,6 +113,30 @@ def load_actor_history(actors: DataFrame, target: str, year: int, rebuild: bool
     _load_history(actors, ACTOR_STATUS, target, year, rebuild)
 
 
+def load_career_spans(player_seasons: DataFrame, target: str, season: int, rebuild: bool = False) -> None:
+    """Upsert one season into the table of each player's first and last season and latest points."""
+    lines = player_seasons.where(F.col("season") <= season if rebuild else F.col("season") == season)
+    spans = lines.groupBy("player_name").agg(
+        F.min("season").alias("first_season"),
+        F.max("season").alias("last_season"),
+        F.max(F.struct("season", "pts"))["pts"].alias("pts"),
+    )
+    if rebuild:
+        replace_table(spans, target)
+    else:
+        upsert_table(spans, target, PLAYERS.keys, replace=["last_season", "pts"])
+
+
+def store_typed_seasons(player_seasons: DataFrame, target: str, quarantine: str) -> None:
+    """Store the season lines that fit their declared types, and the others unchanged with their reasons."""
+    accepted, rejected = split_rejects(player_seasons, SEASON_FIELDS)
+    run_together(
+        player_seasons.sparkSession,
+        partial(replace_table, accepted, target),
+        partial(replace_table, rejected, quarantine),
+    )
+
+
 def _replace_snapshots(snapshots: DataFrame, dimension: Dimension, target: str) -> None:
     require_key(snapshots, [*dimension.keys, dimension.snapshot], target)
     replace_table(snapshots, target, Layout((dimension.snapshot,)))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varve.functions.text import upper_unicode
-from varve.functions.times import on_day
+from varve.operators.days import within_days
 from varve.operators.joins import join_dimension
 from varve.operators.rollups import collect_pages, grouping_levels
 from varve.operators.sketches import distinct_sketches
@@ -179,7 +179,7 @@ def store_visitor_sketches(hits: DataFrame, target: str, day: date | None = None
     spark = hits.sparkSession
     visits = hits.dropna(subset=["host", "user_id", "event_time"])
     if day is not None:
-        visits = visits.where(on_day("event_time", day))
+        visits = within_days(visits, day, day)
     sketches = distinct_sketches(with_event_date(visits), ["host", "event_date"], "user_id")
     sketches = sketches.withColumn("month_start", F.trunc("event_date", "month"))
     if day is None:

@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from varve.functions.times import on_day
+from varve.functions.times import between_days
 from varve.operators.joins import join_dimension
 from varve.operators.ranking import mark_leaders
 from varve.operators.sets import union_labelled
@@ -61,7 +61,7 @@ def load_bucketed_matches(
 def results_of_day(spark: SparkSession, database: str, day: date) -> DataFrame:
     """Join the bucketed results to the matches completed on one day. Equal buckets need no shuffle."""
     matches = spark.table(f"{database}.matches_bucketed").where(
-        (F.col("completion_year") == day.year) & on_day("completion_date", day)
+        (F.col("completion_year") == day.year) & between_days("completion_date", day, day)
     )
     joined = spark.table(f"{database}.match_details_bucketed").join(matches, "match_id")
     return joined.select(*RESULT_COLUMNS, "is_team_game", "playlist_id", "completion_date")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varve.functions.arrays import first_filled_position
-from varve.functions.times import between_days
+from varve.operators.days import within_days
 from varve.operators.reduced import (
     MONTH,
     ReducedFact,
@@ -38,8 +38,7 @@ def load_user_hit_arrays(hits: DataFrame, target: str, day: date, rebuild: bool
     """Add one day's snapshot of each user's hits per day of the month so far; a new month starts afresh."""
     table = SnapshotTable(hits.sparkSession, target, PARTITION)
     if rebuild or day.day == 1:
-        month_to_date = hits.where(between_days("event_time", day.replace(day=1), day))
-        arrays = reduce_backfill(month_to_date, USER_HITS, day)
+        arrays = reduce_backfill(within_days(hits, day.replace(day=1), day), USER_HITS, day)
     else:
         arrays = reduce_step(table.before(day), hits, USER_HITS, day)
     first_found = F.date_add(MONTH, first_filled_position("hit_array") - 1)

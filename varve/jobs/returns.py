@@ -7,9 +7,10 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from varve.functions.times import ONE_DAY, between_days
+from varve.functions.times import ONE_DAY
 from varve.jobs.activity import USERS
 from varve.operators.datelists import SNAPSHOT, datelist_backfill
+from varve.operators.days import within_days
 from varve.operators.return_model import HORIZON_DAYS, fit_return_model, predict_returns, prediction_quality
 from varve.scratch import materialize
 from varve.session import run_together
@@ -28,7 +29,7 @@ def train_return_model(hits: DataFrame, model_path: str, quality_table: str, day
     predictions = predict_returns(model, snapshot)
 
     def report_quality() -> None:
-        held_out = hits.where(between_days("event_time", day + ONE_DAY, day + timedelta(HORIZON_DAYS)))
+        held_out = within_days(hits, day + ONE_DAY, day + timedelta(days=HORIZON_DAYS))
         returners = held_out.select("user_id", F.lit(True).alias("returned")).distinct()
         outcomes = predictions.join(returners, "user_id", "left").fillna({"returned": False})
         SnapshotTable(spark, quality_table).write(prediction_quality(outcomes), day)

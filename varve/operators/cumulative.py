@@ -42,7 +42,7 @@ class Dimension:
 def observe_best(rows: DataFrame, dimension: Dimension, measures: Sequence[str]) -> DataFrame:
     """Observe one entry per period: the row with the greatest ``measures``, scored by the first of them."""
     best = F.max(F.struct(dimension.period, *measures))
-    return _observe(rows, dimension, F.array(best), best[measures[0]])
+    return _observe(rows, dimension, F.array(best), F.max(measures[0]))
 
 
 def observe_items(

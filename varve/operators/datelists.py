@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from varve.functions.arrays import extend
 from varve.functions.bitmaps import count_active_days, dates_to_bits
-from varve.functions.times import on_day, period_spine, through_day
+from varve.functions.times import period_spine
+from varve.operators.days import within_days
 from varve.operators.joins import CURRENT, PREVIOUS, align
 
 SNAPSHOT = "snapshot_date"
@@ -35,7 +36,7 @@ def datelist_backfill(
 ) -> DataFrame:
     """Build the snapshot of ``day`` from all events, or every snapshot from ``first_day`` up to it."""
     lists = (
-        events.where(through_day(model.time, day))
+        within_days(events, None, day, model.time)
         .dropna(subset=model.keys)
         .groupBy(*model.keys)
         .agg(F.sort_array(F.collect_set(F.to_date(model.time))).alias(model.dates))
@@ -49,7 +50,7 @@ def datelist_backfill(
 
 def datelist_step(previous: DataFrame | None, events: DataFrame, model: DateList, day: date) -> DataFrame:
     """Build the snapshot of ``day`` from the one before, if there is one, and that day's events."""
-    active = events.where(on_day(model.time, day)).select(*model.keys).dropna().distinct()
+    active = within_days(events, day, day, model.time).select(*model.keys).dropna().distinct()
     lists = active.withColumn(model.dates, F.array(F.lit(day)))
     if previous is not None:
         dates = extend(F.col(PREVIOUS)[model.dates], F.col(CURRENT)[model.dates])

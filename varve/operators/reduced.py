@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from varve.functions.arrays import dense_array, set_position
-from varve.functions.times import on_day, through_day
+from varve.operators.days import within_days
 from varve.operators.joins import CURRENT, PREVIOUS, align
 from varve.operators.quality import ConstraintError
 
@@ -34,7 +34,7 @@ class ReducedFact:
 
 def reduce_backfill(events: DataFrame, fact: ReducedFact, day: date) -> DataFrame:
     """Build the arrays of every month as loaded through ``day``; those of its own month end with it."""
-    daily = _daily(events.where(through_day(fact.time, day)), fact)
+    daily = _daily(within_days(events, None, day, fact.time), fact)
     length = F.dayofmonth(F.least(F.last_day(MONTH), F.lit(day)))
     by_day = [
         F.map_from_entries(F.collect_list(F.struct(F.dayofmonth("_day"), name))).alias(name)
@@ -52,7 +52,7 @@ def reduce_step(
     New keys are added and idle ones get the fill. Loading a day again replaces its entry; if later
     days are in already, ``days_loaded`` must say how long the arrays are.
     """
-    events = events.where(on_day(fact.time, day))
+    events = within_days(events, day, day, fact.time)
     if month is None:
         return reduce_backfill(events, fact, day)
     old, new, length = F.col(PREVIOUS), F.col(CURRENT), max(day.day, days_loaded)

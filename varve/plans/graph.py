@@ -16,8 +16,7 @@ from varve.operators.enrich import json_members
 from varve.operators.graph import EDGE_KEY, VERTEX_KEY
 from varve.plans.games import BOX_SCORES, FIRST_LISTINGS
 from varve.scratch import materialize, scratch_database
-from varve.sources.raw import read_raw
-from varve.sources.tables import replace_table
+from varve.sources.raw import raw_path, read_raw
 
 # Shared by the DuckDB statements below.
 PAIRS = f"""
@@ -38,7 +37,7 @@ def team_vertex_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored vertex of each team, from its first line in the team list, with a row per property."""
     database = scratch_database(spark)
     teams, vertices = f"{database}.teams", f"{database}.team_vertex"
-    replace_table(read_raw(spark, data_dir, "teams"), teams)
+    spark.catalog.createTable(teams, raw_path(data_dir, "teams"), "parquet")
     rebuild_team_vertices(spark, teams, vertices)
     properties = F.explode("properties").alias("property", "property_value")
     return spark.table(vertices).select(*VERTEX_KEY, properties)
@@ -127,3 +126,17 @@ def teammate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of players who are connected through chains of team-mates, of any length."""
     scores = box_scores(read_raw(spark, data_dir, "game_details"))
     return group_components(scores, "player_id", ["game_id", "team_abbreviation"])
+
+
+TEAMMATE_COMPONENTS_SQL = f"""
+    WITH RECURSIVE {BOX_SCORES},
+    links AS MATERIALIZED (
+        SELECT DISTINCT a.player_id, b.player_id AS mate
+        FROM scores a JOIN scores b USING (game_id, team_abbreviation)),
+    reached(player_id, origin) AS (
+        SELECT player_id, player_id FROM scores
+            WHERE player_id NOT IN (SELECT player_id FROM links WHERE mate < player_id)
+        UNION SELECT mate, origin FROM reached JOIN links USING (player_id) WHERE mate > origin)
+    SELECT player_id, min(origin) AS component_id, count(*) OVER (PARTITION BY min(origin)) AS component_size
+    FROM reached GROUP BY player_id
+"""

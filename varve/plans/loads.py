@@ -1,84 +1,23 @@
-"""Getting rows into and out of the warehouse: CSV loads, typed reads, layouts, restatements and exports."""
-
-from functools import partial
+"""Getting rows into and out of the warehouse: typed reads, layouts, exports, restatements and upserts."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varve.functions.arrays import comma_list
-from varve.jobs.hits import (
-    compare_hit_layouts,
-    export_hits,
-    load_hits_from_csv,
-    read_typed_hits,
-    restate_day,
-    store_hits_by_day,
-)
-from varve.operators.sets import union_labelled
-from varve.operators.typed import FAILED, Field, profile_text_columns, screen, split_rejects
+from varve.jobs.dimensions import SEASON_FIELDS, load_career_spans, store_typed_seasons
+from varve.jobs.hits import compare_hit_layouts, export_hits, restate_day, store_hits_by_day
+from varve.operators.typed import FAILED, screen
 from varve.plans.activity import LAST_DAY
+from varve.plans.players import LAST_SEASON
 from varve.scratch import scratch_database, scratch_path
-from varve.session import run_together
-from varve.sources.csv import read_csv
 from varve.sources.layout import number_stored_rows
-from varve.sources.raw import export_raw_as_csv, read_raw
-from varve.sources.tables import replace_table
-
-SEASON_FIELDS = (
-    Field("height", "string", required=True),
-    Field("pts", "float", required=True),
-    *[Field(name, "int", pattern=r"\d{1,9}") for name in ("draft_year", "draft_round", "draft_number")],
-)
-
-
-def events_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The warehouse table of hits with their device families, loaded from CSV exports of both."""
-    table = f"{scratch_database(spark)}.events"
-    hits_folder, devices_folder = export_raw_as_csv(spark, data_dir, "web_events", "devices")
-    load_hits_from_csv(spark, hits_folder, devices_folder, table)
-    return spark.table(table).drop("event_year")
-
-
-EVENTS_TABLE_LOAD_SQL = """
-    SELECT url, referrer, browser_type AS browser_family, os_type AS os_family, device_type AS device_family,
-        host, event_time, event_time::DATE AS event_date
-    FROM web_events LEFT JOIN devices USING (device_id)
-"""
-
-
-def typed_events_with_devices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Identified hits with their devices, read from CSV under declared types; bad rows are quarantined."""
-    hits_folder, devices_folder = export_raw_as_csv(spark, data_dir, "web_events", "devices")
-    return read_typed_hits(spark, hits_folder, devices_folder, f"{scratch_database(spark)}.rejected")
-
-
-# DuckDB upper-cases one character to one character, which leaves out the sharp s.
-TYPED_EVENTS_WITH_DEVICES_SQL = """
-    WITH joined AS (
-        SELECT user_id, device_id, upper(replace(browser_type, 'ß', 'SS')) AS browser_type, os_type,
-            device_type, coalesce(referrer, 'unknown') AS referrer, host, url, event_time
-        FROM web_events JOIN devices USING (device_id))
-    SELECT * FROM joined WHERE COLUMNS(*) IS NOT NULL
-"""
-
-
-def csv_inferred_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The columns found in CSV exports of the match tables, with their kinds inferred from every row."""
-    names = ("arena_matches", "match_details")
-    folders = export_raw_as_csv(spark, data_dir, *names)
-    profiles = {name: profile_text_columns(read_csv(spark, folder)) for name, folder in zip(names, folders)}
-    return union_labelled("table_name", profiles)
+from varve.sources.raw import read_raw
 
 
 def typed_scan_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every season line bound to declared types, with the fields for which it is rejected, if any."""
     database, lines = scratch_database(spark), read_raw(spark, data_dir, "player_seasons")
-    accepted, rejected = split_rejects(lines, SEASON_FIELDS)
-    run_together(
-        spark,
-        partial(replace_table, accepted, f"{database}.player_seasons_typed"),
-        partial(replace_table, rejected, f"{database}.player_seasons_rejected"),
-    )
+    store_typed_seasons(lines, f"{database}.player_seasons_typed", f"{database}.player_seasons_rejected")
     return screen(lines, SEASON_FIELDS).select(
         "player_name",
         "season",
@@ -134,3 +73,18 @@ PARTITION_RESTATEMENT_SQL = """
         count(DISTINCT hit) AS num_distinct_rows
     FROM web_events hit GROUP BY event_time::DATE
 """
+
+
+def keyed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A table of career spans after the last season is upserted: debuts stay, latest figures change."""
+    table, lines = f"{scratch_database(spark)}.player_careers", read_raw(spark, data_dir, "player_seasons")
+    load_career_spans(lines, table, LAST_SEASON - 1, rebuild=True)
+    load_career_spans(lines, table, LAST_SEASON)
+    return spark.table(table)
+
+
+KEYED_UPSERT_SQL = """
+    SELECT player_name, min(season) AS first_season, max(season) AS last_season,
+        first(pts ORDER BY season DESC, pts DESC NULLS LAST) AS pts
+    FROM player_seasons WHERE season <= 2022 GROUP BY player_name
+"""

@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from varve.jobs.streams import HIT_COLUMNS, land_messages, process_hits, republish_hits, track_host_activity
-from varve.plans.messages import HITS, LOCATED
+from varve.jobs.streams import HIT_COLUMNS, process_hits, republish_hits
+from varve.plans.messages import LOCATED
 from varve.scratch import scratch_database, scratch_path
 from varve.sources.raw import read_raw
+from varve.streaming.archive import archive_source
 from varve.streaming.connectors import Folder, Table
-from varve.streaming.replay import archive_source, replay_in_order
 
 
 def stream_processed_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,37 +42,3 @@ def stream_json_republish(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_JSON_REPUBLISH_SQL = f"""
     WITH {LOCATED} SELECT ip, event_time AS event_timestamp, referrer, host, url, geodata FROM located
 """
-
-
-def stream_resumable_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every message, decoded and marked good or bad, as landed by a job that stops halfway and restarts."""
-    landing, checkpoint = Folder(scratch_path(spark, "landing")), scratch_path(spark, "progress")
-    for topic in replay_in_order(read_raw(spark, data_dir, "web_traffic"), "received_at", portions=2):
-        land_messages(spark, topic, landing, checkpoint)
-    return spark.read.parquet(landing.path)
-
-
-STREAM_RESUMABLE_INGEST_SQL = f"""
-    WITH {HITS}
-    SELECT message_id,
-        CASE WHEN body IS NULL THEN 'bad_json' WHEN event_timestamp IS NULL THEN 'bad_time' ELSE 'ok' END
-            AS status,
-        url, referrer, user_agent, host, ip, headers, event_timestamp
-    FROM decoded
-"""
-
-
-def stream_host_activity_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily hits and exact unique visitors per host, kept current while the hits arrive in portions."""
-    table, checkpoint = f"{scratch_database(spark)}.host_activity", scratch_path(spark, "progress")
-    hits = read_raw(spark, data_dir, "web_events").select("host", "user_id", "event_time")
-    for topic in replay_in_order(hits, "event_time", portions=3):
-        track_host_activity(spark, topic, table, checkpoint)
-    return spark.table(table).select("host", "event_date", "num_hits", "unique_visitors")
-
-
-STREAM_HOST_ACTIVITY_UPSERT_SQL = """
-    SELECT host, event_time::DATE AS event_date, count(*) AS num_hits,
-        count(DISTINCT user_id) AS unique_visitors
-    FROM web_events WHERE host IS NOT NULL AND event_time IS NOT NULL GROUP BY ALL
-"""

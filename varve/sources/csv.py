@@ -10,6 +10,8 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from varve.operators.typed import profile_text_columns
+
 DIALECT = {
     "header": True,
     "escape": '"',
@@ -41,3 +43,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     # A marker that no file holds therefore keeps empty text apart from null.
     strict = {"nullValue": uuid4().hex, "multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
     return spark.read.options(**DIALECT | strict | options).csv(path, schema=schema)
+
+
+def profile_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Report the columns of CSV files without a schema: kinds inferred from all rows, and counts."""
+    return profile_text_columns(read_csv(spark, path))

@@ -1,13 +1,7 @@
 """The raw tables that the jobs and plans start from, with their declared schemas."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
-from varve.scratch import scratch_path
-from varve.session import run_together
-from varve.sources.csv import write_csv
-
 SCHEMAS = {
     "web_events": """
         url string, referrer string, user_id bigint, device_id bigint, host string, event_time timestamp_ntz
@@ -76,14 +70,3 @@ def raw_path(data_dir: str, name: str) -> str:
 def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one raw table under its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(raw_path(data_dir, name))
-
-
-def export_raw_as_csv(spark: SparkSession, data_dir: str, *names: str) -> list[str]:
-    """Export raw tables as CSV files, each to a new folder, and return the folders."""
-
-    def export(name: str) -> str:
-        folder = scratch_path(spark, f"{name}-csv")
-        write_csv(read_raw(spark, data_dir, name), folder)
-        return folder
-
-    return run_together(spark, *[partial(export, name) for name in names])

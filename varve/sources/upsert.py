@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from varve.operators.joins import CURRENT, PREVIOUS, align
 from varve.operators.quality import require_key
 from varve.scratch import materialize
-from varve.sources.tables import overwrite_rows
+from varve.sources.tables import append_table, overwrite_rows
 
 
 def upsert(target: DataFrame, updates: DataFrame, keys: Sequence[str], replace: Sequence[str]) -> DataFrame:
@@ -33,14 +33,17 @@ def upsert_table(updates: DataFrame, name: str, keys: Sequence[str], replace: Se
     the earlier rows, and further upserts are refused until someone has restored and dropped it.
     """
     spark = updates.sparkSession
+    updates = materialize(updates)
+    require_key(updates, keys, f"the updates to {name}")
+    if not spark.catalog.tableExists(name):
+        append_table(updates, name)
+        return
     partition_by = [column.name for column in spark.catalog.listColumns(name) if column.isPartition]
     if not set(partition_by) <= set(keys):
         raise ValueError(f"the keys must include {name}'s partition columns {partition_by}")
     backup = f"{name}_before_upsert"
     if spark.catalog.tableExists(backup):
         raise RuntimeError(f"an earlier upsert failed: restore {name} from {backup}, then drop that copy")
-    updates = materialize(updates)
-    require_key(updates, keys, f"the updates to {name}")
 
     if partition_by:
         touched = spark.table(name).join(updates.select(*partition_by).distinct(), partition_by, "semi")
