@@ -27,6 +27,8 @@ def test_typed_values_survive_a_trip_through_csv(spark, tmp_path):
     original = frame(spark, "id bigint, ratio double, flag boolean, time timestamp_ntz", records)
     write_csv(original, str(tmp_path / "csv"))
     assert rows(read_csv(spark, str(tmp_path / "csv"), original.schema)) == records
+    inferred = read_csv(spark, str(tmp_path / "csv"), inferSchema=True)
+    assert rows(inferred) == records
 
 
 @pytest.mark.parametrize("content", ["b,a\n1,2\n", "a,b\n1,oops\n"])

@@ -26,6 +26,13 @@ def test_the_range_that_starts_last_wins_however_ranges_overlap(spark):
     assert rows(located, "n", "city") == [(number, city(number)) for number in numbers]
 
 
+def test_hundreds_of_wide_nested_ranges_still_give_one_match(spark):
+    ranges = raw(spark, "ip_ranges", [(start, 2**27 - start, "XA", "R", str(start)) for start in range(300)])
+    numbers = [5, 2**22 - 1, 2**22, 2**27 - 7, 2**27 + 1]
+    addresses = frame(spark, "n bigint, ip string", [(n, str(IPv4Address(n))) for n in numbers])
+    assert rows(locate(addresses, ranges), "n", "city") == list(zip(numbers, ["5", "299", "299", "7", None]))
+
+
 def test_geodata_has_empty_text_for_unknown_parts_and_no_members_for_a_miss(spark, as_if_large):
     ranges = raw(spark, "ip_ranges", [(1, 1, "XA", None, 'Port "Nine"')])
     addresses = frame(spark, "ip string", [("0.0.0.1",), ("0.0.0.2",), ("::1",), (None,)])

@@ -8,7 +8,7 @@ from varve.operators.joins import BROADCAST_BYTES, fits_broadcast, join_dimensio
 from varve.operators.ranking import mark_leaders, top_k
 from varve.operators.rollups import collect_pages, grouping_levels, member_lists
 from varve.operators.sets import dedupe, dedupe_counting
-from varve.operators.skew import hot_keys
+from varve.operators.skew import gather_by, hot_keys
 from varve.session import session_settings
 
 
@@ -45,6 +45,13 @@ def test_sliced_join_spreads_the_hot_keys(facts, dimension, as_if_large):
     assert largest_task_share(join_dimension(facts, dimension, ["key"], "left")) < 0.3
 
 
+def test_gathering_splits_only_the_hot_keys(facts, as_if_large):
+    gathered = gather_by(facts, ["key"])
+    tasks = gathered.select("key", F.spark_partition_id()).distinct().groupBy("key").count()
+    assert rows(gathered) == rows(facts)
+    assert rows(tasks.where("count > 1"), "key") == [(0,), (None,)]
+
+
 def test_a_dimension_is_broadcast_only_when_measured_to_fit(spark, facts, dimension):
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert "SortMergeJoin" not in physical_plan(join_dimension(facts, dimension, ["key"]))

@@ -11,6 +11,7 @@ from varve.operators.days import within_days
 from varve.operators.joins import join_dimension
 from varve.operators.rollups import collect_pages, grouping_levels
 from varve.operators.sketches import distinct_sketches
+from varve.operators.skew import gather_by
 from varve.operators.typed import Field, split_rejects
 from varve.scratch import stage
 from varve.session import run_together
@@ -22,6 +23,7 @@ from varve.sources.tables import (
     SnapshotTable,
     overwrite_partition,
     overwrite_rows,
+    read_partition,
     replace_table,
 )
 
@@ -111,7 +113,7 @@ def export_hits(hits: DataFrame, folder: str) -> None:
 
 def store_hits_by_day(hits: DataFrame, target: str) -> None:
     """Replace a table with all hits, partitioned by day. Busy days are split over several files."""
-    replace_table(with_event_date(hits).hint("rebalance", "event_date"), target, BY_DAY)
+    replace_table(gather_by(with_event_date(hits), BY_DAY.partition_by), target, BY_DAY)
 
 
 def restate_day(spark: SparkSession, table: str, day: date) -> None:
@@ -176,17 +178,14 @@ def store_visitor_sketches(hits: DataFrame, target: str, day: date | None = None
 
     The summaries are small, so the table is partitioned by month, and a day is merged into its month.
     """
-    spark = hits.sparkSession
-    visits = hits.dropna(subset=["host", "user_id", "event_time"])
-    if day is not None:
-        visits = within_days(visits, day, day)
-    sketches = distinct_sketches(with_event_date(visits), ["host", "event_date"], "user_id")
+    visits = hits if day is None else within_days(hits, day, day)
+    visits = with_event_date(visits.dropna(subset=["host", "user_id", "event_time"]))
+    sketches = distinct_sketches(visits, ["host", "event_date"], "user_id")
     sketches = sketches.withColumn("month_start", F.trunc("event_date", "month"))
     if day is None:
         replace_table(sketches, target, Layout(("month_start",)))
         return
-    month = day.replace(day=1)
-    if spark.catalog.tableExists(target):
-        other_days = (F.col("month_start") == month) & (F.col("event_date") != day)
-        sketches = sketches.unionByName(spark.table(target).where(other_days))
-    overwrite_partition(sketches, target, {"month_start": month})
+    month = {"month_start": day.replace(day=1)}
+    if (stored := read_partition(hits.sparkSession, target, month)) is not None:
+        sketches = sketches.unionByName(stored.where(F.col("event_date") != day))
+    overwrite_partition(sketches, target, month)

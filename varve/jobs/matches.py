@@ -14,6 +14,7 @@ from varve.functions.times import between_days
 from varve.operators.joins import join_dimension
 from varve.operators.ranking import mark_leaders
 from varve.operators.sets import union_labelled
+from varve.operators.skew import gather_by
 from varve.session import run_together, session_settings
 from varve.sources.csv import read_csv
 from varve.sources.layout import compare_layouts
@@ -126,7 +127,7 @@ def store_results_by_day(matches: DataFrame, results: DataFrame, target: str) ->
     day = F.to_date("completion_date").cast("string").alias("ds")
     dated = matches.select("match_id", "is_team_game", "playlist_id", day)
     joined = join_dimension(results, dated, ["match_id"])
-    replace_table(joined.hint("rebalance", "ds"), target, Layout(("ds",)))
+    replace_table(gather_by(joined, ["ds"], skewed_like=dated), target, Layout(("ds",)))
 
 
 def compare_result_layouts(matches: DataFrame, results: DataFrame, table_prefix: str) -> DataFrame:

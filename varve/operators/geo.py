@@ -12,6 +12,7 @@ PLACE = {"country": "country_code", "state": "region_name", "city": "city_name"}
 
 # Addresses are looked up by blocks of 4,096, which turns the range join into an equality join.
 BLOCK_BITS = 12
+COARSE_BLOCK_BITS = 22
 LAST_ADDRESS = 2**32 - 1
 
 
@@ -34,21 +35,19 @@ def _segments(ranges: DataFrame) -> DataFrame:
     Settling overlaps on this side means that an address matches one row at most, so the large side
     needs no ranking afterwards, which a stream could not do.
     """
-    first, last = F.greatest("ip_from", F.lit(0)), F.least("ip_to", F.lit(LAST_ADDRESS))
-    blocks = F.sequence(F.shiftright(first, BLOCK_BITS), F.shiftright(last, BLOCK_BITS))
     place = F.struct(*[F.coalesce(source, F.lit("")).alias(name) for name, source in PLACE.items()])
-    piece = F.struct(
-        "ip_from",
-        F.greatest(first, F.shiftleft("_block", BLOCK_BITS)).alias("start"),
-        F.least(last + 1, F.shiftleft(F.col("_block") + 1, BLOCK_BITS)).alias("stop"),
-        place.alias("place"),
-    )
+    spans = ranges.select(
+        F.greatest("ip_from", F.lit(0)).alias("start"),
+        (F.least("ip_to", F.lit(LAST_ADDRESS)) + 1).alias("stop"),
+        F.struct("ip_from", place.alias("place")).alias("claim"),
+    ).where("start < stop")
+    # Cutting coarsely first keeps many wide ranges from each being unrolled into a million blocks.
+    coarse = _cut(spans, COARSE_BLOCK_BITS).groupBy("start", "stop").agg(F.max("claim").alias("claim"))
     pieces = F.col("_pieces")
     cut_blocks = (
-        ranges.where(first <= last)
-        .withColumn("_block", F.explode(blocks))
+        _cut(coarse, BLOCK_BITS)
         .groupBy("_block")
-        .agg(F.collect_list(piece).alias("_pieces"))
+        .agg(F.collect_list(F.struct("claim", "start", "stop")).alias("_pieces"))
         .withColumn("_cuts", F.sort_array(F.array_union(pieces["start"], pieces["stop"])))
     )
 
@@ -59,8 +58,19 @@ def _segments(ranges: DataFrame) -> DataFrame:
         "_block",
         "_start",
         F.get("_cuts", F.col("_index") + 1).alias("_stop"),
-        F.array_max(F.filter(pieces, covers))["place"].alias("_place"),
+        F.array_max(F.filter(pieces, covers))["claim"]["place"].alias("_place"),
     )
     return segments.dropna(subset="_place").select(
         "_block", "_start", "_stop", "_place.*", F.to_json("_place").alias("geodata")
     )
+
+
+def _cut(spans: DataFrame, bits: int) -> DataFrame:
+    """Cut each span from ``start`` until before ``stop`` into one piece per ``_block`` that it touches."""
+    blocks = F.sequence(F.shiftright("start", bits), F.shiftright(F.col("stop") - 1, bits))
+    return spans.withColumn("_block", F.explode(blocks)).withColumns(
+        {
+            "start": F.greatest("start", F.shiftleft("_block", bits)),
+            "stop": F.least("stop", F.shiftleft(F.col("_block") + 1, bits)),
+        }
+    )

@@ -46,6 +46,17 @@ def with_slice_counts(df: DataFrame, keys: Sequence[str], hot: DataFrame | None)
     return marked.select(*df.columns, F.coalesce(SLICES, F.lit(1)).alias(SLICES))
 
 
+def gather_by(df: DataFrame, keys: Sequence[str], skewed_like: DataFrame | None = None) -> DataFrame:
+    """Bring each key's rows into one task, and a hot key's into as many as it needs.
+
+    Ahead of a partitioned write this gives a quiet partition one file, without leaving a busy one to a
+    single writer. Hot keys are looked for in ``skewed_like``, if that is cheaper to read than ``df``.
+    """
+    sliced = with_slice_counts(df, keys, hot_keys(df if skewed_like is None else skewed_like, keys))
+    salted = sliced.withColumn("_slice", F.pmod(row_spread(df), F.col(SLICES)))
+    return salted.repartition(shuffle_width(df.sparkSession), *keys, "_slice").select(*df.columns)
+
+
 def row_spread(df: DataFrame) -> Column:
     """A hash that scatters the rows of one key and comes out the same when a lost task runs again.
 

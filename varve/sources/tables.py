@@ -9,6 +9,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from varve.functions.times import ONE_DAY
 
@@ -32,6 +33,12 @@ class Layout:
             writer = writer.bucketBy(self.buckets, *self.bucket_by).sortBy(*self.bucket_by)
         return writer
 
+    def clauses(self) -> str:
+        folders, keys = (", ".join(f"`{name}`" for name in by) for by in (self.partition_by, self.bucket_by))
+        partitioned = f" PARTITIONED BY ({folders})" if folders else ""
+        bucketed = f" CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {self.buckets} BUCKETS"
+        return "USING parquet" + partitioned + (bucketed if self.buckets else "")
+
 
 class MissingSnapshot(LookupError):
     """A job needs a snapshot that was never written."""
@@ -44,6 +51,13 @@ def ensure_database(spark: SparkSession, table: str) -> None:
         spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
 
 
+def create_table(spark: SparkSession, name: str, schema: StructType, layout: Layout = Layout()) -> None:
+    """Create an empty table, and its database, unless they exist."""
+    ensure_database(spark, name)
+    columns = schema.toNullable().toDDL()
+    spark.sql(f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({columns}) {layout.clauses()}", {"name": name})
+
+
 def replace_table(df: DataFrame, name: str, layout: Layout = Layout()) -> None:
     """Store ``df`` as table ``name``, in place of any earlier table of that name."""
     ensure_database(df.sparkSession, name)
@@ -65,8 +79,8 @@ def overwrite_rows(df: DataFrame, name: str, layout: Layout = Layout()) -> None:
     """
     spark = df.sparkSession
     if not spark.catalog.tableExists(name):
-        append_table(df, name, layout)
-        return
+        # Creating the table ahead of its rows lets a first write that was killed simply run again.
+        create_table(spark, name, df.schema, layout)
     spark.sql(
         """INSERT OVERWRITE IDENTIFIER(:name) WITH ('partitionOverwriteMode' = 'dynamic')
            BY NAME SELECT * FROM {rows}""",

@@ -16,7 +16,7 @@ from varve.session import session_settings
 
 logger = logging.getLogger(__name__)
 
-POLL_SECONDS = 2
+POLL_SECONDS = 3
 
 STATE_SETTINGS = {
     # Open windows and sessions go to disk instead of the heap, and a batch uploads only their changes.
@@ -87,13 +87,17 @@ class Report:
     open_state: int | None = None
     last_batch: int = -1
 
-    def catch_up(self, query: StreamingQuery) -> None:
+    def catch_up(self, query: StreamingQuery, name: str) -> None:
+        """Add the batches that have finished since the last call, and warn of each that dropped rows."""
         for progress in query.recentProgress:
-            if progress.batchId > self.last_batch and "addBatch" in progress.durationMs:
-                self.last_batch = progress.batchId
-                self.rows_read += progress.numInputRows
-                self.dropped_late += sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
-                self.open_state = sum(state.numRowsTotal for state in progress.stateOperators)
+            if progress.batchId <= self.last_batch or "addBatch" not in progress.durationMs:
+                continue
+            self.last_batch = progress.batchId
+            self.rows_read += progress.numInputRows
+            self.open_state = sum(state.numRowsTotal for state in progress.stateOperators)
+            if dropped := sum(state.numRowsDroppedByWatermark for state in progress.stateOperators):
+                self.dropped_late += dropped
+                logger.warning("%s: batch %d dropped %d late groups of rows", name, progress.batchId, dropped)
 
 
 def run_outputs(spark: SparkSession, outputs: Mapping[str, Output], schedule: Schedule) -> dict[str, Report]:
@@ -110,10 +114,10 @@ def run_outputs(spark: SparkSession, outputs: Mapping[str, Output], schedule: Sc
             for name, query in list(running.items()):
                 if query.awaitTermination(POLL_SECONDS):
                     del running[name]
-                reports[name].catch_up(query)
+                reports[name].catch_up(query, name)
     finally:
         for query in queries.values():
             query.stop()
     for name, report in reports.items():
-        logger.log(logging.WARNING if report.dropped_late else logging.INFO, "%s: %s", name, report)
+        logger.info("%s: %s", name, report)
     return reports
