@@ -36,6 +36,12 @@ def test_a_stream_takes_its_source_and_sink_as_settings(spark, database, tiny_di
     assert spark.table(f"{database}_new.landed").count() == messages.count()
 
 
+def test_help_says_what_each_plan_does(capsys):
+    with pytest.raises(SystemExit, match="0"):
+        build_parser().parse_args(["plan", "--help"])
+    assert "latest_hits\n      The five newest hits" in capsys.readouterr().out
+
+
 def test_settings_take_secrets_from_the_environment(monkeypatch):
     monkeypatch.setenv("TOPIC_SECRET", 'made-up "secret"')
     topic = connector('{"kind": "kafka", "servers": "s", "topic": "t", "password": "${TOPIC_SECRET}"}')

@@ -123,11 +123,11 @@ def test_republished_messages_have_all_six_members(spark, topic, checkpoint, cra
 
 
 def test_a_window_waits_for_stragglers_is_written_once_and_then_forgotten(spark, database, topic, checkpoint):
-    counts = Table(f"{database}.counts")
+    counts, runs = Table(f"{database}.counts"), f"{database}.runs"
 
     def deliver(*seconds):
         topic.send(*map(payload, seconds))
-        return count_windows(spark, topic.source, counts, checkpoint)["host"]
+        return count_windows(spark, topic.source, counts, checkpoint, report_table=runs)["host"]
 
     deliver(0, 300, 314.999)
     assert rows(spark.table(counts.name)) == []
@@ -136,6 +136,7 @@ def test_a_window_waits_for_stragglers_is_written_once_and_then_forgotten(spark,
     report = deliver(1, 900)
     assert rows(spark.table(counts.name)) == [(NOON, "a.example", 2), (at(300), "a.example", 3)]
     assert (report.dropped_late, report.open_state) == (1, 1)
+    assert rows(spark.table(runs), "rows_read", "dropped_late") == [(2, 0), (2, 1), (3, 0)]
 
 
 def test_a_failing_sink_stops_its_sibling_and_the_job(spark, database, topic, checkpoint):

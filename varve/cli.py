@@ -112,6 +112,15 @@ OPTION_TYPES: dict[type, dict[str, Any]] = {
     Sink: {"type": connector, "metavar": "JSON"},
 }
 
+# The options that mean the same in every job.
+OPTION_HELP = {
+    "target": "the table to write",
+    "rebuild": "compute from all of history instead of the stored state, to start or repair the table",
+    "buckets": "the number of hash buckets of a new table",
+    "checkpoint": "the durable folder for the stream's progress and state",
+    "every": "keep running at this interval instead of ending once caught up",
+}
+
 
 def plan(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
     """Run a ready-made query over a folder of raw tables."""
@@ -122,14 +131,15 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("varve", description="Warehouse modelling and product analytics.")
     commands = parser.add_subparsers(metavar="COMMAND", required=True)
     for job in (plan, *JOBS):
-        description = inspect.getdoc(job)
         command = commands.add_parser(
-            job.__name__.replace("_", "-"), help=description.splitlines()[0], description=description
+            job.__name__.replace("_", "-"),
+            help=_summary(job),
+            description=inspect.getdoc(job),
+            formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         command.set_defaults(job=job, output=None)
         if job is plan:
-            command.add_argument("name", choices=sorted(all_plans()), metavar="NAME", help="%(choices)s")
-            command.add_argument("--data-dir", required=True)
+            _add_plan_options(command)
         else:
             _add_options(command, job)
         if inspect.signature(job).return_annotation is DataFrame:
@@ -137,13 +147,28 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _summary(function: Callable[..., Any]) -> str:
+    return inspect.getdoc(function).splitlines()[0]
+
+
+def _add_plan_options(command: argparse.ArgumentParser) -> None:
+    plans = all_plans()
+    command.add_argument("name", choices=sorted(plans), metavar="NAME", help="one of the plans below")
+    command.add_argument("--data-dir", required=True, help="the folder with a <table>.parquet per raw table")
+    command.epilog = "plans:\n" + "\n".join(f"  {name}\n      {_summary(plans[name])}" for name in plans)
+
+
 def _add_options(command: argparse.ArgumentParser, job: Callable[..., Any]) -> None:
     for name, parameter in inspect.signature(job).parameters.items():
         (kind,) = set(get_args(parameter.annotation) or [parameter.annotation]) - {NoneType}
         if kind is not SparkSession:
-            required = parameter.default is parameter.empty
-            flag = f"--{name.replace('_', '-')}"
-            command.add_argument(flag, required=required, default=parameter.default, **OPTION_TYPES[kind])
+            command.add_argument(
+                f"--{name.replace('_', '-')}",
+                required=parameter.default is parameter.empty,
+                default=parameter.default,
+                help=OPTION_HELP.get(name),
+                **OPTION_TYPES[kind],
+            )
 
 
 def run(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The usual classes of a performance, best first.
 TIERS = ("star", "good", "average", "bad")
 
 

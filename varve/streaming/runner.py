@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from datetime import timedelta
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from varve.operators.event_time import interval_text
+from varve.operators.sets import union_labelled
 from varve.session import session_settings
+from varve.sources.tables import append_table
 
 logger = logging.getLogger(__name__)
 
@@ -121,3 +124,13 @@ def run_outputs(spark: SparkSession, outputs: Mapping[str, Output], schedule: Sc
     for name, report in reports.items():
         logger.info("%s: %s", name, report)
     return reports
+
+
+def record_reports(spark: SparkSession, reports: Mapping[str, Report], table: str) -> None:
+    """Append a run's reports to a table, one row per output, for monitoring to read."""
+
+    def as_row(report: Report) -> DataFrame:
+        figures = [F.lit(value).cast("bigint").alias(name) for name, value in asdict(report).items()]
+        return spark.range(0, 1, numPartitions=1).select(F.now().alias("finished_at"), *figures)
+
+    append_table(union_labelled("output", {name: as_row(report) for name, report in reports.items()}), table)
