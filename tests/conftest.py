@@ -15,6 +15,7 @@ def spark(tmp_path_factory):
         "varve-tests",
         {
             "spark.master": "local[*]",
+            "spark.default.parallelism": "8",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(home / "warehouse"),
             "spark.sql.codegen.cache.maxEntries": "2000",

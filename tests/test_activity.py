@@ -3,11 +3,12 @@ from collections import Counter
 
 import pytest
 
-from tests.support import data_files, day, hit, in_order, physical_plan, raw, rows
+from tests.support import at, data_files, day, frame, hit, in_order, physical_plan, raw, rows
 from varve.jobs import activity
 from varve.jobs.activity import USER_BROWSERS, USERS, browser_days, catch_up_user_tables, load_user_datelists
 from varve.jobs.hits import store_hits_by_day
 from varve.operators.datelists import (
+    DateList,
     datelist_backfill,
     datelist_map_to_bits,
     datelist_step,
@@ -76,6 +77,12 @@ def test_catch_up_redoes_a_half_written_day_and_no_complete_one(spark, database,
     assert complete_files < set(spark.table(states).inputFiles())
 
 
+def test_date_lists_work_on_any_key_and_on_instants(spark):
+    orders = frame(spark, "customer_id string, ordered_at timestamp", [("a", at(0)), ("a", at(-86400 * 9))])
+    snapshot = datelist_backfill(orders, DateList(keys=("customer_id",), time="ordered_at"), day(31))
+    assert rows(growth_states(snapshot), "customer_id", "weekly_active_state") == [("a", "Resurrected")]
+
+
 def test_browser_lists_fold_into_one_map_per_user(spark):
     devices = raw(spark, "devices", [{"device_id": 7, "browser_type": "Fox"}] * 2 + [{"device_id": 8}])
     hits = raw(spark, "web_events", [hit(1, number, device_id=7 + number) for number in (0, 1, 2)])

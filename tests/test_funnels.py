@@ -4,7 +4,7 @@ from itertools import product
 
 import pytest
 
-from tests.support import day, frame, hit, in_order, raw, rows
+from tests.support import at, day, frame, hit, in_order, raw, rows
 from varve.operators import funnels
 from varve.operators.funnels import later_page_counts, page_conversion
 from varve.operators.trends import fill_calendar, rolling_sums
@@ -57,6 +57,13 @@ def test_later_page_counts_equal_pairing_every_two_hits(spark, as_if_large, monk
     )
 
 
+def test_funnels_work_on_any_columns(spark):
+    steps = frame(spark, "who string, ts timestamp, step string", [("a", at(0), "cart"), ("a", at(1), "pay")])
+    names = {"user": "who", "time": "ts", "page": "step"}
+    assert rows(page_conversion(steps, "pay", min_hits=0, **names)) == [("cart", 1, 1, 1)]
+    assert rows(later_page_counts(steps, **names), "step", "later_step", "num_pairs") == [("cart", "pay", 1)]
+
+
 def test_row_frames_and_calendar_frames_differ_on_a_series_with_gaps(spark):
     daily = frame(spark, "url string, day date, hits bigint", [(None, day(n), n) for n in (1, 2, 10)])
     frames = {"last_two": (-1, 0), "before": (-2, -1)}

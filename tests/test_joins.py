@@ -8,7 +8,7 @@ from varve.operators.joins import BROADCAST_BYTES, fits_broadcast, join_dimensio
 from varve.operators.ranking import mark_leaders, top_k
 from varve.operators.rollups import collect_pages, grouping_levels, member_lists
 from varve.operators.sets import dedupe, dedupe_counting
-from varve.operators.skew import gather_by, hot_keys
+from varve.operators.skew import gather_by, hot_keys, row_spread
 from varve.session import session_settings
 
 
@@ -45,6 +45,17 @@ def test_sliced_join_spreads_the_hot_keys(facts, dimension, as_if_large):
     assert largest_task_share(join_dimension(facts, dimension, ["key"], "left")) < 0.3
 
 
+def test_a_rows_salt_is_the_same_when_its_task_sees_the_rows_in_another_order(facts):
+    rerun = facts.sortWithinPartitions(F.desc("id"))
+    assert rows(rerun, "id", row_spread(rerun)) == rows(facts, "id", row_spread(facts))
+
+
+def test_a_wrong_guess_at_the_hot_keys_does_not_change_the_result(facts, dimension, as_if_large):
+    misleading = facts.withColumn("key", F.lit(1).cast("bigint"))
+    joined = join_dimension(facts, dimension, ["key"], "left", skewed_like=misleading)
+    assert rows(joined) == rows(facts.join(dimension, "key", "left"))
+
+
 def test_gathering_splits_only_the_hot_keys(facts, as_if_large):
     gathered = gather_by(facts, ["key"])
     tasks = gathered.select("key", F.spark_partition_id()).distinct().groupBy("key").count()

@@ -65,6 +65,7 @@ def test_first_days_totals_read_one_partition_and_count_missing_entries_as_zero(
             (day(1), [None], day(1)),
             (day(32), [], day(1)),
             (day(32), [5, 5, 5], day(2)),
+            (day(32), [5, 5, 5], None),
         ],
     )
     source, target = f"{database}.arrays", f"{database}.totals"

@@ -1,11 +1,12 @@
 """Every plan that SQL can state is compared with that SQL, on the sample tables and on a damaged copy."""
 
 import inspect
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.support import AS_IF_LARGE, assert_matches_sql
+from tests.support import AS_IF_LARGE, assert_matches_sql, physical_plan
 from varve.plans import all_plans
 
 PLANS = all_plans()
@@ -29,7 +30,9 @@ def comparisons(request, spark, sample_dir, rough_dir):
         session = spark.newSession()
         for key, value in SETTINGS[tables].items():
             session.conf.set(key, value)
-        assert_matches_sql(PLANS[name](session, folders[tables]), folders[tables], STATEMENTS[name])
+        result = PLANS[name](session, folders[tables])
+        assert_matches_sql(result, folders[tables], STATEMENTS[name])
+        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
 
     selected = [test.callspec.params for test in request.session.items if "comparisons" in test.fixturenames]
     with ThreadPoolExecutor(4) as pool:

@@ -7,6 +7,7 @@ from uuid import uuid4
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.support import NOON, at, day, frame, hit, payload, physical_plan, raw, rows
@@ -206,6 +207,21 @@ def test_database_takes_windows_with_null_keys_once(spark, topic, checkpoint, cr
     ]
 
 
+def test_database_survives_a_task_that_is_lost_after_its_commit(spark, topic, checkpoint, monkeypatch):
+    sink, write = embedded_database("hits"), DataFrameWriter.jdbc
+
+    def write_then_run_again(writer, *arguments):
+        monkeypatch.undo()
+        first_hit = frame(spark, "message_id bigint, url string", [(1, "/first")])
+        write(first_hit.write, *arguments)
+        write(first_hit.write, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write_then_run_again)
+    topic.send(payload(0, url="/first"), payload(0, url="/second"))
+    forward_hits(spark, topic.source, sink, checkpoint)
+    assert rows(sink.scan(spark, "message_id"), "message_id", "url") == [(1, "/first"), (2, "/second")]
+
+
 def test_a_rejected_database_write_stops_the_job(spark, topic, checkpoint):
     sink = Database(embedded_database("hits").url, "hits", text_type="VARCHAR(3)")
     topic.send(payload(0))

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from varve.functions.times import DAY_MICROS, micros_of_day, period_spine
 from varve.operators.joins import PIECES, join_pairs, join_skewed, with_piece_counts
+from varve.operators.sets import union_all
 from varve.scratch import materialize
 
-# A user's day is cut into one equal slot of time for every this many hits.
+# A user's day is cut into one equal slot of time for every this many hits. More hits mean narrower slots
+# with fewer distinct instants, so not even a burst can put more than 21 million hits on one timeline.
 HITS_PER_SLOT = 5_000
 
 
@@ -70,7 +72,7 @@ def later_page_counts(
             F.array_max(ticks).alias("last"),
         )
     )
-    members = timelines.drop(PIECES).unionByName(_earlier_slots(timelines, [user, "_day", page]), True)
+    members = union_all([timelines.drop(PIECES), _earlier_slots(timelines, [user, "_day", page])])
     earlier, later = F.col("left"), F.col("right")
     meetings = join_pairs(members, [user, "_day", "_slot"], page, both_ways=True)
     ordered = meetings.where(later["ticks"].isNotNull() & (earlier["first"] < later["last"]))

@@ -18,6 +18,9 @@ PIECES = "_pieces"
 BROADCAST_BYTES = "spark.varve.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
+# A dimension that comes from more files than this is taken to be large without a pass to measure it.
+MAX_MEASURED_FILES = 2_000
+
 # A stream cannot be counted beforehand, so each of its keys is spread over this many slices.
 STREAM_SLICES = 16
 
@@ -30,6 +33,8 @@ def fits_broadcast(df: DataFrame) -> bool:
 
     Spark's own estimate goes by file sizes, which say little about encoded or derived data.
     """
+    if len(df.inputFiles()) > MAX_MEASURED_FILES:
+        return False
     limit = int(df.sparkSession.conf.get(BROADCAST_BYTES, str(DEFAULT_BROADCAST_BYTES)))
     row_bytes = F.lit(ROW_OVERHEAD_BYTES + 8 * len(df.columns)).cast("bigint")
     for field in df.schema:

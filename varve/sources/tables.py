@@ -16,6 +16,9 @@ from varve.functions.times import ONE_DAY
 Period = int | date
 Partition = Mapping[str, Period | str]
 
+# How the catalog lists the partition of rows whose value is null.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -26,6 +29,7 @@ class Layout:
     buckets: int | None = None
 
     def writer(self, df: DataFrame) -> DataFrameWriter:
+        """A writer of ``df`` under this layout."""
         writer = df.write.format("parquet")
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
@@ -34,6 +38,7 @@ class Layout:
         return writer
 
     def clauses(self) -> str:
+        """This layout as the clauses of a CREATE TABLE statement."""
         folders, keys = (", ".join(f"`{name}`" for name in by) for by in (self.partition_by, self.bucket_by))
         partitioned = f" PARTITIONED BY ({folders})" if folders else ""
         bucketed = f" CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {self.buckets} BUCKETS"
@@ -115,7 +120,9 @@ def overwrite_partition(df: DataFrame, name: str, partition: Partition, layout:
     arguments = {"name": name} | {f"value{index}": value for index, value in enumerate(partition.values())}
     if not earlier_files:
         spark.sql(f"ALTER TABLE IDENTIFIER(:name) ADD IF NOT EXISTS PARTITION ({spec})", arguments)
-    elif files() == earlier_files:
+        return
+    spark.catalog.refreshTable(name)
+    if files() == earlier_files:
         # Spark replaces only partitions that it has rows for, so an empty result left the old files.
         statement = f"INSERT OVERWRITE IDENTIFIER(:name) PARTITION ({spec}) BY NAME SELECT * FROM {{rows}}"
         spark.sql(statement, arguments, rows=spark.createDataFrame([], rows.drop(*partition).schema))
@@ -164,4 +171,5 @@ class SnapshotTable:
             return set()
         parse = date.fromisoformat if isinstance(like, date) else int
         listing = self.spark.sql("SHOW PARTITIONS IDENTIFIER(:name)", {"name": self.name}).collect()
-        return {parse(row.partition.rpartition("=")[2]) for row in listing}
+        values = {row.partition.rpartition("=")[2] for row in listing}
+        return {parse(value) for value in values - {NULL_PARTITION}}
