@@ -93,7 +93,7 @@ def test_a_failed_upsert_leaves_the_earlier_rows_recoverable(spark, database, mo
 
 def test_key_check_ranks_null_keys_before_repeats_before_null_values(spark):
     records = [("a", 1, 0, 0), ("b", 1, 0, None), ("c", 1, 0, None), ("c", 1, 0, 0), *[(None, 1, 0, 0)] * 2]
-    assert rows(key_violations(frame(spark, STOCK, records), ["shop", "item"], not_null=["price"])) == [
+    assert rows(key_violations(frame(spark, STOCK, records), ["shop", "item"], required=["price"])) == [
         ("<null>|1", "null_key", 2),
         ("b|1", "null_value", 1),
         ("c|1", "duplicate_key", 2),

@@ -11,6 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from varve.functions.nulls import not_null
 from varve.functions.times import ONE_DAY
 from varve.operators.datelists import (
     SNAPSHOT,
@@ -37,7 +38,8 @@ COMPLETE_THROUGH = "varve.complete_through"
 def browser_days(hits: DataFrame, devices: DataFrame) -> DataFrame:
     """The days on which each user used each browser. Hits of unlisted devices are left out."""
     browsers = devices.select("device_id", "browser_type").fillna("unknown").distinct()
-    days = hits.select("user_id", "device_id", F.to_date("event_time").alias("event_time")).dropna()
+    known = hits.where(not_null("user_id", "device_id", "event_time"))
+    days = known.select("user_id", "device_id", F.to_date("event_time").alias("event_time"))
     return join_dimension(days.distinct(), browsers, ["device_id"], skewed_like=days)
 
 

@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from varve.functions.nulls import not_null
 from varve.operators.graph import (
     EDGE_KEY,
     VERTEX_KEY,
@@ -32,7 +33,7 @@ APPEARANCE_PROPERTIES = ("start_position", "pts", "team_id", "team_abbreviation"
 
 def first_listings(teams: DataFrame) -> DataFrame:
     """One row per team: its first line in the team list."""
-    listed = teams.dropna(subset="team_id").withColumnRenamed("yearfounded", "year_founded")
+    listed = teams.where(not_null("team_id")).withColumnRenamed("yearfounded", "year_founded")
     return dedupe(listed, ["team_id"], ["line_no"])
 
 
@@ -40,7 +41,7 @@ def box_scores(game_details: DataFrame) -> DataFrame:
     """One row per known game and player. Of conflicting copies, the one with most points counts."""
     ties = [F.asc_nulls_last(name) for name in ("team_id", "team_abbreviation", "start_position")]
     key = ["game_id", "player_id"]
-    return dedupe(game_details.dropna(subset=key), key, [F.desc_nulls_last("pts"), *ties])
+    return dedupe(game_details.where(not_null(*key)), key, [F.desc_nulls_last("pts"), *ties])
 
 
 def player_pairs(scores: DataFrame) -> DataFrame:
@@ -102,7 +103,7 @@ def publish_graph(vertices: DataFrame, edges: DataFrame, vertex_table: str, edge
 
 def _vertices(teams: DataFrame, games: DataFrame, game_details: DataFrame) -> DataFrame:
     def by_greatest(rows: DataFrame, vertex: Vertex, name: str) -> DataFrame:
-        entities = rows.dropna(subset=vertex.column).groupBy(vertex.column).agg(F.max(name).alias(name))
+        entities = rows.where(not_null(vertex.column)).groupBy(vertex.column).agg(F.max(name).alias(name))
         return vertices_json(entities, vertex, [name])
 
     return union_all(
@@ -119,7 +120,7 @@ def _game_edges(scores: DataFrame) -> DataFrame:
 
 
 def _team_edges(scores: DataFrame) -> DataFrame:
-    spells = scores.dropna(subset="team_id").groupBy("player_id", "team_id")
+    spells = scores.where(not_null("team_id")).groupBy("player_id", "team_id")
     counted = spells.agg(F.count("*").alias("num_games"))
     return edges_from_facts(counted, PLAYER, F.lit("plays_on"), TEAM, ["num_games"])
 

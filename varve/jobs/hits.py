@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from varve.functions.nulls import not_null
 from varve.functions.text import upper_unicode
 from varve.operators.days import within_days
 from varve.operators.joins import join_dimension
@@ -87,7 +88,7 @@ def read_typed_hits(spark: SparkSession, hits_folder: str, devices_folder: str,
         partial(accept, hits_folder, HIT_FIELDS, f"{quarantine}_hits"),
         partial(accept, devices_folder, DEVICE_FIELDS, f"{quarantine}_devices"),
     )
-    identified = hits.dropna(subset=["user_id", "device_id"]).fillna({"referrer": "unknown"})
+    identified = hits.where(not_null("user_id", "device_id")).fillna({"referrer": "unknown"})
     devices = devices.withColumn("browser_type", upper_unicode("browser_type"))
     return join_dimension(identified, devices, ["device_id"]).select(
         "user_id", "device_id", *FAMILIES, "referrer", "host", "url", "event_time"
@@ -137,7 +138,7 @@ def rebuild_device_dashboard(hits: DataFrame, devices: DataFrame, target: str) -
 
 def hits_per_user_and_device(hits: DataFrame) -> DataFrame:
     """Count each known user's hits per device and list their hosts. A null device is a group of its own."""
-    pairs = hits.dropna(subset="user_id").groupBy("user_id", "device_id")
+    pairs = hits.where(not_null("user_id")).groupBy("user_id", "device_id")
     return pairs.agg(F.count("*").alias("event_counts"), F.sort_array(F.collect_set("host")).alias("hosts"))
 
 
@@ -169,7 +170,7 @@ def _devices_per_user(pairs: DataFrame) -> DataFrame:
 
 
 def _users_per_device(pairs: DataFrame, devices: DataFrame) -> DataFrame:
-    pages = collect_pages(pairs.dropna(subset="device_id"), ["device_id"], "user_id", "users", IDS_PER_PAGE)
+    pages = collect_pages(pairs.where(not_null("device_id")), ["device_id"], "user_id", "users", IDS_PER_PAGE)
     return devices.select("device_id", "device_type").distinct().join(pages, "device_id")
 
 
@@ -179,7 +180,7 @@ def store_visitor_sketches(hits: DataFrame, target: str, day: date | None = None
     The summaries are small, so the table is partitioned by month, and a day is merged into its month.
     """
     visits = hits if day is None else within_days(hits, day, day)
-    visits = with_event_date(visits.dropna(subset=["host", "user_id", "event_time"]))
+    visits = with_event_date(visits.where(not_null("host", "user_id", "event_time")))
     sketches = distinct_sketches(visits, ["host", "event_date"], "user_id")
     sketches = sketches.withColumn("month_start", F.trunc("event_date", "month"))
     if day is None:

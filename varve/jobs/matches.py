@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from varve.functions.nulls import not_null
 from varve.functions.times import between_days
 from varve.operators.joins import join_dimension
 from varve.operators.ranking import mark_leaders
@@ -36,7 +37,7 @@ def kills_per_player(results: DataFrame) -> DataFrame:
 
 def plays_per_playlist(results: DataFrame) -> DataFrame:
     """The distinct matches and players of each known playlist."""
-    playlists = results.dropna(subset="playlist_id").groupBy("playlist_id")
+    playlists = results.where(not_null("playlist_id")).groupBy("playlist_id")
     return playlists.agg(
         F.count_distinct("match_id").alias("num_matches"),
         F.count_distinct("player_gamertag").alias("num_players"),
@@ -45,7 +46,7 @@ def plays_per_playlist(results: DataFrame) -> DataFrame:
 
 def plays_per_map(played: DataFrame, totals: tuple[str, ...] = ()) -> DataFrame:
     """From one row per match, each known map's name, its sums of the ``totals`` columns and its matches."""
-    maps = played.dropna(subset="mapid").groupBy("mapid")
+    maps = played.where(not_null("mapid")).groupBy("mapid")
     sums = [F.sum(name).alias(name) for name in totals]
     return maps.agg(F.max("map_name").alias("map_name"), *sums, F.count("*").alias("num_matches"))
 

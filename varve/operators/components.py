@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from varve.functions.nulls import not_null
 from varve.operators.joins import join_dimension
 from varve.scratch import materialize, stage
 
@@ -29,7 +30,7 @@ def group_components(memberships: DataFrame, member: str, group: Sequence[str])
     groups instead of to each other, so a group costs no more links than it has rows.
     """
     memberships = materialize(memberships.select(F.col(member).alias("vertex"), *group))
-    grouped = memberships.dropna()
+    grouped = memberships.where(not_null(*group))
     anchors = grouped.groupBy(*group).agg(F.min("vertex").alias("neighbour"))
     links = _tidy(join_dimension(grouped, anchors, group))
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from varve.functions.arrays import extend
 from varve.functions.classify import classify_tiers
+from varve.functions.nulls import not_null
 from varve.functions.times import period_spine
 from varve.operators.joins import CURRENT, PREVIOUS, align
 
@@ -56,7 +57,7 @@ def observe_items(
 def _observe(rows: DataFrame, dimension: Dimension, entries: Column, score: Column) -> DataFrame:
     grain = [*dimension.keys, dimension.period]
     return (
-        rows.dropna(subset=grain)
+        rows.where(not_null(*grain))
         .groupBy(*grain)
         .agg(
             *[F.max(name).alias(name) for name in dimension.static],

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from varve.functions.arrays import extend
 from varve.functions.bitmaps import count_active_days, dates_to_bits
+from varve.functions.nulls import not_null
 from varve.functions.times import period_spine
 from varve.operators.days import within_days
 from varve.operators.joins import CURRENT, PREVIOUS, align
@@ -37,7 +38,7 @@ def datelist_backfill(
     """Build the snapshot of ``day`` from all events, or every snapshot from ``first_day`` up to it."""
     lists = (
         within_days(events, None, day, model.time)
-        .dropna(subset=model.keys)
+        .where(not_null(*model.keys))
         .groupBy(*model.keys)
         .agg(F.sort_array(F.collect_set(F.to_date(model.time))).alias(model.dates))
     )
@@ -50,8 +51,8 @@ def datelist_backfill(
 
 def datelist_step(previous: DataFrame | None, events: DataFrame, model: DateList, day: date) -> DataFrame:
     """Build the snapshot of ``day`` from the one before, if there is one, and that day's events."""
-    active = within_days(events, day, day, model.time).select(*model.keys).dropna().distinct()
-    lists = active.withColumn(model.dates, F.array(F.lit(day)))
+    today = within_days(events, day, day, model.time).where(not_null(*model.keys))
+    lists = today.select(*model.keys).distinct().withColumn(model.dates, F.array(F.lit(day)))
     if previous is not None:
         dates = extend(F.col(PREVIOUS)[model.dates], F.col(CURRENT)[model.dates])
         both = align(previous.select(*model.keys, model.dates), lists, model.keys)

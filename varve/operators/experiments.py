@@ -7,6 +7,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from varve.functions.nulls import not_null
+
 BUCKETS = 10_000
 
 
@@ -64,9 +66,9 @@ def exposure_outcomes(
     """One row per exposed unit: whether it ``converted``, by a goal event at or after its first exposure."""
     exposed_at, last_goal = F.min(F.when(exposure, F.col(time))), F.max(F.when(goal, F.col(time)))
     converted = F.coalesce(last_goal >= exposed_at, F.lit(False))
-    relevant = events.where(exposure | goal).dropna(subset=[unit, time])
+    relevant = events.where(exposure | goal).where(not_null(unit, time))
     units = relevant.groupBy(unit).agg(exposed_at.alias("exposed_at"), converted.alias("converted"))
-    return units.dropna(subset="exposed_at")
+    return units.where(not_null("exposed_at"))
 
 
 def compare_rates(assigned: DataFrame, experiment: Experiment, outcome: str = "converted") -> DataFrame:

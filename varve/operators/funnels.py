@@ -7,6 +7,7 @@ each other. Neither operator joins hits to hits, which would be quadratic for a
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from varve.functions.nulls import not_null
 from varve.functions.times import DAY_MICROS, micros_of_day, period_spine
 from varve.operators.joins import PIECES, join_pairs, join_skewed, with_piece_counts
 from varve.operators.sets import union_all
@@ -31,7 +32,7 @@ def page_conversion(
     Hits at the last instant of a user's day cannot be followed by anything, and are left out unless
     ``count_exits`` is set. Only pages with more than ``min_hits`` hits and some conversion are returned.
     """
-    dated = events.dropna(subset=[user, time]).select(user, time, page, F.to_date(time).alias("_day"))
+    dated = events.where(not_null(user, time)).select(user, time, page, F.to_date(time).alias("_day"))
     hits = dated.distinct()
     days = dated.groupBy(user, "_day").agg(
         F.max(time).alias("_last_hit"), F.max(F.when(F.col(page) == goal, F.col(time))).alias("_last_goal")
@@ -57,7 +58,7 @@ def later_page_counts(
     in a single merge. Only distinct pages meet, as the result demands. A busy user's day is cut into
     slots of time that are compared apart, each knowing only how many hits a page had before it.
     """
-    hits = events.dropna(subset=[user, time, page]).select(
+    hits = events.where(not_null(user, time, page)).select(
         user, page, F.to_date(time).alias("_day"), micros_of_day(time).alias("_tick")
     )
     slot = F.floor(F.col("_tick") / DAY_MICROS * F.col(PIECES)).cast("int")

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from varve.functions.nulls import not_null
 from varve.functions.text import ipv4_number
 from varve.operators.joins import join_dimension
 from varve.scratch import materialize
@@ -60,7 +61,7 @@ def _segments(ranges: DataFrame) -> DataFrame:
         F.get("_cuts", F.col("_index") + 1).alias("_stop"),
         F.array_max(F.filter(pieces, covers))["claim"]["place"].alias("_place"),
     )
-    return segments.dropna(subset="_place").select(
+    return segments.where(not_null("_place")).select(
         "_block", "_start", "_stop", "_place.*", F.to_json("_place").alias("geodata")
     )
 

@@ -10,6 +10,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from varve.functions.nulls import not_null
 from varve.functions.times import week_start
 
 MONEY = "decimal(24,6)"
@@ -47,7 +48,7 @@ def ledger(events: DataFrame, costs: CostModel) -> DataFrame:
 
 def unit_profit(entries: DataFrame) -> DataFrame:
     """Total a ledger per known user: ``num_purchases``, ``revenue``, ``cost`` and ``profit``."""
-    return entries.dropna(subset="user_id").groupBy("user_id").agg(*_totals())
+    return entries.where(not_null("user_id")).groupBy("user_id").agg(*_totals())
 
 
 def period_profit(entries: DataFrame) -> DataFrame:

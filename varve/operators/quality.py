@@ -6,6 +6,8 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from varve.functions.nulls import not_null
+
 EXAMPLES_IN_ERROR = 5
 
 
@@ -13,18 +15,18 @@ class ConstraintError(ValueError):
     """Rows break a constraint, so the job refuses to go on with them."""
 
 
-def key_violations(df: DataFrame, keys: Sequence[str], not_null: Sequence[str] = ()) -> DataFrame:
+def key_violations(df: DataFrame, keys: Sequence[str], required: Sequence[str] = ()) -> DataFrame:
     """List the offending keys as ``key_value``, ``violation`` and ``num_rows``.
 
     ``violation`` is the first that applies of ``null_key``, ``duplicate_key`` and, for a null in one
-    of the ``not_null`` columns, ``null_value``.
+    of the ``required`` columns, ``null_value``.
     """
-    required = [F.count(name).alias(f"_filled_{name}") for name in not_null]
-    groups = df.groupBy(*keys).agg(F.count("*").alias("num_rows"), *required)
+    filled = [F.count(name).alias(f"_filled_{name}") for name in required]
+    groups = df.groupBy(*keys).agg(F.count("*").alias("num_rows"), *filled)
     violation = F.coalesce(
         *[F.when(F.isnull(key), "null_key") for key in keys],
         F.when(F.col("num_rows") > 1, "duplicate_key"),
-        *[F.when(F.col(f"_filled_{name}") == 0, "null_value") for name in not_null],
+        *[F.when(F.col(f"_filled_{name}") == 0, "null_value") for name in required],
     )
     key_value = F.concat_ws("|", *[F.coalesce(F.col(key).cast("string"), F.lit("<null>")) for key in keys])
     return groups.where(violation.isNotNull()).select(
@@ -41,13 +43,14 @@ def domain_violations(df: DataFrame, domains: Mapping[str, Sequence[Any]]) -> Da
         F.when(~F.col(name).isin(*allowed), F.col(name).cast("string")).alias(name)
         for name, allowed in domains.items()
     ]
-    found = df.select(*outside).unpivot([], list(domains), "column_name", "bad_value").dropna()
+    cells = df.select(*outside).unpivot([], list(domains), "column_name", "bad_value")
+    found = cells.where(not_null("bad_value"))
     return found.groupBy("column_name", "bad_value").agg(F.count("*").alias("num_rows"))
 
 
 def orphans(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
     """List the non-null ids that facts use and the dimension lacks, as ``missing_id`` and ``num_rows``."""
-    used = facts.dropna(subset=key).groupBy(key).agg(F.count("*").alias("num_rows"))
+    used = facts.where(not_null(key)).groupBy(key).agg(F.count("*").alias("num_rows"))
     missing = used.join(dimension.select(key).distinct(), key, "anti")
     return missing.select(F.col(key).cast("string").alias("missing_id"), "num_rows")
 

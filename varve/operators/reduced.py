@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from varve.functions.arrays import dense_array, set_position
+from varve.functions.nulls import not_null
 from varve.operators.days import within_days
 from varve.operators.joins import CURRENT, PREVIOUS, align
 from varve.operators.quality import ConstraintError
@@ -65,7 +66,7 @@ def reduce_step(
 
 def _daily(events: DataFrame, fact: ReducedFact) -> DataFrame:
     return (
-        events.dropna(subset=fact.keys)
+        events.where(not_null(*fact.keys))
         .groupBy(*fact.keys, F.to_date(fact.time).alias("_day"))
         .agg(*[F.expr(aggregate).alias(name) for name, aggregate in fact.measures.items()])
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from varve.functions.nulls import not_null
 from varve.jobs.activity import USERS
 from varve.operators.datelists import datelist_backfill
 from varve.operators.experiments import (
@@ -73,9 +74,13 @@ LEDGER_TOTALS = """
 """
 
 
+def _users(hits: DataFrame) -> DataFrame:
+    return hits.where(not_null("user_id")).select("user_id").distinct()
+
+
 def experiment_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every visitor's stable bucket and cell in the 50/50 experiment."""
-    users = read_raw(spark, data_dir, "web_events").select("user_id").dropna().distinct()
+    users = _users(read_raw(spark, data_dir, "web_events"))
     return assign_cells(users.withColumn("experiment", F.lit(BUTTON_TEST.name)), BUTTON_TEST)
 
 
@@ -88,7 +93,7 @@ EXPERIMENT_ASSIGNMENT_SQL = f"""
 def experiment_content(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parameters and tasks that each visitor of the tasks page sees in the four-cell experiment."""
     hits = read_raw(spark, data_dir, "web_events").where(F.col("url") == TASKS_PAGE)
-    exposed = assign_cells(hits.select("user_id").dropna().distinct(), BUTTON_VARIANTS).drop("bucket")
+    exposed = assign_cells(_users(hits), BUTTON_VARIANTS).drop("bucket")
     sees_even = F.col("button_color").isin(COLORS_WITH_EVEN_TASKS)
     tasks = F.filter(F.lit(TASK_IDS), lambda task: (task % 2 == 0) == sees_even)
     return with_parameters(exposed, BUTTON_VARIANTS).withColumn("task_id", F.explode(tasks))
@@ -132,7 +137,7 @@ def experiment_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     events = read_raw(spark, data_dir, "events")
     is_purchase = F.col("event_type") == "purchase"
     users = (
-        events.dropna(subset="user_id")
+        events.where(not_null("user_id"))
         .groupBy("user_id")
         .agg(
             F.count_if(F.col("event_type") == "signup").alias("signups"),

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from varve.functions.nulls import not_null
 from varve.functions.text import number_before, upper_unicode
 from varve.jobs.graph import box_scores, first_listings
 from varve.operators.joins import join_dimension
@@ -39,9 +40,9 @@ APPEARANCES = """
 
 def _appearances(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per player and dated game, with the greatest points among its copies."""
-    games = read_raw(spark, data_dir, "games").dropna(subset="game_date_est")
+    games = read_raw(spark, data_dir, "games").where(not_null("game_date_est"))
     dates = games.groupBy("game_id").agg(F.min("game_date_est").alias("game_date"))
-    details = read_raw(spark, data_dir, "game_details").dropna(subset=["game_id", "player_id"])
+    details = read_raw(spark, data_dir, "game_details").where(not_null("game_id", "player_id"))
     points = details.groupBy("player_id", "game_id").agg(F.max("pts").alias("pts"))
     return join_dimension(points, dates, ["game_id"], skewed_like=details)
 
@@ -86,7 +87,7 @@ def scoring_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     games = read_raw(spark, data_dir, "games")
     seasons = games.groupBy("game_id").agg(F.max("season").alias("season"))
     winner = F.expr("CASE home_team_wins WHEN 1 THEN home_team_id WHEN 0 THEN visitor_team_id END")
-    wins = games.select("game_id", winner.alias("team_id"), F.lit(True).alias("won")).dropna().distinct()
+    wins = games.select("game_id", winner.alias("team_id"), F.lit(True).alias("won")).distinct()
     details = read_raw(spark, data_dir, "game_details")
     scores = box_scores(details).select("game_id", "player_id", "team_id", "pts")
     dated = join_dimension(scores, seasons, ["game_id"], skewed_like=details)
@@ -144,7 +145,7 @@ def team_best_stretch(spark: SparkSession, data_dir: str) -> DataFrame:
         "stack(2, home_team_id, home_team_wins, visitor_team_id, 1 - home_team_wins) AS (team_id, won)",
     )
     results = (
-        sides.dropna()
+        sides.where(not_null("team_id", "game_date_est"))
         .groupBy("team_id", "game_id")
         .agg(F.min("game_date_est").alias("game_date"), F.max("won").alias("won"))
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from varve.functions.nulls import not_null
 from varve.jobs.matches import (
     FEATURED_MEDAL,
     RESULT_KEY,
@@ -100,7 +101,7 @@ AVG_KILLS_PER_PLAYER_SQL = """
 def most_played_playlist(spark: SparkSession, data_dir: str) -> DataFrame:
     """The played matches and distinct players of each playlist, with the most played marked."""
     matches, results = _matches_and_results(spark, data_dir)
-    playlists = matches.select("match_id", "playlist_id").dropna()
+    playlists = matches.select("match_id", "playlist_id").where(not_null("playlist_id"))
     listed = join_dimension(results.select(*RESULT_KEY), playlists, ["match_id"])
     return mark_leaders(plays_per_playlist(listed), F.col("num_matches"))
 

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from varve.functions.nulls import not_null
 from varve.functions.text import in_domain
 from varve.operators.enrich import enrich_by_rule, json_extract, register_rule
 from varve.operators.event_time import SESSION_GAP, late_arrivals, session_stats, sessionize, window_counts
@@ -69,7 +70,7 @@ def _hits(spark: SparkSession, data_dir: str, *members: str) -> DataFrame:
 
 
 def _host_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sessionize(_hits(spark, data_dir, "ip", "host").dropna(subset="host"), ["ip", "host"])
+    return sessionize(_hits(spark, data_dir, "ip", "host").where(not_null("host")), ["ip", "host"])
 
 
 def archived_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +95,7 @@ def session_stats_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean number of events per session for each host, and for one family of hosts together."""
     family = F.when(in_domain(F.col("host"), HOST_FAMILY), HOST_FAMILY)
     sessions = _host_sessions(spark, data_dir).withColumn("family", family)
-    scoped = sessions.unpivot("num_events", ["host", "family"], "scope", "host").dropna()
+    scoped = sessions.unpivot("num_events", ["host", "family"], "scope", "host").where(not_null("host"))
     return session_stats(scoped, ["scope", "host"])
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varve.functions.arrays import comma_list
+from varve.functions.nulls import not_null
 from varve.jobs.dimensions import (
     PLAYER_CLASSES,
     PLAYERS,
@@ -189,7 +190,7 @@ def points_by_prior_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     games = read_raw(spark, data_dir, "games").groupBy("game_id").agg(F.max("season").alias("season"))
     games = games.where(F.col("season").between(FIRST_SEASON, LAST_SEASON))
-    scored = read_raw(spark, data_dir, "game_details").select("game_id", "player_name", "pts").dropna()
+    scored = read_raw(spark, data_dir, "game_details").where(not_null("game_id", "player_name", "pts"))
     appearances = scored.groupBy("game_id", "player_name").agg(F.max("pts").alias("pts"))
     yearly = (
         join_dimension(appearances, games, ["game_id"], skewed_like=scored)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from varve.functions.arrays import comma_list
 from varve.functions.classify import classify_patterns
+from varve.functions.nulls import not_null
 from varve.jobs.hits import (
     hits_per_user_and_device,
     rebuild_device_dashboard,
@@ -103,7 +104,7 @@ LATER_PAGE_PAIRS_SQL = """
 
 
 def _daily_traffic(weighted_hits: DataFrame) -> DataFrame:
-    hits = with_event_date(weighted_hits.dropna(subset=["referrer", "event_time"]))
+    hits = with_event_date(weighted_hits.where(not_null("referrer", "event_time")))
     sourced = hits.withColumn("referrer", classify_patterns(F.col("referrer"), TRAFFIC_SOURCES))
     return sourced.groupBy(*SERIES, "event_date").agg(F.sum("weight").alias("num_hits"))
 
@@ -116,7 +117,7 @@ def traffic_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     listings = read_raw(spark, data_dir, "devices").groupBy("device_id").agg(F.count("*").alias("weight"))
     hits = read_raw(spark, data_dir, "web_events").select(*SERIES, "device_id", "event_time")
-    daily = _daily_traffic(join_dimension(hits.dropna(subset="referrer"), listings, ["device_id"]))
+    daily = _daily_traffic(join_dimension(hits.where(not_null("referrer")), listings, ["device_id"]))
     shares = period_shares(daily, SERIES, "event_date", "num_hits")
     busy = shares.where(F.col("series_total") > MIN_SERIES_HITS)
     frames = {"weekly_rolling_count": (-6, 0), "previous_weekly_rolling_count": (-13, -6)}
@@ -162,7 +163,7 @@ TRAFFIC_WEEK_OVER_WEEK_SQL = f"""
 
 def host_daily_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """A row for every host and calendar day, so that outages and quiet days show as zeros."""
-    hits = with_event_date(read_raw(spark, data_dir, "web_events").dropna(subset=["host", "event_time"]))
+    hits = with_event_date(read_raw(spark, data_dir, "web_events").where(not_null("host", "event_time")))
     daily = hits.groupBy("host", "event_date").agg(F.count("*").alias("num_hits"))
     calendar = fill_calendar(daily, ["host"], "event_date", "num_hits")
     return calendar.withColumnRenamed("days_idle", "days_since_last_hit")
@@ -182,7 +183,7 @@ HOST_DAILY_CALENDAR_SQL = """
 
 def top_pages_per_host(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten pages with the most visitors for each host and month."""
-    hits = read_raw(spark, data_dir, "web_events").dropna(subset=["host", "url", "event_time"])
+    hits = read_raw(spark, data_dir, "web_events").where(not_null("host", "url", "event_time"))
     pages = hits.groupBy("host", F.trunc("event_time", "month").alias("month_start"), "url").agg(
         F.count_distinct("user_id").alias("num_users"), F.count("*").alias("num_hits")
     )
@@ -313,7 +314,8 @@ USER_DEVICE_ROLLUP_SQL = """
 
 def device_user_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users seen on each listed device, all in one row. ``stage_user_devices`` stores them in pages."""
-    pairs = read_raw(spark, data_dir, "web_events").select("device_id", "user_id").dropna().distinct()
+    hits = read_raw(spark, data_dir, "web_events").where(not_null("device_id", "user_id"))
+    pairs = hits.select("device_id", "user_id").distinct()
     users = member_lists(pairs, ["device_id"], "user_id", "users")
     types = read_raw(spark, data_dir, "devices").select("device_id", "device_type").distinct()
     return types.join(users, "device_id")

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from varve.functions.nulls import not_null
 from varve.functions.times import parse_utc
 from varve.operators.enrich import with_parsed_object
 from varve.operators.event_time import TIME
@@ -32,7 +33,7 @@ def decode_messages(messages: DataFrame, members: Sequence[str] = MEMBERS) -> Da
 
 def valid_hits(messages: DataFrame, members: Sequence[str] = MEMBERS) -> DataFrame:
     """Decode messages and keep the valid ones."""
-    return decode_messages(messages, members).dropna(subset=TIME).drop("payload", "status")
+    return decode_messages(messages, members).where(not_null(TIME)).drop("payload", "status")
 
 
 def invalid_messages(messages: DataFrame) -> DataFrame:
