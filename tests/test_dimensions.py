@@ -11,9 +11,11 @@ from varve.jobs.dimensions import (
     backfill_actor_history,
     backfill_actors,
     load_actor_history,
+    load_career_spans,
     load_players,
     observe_films,
     observe_seasons,
+    store_typed_seasons,
 )
 from varve.operators.cumulative import cumulate_backfill, latest_to_first_ratio
 from varve.operators.scd import History, scd2_backfill, scd2_step, state_changes
@@ -80,6 +82,23 @@ def test_a_skipped_season_is_refused(database, seasons):
         load_players(seasons, f"{database}.players", 2002)
 
 
+def test_career_spans_by_upserts_equal_a_rebuild(spark, database, seasons):
+    for season in (2000, 2001, 2002, 2003, 2003):
+        load_career_spans(seasons, f"{database}.stepped", season)
+    load_career_spans(seasons, f"{database}.rebuilt", 2003, rebuild=True)
+    expected = [("Ada", 2000, 2001, 21), ("Bo", 2002, 2003, None)]
+    assert rows(spark.table(f"{database}.stepped")) == rows(spark.table(f"{database}.rebuilt")) == expected
+
+
+def test_typed_seasons_are_stored_apart_from_rejected_ones(spark, database):
+    lines = [{"height": "6-1", "pts": 1.0, "draft_year": year} for year in ("007", None, "Undrafted", " 1")]
+    store_typed_seasons(raw(spark, "player_seasons", lines), f"{database}.typed", f"{database}.rejected")
+    assert rows(spark.table(f"{database}.typed"), "draft_year") == [(7,), (None,)]
+    assert rows(spark.table(f"{database}.rejected"), "draft_year", "reasons") == [
+        (text, ["draft_year is not a valid int"]) for text in (" 1", "Undrafted")
+    ]
+
+
 def test_ratio_counts_a_first_zero_as_one(seasons):
     snapshot = cumulate_backfill(observe_seasons(seasons), PLAYERS, last=2004, first=2004)
     ratios = latest_to_first_ratio(snapshot, PLAYERS, "pts")

@@ -2,7 +2,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.support import day, frame, hit, raw, rows
+from tests.support import data_files, day, frame, hit, raw, rows
 from varve.jobs.hits import restate_day, stage_user_devices, store_hits_by_day
 from varve.operators.quality import ConstraintError, key_violations
 from varve.scratch import shared_folder
@@ -50,7 +50,7 @@ def test_restating_a_day_leaves_the_other_days_files_alone(spark, database):
     assert others < set(spark.table(table).inputFiles())
 
 
-@pytest.mark.parametrize("partition_by", [(), ("shop",)])
+@pytest.mark.parametrize("partition_by", [(), ("shop",), ("shop", "item")])
 def test_upsert_inserts_whole_rows_and_replaces_only_the_listed_columns(spark, database, partition_by):
     table = f"{database}.stock"
     stock = frame(spark, STOCK, [("a", 1, 2020, 10), ("a", 2, None, 20), ("b", 1, 2020, 30)])
@@ -67,6 +67,14 @@ def test_upsert_inserts_whole_rows_and_replaces_only_the_listed_columns(spark, d
     assert not spark.catalog.tableExists(f"{table}_before_upsert")
 
 
+def test_upsert_never_opens_an_untouched_partition(spark, database, as_if_large):
+    table = f"{database}.stock"
+    replace_table(frame(spark, STOCK, [("a", 1, 2020, 10), ("b", 1, 2020, 30)]), table, Layout(("shop",)))
+    data_files(spark.table(table))[-1].write_text("made-up damage that would fail any read")
+    upsert_table(frame(spark, STOCK, [("a", 1, 2024, 11)]), table, ["shop", "item"], ["price"])
+    assert rows(spark.table(table).where("shop = 'a'"), "added", "price") == [(2020, 11)]
+
+
 def test_upsert_refuses_a_repeated_key_before_it_changes_anything(spark, database):
     table, stock = f"{database}.stock", frame(spark, STOCK, [("a", 1, 2020, 10)])
     replace_table(stock, table)

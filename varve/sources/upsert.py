@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from varve.operators.joins import CURRENT, PREVIOUS, align
+from varve.operators.joins import CURRENT, PREVIOUS, align, join_dimension
 from varve.operators.quality import require_key
 from varve.scratch import materialize
 from varve.sources.tables import append_table, overwrite_rows
@@ -46,9 +46,19 @@ def upsert_table(updates: DataFrame, name: str, keys: Sequence[str], replace: Se
         raise RuntimeError(f"an earlier upsert failed: restore {name} from {backup}, then drop that copy")
 
     if partition_by:
-        touched = spark.table(name).join(updates.select(*partition_by).distinct(), partition_by, "semi")
+        touched = _touched_partitions(spark.table(name), updates, partition_by)
         overwrite_rows(upsert(touched, updates, keys, replace), name)
     else:
         spark.table(name).write.saveAsTable(backup, format="parquet", mode="errorifexists")
         overwrite_rows(upsert(spark.table(backup), updates, keys, replace), name)
         spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": backup})
+
+
+def _touched_partitions(table: DataFrame, updates: DataFrame, partition_by: list[str]) -> DataFrame:
+    """The rows of the partitions that the updates touch. Literal values let the scan skip the others."""
+    values = updates.agg(*[F.collect_set(column) for column in partition_by]).first()
+    for column, touched in zip(partition_by, values):
+        table = table.where(F.col(column).isin(touched))
+    if len(partition_by) == 1:
+        return table
+    return join_dimension(table, updates.select(*partition_by).distinct(), partition_by, "semi")
