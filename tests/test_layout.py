@@ -21,6 +21,7 @@ from varve.plans.loads import events_layout_comparison, events_sorted_export
 from varve.sources.csv import write_csv
 from varve.sources.layout import export_sorted
 from varve.sources.raw import read_raw
+from varve.sources.tables import replace_table
 
 
 def is_in_date_and_host_order(file: Path) -> bool:
@@ -129,3 +130,19 @@ def test_tables_bucketed_alike_join_without_a_shuffle(spark, database, rough_dir
     plan = physical_plan(results_of_day(spark, database, date(2016, 1, 1)))
     assert "SortMergeJoin" in plan and "Exchange" not in plan
     assert "PartitionFilters: [isnotnull(completion_year" in plan
+
+
+def test_the_analysis_joins_three_grains_without_a_shuffle(
+    spark, database, tiny_dir, as_if_large, monkeypatch
+):
+    plans = {}
+
+    def note_plan_and_write(df, name, *layout):
+        plans[name] = physical_plan(df)
+        replace_table(df, name, *layout)
+
+    monkeypatch.setattr("varve.jobs.matches.replace_table", note_plan_and_write)
+    inputs = [read_raw(spark, tiny_dir, name) for name in ("arena_matches", "match_details", "match_medals")]
+    analyse_matches(*inputs, database, f"{database}.analysis")
+    plan = plans[f"{database}.analysis"]
+    assert plan.count("SortMergeJoin") == 2 and "Exchange" not in plan

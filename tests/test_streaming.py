@@ -20,12 +20,12 @@ from varve.jobs.streams import (
     track_host_activity,
     track_sessions,
 )
-from varve.operators.event_time import late_arrivals, sessionize
+from varve.operators.event_time import late_arrivals, sessionize, window_counts
 from varve.sources.raw import SCHEMAS, read_raw
 from varve.streaming.connectors import Folder, KafkaTopic, Table, output_to_records, records_to_messages
 from varve.streaming.database import Database
-from varve.streaming.messages import valid_hits
-from varve.streaming.runner import Output
+from varve.streaming.messages import decode_messages, valid_hits
+from varve.streaming.runner import Output, Schedule, run_outputs
 
 
 @dataclass
@@ -106,6 +106,14 @@ def test_processing_keeps_late_hits_and_quarantines_invalid_ones(spark, database
     assert rows(spark.table(quarantine.name), "message_id", "payload", "status") == [(2, "ping", "bad_json")]
 
 
+def test_a_table_that_one_stream_writes_can_feed_another(spark, database, topic, tmp_path):
+    topic.send(payload(0), "ping")
+    relay, hits = Table(f"{database}.relay"), Table(f"{database}.hits")
+    run_outputs(spark, {"relay": Output(topic.source.read(spark), relay)}, Schedule(f"{tmp_path}/first"))
+    forward_hits(spark, relay, hits, f"{tmp_path}/second")
+    assert rows(spark.table(hits.name), "message_id", "event_timestamp") == [(1, NOON)]
+
+
 def test_republished_messages_have_all_six_members(spark, topic, checkpoint, crash, tmp_path):
     topic.send(payload(0.007, url=""))
     outgoing, ranges = Folder(str(tmp_path / "out"), "json"), raw(spark, "ip_ranges", [])
@@ -163,6 +171,39 @@ def test_open_sessions_survive_a_restart_and_split_only_beyond_the_gap(spark, da
     ]
 
 
+def test_restarted_streams_of_a_whole_day_equal_the_batch(spark, database, topic, sample_dir, tmp_path):
+    messages = read_raw(spark, sample_dir, "web_traffic")
+    sessions, counts = Table(f"{database}.sessions"), Table(f"{database}.counts")
+
+    def run_both():
+        track_sessions(spark, topic.source, sessions, f"{tmp_path}/sessions")
+        count_windows(spark, topic.source, counts, f"{tmp_path}/counts")
+
+    # The cuts between portions fall inside windows and sessions.
+    timed = decode_messages(messages).withColumn("portion", F.expr("unix_seconds(event_timestamp) div 40001"))
+    for (portion,) in rows(timed.select("portion").dropna().distinct()):
+        arrivals = timed.where(F.col("portion") == portion).select(*messages.columns)
+        arrivals.write.parquet(topic.source.path, mode="append")
+        run_both()
+    topic.send(payload(10**9))
+    run_both()
+    assert rows(spark.table(sessions.name)) == rows(sessionize(valid_hits(messages), ["ip", "host"]))
+    assert rows(spark.table(counts.name)) == rows(window_counts(valid_hits(messages), ["host"]))
+
+
+def test_a_busy_address_is_merged_into_sessions_ahead_of_the_shuffle(spark, topic, checkpoint, capsys):
+    class WatchedSink:
+        def start(self, output, schedule):
+            self.query = schedule.writer(output.rows).start(format="noop")
+            return self.query
+
+    sink = WatchedSink()
+    topic.send(payload(0))
+    track_sessions(spark, topic.source, sink, checkpoint)
+    sink.query.explain()
+    assert "MergingSessions" in capsys.readouterr().out.rpartition("Exchange")[2]
+
+
 def test_batch_sessions_equal_sparks_session_windows(spark):
     chance = random.Random(13)
     records = [(chance.choice(["a", "a", "b", None]), at(chance.randrange(400) * 100)) for _ in range(500)]
