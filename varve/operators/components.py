@@ -6,9 +6,8 @@ on a long chain, and each works on a smaller graph than the one before. See Bög
 "In-database connected component analysis" (ICDE 2020).
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,8 +17,16 @@ from varve.scratch import materialize, stage
 
 ENDS = ("vertex", "neighbour")
 
-# A graph that has contracted to this few links is finished in one task, which saves many tiny passes.
-REMNANT_LINKS = 50_000
+# Under one ranking a star of any size is gone after two passes, so a ranking is kept for a few of them.
+PASSES_PER_RANKING = 3
+
+
+def label_components(links: DataFrame) -> DataFrame:
+    """Give each ``vertex`` of a two-column table of links a ``label`` that only its component has.
+
+    The label is one of the component's vertices. A vertex that is linked only to itself is left out.
+    """
+    return _contract(_tidy(links.toDF(*ENDS)))
 
 
 def group_components(memberships: DataFrame, member: str, group: Sequence[str]) -> DataFrame:
@@ -32,10 +39,10 @@ def group_components(memberships: DataFrame, member: str, group: Sequence[str])
     memberships = materialize(memberships.select(F.col(member).alias("vertex"), *group))
     grouped = memberships.where(not_null(*group))
     anchors = grouped.groupBy(*group).agg(F.min("vertex").alias("neighbour"))
-    links = _tidy(join_dimension(grouped, anchors, group))
+    links = join_dimension(grouped, anchors, group).select(*ENDS)
 
     everyone = memberships.select("vertex", F.col("vertex").alias("label")).distinct()
-    labels = materialize(_relabel(everyone, _contract(links)))
+    labels = materialize(_relabel(everyone, label_components(links)))
     components = labels.groupBy("label").agg(
         F.min("vertex").alias("component_id"), F.count("*").alias("component_size")
     )
@@ -44,7 +51,7 @@ def group_components(memberships: DataFrame, member: str, group: Sequence[str])
     )
 
 
-def _contract(links: DataFrame, seed: int = 0) -> DataFrame:
+def _contract(links: DataFrame, passes: int = 0) -> DataFrame:
     """Map the vertices of ``links`` to a ``label`` that is common to their component and to no other.
 
     Every pass is written to the shared folder, so a lost executor costs part of one pass. The joins
@@ -52,7 +59,7 @@ def _contract(links: DataFrame, seed: int = 0) -> DataFrame:
     """
 
     def rank(name: str) -> Column:
-        return F.xxhash64(F.lit(seed), name)
+        return F.xxhash64(F.lit(passes // PASSES_PER_RANKING), name)
 
     leader = F.when(rank("vertex") < rank("neighbour"), F.col("vertex")).otherwise(F.col("neighbour"))
     offers = links.select(F.explode(F.array(*ENDS)), leader).toDF("vertex", "label")
@@ -60,8 +67,7 @@ def _contract(links: DataFrame, seed: int = 0) -> DataFrame:
     for end in ENDS:
         links = links.join(merges.toDF(end, "label"), end).drop(end).withColumnRenamed("label", end)
     links = _tidy(links)
-    is_remnant = links.count() <= REMNANT_LINKS
-    return _relabel(merges, _finish(links) if is_remnant else _contract(links, seed + 1))
+    return merges if links.isEmpty() else _relabel(merges, _contract(links, passes + 1))
 
 
 def _tidy(links: DataFrame) -> DataFrame:
@@ -70,28 +76,6 @@ def _tidy(links: DataFrame) -> DataFrame:
     return stage(proper.select(F.least(*ENDS), F.greatest(*ENDS)).toDF(*ENDS).distinct())
 
 
-def _finish(remnant: DataFrame) -> DataFrame:
-    """Label the vertices of at most ``REMNANT_LINKS`` links by union-find."""
-
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parent, schema = {}, None
-
-        def root(vertex):
-            while parent.setdefault(vertex, vertex) != vertex:
-                parent[vertex] = parent[parent[vertex]]
-                vertex = parent[vertex]
-            return vertex
-
-        for batch in batches:
-            schema = batch.schema
-            for vertex, neighbour in zip(*batch.to_pydict().values()):
-                parent[root(vertex)] = root(neighbour)
-        if parent:
-            yield pa.record_batch([list(parent), [root(vertex) for vertex in parent]], schema)
-
-    return remnant.coalesce(1).mapInArrow(label, remnant.schema).toDF("vertex", "label")
-
-
 def _relabel(labels: DataFrame, later: DataFrame) -> DataFrame:
     """Follow each label through a ``later`` mapping; one that it lacks is final already."""
     joined = labels.join(later.toDF("label", "_later"), "label", "left")
