@@ -9,6 +9,11 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from varve.session import session_settings
+
+# Once a result is stored, the shuffles behind it are never read again and need not wait for a collection.
+RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may go without naming one."""
@@ -49,5 +54,6 @@ def stage(df: DataFrame) -> DataFrame:
     loops, in which a checkpoint's size estimate would compound from pass to pass.
     """
     path = scratch_path(df.sparkSession, "stage")
-    df.write.parquet(path)
+    with session_settings(df.sparkSession, RELEASE_SHUFFLES):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
