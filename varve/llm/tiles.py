@@ -1,0 +1,87 @@
+"""Searching an index of any size for any number of queries, one tile of bounded size per task."""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+from math import ceil
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from varve.llm.runtime import prepare_workers
+from varve.operators.ranking import top_k
+from varve.session import shuffle_width
+
+
+@dataclass(frozen=True)
+class Tiling:
+    """How many index rows and queries meet in a task, on average. Larger tiles mean fewer copies of both."""
+
+    shard_rows: int = 65_536
+    block_rows: int = 32_768
+    min_shards: int = 8
+
+
+class Shortlist:
+    """The ``k`` rows of least cost that each of some queries has been offered; ties go to the earlier row."""
+
+    def __init__(self, queries: int, k: int, worst: float | int):
+        self.costs = np.full((queries, k), worst)
+        self.rows = np.full((queries, k), -1)
+
+    @property
+    def limits(self) -> np.ndarray:
+        """The cost that a later row must stay below to be listed."""
+        return self.costs[:, -1]
+
+    def offer(self, queries: np.ndarray, rows: np.ndarray, costs: np.ndarray) -> None:
+        count, k = self.costs.shape
+        queries = np.concatenate([np.repeat(np.arange(count), k), queries])
+        rows, costs = np.concatenate([self.rows.ravel(), rows]), np.concatenate([self.costs.ravel(), costs])
+        order = np.lexsort((rows, costs, queries))
+        best = order[np.searchsorted(queries[order], np.arange(count))[:, None] + np.arange(k)]
+        self.rows, self.costs = rows[best], costs[best]
+
+    def hits(self, query_ids: np.ndarray, row_ids: np.ndarray) -> pa.Table:
+        """The list as ``query_id``, ``id`` and ``cost``."""
+        listed = np.nonzero(self.rows >= 0)
+        columns = [query_ids[listed[0]], row_ids[self.rows[listed]], self.costs[listed]]
+        return pa.table(columns, ["query_id", "id", "cost"])
+
+
+def search_tiles(
+    index: DataFrame,
+    queries: DataFrame,
+    search: Callable[[pa.Table, pa.Table], pa.Table],
+    cost_type: str,
+    k: int,
+    tiling: Tiling,
+) -> DataFrame:
+    """Run ``search(shard, block)`` for every shard of the index and block of queries, and merge the shards.
+
+    Both tables have a unique bigint ``id`` and should be stored, as they are counted first. Ids are hashed
+    to shards and blocks, so copies of one vector spread like any others. ``search`` gets its shard in the
+    order of ids and returns ``Shortlist.hits``. The result has ``query_id``, ``place``, ``id`` and ``cost``.
+    """
+    spark = index.sparkSession
+    prepare_workers(spark)
+    shards = max(tiling.min_shards, ceil(index.count() / tiling.shard_rows))
+    blocks = max(1, ceil(queries.count() / tiling.block_rows))
+    shard, block = (F.pmod(F.xxhash64("id"), F.lit(count)) for count in (shards, blocks))
+
+    def by_tile(rows: DataFrame, tiles: Column):
+        # A fixed width keeps Spark from merging tiles that are small to read but long to search.
+        return rows.withColumn("tile", F.explode(tiles)).repartition(shuffle_width(spark), "tile").groupBy("tile")
+
+    def search_tile(shard_rows: pa.Table, block_rows: pa.Table) -> pa.Table:
+        if not shard_rows.num_rows or not block_rows.num_rows:
+            return pa.table({})
+        return search(shard_rows.sort_by("id"), block_rows)
+
+    hits = (
+        by_tile(index, F.sequence(shard, shard + (blocks - 1) * shards, F.lit(shards)))
+        .cogroup(by_tile(queries, F.sequence(block * shards, block * shards + shards - 1)))
+        .applyInArrow(search_tile, f"query_id bigint, id bigint, cost {cost_type}")
+    )
+    return top_k(hits, ["cost", "id"], k, per=["query_id"])
