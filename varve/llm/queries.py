@@ -3,17 +3,138 @@
 Where an operator's output is as large as the corpus, the query reports digests of it.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from varve.llm import pii, secret_scan, toxicity
+from varve.llm.bpe import decode_ids, encode_texts
 from varve.llm.jaccard import jaccard_components
+from varve.llm.licenses import find_licenses
+from varve.llm.maxscore import dense_to_terms, top_inner_products
+from varve.llm.packing import Packing, pack_documents
+from varve.llm.pieces import read_tokenizer
+from varve.llm.pii_examples import starter_examples
+from varve.llm.rabitq import build_index, nearest_neighbours
+from varve.llm.sharding import hilbert_shards
+from varve.llm.spans import spans_text
 from varve.sources.raw import raw_path
 
+WORD_TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+TRAINING_SEQUENCES = Packing(end_id=1, capacity=2_048)
+SHARDS = 24
+
+# The quarter of the documents whose labels no model learns from.
+HELD_OUT = "crc32(cast(doc_id AS string)) % 4 = 2"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` or ``embeddings``."""
     return spark.read.parquet(raw_path(data_dir, name))
 
 
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """The model that a folder's labelled documents teach, without the held-out quarter."""
+    labels = read_table(spark, data_dir, "labels").where(~F.expr(HELD_OUT))
+    return toxicity.fit_on_documents(read_table(spark, data_dir, "documents"), labels)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 nearest neighbours of every hundredth embedding."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(build_index(embeddings), embeddings.where("vec_id % 100 = 0"), k=10)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score and offending offsets, and whether it was held out of training."""
+    scored = toxicity.score_toxicity(read_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
+    offsets = F.transform("toxicity.spans", lambda span: F.concat_ws(":", span.start, span.end))
+    return scored.select(
+        "doc_id",
+        F.expr(HELD_OUT).alias("held_out"),
+        "toxicity.score",
+        (F.col("toxicity.score") >= toxicity.TOXIC_FROM).cast("int").alias("predicted"),
+        F.array_join(offsets, ",").alias("spans"),
+    )
+
+
+def best_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 greatest inner products of every twentieth embedding, in steps of one 64th."""
+    vectors = read_table(spark, data_dir, "embeddings").withColumn("terms", dense_to_terms("embedding", 64))
+    return top_inner_products(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates, at 85 percent of its four-word shingles."""
     return jaccard_components(read_table(spark, data_dir, "documents"), words=4, percent=85)
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
+    definition = read_tokenizer(WORD_TOKENIZER)
+    encoded = encode_texts(read_table(spark, data_dir, "documents"), definition)
+    return decode_ids(encoded, definition).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum of its ids."""
+    docs = read_table(spark, data_dir, "documents")
+    pieces = pack_documents(docs, read_tokenizer(BYTE_TOKENIZER), TRAINING_SEQUENCES)
+    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in 24 shards of equal row counts, clustered by language, source and length."""
+    dimensions, text = ["lang", "source", "n_chars"], F.coalesce("text", F.lit(""))
+    described = read_table(spark, data_dir, "documents").select(
+        "doc_id",
+        (F.octet_length(text).cast("bigint") + 8).alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        *dimensions,
+    )
+    return hilbert_shards(described, dimensions, SHARDS, ties=["doc_id"]).select(
+        *["doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot"],
+        *[F.lit(None).cast("int").alias("grown_shard"), "curve_index"],
+    )
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The credentials in each document."""
+    found = secret_scan.find_secrets(read_table(spark, data_dir, "documents"))
+    return _span_report(found, secret_scan.PATTERNS)
+
+
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document names, and where."""
+    return find_licenses(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        F.size("notices").cast("bigint").alias("n_notices"),
+        F.array_join(F.sort_array(F.array_distinct("notices.license")), ",").alias("licenses"),
+        F.array_max("notices.containment").alias("best_containment"),
+        spans_text("notices", "license").alias("spans"),
+    )
+
+
+def personal_data_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mail and network addresses, card numbers and phone numbers in each document."""
+    found = pii.find_personal_data(read_table(spark, data_dir, "documents"), pii.fit_tagger(starter_examples(spark)))
+    return _span_report(found, pii.PATTERNS)
+
+
+def _span_report(found: DataFrame, kinds: Iterable[str]) -> DataFrame:
+    """Counts and a digest of what the fixed patterns matched, beside all spans."""
+    matched = F.filter("spans", lambda span: span.by_pattern)
+    counts = {kind: F.size(matched) - F.size(F.array_remove(matched["kind"], kind)) for kind in kinds}
+    return found.select(
+        "doc_id",
+        *[count.cast("bigint").alias(f"n_{kind}") for kind, count in counts.items()],
+        F.sha2(spans_text(matched), 256).alias("base_sha256"),
+        spans_text("spans").alias("spans"),
+    )
