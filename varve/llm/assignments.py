@@ -7,6 +7,7 @@ That covers C-like languages, Python, shell, PHP, Ruby, JSON, YAML, TOML, INI, X
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import islice
 from typing import NamedTuple
 
 import regex
@@ -90,7 +91,8 @@ def _precedes(one: Assignment, other: Assignment) -> bool:
 
 
 def _operator_assignments(text: str) -> Iterator[Assignment]:
-    position = 0
+    """Strings are searched too, as they may hold settings. Those get one operand, so no chain is read twice."""
+    position = read_to = 0
     while operator := OPERATOR.search(text, position):
         target = operator["assigns"] and TARGET.match(text, position, operator.start())
         position = operator.end()
@@ -98,7 +100,8 @@ def _operator_assignments(text: str) -> Iterator[Assignment]:
             continue
         if typed := operator[0] == ":" and ANNOTATION.match(text, position):
             position = typed.end()
-        if operands := list(_operands(text, position)):
+        if operands := list(islice(_operands(text, position), 1 if position <= read_to else None)):
+            read_to = max(read_to, operands[-1].start + len(operands[-1].text))
             yield Assignment(target["name"].lstrip("-"), "=" if typed else operator[0], operands)
 
 
