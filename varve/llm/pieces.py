@@ -35,8 +35,9 @@ def read_tokenizer(name: str, folder: str | None = None) -> str:
     if settings["model"]["type"] != "BPE" or last_step.get("type") != "ByteLevel":
         raise ValueError(f"{name} is not a byte-level BPE tokenizer")
     is_spaced = [token["lstrip"] or token["rstrip"] or " " in token["content"] for token in settings["added_tokens"]]
-    if last_step["add_prefix_space"] or any(is_spaced):
-        raise ValueError(f"{name} adds or absorbs white space, so its texts cannot be encoded piece by piece")
+    splits_words = last_step["use_regex"] or last_step is not splitter
+    if last_step["add_prefix_space"] or any(is_spaced) or not splits_words:
+        raise ValueError(f"{name} adds or spans white space, so its texts cannot be encoded piece by piece")
     return definition
 
 
