@@ -21,12 +21,13 @@ ENDS = ("vertex", "neighbour")
 PASSES_PER_RANKING = 3
 
 
-def label_components(links: DataFrame) -> DataFrame:
+def label_components(links: DataFrame, most_links: int | None = None) -> DataFrame:
     """Give each ``vertex`` of a two-column table of links a ``label`` that only its component has.
 
     The label is one of the component's vertices. A vertex that is linked only to itself is left out.
     """
-    return _contract(_tidy(links.toDF(*ENDS)))
+    links = _tidy(links.toDF(*ENDS), most_links)
+    return _contract(links, links.count())
 
 
 def group_components(memberships: DataFrame, member: str, group: Sequence[str]) -> DataFrame:
@@ -51,8 +52,8 @@ def group_components(memberships: DataFrame, member: str, group: Sequence[str])
     )
 
 
-def _contract(links: DataFrame, passes: int = 0) -> DataFrame:
-    """Map the vertices of ``links`` to a ``label`` that is common to their component and to no other.
+def _contract(links: DataFrame, count: int, passes: int = 0) -> DataFrame:
+    """Map the vertices of ``count`` links to a ``label`` that is common to their component and to no other.
 
     Every pass is written to the shared folder, so a lost executor costs part of one pass. The joins
     read straight from those files, which lets adaptive execution split the links of a hub.
@@ -63,17 +64,18 @@ def _contract(links: DataFrame, passes: int = 0) -> DataFrame:
 
     leader = F.when(rank("vertex") < rank("neighbour"), F.col("vertex")).otherwise(F.col("neighbour"))
     offers = links.select(F.explode(F.array(*ENDS)), leader).toDF("vertex", "label")
-    merges = stage(offers.groupBy("vertex").agg(F.min_by("label", rank("label")).alias("label")))
+    merges = stage(offers.groupBy("vertex").agg(F.min_by("label", rank("label")).alias("label")), 2 * count)
     for end in ENDS:
         links = links.join(merges.toDF(end, "label"), end).drop(end).withColumnRenamed("label", end)
-    links = _tidy(links)
-    return merges if links.isEmpty() else _relabel(merges, _contract(links, passes + 1))
+    links = _tidy(links, count)
+    left = links.count()
+    return _relabel(merges, _contract(links, left, passes + 1)) if left else merges
 
 
-def _tidy(links: DataFrame) -> DataFrame:
+def _tidy(links: DataFrame, most_links: int | None) -> DataFrame:
     """Store each link between two different vertices once."""
     proper = links.where("vertex != neighbour")
-    return stage(proper.select(F.least(*ENDS), F.greatest(*ENDS)).toDF(*ENDS).distinct())
+    return stage(proper.select(F.least(*ENDS), F.greatest(*ENDS)).toDF(*ENDS).distinct(), most_links)
 
 
 def _relabel(labels: DataFrame, later: DataFrame) -> DataFrame:

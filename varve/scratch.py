@@ -9,11 +9,11 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from varve.session import session_settings
-
-# Once a result is stored, the shuffles behind it are never read again and need not wait for a collection.
+# For jobs that store every step: the shuffles behind a step are never read again, so their disk is freed.
 RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+NARROW_ROWS_PER_TASK = 50_000
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may go without naming one."""
@@ -47,13 +47,15 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def stage(df: DataFrame) -> DataFrame:
+def stage(df: DataFrame, rows: int | None = None) -> DataFrame:
     """Compute a DataFrame once, now, into a Parquet folder.
 
     Unlike a checkpoint, the copy can be read by column and has a true size. That suits wide rows, and
-    loops, in which a checkpoint's size estimate would compound from pass to pass.
+    loops, in which a checkpoint's size estimate would compound from pass to pass. Given a bound on the
+    ``rows`` of a narrow result, its last step takes only as many tasks and files as those need.
     """
+    if rows is not None:
+        df = df.coalesce(rows // NARROW_ROWS_PER_TASK + 1)
     path = scratch_path(df.sparkSession, "stage")
-    with session_settings(df.sparkSession, RELEASE_SHUFFLES):
-        df.write.parquet(path)
+    df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
