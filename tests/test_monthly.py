@@ -3,7 +3,7 @@ import pytest
 from tests.support import day, frame, hit, raw, rows
 from varve.jobs.monthly import load_host_activity, load_user_hit_arrays, load_user_metric, total_first_days
 from varve.operators.quality import ConstraintError
-from varve.sources.tables import Layout, replace_table
+from varve.sources.tables import Layout, MissingSnapshot, replace_table
 
 
 @pytest.fixture
@@ -30,7 +30,7 @@ def test_metric_days_load_in_any_order_without_touching_other_months_or_metrics(
     load_user_metric(hits, table, day(2), metric="pages_seen")
     untouched = set(spark.table(table).inputFiles())
     for number in (3, 2, 3):
-        load_user_metric(hits, table, day(number))
+        load_user_metric(hits, table, day(number), allow_gaps=True)
     assert rows(spark.table(table), "metric_name", "month_start", "user_id", "metric_array") == [
         ("pages_seen", day(1), 1, [0, 1]),
         ("site_hits", day(-27), 1, [0] * 27 + [1]),
@@ -47,6 +47,15 @@ def test_hosts_count_anonymous_hits_but_not_as_visitors(spark, database, hits):
     assert rows(spark.table(table)) == [("a.example", [0, 2, 3], [0, 1, 1], day(1))]
 
 
+def test_a_skipped_day_is_refused_even_across_the_end_of_a_month(spark, database, hits):
+    table = f"{database}.hosts"
+    load_host_activity(hits, table, day(-1), rebuild=True)
+    with pytest.raises(MissingSnapshot, match="2023-02-27"):
+        load_host_activity(hits, table, day(1))
+    for number in (0, -1, 1):
+        load_host_activity(hits, table, day(number))
+
+
 def test_a_month_with_arrays_of_different_lengths_is_refused(spark, database, hits):
     schema = "user_id bigint, metric_array array<bigint>, month_start date, metric_name string"
     uneven = frame(spark, schema, [(1, [1], day(1), "site_hits"), (2, [1, 1], day(1), "site_hits")])

@@ -1,15 +1,17 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from tests.support import data_files, day, frame, hit, raw, rows
+from varve.jobs.dimensions import load_career_spans
 from varve.jobs.hits import restate_day, stage_user_devices, store_hits_by_day
 from varve.operators.quality import ConstraintError, key_violations
 from varve.scratch import shared_folder
 from varve.session import session_settings
 from varve.sources import upsert
 from varve.sources.sql import table_sql
-from varve.sources.tables import Layout, SnapshotTable, append_table, overwrite_partition, replace_table
+from varve.sources.tables import Layout, SnapshotTable, append_table, overwrite_partition, replace_table, replacing
 from varve.sources.upsert import upsert_table
 
 STOCK = "shop string, item int, added int, price int"
@@ -24,6 +26,25 @@ def test_replace_and_append_create_what_is_missing(spark, database):
     assert rows(spark.table(table)) == [(5,)]
 
 
+def test_a_failed_replacement_leaves_the_published_table_and_no_draft(spark, database):
+    table = f"{database}.numbers"
+    replace_table(spark.range(2).selectExpr("id", "id AS part"), table, Layout(("part",)))
+    with pytest.raises(Exception, match="made-up failure"):
+        replace_table(spark.range(9).selectExpr("if(id = 8, raise_error('made-up failure'), id) AS id"), table)
+    replace_table(spark.table(table).selectExpr("id + 10 AS id", "part"), table, Layout(("part",)))
+    assert rows(spark.table(table)) == [(10, 0), (11, 1)]
+    assert [listed.name for listed in spark.catalog.listTables(database) if not listed.isTemporary] == ["numbers"]
+
+
+def test_tables_that_belong_together_are_all_replaced_or_none(spark, database):
+    tables = f"{database}.one", f"{database}.other"
+    for table in tables:
+        replace_table(spark.range(1), table)
+    with pytest.raises(AnalysisException), replacing(spark, *tables) as (draft, _):
+        append_table(spark.range(5), draft)
+    assert [spark.table(table).count() for table in tables] == [1, 1]
+
+
 def test_rewriting_a_snapshot_with_no_rows_empties_it_and_only_it(spark, database):
     table = SnapshotTable(spark, f"{database}.snapshots")
     table.write(spark.range(2), day(1))
@@ -67,6 +88,13 @@ def test_upsert_inserts_whole_rows_and_replaces_only_the_listed_columns(spark, d
     assert not spark.catalog.tableExists(f"{table}_before_upsert")
 
 
+def test_loading_an_earlier_season_again_changes_no_career(spark, database):
+    lines = [{"player_name": "a", "season": season, "pts": pts} for season, pts in [(2021, 5), (2022, 9)]]
+    for season in (2021, 2022, 2021):
+        load_career_spans(raw(spark, "player_seasons", lines), f"{database}.careers", season)
+    assert rows(spark.table(f"{database}.careers")) == [("a", 2021, 2022, 9)]
+
+
 def test_upsert_never_opens_an_untouched_partition(spark, database, as_if_large):
     table = f"{database}.stock"
     replace_table(frame(spark, STOCK, [("a", 1, 2020, 10), ("b", 1, 2020, 30)]), table, Layout(("shop",)))
@@ -114,10 +142,20 @@ def test_one_staged_aggregate_feeds_both_rollups(spark, database):
     devices = raw(spark, "devices", [{"device_id": 7, "device_type": "Phone"}] * 2)
     staging, by_user, by_device = (f"{database}.{name}" for name in ("staging", "by_user", "by_device"))
     stage_user_devices(hits, devices, staging, by_user, by_device, day(1))
-    assert rows(spark.table(by_user).drop("ds", "page")) == [(1, 3, 4, [7]), (2, 1, 2, [7, 9])]
+    assert rows(spark.table(by_user), "user_id", "devices") == [(1, [7]), (2, [7, 9])]
+    assert rows(spark.table(f"{by_user}_totals").drop("ds")) == [(1, 3, 4), (2, 1, 2)]
     assert rows(spark.table(by_device), "device_id", "device_type", "users") == [(7, "Phone", [1, 2])]
 
 
+def test_totals_do_not_repeat_when_a_list_takes_several_pages(spark, database, monkeypatch):
+    monkeypatch.setattr("varve.jobs.hits.IDS_PER_PAGE", 2)
+    hits = raw(spark, "web_events", [hit(1, 1, device_id=device) for device in range(10)])
+    tables = [f"{database}.{name}" for name in ("staging", "by_user", "by_device")]
+    stage_user_devices(hits, raw(spark, "devices", []), *tables, day(1))
+    assert spark.table(f"{database}.by_user").count() > 1
+    assert rows(spark.table(f"{database}.by_user_totals"), "total_hits") == [(10,)]
+
+
 def test_sql_parameters_are_values_and_tables_may_be_named(spark, database):
     # A made-up attempt at injection.
     hostile = "a' OR '1'='1"

@@ -1,7 +1,8 @@
 """The yearly dimensions: cumulative tables of players and actors, and their type-2 histories.
 
 A ``load_*`` job reads only its own table and one period's rows. With ``rebuild`` it computes the state as
-of that period from all of history instead, which starts a table or repairs it.
+of that period from all of history instead, which starts a table or repairs it. A cumulative table that is
+created with ``buckets`` spares every later period the shuffle of its history.
 """
 
 from functools import partial
@@ -20,7 +21,7 @@ from varve.operators.quality import require_key
 from varve.operators.scd import History, scd2_backfill, scd2_step
 from varve.operators.typed import Field, split_rejects
 from varve.session import run_together
-from varve.sources.tables import Layout, SnapshotTable, replace_table
+from varve.sources.tables import Layout, SnapshotTable, append_table, replace_table, replacing
 from varve.sources.upsert import upsert_table
 
 SEASON_FIELDS = (
@@ -82,14 +83,18 @@ def backfill_actors(actor_films: DataFrame, target: str, last_year: int) -> None
     _replace_snapshots(cumulate_backfill(observe_films(actor_films), ACTORS, last_year), ACTORS, target)
 
 
-def load_players(player_seasons: DataFrame, target: str, season: int, rebuild: bool = False) -> None:
+def load_players(
+    player_seasons: DataFrame, target: str, season: int, rebuild: bool = False, buckets: int | None = None
+) -> None:
     """Add one season's snapshot to the cumulative players table."""
-    _load_snapshot(observe_seasons(player_seasons), PLAYERS, target, season, rebuild)
+    _load_snapshot(observe_seasons(player_seasons), PLAYERS, target, season, rebuild, buckets)
 
 
-def load_actors(actor_films: DataFrame, target: str, year: int, rebuild: bool = False) -> None:
+def load_actors(
+    actor_films: DataFrame, target: str, year: int, rebuild: bool = False, buckets: int | None = None
+) -> None:
     """Add one year's snapshot to the cumulative actors table."""
-    _load_snapshot(observe_films(actor_films), ACTORS, target, year, rebuild)
+    _load_snapshot(observe_films(actor_films), ACTORS, target, year, rebuild, buckets)
 
 
 def rebuild_player_classes(spark: SparkSession, source: str, target: str) -> None:
@@ -114,7 +119,10 @@ def load_actor_history(actors: DataFrame, target: str, year: int, rebuild: bool
 
 
 def load_career_spans(player_seasons: DataFrame, target: str, season: int, rebuild: bool = False) -> None:
-    """Upsert one season into the table of each player's first and last season and latest points."""
+    """Upsert one season into the table of each player's first and last season and latest points.
+
+    A season that is older than a player's stored last one changes nothing.
+    """
     lines = player_seasons.where(F.col("season") <= season if rebuild else F.col("season") == season)
     spans = lines.groupBy("player_name").agg(
         F.min("season").alias("first_season"),
@@ -124,7 +132,7 @@ def load_career_spans(player_seasons: DataFrame, target: str, season: int, rebui
     if rebuild:
         replace_table(spans, target)
     else:
-        upsert_table(spans, target, PLAYERS.keys, replace=["last_season", "pts"])
+        upsert_table(spans, target, PLAYERS.keys, replace=["last_season", "pts"], version="last_season")
 
 
 def store_typed_seasons(player_seasons: DataFrame, target: str, quarantine: str) -> None:
@@ -138,14 +146,16 @@ def store_typed_seasons(player_seasons: DataFrame, target: str, quarantine: str)
 
 
 def _replace_snapshots(snapshots: DataFrame, dimension: Dimension, target: str) -> None:
-    require_key(snapshots, [*dimension.keys, dimension.snapshot], target)
-    replace_table(snapshots, target, Layout((dimension.snapshot,)))
+    spark = snapshots.sparkSession
+    with replacing(spark, target) as (draft,):
+        append_table(snapshots, draft, Layout((dimension.snapshot,)))
+        require_key(spark.table(draft), [*dimension.keys, dimension.snapshot], target)
 
 
 def _load_snapshot(
-    observed: DataFrame, dimension: Dimension, target: str, period: int, rebuild: bool
+    observed: DataFrame, dimension: Dimension, target: str, period: int, rebuild: bool, buckets: int | None
 ) -> None:
-    table = SnapshotTable(observed.sparkSession, target, dimension.snapshot)
+    table = SnapshotTable(observed.sparkSession, target, dimension.snapshot, dimension.keys, buckets)
     if rebuild:
         table.write(cumulate_backfill(observed, dimension, last=period, first=period), period)
     else:

@@ -20,7 +20,7 @@ from varve.operators.quality import require_domains, require_key
 from varve.operators.sets import dedupe, union_all
 from varve.scratch import stage
 from varve.session import run_together
-from varve.sources.tables import Layout, overwrite_partition, replace_table
+from varve.sources.tables import Layout, append_table, overwrite_partition, replace_table, replacing
 
 # The types that the graph allows.
 VERTEX_TYPES = ("player", "team", "game")
@@ -83,22 +83,23 @@ def rebuild_graph(
 
 
 def publish_graph(vertices: DataFrame, edges: DataFrame, vertex_table: str, edge_table: str) -> None:
-    """Stage both tables, check their keys and types, and only then replace the published ones."""
+    """Write both tables as drafts, check their keys and types, and only then replace the published ones."""
     spark = vertices.sparkSession
-    vertices, edges = run_together(spark, partial(stage, vertices), partial(stage, edges))
     edge_domains = {"subject_type": VERTEX_TYPES, "object_type": VERTEX_TYPES, "edge_type": EDGE_TYPES}
-    run_together(
-        spark,
-        partial(require_key, vertices, VERTEX_KEY, vertex_table),
-        partial(require_domains, vertices, {"type": VERTEX_TYPES}, vertex_table),
-        partial(require_key, edges, EDGE_KEY, edge_table),
-        partial(require_domains, edges, edge_domains, edge_table),
-    )
-    run_together(
-        spark,
-        partial(replace_table, vertices, vertex_table, Layout(("type",))),
-        partial(replace_table, edges, edge_table, Layout(("edge_type",))),
-    )
+    with replacing(spark, vertex_table, edge_table) as (vertex_draft, edge_draft):
+        run_together(
+            spark,
+            partial(append_table, vertices, vertex_draft, Layout(("type",))),
+            partial(append_table, edges, edge_draft, Layout(("edge_type",))),
+        )
+        vertices, edges = spark.table(vertex_draft), spark.table(edge_draft)
+        run_together(
+            spark,
+            partial(require_key, vertices, VERTEX_KEY, vertex_table),
+            partial(require_domains, vertices, {"type": VERTEX_TYPES}, vertex_table),
+            partial(require_key, edges, EDGE_KEY, edge_table),
+            partial(require_domains, edges, edge_domains, edge_table),
+        )
 
 
 def _vertices(teams: DataFrame, games: DataFrame, game_details: DataFrame) -> DataFrame:

@@ -64,7 +64,7 @@ def load_hits_from_csv(spark: SparkSession, hits_folder: str, devices_folder: st
     local to a task, so the hits are not shuffled as long as the devices fit a broadcast.
     """
     hits = with_event_date(read_csv(spark, hits_folder, SCHEMAS["web_events"]))
-    devices = read_csv(spark, devices_folder, SCHEMAS["devices"]).select("device_id", *FAMILIES)
+    devices = stage(read_csv(spark, devices_folder, SCHEMAS["devices"]).select("device_id", *FAMILIES))
     joined = join_dimension(hits, devices.withColumnsRenamed(FAMILIES), ["device_id"], "left")
     rows = joined.select("url", "referrer", *FAMILIES.values(), "host", "event_time", "event_date")
     rows = rows.withColumn("event_year", F.year("event_date"))
@@ -147,9 +147,10 @@ def stage_user_devices(
 ) -> None:
     """Aggregate hits per user and device once, and feed a per-user and a per-device table from that.
 
-    All three get a partition ``ds`` for the day. The rollups share the stored partition instead of a
+    All tables get a partition ``ds`` for the day. The rollups share the stored partition instead of a
     cache, so no memory is held and a lost executor does not cost the aggregate. Their lists come in
-    pages, since a shared device may have any number of users and a crawler any number of devices.
+    pages, since a shared device may have any number of users and a crawler any number of devices. So
+    that they can be summed, the users' hit counts are kept apart in ``<user_table>_totals``, a row per user.
     """
     spark = hits.sparkSession
     staged = SnapshotTable(spark, staging, "ds")
@@ -158,15 +159,19 @@ def stage_user_devices(
     run_together(
         spark,
         lambda: overwrite_partition(_devices_per_user(pairs), user_table, {"ds": day}),
+        lambda: overwrite_partition(_totals_per_user(pairs), f"{user_table}_totals", {"ds": day}),
         lambda: overwrite_partition(_users_per_device(pairs, devices), device_table, {"ds": day}),
     )
 
 
 def _devices_per_user(pairs: DataFrame) -> DataFrame:
-    totals = pairs.groupBy("user_id").agg(
+    return collect_pages(pairs, ["user_id"], "device_id", "devices", IDS_PER_PAGE)
+
+
+def _totals_per_user(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy("user_id").agg(
         F.max("event_counts").alias("max_device_hits"), F.sum("event_counts").alias("total_hits")
     )
-    return totals.join(collect_pages(pairs, ["user_id"], "device_id", "devices", IDS_PER_PAGE), "user_id")
 
 
 def _users_per_device(pairs: DataFrame, devices: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """The reduced fact tables, which hold a month of daily figures per user or host in arrays.
 
 A ``load_*`` job reads only its own table and one day's hits. With ``rebuild`` it computes the state as of
-that day from all hits instead, which starts a table or repairs it.
+that day from all hits instead, which starts a table or repairs it. A skipped day would read as one without
+traffic, so it is an error unless the caller passes ``allow_gaps``.
 """
 
 from datetime import date
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varve.functions.arrays import first_filled_position
+from varve.functions.times import ONE_DAY
 from varve.operators.days import within_days
 from varve.operators.reduced import (
     MONTH,
@@ -19,11 +21,23 @@ from varve.operators.reduced import (
     reduce_backfill,
     reduce_step,
 )
-from varve.sources.tables import Layout, SnapshotTable, overwrite_partition, overwrite_rows, read_partition
+from varve.sources.tables import (
+    Layout,
+    MissingSnapshot,
+    SnapshotTable,
+    overwrite_partition,
+    overwrite_rows,
+    read_note,
+    read_partition,
+    write_note,
+)
 
 PARTITION = "date_partition"
 FIRST_DAYS = ("num_hits_first_day", "num_hits_second_day", "num_hits_third_day")
 
+# The table property with the latest day that was loaded, followed by the metric's name if there are several.
+LOADED_THROUGH = "varve.loaded_through"
+
 USER_HITS = ReducedFact(("user_id",), {"hit_array": "count(*)"}, fill=None)
 HOST_ACTIVITY = ReducedFact(
     ("host",), {"hit_array": "count(*)", "unique_visitors": "count(DISTINCT user_id)"}
@@ -52,29 +66,37 @@ def total_first_days(spark: SparkSession, source: str, target: str, day: date) -
 
 
 def load_user_metric(
-    hits: DataFrame, target: str, day: date, metric: str = "site_hits", rebuild: bool = False
+    hits: DataFrame, target: str, day: date, metric: str = "site_hits", rebuild: bool = False, allow_gaps: bool = False
 ) -> None:
     """Upsert one day of one metric into the table that holds an array per user, month and metric."""
     if metric not in USER_METRICS:
         raise ValueError(f"unknown metric {metric}: choose from {sorted(USER_METRICS)}")
-    _load_in_place(hits, USER_METRICS[metric], target, day, {"metric_name": metric}, rebuild)
+    _load_in_place(hits, USER_METRICS[metric], target, day, {"metric_name": metric}, rebuild, allow_gaps)
 
 
-def load_host_activity(hits: DataFrame, target: str, day: date, rebuild: bool = False) -> None:
+def load_host_activity(
+    hits: DataFrame, target: str, day: date, rebuild: bool = False, allow_gaps: bool = False
+) -> None:
     """Upsert one day into the table that holds each host's monthly arrays of hits and unique visitors."""
-    _load_in_place(hits, HOST_ACTIVITY, target, day, {}, rebuild)
+    _load_in_place(hits, HOST_ACTIVITY, target, day, {}, rebuild, allow_gaps)
 
 
 def _load_in_place(
-    hits: DataFrame, fact: ReducedFact, target: str, day: date, labels: dict[str, str], rebuild: bool
+    hits: DataFrame, fact: ReducedFact, target: str, day: date, labels: dict[str, str], rebuild: bool, allow_gaps: bool
 ) -> None:
     """Rewrite only the partition of the day's month and ``labels``, once its arrays prove equally long."""
-    partition = {MONTH: day.replace(day=1)} | labels
+    spark, partition = hits.sparkSession, {MONTH: day.replace(day=1)} | labels
+    note = ".".join([LOADED_THROUGH, *labels.values()])
     if rebuild:
         months = reduce_backfill(hits, fact, day)
         labelled = months.withColumns({column: F.lit(value) for column, value in labels.items()})
         overwrite_rows(labelled, target, Layout(tuple(partition)))
+        write_note(spark, target, note, day)
         return
-    month = read_partition(hits.sparkSession, target, partition)
+    latest = date.fromisoformat(read_note(spark, target, note) or day.isoformat())
+    if day > latest + ONE_DAY and not allow_gaps:
+        raise MissingSnapshot(f"{target} is loaded through {latest}, so the days before {day} are missing")
+    month = read_partition(spark, target, partition)
     days_loaded = 0 if month is None else common_length(month, fact)
     overwrite_partition(reduce_step(month, hits, fact, day, days_loaded), target, partition)
+    write_note(spark, target, note, max(latest, day))

@@ -3,9 +3,11 @@
 Tables are plain Parquet, so a table takes one writer at a time.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from datetime import date
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +16,7 @@ from pyspark.sql.types import StructType
 from varve.functions.times import ONE_DAY
 
 Period = int | date
-Partition = Mapping[str, Period | str]
+Partition = Mapping[str, Period | str | None]
 
 # How the catalog lists the partition of rows whose value is null.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -63,10 +65,41 @@ def create_table(spark: SparkSession, name: str, schema: StructType, layout: Lay
     spark.sql(f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({columns}) {layout.clauses()}", {"name": name})
 
 
+@contextmanager
+def replacing(spark: SparkSession, *names: str) -> Iterator[list[str]]:
+    """Yield a draft name for each table, to be written and checked, and then swap the drafts in.
+
+    Until the block has succeeded the published tables stay as they are, and so they do if a rename fails.
+    Should the process die between two renames, the earlier rows are in ``<name>_former_<run>``.
+    """
+    run = uuid4().hex[:8]
+    drafts, formers = ([f"{name}_{role}_{run}" for name in names] for role in ("draft", "former"))
+
+    def rename(old: str, new: str) -> None:
+        spark.sql("ALTER TABLE IDENTIFIER(:old) RENAME TO IDENTIFIER(:new)", {"old": old, "new": new})
+        # Not every catalog moves the partitions' locations along with the table's folder.
+        if "# Partition Information" in describe(spark, new):
+            spark.sql("REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS", {"name": new})
+
+    def drop(tables: list[str]) -> None:
+        for table in tables:
+            spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": table})
+
+    with ExitStack() as undo:
+        undo.callback(drop, drafts)
+        yield drafts
+        for name, draft, former in zip(names, drafts, formers):
+            for old, new in [(name, former)] * spark.catalog.tableExists(name) + [(draft, name)]:
+                rename(old, new)
+                undo.callback(rename, new, old)
+        undo.pop_all()
+    drop(formers)
+
+
 def replace_table(df: DataFrame, name: str, layout: Layout = Layout()) -> None:
-    """Store ``df`` as table ``name``, in place of any earlier table of that name."""
-    ensure_database(df.sparkSession, name)
-    layout.writer(df).saveAsTable(name, mode="overwrite")
+    """Store ``df`` as table ``name``. An earlier table of that name gives way only once all rows are written."""
+    with replacing(df.sparkSession, name) as (draft,):
+        append_table(df, draft, layout)
 
 
 def append_table(df: DataFrame, name: str, layout: Layout = Layout()) -> None:
@@ -100,7 +133,7 @@ def read_partition(spark: SparkSession, name: str, partition: Partition) -> Data
         return None
     rows = spark.table(name)
     for column, value in partition.items():
-        rows = rows.where(F.col(column) == value)
+        rows = rows.where(F.isnull(column) if value is None else F.col(column) == value)
     return rows
 
 
@@ -116,18 +149,46 @@ def overwrite_partition(df: DataFrame, name: str, partition: Partition, layout:
     rows = df.withColumns({column: F.lit(value) for column, value in partition.items()})
     overwrite_rows(rows, name, layout or Layout(tuple(partition)))
 
-    spec = ", ".join(f"`{column}` = :value{index}" for index, column in enumerate(partition))
-    arguments = {"name": name} | {f"value{index}": value for index, value in enumerate(partition.values())}
     if not earlier_files:
-        spark.sql(f"ALTER TABLE IDENTIFIER(:name) ADD IF NOT EXISTS PARTITION ({spec})", arguments)
+        add_partition(spark, name, partition)
         return
     spark.catalog.refreshTable(name)
     if files() == earlier_files:
         # Spark replaces only partitions that it has rows for, so an empty result left the old files.
+        spec, arguments = _partition_spec(name, partition)
         statement = f"INSERT OVERWRITE IDENTIFIER(:name) PARTITION ({spec}) BY NAME SELECT * FROM {{rows}}"
         spark.sql(statement, arguments, rows=spark.createDataFrame([], rows.drop(*partition).schema))
 
 
+def add_partition(spark: SparkSession, name: str, partition: Partition) -> None:
+    """List a partition in the catalog, so that one without rows can be told from one never written."""
+    spec, arguments = _partition_spec(name, partition)
+    spark.sql(f"ALTER TABLE IDENTIFIER(:name) ADD IF NOT EXISTS PARTITION ({spec})", arguments)
+
+
+def _partition_spec(name: str, partition: Partition) -> tuple[str, dict]:
+    spec = ", ".join(f"`{column}` = :value{index}" for index, column in enumerate(partition))
+    return spec, {"name": name} | {f"value{index}": value for index, value in enumerate(partition.values())}
+
+
+def describe(spark: SparkSession, name: str) -> dict[str, str]:
+    """What the catalog says of a table, by heading."""
+    return dict(row[:2] for row in spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name)", {"name": name}).collect())
+
+
+def read_note(spark: SparkSession, name: str, key: str) -> str | None:
+    """What a job has noted in a table's properties, or ``None`` without such a table or note."""
+    if not spark.catalog.tableExists(name):
+        return None
+    return dict(spark.sql("SHOW TBLPROPERTIES IDENTIFIER(:name)", {"name": name}).collect()).get(key)
+
+
+def write_note(spark: SparkSession, name: str, key: str, value: object) -> None:
+    """Note a job's progress in a table's properties."""
+    arguments = {"name": name, "key": key, "value": str(value)}
+    spark.sql("ALTER TABLE IDENTIFIER(:name) SET TBLPROPERTIES (:key = :value)", arguments)
+
+
 @dataclass(frozen=True)
 class SnapshotTable:
     """A table with one partition per day or year, each holding the full state as of that period.
@@ -149,14 +210,14 @@ class SnapshotTable:
 
     def read(self, period: Period) -> DataFrame:
         """One period's snapshot, which must have been written."""
-        return self._read(period, self._periods(like=period))
+        return self._read(period, self.periods(like=period))
 
     def before(self, period: Period) -> DataFrame | None:
         """The snapshot that ``period`` builds on, or ``None`` if the table's history starts with it.
 
         A skipped period is an error, since starting afresh after it would silently lose all history.
         """
-        written = self._periods(like=period)
+        written = self.periods(like=period)
         if not any(earlier < period for earlier in written):
             return None
         return self._read(period - (ONE_DAY if isinstance(period, date) else 1), written)
@@ -166,7 +227,8 @@ class SnapshotTable:
             raise MissingSnapshot(f"{self.name} has no snapshot for {self.period_column} = {period}")
         return self.spark.table(self.name).where(F.col(self.period_column) == period)
 
-    def _periods(self, like: Period) -> set[Period]:
+    def periods(self, like: Period) -> set[Period]:
+        """All periods that have a snapshot, as days or years ``like`` the given one."""
         if not self.spark.catalog.tableExists(self.name):
             return set()
         parse = date.fromisoformat if isinstance(like, date) else int

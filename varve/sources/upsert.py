@@ -11,20 +11,30 @@ from varve.scratch import materialize
 from varve.sources.tables import append_table, overwrite_rows
 
 
-def upsert(target: DataFrame, updates: DataFrame, keys: Sequence[str], replace: Sequence[str]) -> DataFrame:
-    """Insert rows with new keys whole; for known keys take only the ``replace`` columns, nulls included."""
+def upsert(
+    target: DataFrame, updates: DataFrame, keys: Sequence[str], replace: Sequence[str], version: str | None = None
+) -> DataFrame:
+    """Insert rows with new keys whole; for known keys take only the ``replace`` columns, nulls included.
+
+    An update that is behind the stored row in the column ``version`` is skipped.
+    """
     if unknown := set(replace) - (set(target.columns) - set(keys)):
         raise ValueError(f"cannot replace {sorted(unknown)}: not among the target's non-key columns")
+    stored, update = F.col(PREVIOUS), F.col(CURRENT)
+    if version is not None:
+        update = F.when(update[version] < stored[version], None).otherwise(update)
 
     def merged(name: str) -> Column:
-        first, second = (CURRENT, PREVIOUS) if name in replace else (PREVIOUS, CURRENT)
-        return F.when(F.isnotnull(first), F.col(first)[name]).otherwise(F.col(second)[name]).alias(name)
+        first, second = (update, stored) if name in replace else (stored, update)
+        return F.when(first.isNotNull(), first[name]).otherwise(second[name]).alias(name)
 
     both = align(target, updates.select(*target.columns), keys)
     return both.select(*[name if name in keys else merged(name) for name in target.columns])
 
 
-def upsert_table(updates: DataFrame, name: str, keys: Sequence[str], replace: Sequence[str]) -> None:
+def upsert_table(
+    updates: DataFrame, name: str, keys: Sequence[str], replace: Sequence[str], version: str | None = None
+) -> None:
     """Upsert into a stored table, refusing updates that hold a null key or the same key twice.
 
     A table partitioned by some of its keys has only the touched partitions rewritten, and a failed
@@ -47,10 +57,10 @@ def upsert_table(updates: DataFrame, name: str, keys: Sequence[str], replace: Se
 
     if partition_by:
         touched = _touched_partitions(spark.table(name), updates, partition_by)
-        overwrite_rows(upsert(touched, updates, keys, replace), name)
+        overwrite_rows(upsert(touched, updates, keys, replace, version), name)
     else:
         spark.table(name).write.saveAsTable(backup, format="parquet", mode="errorifexists")
-        overwrite_rows(upsert(spark.table(backup), updates, keys, replace), name)
+        overwrite_rows(upsert(spark.table(backup), updates, keys, replace, version), name)
         spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": backup})
 
 
