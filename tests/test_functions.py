@@ -145,5 +145,10 @@ def test_only_exactly_one_complete_object_parses(spark, x):
         (' {"a":"x","extra":{"b":[1]}}\n', {"a": "x"}),
         ('{"a":7}', {"a": "7"}),
         ('{"A":"x"}', {"a": None}),
+        *[(f'{{"b":"\\":1","a": {number} }}', {"a": number}) for number in ("1.50", "1e3", "-0", f"{'9' * 20}.123")],
+        ('{"a":"1.50 \\"x\\": 2","b":1.0}', {"a": '1.50 "x": 2'}),
+        ('{"b":-1,"a":false}', {"a": "false"}),
+        ('{"a":{"b":[1]},"c":1}', {"a": '{"b":[1]}'}),
     ]
+    broken += ['{"a":"x"}],"closed":true}', '{"a":"x"}],"x":[1', '{"a":"x"},{}]}', '{1:2,"a":3}', '{"a":01}']
     assert_maps(spark, "string", parse_object(x, ["a"]), cases + [(text, None) for text in broken])

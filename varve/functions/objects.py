@@ -1,10 +1,11 @@
 """Expressions that build and read property bags: JSON objects and maps of strings."""
 
 from collections.abc import Sequence
+from uuid import uuid4
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -12,6 +13,10 @@ STRICT_JSON = {
     "columnNameOfCorruptRecord": "corrupt",
 }
 
+# A member whose value is a number, and all text up to the next number that stands outside a string.
+NUMBER_MEMBER = r'"\s*+:\s*+-?\d'
+NEXT_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)([\d.eE+-]++)'
+
 
 def json_object(*members: Column | str) -> Column:
     """A JSON object named after the given columns, in which numbers stay numbers and nulls stay members."""
@@ -27,16 +32,27 @@ def parse_object(text: Column, members: Sequence[str]) -> Column:
     """Read the named members of a JSON object as a struct of strings; absent members are null.
 
     The struct is null unless the text is exactly one complete object. ``from_json`` alone stops at the
-    first closing brace and ignores what follows, so the text is parsed inside an envelope whose last
-    member is reached only if nothing trails the object.
-    """
-    body = ArrayType(StructType([StructField(name, StringType()) for name in members]))
-    schema = StructType().add("body", body).add("closed", BooleanType()).add("corrupt", StringType())
-    envelope = F.concat(F.lit('{"body":['), text, F.lit('],"closed":true}'))
+    first closing brace and ignores what follows, so the text is parsed as the first of two elements of
+    an array. The second, whose name no sender can guess, is reached only if nothing trails the object.
 
-    def unwrap(parsed: Column) -> Column:
-        whole = parsed["closed"] & parsed["corrupt"].isNull() & (F.size(parsed["body"]) == 1)
-        return F.when(whole, parsed["body"][0])
-
-    # Binding the envelope to a lambda's argument has it parsed once, however often it is looked at.
-    return F.transform(F.array(F.from_json(envelope, schema, STRICT_JSON)), unwrap)[0]
+    Spark respells numbers, so a text that has any is read a second time with quotes around them.
+    """
+    seal = f"_{uuid4().hex}"
+    body = ArrayType(StructType([StructField(name, StringType()) for name in (*members, seal)]))
+    schema = StructType().add(seal, body).add("corrupt", StringType())
+
+    def parse(version: Column) -> Column:
+        envelope = F.concat(F.lit(f'{{"{seal}":['), version, F.lit(f',{{"{seal}":""}}]}}'))
+        return F.from_json(envelope, schema, STRICT_JSON)
+
+    def unwrap(readings: Column) -> Column:
+        plain, quoted = readings[0][seal], F.element_at(readings, -1)[seal]
+        is_whole = readings[0]["corrupt"].isNull() & (F.size(plain) == 2) & F.get(plain, 1)[seal].isNotNull()
+        is_nested = {name: plain[0][name].substr(1, 1).isin("{", "[") for name in members}
+        values = [F.when(is_nested[name], plain[0][name]).otherwise(quoted[0][name]).alias(name) for name in members]
+        return F.when(is_whole & F.get(plain, 0).isNotNull(), F.struct(*values))
+
+    both = F.array(text, F.regexp_replace(text, NEXT_NUMBER, '$1"$2"'))
+    versions = F.when(text.rlike(NUMBER_MEMBER), both).otherwise(F.array(text))
+    # Binding the readings to a lambda's argument has them parsed once, however often they are looked at.
+    return F.transform(F.array(F.transform(versions, parse)), unwrap)[0]
