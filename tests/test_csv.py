@@ -1,10 +1,12 @@
 from datetime import datetime
+from decimal import Decimal
 from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import frame, rows
+from varve.jobs.deliveries import load_deliveries, load_inferred_csv
 from varve.jobs.hits import read_typed_hits
 from varve.operators.typed import profile_text_columns
 from varve.sources.csv import profile_csv, read_csv, write_csv
@@ -79,3 +81,36 @@ def test_a_profile_takes_names_from_the_header_and_tells_empty_text_from_null(sp
         ("map.id", 1, "integer", 3, 0, 2),
         ("name", 2, "string", 3, 1, 2),
     ]
+
+
+def test_files_with_either_line_end_or_a_mark_give_the_same_rows(spark, database, tmp_path):
+    lines = ["n,text", '1,"a\r\nb\r"', "2, c ", '3,""', '4,"\n"', "5,"]
+    files = {"lf": "\n".join([*lines, ""]), "cr lf+": "\r\n".join([*lines, ""]), "bom": "\ufeff" + "\r\n".join(lines)}
+    for sender, content in (files | {"empty": "", "bare": "n,text"}).items():
+        (tmp_path / sender).mkdir()
+        (tmp_path / sender / "part 1.csv").write_bytes(content.encode())
+    load_deliveries(spark, str(tmp_path), "n int, text string", f"{database}.delivered")
+    texts = ["a\r\nb\r", " c ", "", "\n", None]
+    assert rows(spark.table(f"{database}.delivered")) == [
+        (number, text, sender) for number, text in enumerate(texts, 1) for sender in sorted(files)
+    ]
+    assert read_csv(spark, str(tmp_path), recursiveFileLookup=True).distinct().count() == 5
+    for sender in files:
+        profile = rows(profile_csv(spark, str(tmp_path / sender)))
+        assert profile == [("n", 1, "integer", 5, 0, 5), ("text", 2, "string", 5, 1, 4)]
+
+
+def test_a_load_without_a_schema_stores_the_inferred_types(spark, database, tmp_path):
+    (tmp_path / "a.csv").write_text(
+        "count,huge,ratio,flag,time,text,void\n"
+        "9,9223372036854775808,1e3,TRUE,2023-03-12 02:30:00.000001,7,\n"
+        '10,-.5,2,false,2023-03-12T02:30:00+02:00,"",\n'
+    )
+    load_inferred_csv(spark, str(tmp_path), f"{database}.typed")
+    typed = spark.table(f"{database}.typed")
+    kinds = ["bigint", "decimal(20,1)", "double", "boolean", "timestamp_ntz", "string", "string"]
+    assert [kind for _, kind in typed.dtypes] == kinds
+    assert rows(typed) == [
+        (9, Decimal(2**63), 1000, True, datetime(2023, 3, 12, 2, 30, 0, 1), "7", None),
+        (10, Decimal("-0.5"), 2, False, datetime(2023, 3, 12, 0, 30), "", None),
+    ]

@@ -6,15 +6,19 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from varve.functions.times import utc_clock
+
 FAILED = "failed_fields"
 
 # The kinds that inference tries, in order, each with the shape of its text and the type that must hold it.
 KINDS = {
-    "integer": (r"[+-]?\d+", "decimal(38,0)"),
+    "integer": (r"[+-]?\d+", "bigint"),
     "decimal": (r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", "double"),
     "boolean": (r"(?i:true|false)", "boolean"),
     "timestamp": (r"\d{4}-\d\d-\d\d([T ]\d\d:\d\d\S*)?", "timestamp"),
 }
+ZONED_TIME = r":\d\d(\.\d*)?[^\d:.]"
+MAX_DIGITS = 38
 
 
 @dataclass(frozen=True)
@@ -68,14 +72,44 @@ def profile_text_columns(df: DataFrame) -> DataFrame:
     header = df.sparkSession.range(0, len(df.columns), numPartitions=1)
     values = values.union(header.select(F.col("id").cast("int"), F.lit(None), F.lit(0)))
 
-    fitting = []
-    for kind, (pattern, data_type) in KINDS.items():
-        fits = Field("_text", data_type, pattern=pattern).value().isNotNull()
-        fitting.append(F.when(F.bool_and(F.when(F.isnotnull("_text"), fits)), kind))
     profile = values.groupBy((F.col("_index") + 1).alias("ordinal")).agg(
-        F.coalesce(*fitting, F.lit("string")).alias("inferred_kind"),
+        _inferred_kind("_text").alias("inferred_kind"),
         F.sum("count").alias("num_rows"),
         F.sum(F.when(F.isnull("_text"), F.col("count"))).alias("num_nulls"),
         F.count("_text").alias("num_distinct"),
     )
     return profile.select(F.element_at(F.lit(df.columns), F.col("ordinal")).alias("column_name"), "*")
+
+
+def infer_types(texts: DataFrame) -> DataFrame:
+    """Give each text column the type of the kind that ``profile_text_columns`` reports, after one scan.
+
+    Decimals keep every digit, and are doubles only if they have exponents or more than 38 digits. Timestamps
+    have no zone; one that was written with a zone becomes the reading of the UTC clock.
+    """
+    plain = texts.toDF(*[f"_{place}" for place in range(len(texts.columns))])
+
+    def evidence(name: str) -> Column:
+        digits = [F.max(F.length(F.regexp_extract(name, part, 1))) for part in (r"^[+-]?(\d*)", r"\.(\d*)")]
+        return F.struct(_inferred_kind(name), *digits, F.bool_or(F.col(name).rlike("[eE]")))
+
+    def typed(text: Column, kind: str, whole: int, scale: int, has_exponents: bool) -> Column:
+        if kind == "decimal" and not has_exponents and whole + scale <= MAX_DIGITS:
+            return text.cast(f"decimal({whole + scale},{scale})")
+        if kind == "timestamp":
+            zoned = F.when(text.rlike(ZONED_TIME), utc_clock(text.cast("timestamp")))
+            return zoned.otherwise(text.cast("timestamp_ntz"))
+        return text.cast(KINDS[kind][1]) if kind in KINDS else text
+
+    findings = plain.agg(*map(evidence, plain.columns)).first()
+    columns = [typed(F.col(name), *found) for name, found in zip(plain.columns, findings)]
+    return plain.select(*columns).toDF(*texts.columns)
+
+
+def _inferred_kind(name: str) -> Column:
+    """An aggregate: the first of ``KINDS`` that all non-null values of a text column fit, or ``string``."""
+    fitting = []
+    for kind, (pattern, data_type) in KINDS.items():
+        fits = Field(name, data_type, pattern=pattern).value().isNotNull()
+        fitting.append(F.when(F.bool_and(F.when(F.isnotnull(name), fits)), kind))
+    return F.coalesce(*fitting, F.lit("string"))

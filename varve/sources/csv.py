@@ -2,13 +2,16 @@
 
 An empty field is null and ``""`` is empty text. Quotes are doubled, nothing is trimmed, fields may span
 lines and times keep their microseconds. A file whose fields may span lines is read by one task, so
-large tables must come as many files, as ``write_csv`` leaves them.
+large tables must come as many files, as ``write_csv`` leaves them. Records are written with LF. A file
+that is read may end them with LF or CRLF, and may start with a byte-order mark.
 """
 
+from collections import defaultdict
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from varve.operators.typed import profile_text_columns
 
@@ -24,6 +27,8 @@ TIME_FORMATS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
+FILE_OPTIONS = ("recursiveFileLookup", "pathGlobFilter", "modifiedAfter", "modifiedBefore")
+FILE_PATH = "_metadata.file_path"
 ROWS_PER_FILE = 1_000_000
 
 
@@ -32,17 +37,44 @@ def write_csv(df: DataFrame, folder: str) -> None:
     df.write.options(**DIALECT, **TIME_FORMATS, maxRecordsPerFile=ROWS_PER_FILE).csv(folder)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None, **options) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType | str | None = None, file_column: str | None = None, **options
+) -> DataFrame:
     """Read CSV files under a declared schema, or as text under the header's names if there is none.
 
     A header that differs from the schema, or a value that does not fit it, stops the read. To set such
-    rows aside instead, read text and pass it to ``operators.typed.split_rejects``. Further ``options``
-    go to Spark's reader, for example ``inferSchema=True``.
+    rows aside instead, read text and pass it to ``operators.typed.split_rejects``. ``file_column`` adds
+    each row's file. Further ``options`` go to Spark's reader; ``lineSep`` saves looking at the files first.
     """
     # Spark reads an unquoted empty field as the null marker, and whatever equals the marker as null.
     # A marker that no file holds therefore keeps empty text apart from null.
     strict = {"nullValue": uuid4().hex, "multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
-    return spark.read.options(**DIALECT | strict | options).csv(path, schema=schema)
+
+    def read(line_end: str) -> DataFrame:
+        return spark.read.options(**DIALECT | strict | {"lineSep": line_end} | options).csv(path, schema=schema)
+
+    def labelled(rows: DataFrame) -> DataFrame:
+        return rows.withColumn(file_column, F.col(FILE_PATH)) if file_column else rows
+
+    styles = {} if "lineSep" in options else _files_by_line_end(spark, path, options)
+    if len(styles) < 2:
+        return labelled(read(next(iter(styles), "\n")))
+    rare, usual = sorted(styles, key=lambda line_end: len(styles[line_end]))
+    if schema is None:
+        schema = StructType([StructField(name.rstrip("\r"), StringType()) for name in read("\n").columns])
+    is_rare = F.col(FILE_PATH).isin(styles[rare])
+    return labelled(read(usual).where(~is_rare)).unionByName(labelled(read(rare).where(is_rare)))
+
+
+def _files_by_line_end(spark: SparkSession, path: str, options: dict) -> dict[str, list[str]]:
+    """Sort the files by how their header ends. Spark's own detection would change line breaks in quotes."""
+    lines = spark.read.text(path, lineSep="\n", **{key: options[key] for key in FILE_OPTIONS if key in options})
+    beginnings = lines.where("_metadata.file_block_start = 0")
+    numbered = beginnings.select(FILE_PATH, "value", F.monotonically_increasing_id().alias("line"))
+    styles = defaultdict(list)
+    for file, is_crlf in numbered.groupBy("file_path").agg(F.min_by(F.col("value").endswith("\r"), "line")).collect():
+        styles["\r\n" if is_crlf else "\n"].append(file)
+    return styles
 
 
 def profile_csv(spark: SparkSession, path: str) -> DataFrame:
