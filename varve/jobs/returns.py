@@ -11,21 +11,29 @@ from varve.functions.times import ONE_DAY
 from varve.jobs.activity import USERS
 from varve.operators.datelists import SNAPSHOT, datelist_backfill
 from varve.operators.days import within_days
-from varve.operators.return_model import HORIZON_DAYS, fit_return_model, predict_returns, prediction_quality
+from varve.operators.return_model import (
+    HORIZON_DAYS,
+    TRAINING_WEEKS,
+    fit_return_model,
+    predict_returns,
+    prediction_quality,
+)
 from varve.scratch import materialize
 from varve.session import run_together
 from varve.sources.tables import SnapshotTable
 
 
-def train_return_model(hits: DataFrame, model_path: str, quality_table: str, day: date) -> DataFrame:
+def train_return_model(
+    hits: DataFrame, model_path: str, quality_table: str, day: date, training_weeks: int = TRAINING_WEEKS
+) -> DataFrame:
     """Train on the hits up to a day, store the model under a new path, and return its predictions.
 
     The week after ``day`` is held out. How well the predictions match it goes into the day's partition
-    of ``quality_table``.
+    of ``quality_table``. The last ``training_weeks`` weeks supply the labelled examples.
     """
     spark = hits.sparkSession
     snapshot = materialize(datelist_backfill(hits, USERS, day))
-    model = fit_return_model(snapshot)
+    model = fit_return_model(snapshot, training_weeks)
     predictions = predict_returns(model, snapshot)
 
     def report_quality() -> None:

@@ -18,19 +18,17 @@ from varve.scratch import materialize
 HORIZON_DAYS = 7
 TRAINING_WEEKS = 6
 
-# What the model knows of a user. All are small whole numbers, so that however many users there are,
-# they fall into a bounded grid of habits.
-HABITS = ("idle", "days_last_week", "days_weeks_before", "tenure_weeks")
-LONGEST_IDLE = 60
-LONGEST_TENURE_WEEKS = 12
+# What the model knows of a user. All are counts of days or weeks, so that however many users there are,
+# they fall into a grid of habits that the calendar bounds.
+HABITS = ("days_idle", "days_last_week", "days_weeks_before", "tenure_weeks")
 
 FEATURES = {
-    "log_idle": "log1p(idle)",
-    "idle_weeks": "idle / 7",
+    "log_idle": "log1p(days_idle)",
+    "idle_weeks": "days_idle / 7",
     "log_last_week": "log1p(days_last_week)",
     "log_weeks_before": "log1p(days_weeks_before)",
     "log_tenure": "log1p(tenure_weeks)",
-    "broken_habit": "log1p(idle) * log1p(days_last_week + days_weeks_before)",
+    "broken_habit": "log1p(days_idle) * log1p(days_last_week + days_weeks_before)",
 }
 
 
@@ -38,7 +36,7 @@ def fit_return_model(snapshot: DataFrame, training_weeks: int = TRAINING_WEEKS)
     """Fit a logistic regression on the last weeks of one snapshot of users' date lists.
 
     The examples are counted per habit and outcome in one distributed pass. The solver then iterates over
-    that grid, of under 300,000 rows at any scale, in a fixed order, which makes the fit reproducible.
+    that grid, which does not grow with the users, in a fixed order, which makes the fit reproducible.
     """
     weeks_back = F.explode(F.sequence(F.lit(1), F.lit(training_weeks)))
     rewound = snapshot.withColumn("_weeks", weeks_back).select(
@@ -95,12 +93,12 @@ def _days_active(newest: int, oldest: int) -> Column:
 def _with_habits(snapshot: DataFrame) -> DataFrame:
     last_visit = F.array_max(F.filter(DATES, lambda day: day <= F.col(SNAPSHOT)))
     tenure_weeks = (F.datediff(SNAPSHOT, F.col(DATES)[0]) / 7).cast("int")
-    return snapshot.withColumn("days_idle", F.datediff(SNAPSHOT, last_visit)).withColumns(
+    return snapshot.withColumns(
         {
-            "idle": F.least("days_idle", F.lit(LONGEST_IDLE)),
+            "days_idle": F.datediff(SNAPSHOT, last_visit),
             "days_last_week": _days_active(0, 6),
             "days_weeks_before": _days_active(7, 27),
-            "tenure_weeks": F.least(tenure_weeks, F.lit(LONGEST_TENURE_WEEKS)),
+            "tenure_weeks": tenure_weeks,
         }
     )
 
