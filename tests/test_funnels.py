@@ -1,13 +1,26 @@
 import random
+import re
 from collections import defaultdict
 from itertools import product
 
 import pytest
 
-from tests.support import at, day, frame, hit, in_order, raw, rows
+from tests.support import at, day, frame, hit, in_order, physical_plan, raw, rows
 from varve.operators import funnels
 from varve.operators.funnels import later_page_counts, page_conversion
 from varve.operators.trends import fill_calendar, rolling_sums
+from varve.sources.raw import read_raw
+
+
+def test_after_the_summary_of_days_the_hits_are_scanned_and_shuffled_once(spark, rough_dir, as_if_large):
+    plan = physical_plan(page_conversion(read_raw(spark, rough_dir, "web_events"), "/goal"))
+    shuffles = re.findall(r"Exchange hashpartitioning\((\w+).*?\), ([A-Z_]+)", plan)
+    assert plan.count("FileScan") == 1 and "_slice" in plan
+    assert shuffles == [
+        ("url", "ENSURE_REQUIREMENTS"),
+        ("user_id", "REPARTITION_BY_COL"),
+        ("user_id", "ENSURE_REQUIREMENTS"),
+    ]
 
 
 def test_only_a_strictly_later_goal_on_the_same_day_converts(spark):

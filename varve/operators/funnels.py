@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from varve.functions.nulls import not_null
 from varve.functions.times import DAY_MICROS, micros_of_day, period_spine
-from varve.operators.joins import PIECES, join_pairs, join_skewed, with_piece_counts
+from varve.operators.joins import PIECES, join_pairs, with_piece_counts
 from varve.operators.sets import union_all
+from varve.operators.skew import SLICES, every_slice, hot_among, with_slice_counts
 from varve.scratch import materialize
 
 # A user's day is cut into one equal slot of time for every this many hits. More hits mean narrower slots
@@ -33,11 +34,15 @@ def page_conversion(
     ``count_exits`` is set. Only pages with more than ``min_hits`` hits and some conversion are returned.
     """
     dated = events.where(not_null(user, time)).select(user, time, page, F.to_date(time).alias("_day"))
-    hits = dated.distinct()
-    days = dated.groupBy(user, "_day").agg(
-        F.max(time).alias("_last_hit"), F.max(F.when(F.col(page) == goal, F.col(time))).alias("_last_goal")
-    )
-    placed = join_skewed(hits, days, [user, "_day"], skewed_like=dated)
+    keys, last_goal = [user, "_day"], F.max(F.when(F.col(page) == goal, F.col(time)))
+    summary = F.max(time).alias("_last_hit"), last_goal.alias("_last_goal"), F.count("*").alias("_rows")
+    days = materialize(dated.groupBy(*keys).agg(*summary))
+    # Copies of a hit fall into the same slice of their day, so one shuffle serves the dedupe and the join.
+    hot, own_slice = hot_among(days, keys, "_rows"), F.pmod(F.xxhash64(time, page), F.col(SLICES)).cast("int")
+    sliced = with_slice_counts(dated, keys, hot).withColumn("_slice", own_slice).drop(SLICES)
+    days = with_slice_counts(days, keys, hot).withColumn("_slice", every_slice())
+    meeting = keys if hot is None else [*keys, "_slice"]
+    placed = sliced.repartition(*meeting).distinct().join(days, meeting)
     if not count_exits:
         placed = placed.where(F.col(time) < F.col("_last_hit"))
     pages = placed.groupBy(page).agg(

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZType, TimestampType
 
-from varve.operators.skew import SLICES, hot_keys, row_spread, with_slice_counts
+from varve.operators.skew import SLICES, every_slice, hot_keys, row_spread, with_slice_counts
 from varve.scratch import materialize
 from varve.session import shuffle_width
 
@@ -81,7 +81,7 @@ def join_skewed(
     else:
         return _join(facts, dimension, on, how, where)
     facts = facts.withColumn("_slice", F.pmod(row_spread(facts), F.col(SLICES)).cast("int"))
-    dimension = dimension.withColumn("_slice", _every_slice())
+    dimension = dimension.withColumn("_slice", every_slice())
     return _join(facts.drop(SLICES), dimension.drop(SLICES), [*on, "_slice"], how, where).drop("_slice")
 
 
@@ -97,7 +97,7 @@ def join_pairs(df: DataFrame, group: Sequence[str], identity: str, both_ways: bo
         *group,
         F.struct(*df.drop(*group).columns).alias("_member"),
         F.pmod(F.xxhash64(identity), F.col(SLICES)).cast("int").alias("_own"),
-        _every_slice().alias("_other"),
+        every_slice().alias("_other"),
     )
     tile = [*group, "_left_slice", "_right_slice"]
 
@@ -132,10 +132,6 @@ def align(previous: DataFrame, current: DataFrame, keys: Sequence[str]) -> DataF
     return packed(previous, PREVIOUS).join(packed(current, CURRENT), list(keys), "full")
 
 
-def _every_slice() -> Column:
-    return F.explode(F.sequence(F.lit(0), F.col(SLICES) - 1))
-
-
 def _join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str, where: Column | None) -> DataFrame:
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a {how} join cannot be broadcast or sliced from the right")

@@ -26,9 +26,14 @@ def hot_keys(df: DataFrame, keys: Sequence[str], exponent: int = 1) -> DataFrame
     rows. There are only as many shares as shuffle partitions, so the result has fewer rows than that,
     whatever the size of the input. It is ``None`` if no key is hot.
     """
-    spark = df.sparkSession
+    return hot_among(df.groupBy(*keys).agg(F.count("*").alias("_rows")), keys, "_rows", exponent)
+
+
+def hot_among(counts: DataFrame, keys: Sequence[str], rows: str, exponent: int = 1) -> DataFrame | None:
+    """``hot_keys`` for keys whose numbers of ``rows`` have been counted already."""
+    spark = counts.sparkSession
     floor = int(spark.conf.get(MIN_HOT_ROWS, str(DEFAULT_MIN_HOT_ROWS)))
-    work = df.groupBy(*keys).agg(F.pow(F.count("*"), exponent).alias("_work"))
+    work = counts.select(*keys, F.pow(rows, exponent).alias("_work"))
     share = work.agg(F.greatest(F.sum("_work") / shuffle_width(spark), F.lit(floor))).scalar()
     shares = work.select(*keys, (F.col("_work") / share).alias("_shares")).where("_shares > 1")
     slices = F.ceil(F.pow(F.col("_shares") * SLICES_PER_SHARE, 1 / exponent)).cast("int")
@@ -46,6 +51,11 @@ def with_slice_counts(df: DataFrame, keys: Sequence[str], hot: DataFrame | None)
     return marked.select(*df.columns, F.coalesce(SLICES, F.lit(1)).alias(SLICES))
 
 
+def every_slice() -> Column:
+    """A generator that repeats a row once for each of its ``SLICES``, numbered from 0."""
+    return F.explode(F.sequence(F.lit(0), F.col(SLICES) - 1))
+
+
 def gather_by(df: DataFrame, keys: Sequence[str], skewed_like: DataFrame | None = None) -> DataFrame:
     """Bring each key's rows into one task, and a hot key's into as many as it needs.
 

@@ -11,6 +11,7 @@ from varve.operators.ranking import mark_leaders
 from varve.operators.rollups import LEVEL, grouping_levels
 from varve.operators.sequences import best_stretch, calendar_totals, longest_streak
 from varve.operators.sets import dedupe_counting
+from varve.scratch import materialize
 from varve.sources.raw import read_raw
 
 STRETCH_GAMES = 90
@@ -41,7 +42,7 @@ APPEARANCES = """
 def _appearances(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per player and dated game, with the greatest points among its copies."""
     games = read_raw(spark, data_dir, "games").where(not_null("game_date_est"))
-    dates = games.groupBy("game_id").agg(F.min("game_date_est").alias("game_date"))
+    dates = materialize(games.groupBy("game_id").agg(F.min("game_date_est").alias("game_date")))
     details = read_raw(spark, data_dir, "game_details").where(not_null("game_id", "player_id"))
     points = details.groupBy("player_id", "game_id").agg(F.max("pts").alias("pts"))
     return join_dimension(points, dates, ["game_id"], skewed_like=details)
@@ -64,7 +65,7 @@ GAME_DETAILS_DEDUP_SQL = """
 def box_scores_with_teams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every box score with a label from the team list, and its minutes as a number fit for analysis."""
     label = F.concat(upper_unicode("city"), F.lit(" "), "nickname").alias("team_label")
-    teams = first_listings(read_raw(spark, data_dir, "teams")).select("team_id", label)
+    teams = materialize(first_listings(read_raw(spark, data_dir, "teams")).select("team_id", label))
     ids, minutes = ["game_id", "player_id", "team_id"], number_before("minutes_played", ":").alias("minutes")
     scores = read_raw(spark, data_dir, "game_details").select(*ids, "pts", minutes)
     return join_dimension(scores, teams, ["team_id"], "left").select(
@@ -85,9 +86,9 @@ BOX_SCORES_WITH_TEAMS_SQL = rf"""
 def scoring_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Points, games and wins by player and team, by player and season, and by team, with the leaders."""
     games = read_raw(spark, data_dir, "games")
-    seasons = games.groupBy("game_id").agg(F.max("season").alias("season"))
+    seasons = materialize(games.groupBy("game_id").agg(F.max("season").alias("season")))
     winner = F.expr("CASE home_team_wins WHEN 1 THEN home_team_id WHEN 0 THEN visitor_team_id END")
-    wins = games.select("game_id", winner.alias("team_id"), F.lit(True).alias("won")).distinct()
+    wins = materialize(games.select("game_id", winner.alias("team_id"), F.lit(True).alias("won")).distinct())
     details = read_raw(spark, data_dir, "game_details")
     scores = box_scores(details).select("game_id", "player_id", "team_id", "pts")
     dated = join_dimension(scores, seasons, ["game_id"], skewed_like=details)
