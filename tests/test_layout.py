@@ -1,4 +1,3 @@
-from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,19 +8,17 @@ from tests.support import (
     data_files,
     hit,
     is_ascending_with_nulls_first,
-    physical_plan,
     rows,
     run_sql,
     write_raw,
 )
 from varve.jobs.hits import compare_hit_layouts, load_hits_from_csv
-from varve.jobs.matches import analyse_matches, load_bucketed_matches, results_of_day
+from varve.jobs.matches import analyse_matches
 from varve.plans import matches
 from varve.plans.loads import events_layout_comparison, events_sorted_export
 from varve.sources.csv import write_csv
 from varve.sources.layout import export_sorted
 from varve.sources.raw import read_raw
-from varve.sources.tables import replace_table
 
 
 def is_in_date_and_host_order(file: Path) -> bool:
@@ -119,30 +116,3 @@ def test_the_match_analysis_agrees_with_the_single_questions(spark, database, sa
     for question, (plan, leader, score) in questions.items():
         expected = rows(plan(spark, sample_dir).where("is_top"), leader, score)
         assert rows(leaders.where(F.col("question") == question), "leader", "score") == expected
-
-
-def test_tables_bucketed_alike_join_without_a_shuffle(spark, database, rough_dir, as_csv, as_if_large):
-    folders = as_csv("arena_matches"), as_csv("match_details")
-    for _ in range(2):
-        load_bucketed_matches(spark, *folders, database)
-    stored = spark.table(f"{database}.match_details_bucketed")
-    assert rows(stored) == rows(read_raw(spark, rough_dir, "match_details"))
-    plan = physical_plan(results_of_day(spark, database, date(2016, 1, 1)))
-    assert "SortMergeJoin" in plan and "Exchange" not in plan
-    assert "PartitionFilters: [isnotnull(completion_year" in plan
-
-
-def test_the_analysis_joins_three_grains_without_a_shuffle(
-    spark, database, tiny_dir, as_if_large, monkeypatch
-):
-    plans = {}
-
-    def note_plan_and_write(df, name, *layout):
-        plans[name] = physical_plan(df)
-        replace_table(df, name, *layout)
-
-    monkeypatch.setattr("varve.jobs.matches.replace_table", note_plan_and_write)
-    inputs = [read_raw(spark, tiny_dir, name) for name in ("arena_matches", "match_details", "match_medals")]
-    analyse_matches(*inputs, database, f"{database}.analysis")
-    plan = plans[f"{database}.analysis"]
-    assert plan.count("SortMergeJoin") == 2 and "Exchange" not in plan

@@ -4,29 +4,45 @@ The three tables have three grains. Every measure is summed at its own grain bef
 since a plain join would count a player's kills once per medal.
 """
 
+from collections.abc import Mapping
+from contextlib import AbstractContextManager
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varve.functions.nulls import not_null
-from varve.functions.times import between_days
 from varve.operators.joins import join_dimension
 from varve.operators.ranking import mark_leaders
-from varve.operators.sets import union_labelled
+from varve.operators.sets import union_all, union_labelled
 from varve.operators.skew import gather_by
-from varve.session import run_together, session_settings
+from varve.scratch import stage
+from varve.session import run_together, session_settings, shuffle_width
 from varve.sources.csv import read_csv
 from varve.sources.layout import compare_layouts
 from varve.sources.raw import SCHEMAS
-from varve.sources.tables import Layout, replace_table
+from varve.sources.tables import (
+    Layout,
+    append_table,
+    create_table,
+    describe,
+    overwrite_partition,
+    read_partition,
+    replace_table,
+    replacing,
+)
 
 BUCKETS = 16
 RESULT_KEY = ["match_id", "player_gamertag"]
 RESULT_COLUMNS = [*RESULT_KEY, "player_total_kills", "player_total_deaths"]
 FEATURED_MEDAL = "Killing Spree"
 
+DAY = "completion_day"
+DAILY_TABLES = ("matches_by_day", "results_by_day", "match_day_summary")
+TOTALS = {"total_kills": "player_total_kills", "total_deaths": "player_total_deaths"}
+DASHBOARD_FILTERS = {"by_day": DAY, "by_playlist": "playlist_id", "by_map": "mapid"}
+
 
 def kills_per_player(results: DataFrame) -> DataFrame:
     """Each player's number of matches and mean kills."""
@@ -35,6 +51,22 @@ def kills_per_player(results: DataFrame) -> DataFrame:
     )
 
 
+def kills_by_game_mode(matches: DataFrame, results: DataFrame) -> DataFrame:
+    """Each player's matches, kills and first and last completion, apart for team games and the others."""
+    described = matches.select("match_id", "is_team_game", "completion_date")
+    return (
+        join_dimension(results, described, ["match_id"])
+        .groupBy("player_gamertag", "is_team_game")
+        .agg(
+            F.count("*").alias("num_matches"),
+            F.zeroifnull(F.sum("player_total_kills")).alias("total_kills"),
+            F.max("player_total_kills").alias("max_kills"),
+            F.min("completion_date").alias("first_completed"),
+            F.max("completion_date").alias("last_completed"),
+        )
+    )
+
+
 def plays_per_playlist(results: DataFrame) -> DataFrame:
     """The distinct matches and players of each known playlist."""
     playlists = results.where(not_null("playlist_id")).groupBy("playlist_id")
@@ -61,12 +93,12 @@ def load_bucketed_matches(
 
 
 def results_of_day(spark: SparkSession, database: str, day: date) -> DataFrame:
-    """Join the bucketed results to the matches completed on one day. Equal buckets need no shuffle."""
-    matches = spark.table(f"{database}.matches_bucketed").where(
-        (F.col("completion_year") == day.year) & between_days("completion_date", day, day)
-    )
-    joined = spark.table(f"{database}.match_details_bucketed").join(matches, "match_id")
-    return joined.select(*RESULT_COLUMNS, "is_team_game", "playlist_id", "completion_date")
+    """Join the bucketed results to the matches completed on one day, opening no other day's matches."""
+    matches = read_partition(spark, f"{database}.matches_bucketed", {DAY: day})
+    results = spark.table(f"{database}.match_details_bucketed")
+    with _buckets_where_wide_enough(spark, f"{database}.match_details_bucketed"):
+        described = matches.select("match_id", "is_team_game", "playlist_id", "completion_date")
+        return stage(join_dimension(results.select(*RESULT_COLUMNS), described, ["match_id"]))
 
 
 def analyse_matches(
@@ -79,8 +111,9 @@ def analyse_matches(
 ) -> DataFrame:
     """Replace the analysis table of results with their match and medals, and report the standing leaders.
 
-    The inputs are first stored in ``database``, bucketed alike, and then joined bucket by bucket without
-    a shuffle. The leaders are kept in ``<target>_leaders``.
+    The inputs are first stored in ``database``, bucketed alike. They are joined bucket by bucket if
+    that keeps all tasks busy, and else by a shuffle that slices hot matches. The leaders are kept in
+    ``<target>_leaders``.
     """
     spark = matches.sparkSession
     matches, results, medals = _store_bucketed(
@@ -93,12 +126,11 @@ def analyse_matches(
         F.sum(featured).alias("killing_sprees"),
     )
     tallies = medals_per_result.drop(*RESULT_KEY).columns
-    joined = results.join(matches, "match_id").join(medals_per_result, RESULT_KEY, "left")
-    analysis = joined.fillna(0, subset=tallies).select(
-        *RESULT_KEY, "playlist_id", "mapid", "map_name", "player_total_kills", "player_total_deaths", *tallies
-    )
-    # By default Spark would shuffle a join on match and player although both sides are bucketed by match.
-    with session_settings(spark, {"spark.sql.requireAllClusterKeysForCoPartition": "false"}):
+    with _buckets_where_wide_enough(spark, f"{database}.match_details_bucketed"):
+        decorated = results.join(medals_per_result, RESULT_KEY, "left").fillna(0, subset=tallies)
+        analysis = join_dimension(decorated, matches, ["match_id"], skewed_like=results).select(
+            *RESULT_KEY, "playlist_id", "mapid", "map_name", "player_total_kills", "player_total_deaths", *tallies
+        )
         replace_table(analysis, target)
     replace_table(standing_leaders(spark.table(target)), f"{target}_leaders")
     return spark.table(f"{target}_leaders")
@@ -145,18 +177,117 @@ def compare_result_layouts(matches: DataFrame, results: DataFrame, table_prefix:
     return mark_leaders(report, -F.col("size_bytes"), "is_smallest")
 
 
+def rebuild_match_dashboard(matches: DataFrame, results: DataFrame, medals: DataFrame, target: str) -> None:
+    """Replace the dashboard table, with exact figures for every combination of day, playlist and map.
+
+    Distinct players cannot be added up, so each combination of filters has rows of its own, marked by the
+    ``by_`` flags. The facts are first reduced to a row per player and finest group, and a match is counted
+    on a row without a player, which leaves the cube one distinct count over few rows.
+    """
+    filters = list(DASHBOARD_FILTERS.values())
+    described = _with_day(matches).select("match_id", *filters)
+    won = medals.groupBy(*RESULT_KEY).agg(F.sum("medal_count").alias("medal_count"))
+    facts = join_dimension(results.join(won, RESULT_KEY, "left"), described, ["match_id"], skewed_like=results)
+    sums = TOTALS | {"total_medals": "medal_count"}
+    players = facts.groupBy(*filters, "player_gamertag").agg(*_sums(sums))
+    played = described.join(results.select("match_id").distinct(), "match_id")
+    counted = played.groupBy(*filters).agg(F.count("*").alias("num_matches"))
+
+    cube = union_all([players, counted]).cube(*filters).agg(
+        *[(F.grouping(column) == 0).alias(flag) for flag, column in DASHBOARD_FILTERS.items()],
+        F.count_distinct("player_gamertag").alias("num_players"),
+        *_sums({name: name for name in ("num_matches", *sums)}),
+    )
+    replace_table(cube.select(*DASHBOARD_FILTERS, *filters, "num_matches", "num_players", *sums), target)
+
+
+def backfill_match_days(matches: DataFrame, results: DataFrame, database: str, buckets: int = BUCKETS) -> None:
+    """Replace a database's matches, results and daily summary, all partitioned by completion day."""
+    spark, dated = matches.sparkSession, _with_day(matches)
+    with replacing(spark, *[f"{database}.{name}" for name in DAILY_TABLES]) as (*drafts, summary):
+
+        def store(rows: DataFrame, draft: str) -> DataFrame:
+            append_table(_by_bucket(rows, buckets), draft, _layout(rows, buckets))
+            return spark.table(draft)
+
+        inputs = dated, _dated_results(results, dated)
+        stored = run_together(spark, *[partial(store, *pair) for pair in zip(inputs, drafts)])
+        append_table(_daily_summary(*stored), summary, Layout((DAY,)))
+
+
+def load_match_day(
+    matches: DataFrame, results: DataFrame, database: str, day: date | None = None, buckets: int = BUCKETS
+) -> None:
+    """Load one completion day into the tables of ``backfill_match_days``; without a day, the undated matches.
+
+    Only that day's files are written and read, so days may be loaded in any order and again.
+    """
+    spark, partition = matches.sparkSession, {DAY: day}
+    *tables, summary_table = (f"{database}.{name}" for name in DAILY_TABLES)
+    dated = stage(_with_day(matches).where(F.col(DAY).eqNullSafe(day)))
+
+    def store(rows: DataFrame, table: str, layout: Layout) -> DataFrame:
+        create_table(spark, table, rows.schema, layout)
+        overwrite_partition(rows, table, partition)
+        return read_partition(spark, table, partition)
+
+    inputs = [_by_bucket(rows, buckets) for rows in (dated, _dated_results(results, dated))]
+    stored = run_together(spark, *[partial(store, *pair, _layout(dated, buckets)) for pair in zip(inputs, tables)])
+    store(_daily_summary(*stored), summary_table, Layout((DAY,)))
+
+
+def _with_day(matches: DataFrame) -> DataFrame:
+    return matches.withColumn(DAY, F.to_date("completion_date"))
+
+
+def _dated_results(results: DataFrame, dated_matches: DataFrame) -> DataFrame:
+    return stage(join_dimension(results, dated_matches.select("match_id", DAY), ["match_id"]))
+
+
+def _daily_summary(matches: DataFrame, results: DataFrame) -> DataFrame:
+    played = results.groupBy(DAY).agg(
+        F.count_distinct("match_id").alias("played_matches"),
+        F.count("*").alias("num_results"),
+        F.count_distinct("player_gamertag").alias("num_players"),
+        *_sums(TOTALS),
+    )
+    both = union_all([matches.groupBy(DAY).agg(F.count("*").alias("num_matches")), played])
+    return both.groupBy(DAY).agg(*_sums({name: name for name in both.drop(DAY).columns}))
+
+
+def _sums(sources: Mapping[str, str]) -> list[Column]:
+    return [F.zeroifnull(F.sum(source)).alias(name) for name, source in sources.items()]
+
+
 def _store_bucketed(database: str, buckets: int, matches: DataFrame, **others: DataFrame) -> list[DataFrame]:
-    """Store each input as ``<name>_bucketed``, the matches partitioned by year, and return the tables."""
+    """Store each input as ``<name>_bucketed``, the matches partitioned by day, and return the tables."""
     spark = matches.sparkSession
 
-    def store(name: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    def store(name: str, rows: DataFrame) -> DataFrame:
         table = f"{database}.{name}_bucketed"
-        replace_table(df, table, Layout(partition_by, ("match_id",), buckets))
+        replace_table(_by_bucket(rows, buckets), table, _layout(rows, buckets))
         return spark.table(table)
 
-    dated = matches.withColumn("completion_year", F.year("completion_date"))
-    return run_together(
-        spark,
-        partial(store, "matches", dated, ("completion_year",)),
-        *[partial(store, name, df) for name, df in others.items()],
-    )
+    inputs = {"matches": _with_day(matches)} | others
+    return run_together(spark, *[partial(store, name, rows) for name, rows in inputs.items()])
+
+
+def _layout(rows: DataFrame, buckets: int) -> Layout:
+    return Layout((DAY,) if DAY in rows.columns else (), ("match_id",), buckets)
+
+
+def _by_bucket(rows: DataFrame, buckets: int) -> DataFrame:
+    """Give each folder's bucket one writer, or several if it is large, instead of a file from every task."""
+    numbered = rows.withColumn("_bucket", F.pmod(F.hash("match_id"), F.lit(buckets)))
+    return gather_by(numbered, [*_layout(rows, buckets).partition_by, "_bucket"]).drop("_bucket")
+
+
+def _buckets_where_wide_enough(spark: SparkSession, table: str) -> AbstractContextManager:
+    """A join by buckets has one task for each, so they are ignored if a shuffle would have more tasks."""
+    buckets = int(describe(spark, table)["Num Buckets"])
+    settings = {
+        "spark.sql.sources.bucketing.enabled": str(buckets >= shuffle_width(spark)),
+        # By default Spark would shuffle a join on match and player although both sides are bucketed by match.
+        "spark.sql.requireAllClusterKeysForCoPartition": "false",
+    }
+    return session_settings(spark, settings)

@@ -1,17 +1,23 @@
 """The video game: bucketed and partitioned loads of its matches, and who and what leads."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varve.functions.nulls import not_null
 from varve.jobs.matches import (
+    DAY,
     FEATURED_MEDAL,
     RESULT_KEY,
     analyse_matches,
+    backfill_match_days,
     compare_result_layouts,
     kills_per_player,
+    load_match_day,
     plays_per_map,
     plays_per_playlist,
+    rebuild_match_dashboard,
     store_results_by_day,
 )
 from varve.operators.joins import join_dimension
@@ -19,6 +25,8 @@ from varve.operators.ranking import mark_leaders
 from varve.scratch import scratch_database
 from varve.sources.raw import read_raw
 
+PEAK_DAY = date(2016, 1, 1)
+
 
 def _matches_and_results(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_raw(spark, data_dir, "arena_matches"), read_raw(spark, data_dir, "match_details")
@@ -77,6 +85,44 @@ MATCH_STANDING_LEADERS_SQL = f"""
 """
 
 
+def matches_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily match summary after the missing peak day is loaded into the stored tables, and loaded again."""
+    database, (matches, results) = scratch_database(spark), _matches_and_results(spark, data_dir)
+    backfill_match_days(matches.where(~F.to_date("completion_date").eqNullSafe(PEAK_DAY)), results, database)
+    load_match_day(matches, results, database, PEAK_DAY)
+    load_match_day(matches, results, database, PEAK_DAY)
+    summary = spark.table(f"{database}.match_day_summary")
+    return summary.select(DAY, *summary.drop(DAY).columns)
+
+
+MATCHES_DAILY_LOAD_SQL = """
+    SELECT completion_date::DATE AS completion_day, count(DISTINCT m.match_id) AS num_matches,
+        count(DISTINCT r.match_id) AS played_matches, count(r.match_id) AS num_results,
+        count(DISTINCT player_gamertag) AS num_players, coalesce(sum(player_total_kills), 0)::BIGINT AS total_kills,
+        coalesce(sum(player_total_deaths), 0)::BIGINT AS total_deaths
+    FROM arena_matches m LEFT JOIN match_details r USING (match_id) GROUP BY 1
+"""
+
+
+def match_dashboard_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matches, players, kills, deaths and medals under every combination of day, playlist and map."""
+    table, medals = f"{scratch_database(spark)}.match_dashboard", read_raw(spark, data_dir, "match_medals")
+    rebuild_match_dashboard(*_matches_and_results(spark, data_dir), medals, table)
+    return spark.table(table)
+
+
+MATCH_DASHBOARD_EXTRACT_SQL = f"""
+    WITH analysis AS ({MATCH_ANALYTICS_JOB_SQL}),
+    dated AS (SELECT match_id, completion_date::DATE AS completion_day FROM arena_matches)
+    SELECT grouping(completion_day) = 0 AS by_day, grouping(playlist_id) = 0 AS by_playlist,
+        grouping(mapid) = 0 AS by_map, completion_day, playlist_id, mapid,
+        count(DISTINCT match_id) AS num_matches, count(DISTINCT player_gamertag) AS num_players,
+        coalesce(sum(player_total_kills), 0)::BIGINT AS total_kills,
+        coalesce(sum(player_total_deaths), 0)::BIGINT AS total_deaths, sum(total_medals)::BIGINT AS total_medals
+    FROM analysis JOIN dated USING (match_id) GROUP BY CUBE (completion_day, playlist_id, mapid) HAVING count(*) > 0
+"""
+
+
 def match_layout_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of the joined match results under four sort orders, with the smallest marked."""
     prefix = f"{scratch_database(spark)}.results_by"
