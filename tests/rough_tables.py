@@ -24,6 +24,7 @@ UNIQUE_KEYS = {
     "web_traffic": ("message_id",),
     "ip_ranges": ("ip_from",),
     "teams": ("line_no",),
+    "event_costs": ("rate_id",),
     "actor_films": ("actorid", "filmid"),
     "arena_matches": ("match_id",),
     "match_details": ("match_id", "player_gamertag"),
@@ -33,6 +34,7 @@ NEVER_NULL = {
     "web_traffic": ("received_at",),
     "ip_ranges": ("ip_to",),
     "events": ("event_id",),
+    "event_costs": ("event_type", "valid_from"),
     "player_seasons": ("player_name", "season"),
     "games": ("game_id",),
 }

@@ -1,7 +1,6 @@
 import hashlib
 import math
 from collections import Counter
-from decimal import Decimal
 from statistics import mean, variance
 
 import pytest
@@ -16,7 +15,7 @@ from varve.operators.experiments import (
     compare_rates,
     exposure_outcomes,
 )
-from varve.operators.profit import CostModel, ledger, period_profit, unit_profit
+from varve.operators.profit import ledger, period_profit, unit_profit
 
 TRIAL = Experiment("trial")
 
@@ -82,7 +81,7 @@ def test_welch_t_is_null_when_neither_cell_varies(spark):
     assert rows(compare_means(units, TRIAL, ["spend"]), "welch_t") == [(None,)]
 
 
-def test_profit_books_a_repeated_event_once_and_every_grain_adds_up(spark):
+def test_profit_books_a_repeated_event_once_at_the_rate_of_its_day_and_every_grain_adds_up(spark):
     def event(event_id, day_number, user, kind, value):
         return (event_id, day_number and hit(user, day_number)["event_time"], user, kind, value)
 
@@ -91,12 +90,15 @@ def test_profit_books_a_repeated_event_once_and_every_grain_adds_up(spark):
         event(3, 33, 8, "purchase", None),
         event(4, None, None, "purchase", 10.0),
     ]
-    entries = ledger(raw(spark, "events", events), CostModel(*map(Decimal, ("0.5", "1", "2", "0.25"))))
-    assert rows(unit_profit(entries)) == [(7, 1, 100, 53.5, 46.5), (8, 1, 0, 1.25, -1.25)]
+    rates = [(1, "purchase", day(1), 9, 0.9), (2, "purchase", day(1), 1.25, 0.5), (3, "signup", day(0), 2.25, None)]
+    rates += [(4, "purchase", day(33), 1.5, 0.1), (5, "purchase", day(34), 7, 0), (6, "Signup", day(1), 8, 0)]
+    entries = ledger(raw(spark, "events", events), raw(spark, "event_costs", rates))
+    assert rows(unit_profit(entries)) == [(7, 1, 0, 100, 53.5, 46.5), (8, 1, 0, 0, 1.5, -1.5)]
+    assert rows(entries.where("is_unpriced"), "revenue", "cost") == [(10, 0)]
     periods = period_profit(entries)
     assert rows(periods.where("grain = 'month'"), "period_start", "profit", "margin", "profit_change") == [
         (day(1), 46.5, 0.465, None),
-        (day(32), -1.25, None, -47.75),
-        (None, 3.75, 0.375, None),
+        (day(32), -1.5, None, -48),
+        (None, 10, 1, None),
     ]
-    assert [total for _, total in rows(periods.groupBy("grain").sum("profit"))] == [49] * 3
+    assert [total for _, total in rows(periods.groupBy("grain").sum("profit"))] == [55] * 3

@@ -4,50 +4,53 @@ Both come from one ledger in exact decimals, so they reconcile and do not depend
 into tasks.
 """
 
-from dataclasses import dataclass
-from decimal import Decimal
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from varve.functions.nulls import not_null
 from varve.functions.times import week_start
+from varve.operators.joins import join_dimension
+from varve.scratch import materialize
 
 MONEY = "decimal(24,6)"
+RATE = "decimal(13,6)"
+RATE_COLUMNS = ("unit_cost", "revenue_share")
 
 
-@dataclass(frozen=True)
-class CostModel:
-    """What it costs to earn revenue. Events carry no costs, so these rates are the caller's assumptions.
+def rate_periods(cost_list: DataFrame) -> DataFrame:
+    """Each event type's rates, valid from their date until before ``valid_until``, which the last one lacks.
 
-    ``revenue_share`` is the part of each purchase that goes to goods and payment fees. The others are
-    fixed amounts per purchase, per sign-up and per event served.
+    Of entries for one type and date the latest counts, and a null cost or share is 0.
     """
+    amounts = [F.zeroifnull(F.max_by(name, "rate_id").try_cast(RATE)).alias(name) for name in RATE_COLUMNS]
+    rates = cost_list.groupBy("event_type", "valid_from").agg(*amounts)
+    in_order = Window.partitionBy("event_type").orderBy("valid_from")
+    return rates.withColumn("valid_until", F.lead("valid_from").over(in_order))
 
-    revenue_share: Decimal
-    per_purchase: Decimal
-    per_signup: Decimal
-    per_event: Decimal
 
+def ledger(events: DataFrame, cost_list: DataFrame) -> DataFrame:
+    """Book each event's ``revenue``, and its ``cost`` at the rate that held for its type on its day.
 
-def ledger(events: DataFrame, costs: CostModel) -> DataFrame:
-    """Book each event's ``revenue`` and ``cost``. An event that was delivered twice is booked once."""
-    is_purchase, is_signup = F.col("event_type") == "purchase", F.col("event_type") == "signup"
-    revenue = F.zeroifnull(F.when(is_purchase, F.col("value").try_cast(MONEY)))
-    fixed = F.when(is_purchase, costs.per_purchase).when(is_signup, costs.per_signup).otherwise(0)
-    cost = revenue * F.lit(costs.revenue_share) + fixed + F.lit(costs.per_event)
+    An event that was delivered twice is booked once. One without a rate costs nothing and ``is_unpriced``.
+    """
     booked = events.select("event_id", "ts", "user_id", "event_type", "value").distinct()
-    return booked.select(
+    day, is_purchase = F.to_date("ts"), F.col("event_type") == "purchase"
+    is_valid = (day >= F.col("valid_from")) & (F.isnull("valid_until") | (day < F.col("valid_until")))
+    priced = join_dimension(booked, materialize(rate_periods(cost_list)), ["event_type"], "left", is_valid, events)
+    revenue = F.zeroifnull(F.when(is_purchase, F.col("value").try_cast(MONEY)))
+    cost = F.zeroifnull(revenue * F.col("revenue_share") + F.col("unit_cost"))
+    return priced.select(
         "user_id",
         "ts",
         is_purchase.alias("is_purchase"),
+        F.isnull("valid_from").alias("is_unpriced"),
         revenue.alias("revenue"),
         cost.cast(MONEY).alias("cost"),
     )
 
 
 def unit_profit(entries: DataFrame) -> DataFrame:
-    """Total a ledger per known user: ``num_purchases``, ``revenue``, ``cost`` and ``profit``."""
+    """Total a ledger per known user: purchases, unpriced events, ``revenue``, ``cost`` and ``profit``."""
     return entries.where(not_null("user_id")).groupBy("user_id").agg(*_totals())
 
 
@@ -76,6 +79,7 @@ def period_profit(entries: DataFrame) -> DataFrame:
 def _totals() -> list[Column]:
     return [
         F.count_if("is_purchase").alias("num_purchases"),
+        F.count_if("is_unpriced").alias("unpriced_events"),
         F.sum("revenue").alias("revenue"),
         F.sum("cost").alias("cost"),
         (F.sum("revenue") - F.sum("cost")).alias("profit"),

@@ -1,7 +1,5 @@
 """The button colour experiment, from assignment to outcomes, and the profit figures beside it."""
 
-from decimal import Decimal
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -19,7 +17,7 @@ from varve.operators.experiments import (
     with_parameters,
 )
 from varve.operators.growth import daily_growth
-from varve.operators.profit import CostModel, ledger, period_profit, unit_profit
+from varve.operators.profit import ledger, period_profit, unit_profit
 from varve.plans.activity import LAST_DAY, USER_DAYS
 from varve.plans.site import SIGN_UP_PAGE
 from varve.sources.raw import read_raw
@@ -40,14 +38,6 @@ TASK_IDS = [1, 2]
 COLORS_WITH_EVEN_TASKS = ["Red", "Orange"]
 CONTINUED_USE_DAYS = 7
 
-# Planning figures, since the events hold revenue but no costs. Replace them with the finance team's.
-ASSUMED_COSTS = CostModel(
-    revenue_share=Decimal("0.40"),
-    per_purchase=Decimal("0.30"),
-    per_signup=Decimal("2.00"),
-    per_event=Decimal("0.01"),
-)
-
 # Shared by the DuckDB statements below.
 BUCKET = "(('0x' || md5('button_color_v3:' || user_id)[:8])::BIGINT % 10000)::INT"
 CELL = f"if({BUCKET} < 5000, 'control', 'test')"
@@ -61,16 +51,17 @@ WELCH_TEST = """
     FROM unnest([{metrics}]) metrics(metric) LEFT JOIN split USING (metric) GROUP BY metric
 """
 LEDGER = """
+    rates AS (FROM event_costs QUALIFY rate_id = max(rate_id) OVER (PARTITION BY event_type, valid_from)),
+    booked AS (SELECT DISTINCT event_id, ts, user_id, event_type, value FROM events),
     ledger AS (
-        SELECT DISTINCT event_id, ts, user_id, event_type, value,
-            if(event_type = 'purchase', coalesce(value, 0), 0)::DECIMAL(24, 6) AS earned,
-            earned * 0.4 + 0.01
-                + CASE event_type WHEN 'purchase' THEN 0.3 WHEN 'signup' THEN 2 ELSE 0 END AS spent
-        FROM events)
+        SELECT b.*, rate_id, if(b.event_type = 'purchase', coalesce(value, 0), 0)::DECIMAL(24, 6) AS earned,
+            (earned * coalesce(revenue_share, 0)::DECIMAL(13, 6)
+                + coalesce(unit_cost, 0)::DECIMAL(13, 6))::DECIMAL(24, 6) AS spent
+        FROM booked b ASOF LEFT JOIN rates r ON b.event_type = r.event_type AND ts::DATE >= valid_from)
 """
 LEDGER_TOTALS = """
-    count(*) FILTER (event_type = 'purchase') AS num_purchases, sum(earned)::DOUBLE AS revenue,
-    sum(spent)::DOUBLE AS cost, sum(earned - spent)::DOUBLE AS profit
+    count(*) FILTER (event_type = 'purchase') AS num_purchases, count(*) - count(rate_id) AS unpriced_events,
+    sum(earned)::DOUBLE AS revenue, sum(spent)::DOUBLE AS cost, sum(earned - spent)::DOUBLE AS profit
 """
 
 
@@ -179,16 +170,20 @@ EXPERIMENT_DAILY_GROWTH_SQL = f"""
 """
 
 
+def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ledger(read_raw(spark, data_dir, "events"), read_raw(spark, data_dir, "event_costs"))
+
+
 def _amounts_as_doubles(df: DataFrame) -> DataFrame:
     amounts = [field.name for field in df.schema if isinstance(field.dataType, DecimalType)]
     return df.withColumns({name: F.col(name).cast("double") for name in amounts})
 
 
 def experiment_unit_profit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's revenue, assumed cost and profit beside their cell, as an outcome to compare."""
-    users = unit_profit(ledger(read_raw(spark, data_dir, "events"), ASSUMED_COSTS))
+    """Each user's revenue, cost and profit beside their cell, as an outcome to compare."""
+    users = unit_profit(_ledger(spark, data_dir))
     assigned = assign_cells(_amounts_as_doubles(users), BUTTON_TEST)
-    return assigned.select("user_id", "cell", "num_purchases", "revenue", "cost", "profit")
+    return assigned.select("user_id", "cell", "num_purchases", "unpriced_events", "revenue", "cost", "profit")
 
 
 EXPERIMENT_UNIT_PROFIT_SQL = f"""
@@ -209,8 +204,8 @@ EXPERIMENT_PROFIT_COMPARISON_SQL = f"""
 
 
 def profit_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue, assumed cost, profit and margin per day, week and month, with the change on the one before."""
-    return _amounts_as_doubles(period_profit(ledger(read_raw(spark, data_dir, "events"), ASSUMED_COSTS)))
+    """Revenue, cost, profit and margin per day, week and month, with the change on the one before."""
+    return _amounts_as_doubles(period_profit(_ledger(spark, data_dir)))
 
 
 PROFIT_REPORT_SQL = f"""

@@ -19,6 +19,7 @@ SCHEMAS = {
     "events": """
         event_id bigint, ts timestamp_ntz, user_id bigint, event_type string, value double, props string
     """,
+    "event_costs": "rate_id bigint, event_type string, valid_from date, unit_cost double, revenue_share double",
     "player_seasons": """
         player_name string, age int, height string, weight int, college string, country string,
         draft_year string, draft_round string, draft_number string,
