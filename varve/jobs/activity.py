@@ -14,18 +14,29 @@ from pyspark.sql import functions as F
 from varve.functions.nulls import not_null
 from varve.functions.times import ONE_DAY
 from varve.operators.datelists import (
+    DATES,
+    FORMER_DATES,
     SNAPSHOT,
     DateList,
     datelist_backfill,
     datelist_step,
     datelist_to_bits,
+    merge_late_dates,
 )
 from varve.operators.days import within_days
-from varve.operators.growth import growth_state_counts, growth_states
+from varve.operators.growth import DAILY, growth_state_counts, growth_states
 from varve.operators.joins import join_dimension
-from varve.scratch import materialize
+from varve.scratch import materialize, stage
 from varve.session import run_together
-from varve.sources.tables import Layout, SnapshotTable, overwrite_rows, replace_table
+from varve.sources.tables import (
+    Layout,
+    SnapshotTable,
+    add_partition,
+    overwrite_rows,
+    read_note,
+    replace_table,
+    write_note,
+)
 
 USERS = DateList(("user_id",))
 USER_BROWSERS = DateList(("user_id", "browser_type"), "device_activity_datelist")
@@ -37,7 +48,7 @@ COMPLETE_THROUGH = "varve.complete_through"
 
 def browser_days(hits: DataFrame, devices: DataFrame) -> DataFrame:
     """The days on which each user used each browser. Hits of unlisted devices are left out."""
-    browsers = devices.select("device_id", "browser_type").fillna("unknown").distinct()
+    browsers = materialize(devices.select("device_id", "browser_type").fillna("unknown").distinct())
     known = hits.where(not_null("user_id", "device_id", "event_time"))
     days = known.select("user_id", "device_id", F.to_date("event_time").alias("event_time"))
     return join_dimension(days.distinct(), browsers, ["device_id"], skewed_like=days)
@@ -83,6 +94,34 @@ def backfill_growth_states(hits: DataFrame, target: str, first_day: date, last_d
     """Write the growth states of a whole span of days at once, with one shuffle instead of one a day."""
     snapshots = datelist_backfill(hits, USERS, last_day, first_day)
     overwrite_rows(growth_states(_with_text_ids(snapshots)), target, Layout((SNAPSHOT,)))
+    for offset in range((last_day - first_day).days + 1):
+        add_partition(hits.sparkSession, target, {SNAPSHOT: first_day + offset * ONE_DAY})
+
+
+def repair_growth_states(late_hits: DataFrame, table: str) -> DataFrame:
+    """Work hits that came late into the stored growth states, and list the rows whose active dates changed.
+
+    Only the late hits and the snapshots from the earliest of them on are read, and only snapshots that change
+    are rewritten. They then equal a rebuild from all hits, so running again changes and lists nothing.
+    """
+    spark = late_hits.sparkSession
+    stored_days = SnapshotTable(spark, table).periods(like=date.min)
+    late = materialize(datelist_backfill(_with_text_ids(late_hits), USERS, max(stored_days, default=date.min)))
+    earliest = late.agg(F.min(F.array_min(DATES))).first()[0] or date.max
+    days = sorted(day for day in stored_days if day >= earliest)
+
+    merged = stage(merge_late_dates(spark.table(table), late, USERS, days))
+    changed = merged.where(F.col(DATES) != F.col(FORMER_DATES))
+    changed_days = [day for (day,) in changed.select(SNAPSHOT).distinct().collect()]
+    overwrite_rows(growth_states(merged.where(F.col(SNAPSHOT).isin(changed_days)).drop(FORMER_DATES)), table)
+    return changed.select(
+        *USERS.keys,
+        SNAPSHOT,
+        F.size(FORMER_DATES).alias("old_active_days"),
+        F.size(DATES).alias("new_active_days"),
+        F.when(F.size(FORMER_DATES) > 0, DAILY.state(FORMER_DATES)).alias("old_state"),
+        DAILY.state(DATES).alias("new_state"),
+    )
 
 
 def _with_text_ids(df: DataFrame) -> DataFrame:
@@ -118,8 +157,8 @@ def catch_up_user_tables(
     ``first_day`` is where the job starts on tables that it has not advanced before.
     """
     spark = hits.sparkSession
-    complete = _complete_through(spark, growth_table)
-    day = first_day if complete is None else complete + ONE_DAY
+    complete = read_note(spark, growth_table, COMPLETE_THROUGH)
+    day = first_day if complete is None else date.fromisoformat(complete) + ONE_DAY
     if day > last_day:
         return
     missed = within_days(hits, day, last_day)
@@ -130,13 +169,5 @@ def catch_up_user_tables(
             partial(load_user_datelists, visits, datelist_table, day),
             partial(load_growth_states, visits, growth_table, day),
         )
-        note = f"ALTER TABLE IDENTIFIER(:name) SET TBLPROPERTIES ('{COMPLETE_THROUGH}' = '{day}')"
-        spark.sql(note, {"name": growth_table})
+        write_note(spark, growth_table, COMPLETE_THROUGH, day)
         day += ONE_DAY
-
-
-def _complete_through(spark: SparkSession, table: str) -> date | None:
-    if not spark.catalog.tableExists(table):
-        return None
-    properties = dict(spark.sql("SHOW TBLPROPERTIES IDENTIFIER(:name)", {"name": table}).collect())
-    return date.fromisoformat(properties[COMPLETE_THROUGH]) if COMPLETE_THROUGH in properties else None

@@ -20,6 +20,7 @@ from varve.operators.joins import CURRENT, PREVIOUS, align
 
 SNAPSHOT = "snapshot_date"
 DATES = "dates_active"
+FORMER_DATES = "former_dates"
 BITS = "datelist_int"
 
 
@@ -60,6 +61,24 @@ def datelist_step(previous: DataFrame | None, events: DataFrame, model: DateList
     return lists.withColumn(SNAPSHOT, F.lit(day))
 
 
+def merge_late_dates(snapshots: DataFrame, late: DataFrame, model: DateList, days: Sequence[date]) -> DataFrame:
+    """The snapshots of ``days`` with the dates of the ``late`` lists added, each up to its own day.
+
+    ``former_dates`` is what a row held before, and is empty for a key that the snapshot lacked.
+    """
+    no_dates = F.array().cast("array<date>")
+    stored = snapshots.where(F.col(SNAPSHOT).isin(list(days))).select(*model.keys, SNAPSHOT, model.dates)
+    due = (
+        late.withColumn(SNAPSHOT, F.explode(F.lit(list(days)).cast("array<date>")))
+        .withColumn(model.dates, F.filter(model.dates, lambda active: active <= F.col(SNAPSHOT)))
+        .where(F.size(model.dates) > 0)
+    )
+    former, added = (F.coalesce(F.col(side)[model.dates], no_dates) for side in (PREVIOUS, CURRENT))
+    dates = F.sort_array(F.array_union(former, added))
+    both = align(stored, due, [*model.keys, SNAPSHOT])
+    return both.select(*model.keys, SNAPSHOT, dates.alias(model.dates), former.alias(FORMER_DATES))
+
+
 def datelist_to_bits(snapshots: DataFrame, model: DateList, include_as_of: bool = False) -> DataFrame:
     """Replace each list by the bitmap ``datelist_int`` of the month before its snapshot day."""
     bits = dates_to_bits(model.dates, SNAPSHOT, include_as_of)

@@ -37,6 +37,12 @@ class Cadence:
         lost = F.when(gap == self.churn_on, "Churned").otherwise("Stale")
         return F.when(gap < self.churn_on, "Retained").otherwise(lost)
 
+    def state(self, dates: str) -> Column:
+        """The state on the snapshot day of a user with these active dates."""
+        last, before_last = (F.try_element_at(dates, F.lit(place)) for place in (-1, -2))
+        active = F.when(last == F.col(SNAPSHOT), self.active_state(F.datediff(last, before_last)))
+        return active.otherwise(self.idle_state(F.datediff(SNAPSHOT, last)))
+
 
 DAILY = Cadence("daily", return_within=1, churn_on=1)
 WEEKLY = Cadence("weekly", return_within=7, churn_on=8)
@@ -44,13 +50,8 @@ WEEKLY = Cadence("weekly", return_within=7, churn_on=8)
 
 def growth_states(datelists: DataFrame, cadences: Sequence[Cadence] = (DAILY, WEEKLY)) -> DataFrame:
     """Add each user's first and last active date and, per cadence, their state on the snapshot day."""
-    first, last, before_last = (F.try_element_at(DATES, F.lit(place)) for place in (1, -1, -2))
-    states = [
-        F.when(last == F.col(SNAPSHOT), cadence.active_state(F.datediff(last, before_last)))
-        .otherwise(cadence.idle_state(F.datediff(SNAPSHOT, last)))
-        .alias(f"{cadence.name}_active_state")
-        for cadence in cadences
-    ]
+    first, last = (F.try_element_at(DATES, F.lit(place)) for place in (1, -1))
+    states = [cadence.state(DATES).alias(f"{cadence.name}_active_state") for cadence in cadences]
     return datelists.select(
         *datelists.drop(DATES, SNAPSHOT).columns,
         first.alias("first_active_date"),

@@ -1,13 +1,19 @@
 """Growth accounting, retention, engagement and the chance that a user returns."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varve.functions.arrays import comma_list
-from varve.functions.times import ONE_DAY
-from varve.jobs.activity import USERS, backfill_growth_states, load_growth_states, rebuild_growth_report
+from varve.functions.times import ONE_DAY, between_days
+from varve.jobs.activity import (
+    USERS,
+    backfill_growth_states,
+    load_growth_states,
+    rebuild_growth_report,
+    repair_growth_states,
+)
 from varve.jobs.returns import train_return_model
 from varve.operators.datelists import DATES, SNAPSHOT, datelist_backfill
 from varve.operators.growth import active_users, cohort_activity, retention_by_age
@@ -17,6 +23,10 @@ from varve.scratch import scratch_database, scratch_path
 from varve.sources.raw import read_raw
 from varve.sources.tables import SnapshotTable
 
+# The host whose hits were held up, and the first and last day of the outage.
+LATE_HOST = "www.quillfen.example"
+OUTAGE = date(2023, 3, 25), date(2023, 3, 27)
+
 
 def _datelists(spark: SparkSession, data_dir: str) -> DataFrame:
     return datelist_backfill(read_raw(spark, data_dir, "web_events"), USERS, LAST_DAY)
@@ -56,6 +66,27 @@ GROWTH_STATES_BACKFILL_SQL = f"""
 """
 
 
+def late_hits_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored growth states that had to be restated when one host's hits of three days came late."""
+    table, hits = f"{scratch_database(spark)}.users_growth_accounting", read_raw(spark, data_dir, "web_events")
+    is_late = ((F.col("host") == LATE_HOST) & between_days("event_time", *OUTAGE)).eqNullSafe(True)
+    backfill_growth_states(hits.where(~is_late), table, OUTAGE[0] - ONE_DAY, LAST_DAY)
+    return repair_growth_states(hits.where(is_late), table).withColumn("user_id", F.col("user_id").cast("bigint"))
+
+
+LATE_HITS_REPAIR_SQL = f"""
+    WITH complete AS (WITH {USER_DAYS} FROM user_days),
+    on_time AS (
+        WITH web_events AS (
+            FROM main.web_events
+            WHERE (host = '{LATE_HOST}' AND event_time::DATE BETWEEN '2023-03-25' AND '2023-03-27') IS NOT TRUE),
+        {USER_DAYS} FROM user_days)
+    SELECT user_id, snapshot_date, coalesce(o.num_days, 0)::INT AS old_active_days,
+        c.num_days::INT AS new_active_days, o.daily AS old_state, c.daily AS new_state
+    FROM complete c LEFT JOIN on_time o USING (user_id, snapshot_date) WHERE old_active_days != new_active_days
+"""
+
+
 def growth_state_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many users were in each daily and weekly growth state on each day of the whole history."""
     table = f"{scratch_database(spark)}.growth_state_report"
