@@ -1,7 +1,7 @@
 import json
 import random
 from dataclasses import dataclass, field
-from datetime import timedelta
+from datetime import datetime, timedelta
 from itertools import count
 from uuid import uuid4
 
@@ -10,18 +10,21 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.support import NOON, at, day, frame, hit, payload, physical_plan, raw, rows
+from tests.support import NOON, at, data_files, day, frame, hit, payload, physical_plan, raw, rows
 from varve.jobs.streams import (
     count_windows,
     forward_hits,
     land_messages,
+    locate_hits,
     process_hits,
+    publish_ranges,
     republish_hits,
     track_host_activity,
     track_sessions,
 )
 from varve.operators.event_time import late_arrivals, sessionize, window_counts
 from varve.sources.raw import SCHEMAS, read_raw
+from varve.streaming.archive import archive_source, replay_messages
 from varve.streaming.connectors import Folder, KafkaTopic, Table, output_to_records, records_to_messages
 from varve.streaming.database import Database
 from varve.streaming.messages import decode_messages, valid_hits
@@ -142,10 +145,10 @@ def test_a_window_waits_for_stragglers_is_written_once_and_then_forgotten(spark,
     assert rows(spark.table(counts.name)) == []
     deliver(299.999, 315)
     assert rows(spark.table(counts.name)) == [(NOON, "a.example", 2)]
-    report = deliver(1, 900)
+    report = deliver(*[1] * 1_000, 900)
     assert rows(spark.table(counts.name)) == [(NOON, "a.example", 2), (at(300), "a.example", 3)]
-    assert (report.dropped_late, report.open_state) == (1, 1)
-    assert rows(spark.table(runs), "rows_read", "dropped_late") == [(2, 0), (2, 1), (3, 0)]
+    assert (report.dropped_late, report.open_state) == (1_000, 1)
+    assert rows(spark.table(runs), "rows_read", "dropped_late") == [(2, 0), (3, 0), (1_001, 1_000)]
 
 
 def test_a_failing_sink_stops_its_sibling_and_the_job(spark, database, topic, checkpoint):
@@ -191,6 +194,42 @@ def test_restarted_streams_of_a_whole_day_equal_the_batch(spark, database, topic
     assert rows(spark.table(counts.name)) == rows(window_counts(valid_hits(messages), ["host"]))
 
 
+def test_a_shuffled_archive_replayed_in_small_batches_equals_the_batch(spark, database, tmp_path):
+    extremes = ["0001-01-01T00:00:00.000Z", "1969-12-31T23:00:00.000Z", "9999-12-31T23:59:59.999Z"]
+    chance = random.Random(15)
+    archive = Topic(spark, Folder(f"{tmp_path}/web_traffic.parquet"))
+    for extreme in extremes:
+        archive.send(*[payload(chance.randrange(20_000)) for _ in range(60)], payload(0, event_time=extreme), "ping")
+    messages = read_raw(spark, str(tmp_path), "web_traffic")
+    third = sum(file.stat().st_size for file in data_files(messages)) // 3 + 1
+
+    sessions, counts, batches = Table(f"{database}.sessions"), Table(f"{database}.counts"), []
+    for due in replay_messages(spark, str(tmp_path), batch_bytes=third):
+        track_sessions(spark, due, sessions, f"{tmp_path}/sessions")
+        batches.append(count_windows(spark, due, counts, f"{tmp_path}/counts")["host"].rows_read)
+    assert len(batches) == 3 and max(batches) < 70
+    assert rows(spark.table(counts.name)) == rows(window_counts(valid_hits(messages), ["host"]))
+    assert rows(spark.table(counts.name))[-1] == (datetime(9999, 12, 31, 23, 55), "a.example", 1)
+    spans = "host", "session_start", F.unix_micros("session_end"), "num_events"
+    assert rows(spark.table(sessions.name), *spans) == rows(sessionize(valid_hits(messages), ["ip", "host"]), *spans)
+
+
+@pytest.mark.parametrize("job", [count_windows, track_sessions])
+def test_a_job_with_a_watermark_refuses_an_unordered_archive(spark, tiny_dir, checkpoint, job):
+    with pytest.raises(ValueError, match="replay_messages"):
+        job(spark, archive_source(tiny_dir, "web_traffic"), Table("unused"), checkpoint)
+
+
+def test_hits_are_located_once_by_the_edition_in_force(spark, database, topic, checkpoint, crash):
+    ranges, located = f"{database}.ranges", f"{database}.located"
+    for city in ("Old Town", "New Town"):
+        publish_ranges(raw(spark, "ip_ranges", [(1, 9, "XA", "North", city)]), ranges)
+        topic.send(payload(0, ip="0.0.0.5"), "ping")
+        locate_hits(spark, topic.source, ranges, located, checkpoint)
+        crash()
+    assert rows(spark.table(located), "message_id", "edition", "city") == [(1, 1, "Old Town"), (3, 2, "New Town")]
+
+
 def test_a_busy_address_is_merged_into_sessions_ahead_of_the_shuffle(spark, topic, checkpoint, capsys):
     class WatchedSink:
         def start(self, output, schedule):
@@ -284,6 +323,13 @@ def test_host_activity_counts_a_visitor_once_however_late_and_often_they_come(
     assert first == [(day(1), 2, 1), (day(90), 1, 1)]
     crash()
     assert deliver(hit(1, 1), hit(2, 1), hit(None, 2)) == [(day(1), 4, 2), (day(2), 1, 0), (day(90), 1, 1)]
+    crash()
+    settled = deliver(hit(2, 1), hit(3, 1))
+    assert settled[0] == (day(1), 6, 3) and len(data_files(spark.table(table))) == 3
+
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        track_host_activity(spark, source, table, str(tmp_path / "new-checkpoint"))
+    assert rows(spark.table(table), "event_date", "num_hits", "unique_visitors") == settled
 
 
 def test_kafka_records_become_messages_with_distinct_ids(spark):

@@ -6,7 +6,7 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from varve.functions.times import utc_micros
@@ -29,6 +29,16 @@ def interval_text(span: timedelta) -> str:
     return f"{micros(span)} microseconds"
 
 
+def shift_times(df: DataFrame, columns: Sequence[str], span: timedelta) -> DataFrame:
+    """Move instants by an exact duration, whatever the session's time zone."""
+    return df.withColumns({name: F.timestamp_micros(F.unix_micros(name) + micros(span)) for name in columns})
+
+
+def window_end_micros(size: timedelta) -> Column:
+    """The end of each hit's window, in microseconds since 1970."""
+    return F.unix_micros(TIME) - F.pmod(F.unix_micros(TIME), F.lit(micros(size))) + micros(size)
+
+
 def window_counts(hits: DataFrame, keys: Sequence[str], size: timedelta = WINDOW) -> DataFrame:
     """Count hits per ``window_start`` and key. Null is a key of its own.
 

@@ -1,14 +1,70 @@
 """Feeding archived rows to a streaming job, to reprocess history with the code that runs live."""
 
-from varve.sources.raw import SCHEMAS, raw_path
+from collections.abc import Iterator
+from dataclasses import dataclass
+from math import ceil
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from varve.operators.event_time import TIME
+from varve.scratch import scratch_path, stage
+from varve.sources.raw import SCHEMAS, raw_path, read_raw
 from varve.streaming.connectors import Folder
+from varve.streaming.messages import decode_messages, end_of_stream
+from varve.streaming.runner import Source
+
+# Keeps each micro-batch, and so its state and the work that a crash can cost, bounded at any size of archive.
+BATCH_BYTES = 256 * 1024**3
+
+
+class UnorderedArchive(Folder):
+    """Batches in no order of time. They suit any job without a watermark, and the others refuse them."""
+
+
+@dataclass(frozen=True)
+class Replay:
+    """The portions of an archive that are due so far, and the folder in which its end is announced."""
+
+    portions: Folder
+    ending: Folder
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return self.portions.read(spark).unionByName(self.ending.read(spark))
+
+
+def archive_source(data_dir: str, name: str, batch_bytes: int = BATCH_BYTES) -> UnorderedArchive:
+    """Stream a raw table from where it lies."""
+    limit = {"maxBytesPerTrigger": str(batch_bytes)}
+    return UnorderedArchive(_pattern(data_dir, name), schema=SCHEMAS[name], options=limit)
+
+
+def replay_messages(spark: SparkSession, data_dir: str, batch_bytes: int = BATCH_BYTES) -> Iterator[Source]:
+    """Yield the message archive in portions of event time, for a windowed job to run once on each.
+
+    Each portion is one batch and follows the one before in time, so no message is late. The last one ends
+    the stream, which closes every window and session.
+    """
+    listing = spark.read.format("binaryFile").load(_pattern(data_dir, "web_traffic"))
+    wanted = ceil((listing.agg(F.sum("length")).first()[0] or 0) / batch_bytes)
+    patterns = _cut_by_time(spark, data_dir, wanted) if wanted > 1 else [_pattern(data_dir, "web_traffic")]
+    ending = Folder(scratch_path(spark, "ending"))
+    for number, pattern in enumerate(patterns, start=1):
+        end_of_stream(spark).limit(int(number == len(patterns))).write.parquet(ending.path, mode="append")
+        yield Replay(Folder(pattern), ending)
+
 
-# Keeps each micro-batch, and so the work that a crash can cost, bounded however large the archive is.
-BOUNDED_BATCHES = {"maxBytesPerTrigger": str(256 * 1024**3)}
+def _cut_by_time(spark: SparkSession, data_dir: str, portions: int) -> list[str]:
+    """Copy the archive to a folder per portion. Returns patterns for the first, the first two and so on."""
+    messages, folder = read_raw(spark, data_dir, "web_traffic"), scratch_path(spark, "replay")
+    timed = stage(decode_messages(messages, members=()).withColumn(TIME, F.unix_micros(TIME)))
+    fractions = [number / portions for number in range(1, portions)]
+    cuts = F.lit(timed.agg(F.percentile_approx(TIME, fractions)).first()[0] or [0])
+    portion = F.size(F.filter(cuts, lambda cut: cut < F.col(TIME))).alias("portion")
+    timed.select(*messages.columns, portion).hint("rebalance", "portion").write.partitionBy("portion").parquet(folder)
+    return [f"{folder}/portion={{{','.join(map(str, range(due + 1)))}}}" for due in range(portions)]
 
 
-def archive_source(data_dir: str, name: str, bounded: bool = True) -> Folder:
-    """Stream a raw table from where it lies, in no particular order; unless ``bounded``, in one batch."""
-    # A stream must be given a folder or a pattern, and as a pattern the path may also be a single file.
-    pattern = raw_path(data_dir, f"{{{name}}}")
-    return Folder(pattern, schema=SCHEMAS[name], options=BOUNDED_BATCHES if bounded else {})
+def _pattern(data_dir: str, name: str) -> str:
+    """A stream must be given a folder or a pattern, and as a pattern the path may also be a single file."""
+    return raw_path(data_dir, f"{{{name}}}")

@@ -5,7 +5,7 @@ A message has a ``message_id`` and a ``received_at`` from the broker, and a JSON
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varve.functions.nulls import not_null
@@ -16,6 +16,10 @@ from varve.operators.event_time import TIME
 # The declared members of a payload besides its event_time. All are text.
 MEMBERS = ("url", "referrer", "user_agent", "host", "ip", "headers")
 
+# The end of a finite stream is announced by a message without an id. Its time, in the year 20983, lies
+# beyond any that a payload can state.
+END_SECONDS = 600_000_000_000
+
 
 def decode_messages(messages: DataFrame, members: Sequence[str] = MEMBERS) -> DataFrame:
     """Add every message's ``status``, the wanted ``members`` and its ``event_timestamp``.
@@ -36,6 +40,18 @@ def valid_hits(messages: DataFrame, members: Sequence[str] = MEMBERS) -> DataFra
     return decode_messages(messages, members).where(not_null(TIME)).drop("payload", "status")
 
 
+def end_of_stream(spark: SparkSession) -> DataFrame:
+    """The message to deliver after all others, so that their windows and sessions close. Its own never do."""
+    columns = "bigint(NULL) AS message_id", "CAST(NULL AS timestamp_ntz) AS received_at", "string(NULL) AS payload"
+    return spark.range(0, 1, numPartitions=1).selectExpr(*columns)
+
+
+def clocked_hits(messages: DataFrame, members: Sequence[str]) -> DataFrame:
+    """The members and times of the valid messages, and of the end of the stream if it has come."""
+    time = F.when(F.isnull("message_id"), F.timestamp_seconds(F.lit(END_SECONDS))).otherwise(F.col(TIME))
+    return decode_messages(messages, members).select(*members, time.alias(TIME)).where(not_null(TIME))
+
+
 def invalid_messages(messages: DataFrame) -> DataFrame:
     """The messages that ``valid_hits`` leaves out, unchanged and with their ``status``."""
     return decode_messages(messages, members=()).where(F.isnull(TIME)).drop(TIME)

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from datetime import timedelta
 from typing import Protocol
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
-from varve.operators.event_time import interval_text
+from varve.operators.event_time import interval_text, window_end_micros
 from varve.operators.sets import union_labelled
 from varve.session import session_settings
 from varve.sources.tables import append_table
@@ -21,6 +24,10 @@ logger = logging.getLogger(__name__)
 
 POLL_SECONDS = 3
 
+# The metric with a batch's rows per window. It is exact for this many windows: nine years of five minutes.
+WINDOW_TALLY = "rows_per_window"
+TALLIED_WINDOWS = 1_000_000
+
 STATE_SETTINGS = {
     # Open windows and sessions go to disk instead of the heap, and a batch uploads only their changes.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -29,6 +36,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A busy address then sends partial sessions through the shuffle instead of each of its hits.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    # Rows are then late by the very watermark that their batch reports, not by the one before.
+    "spark.sql.streaming.statefulOperator.allowMultiple": "false",
 }
 
 
@@ -80,9 +89,9 @@ class Schedule:
 class Report:
     """What one output did in one run.
 
-    Spark sums a batch's rows per task, window and key before it drops the late ones, so ``dropped_late``
-    counts those partial groups; each stands for one row or more. ``open_state`` is the number of windows
-    or sessions still open at the end, and unknown if the run found nothing to do.
+    ``dropped_late`` counts rows where the stream has ``tally_windows``. For sessions it counts the partial
+    sessions that Spark had formed of them. ``open_state`` is the number of windows or sessions still open
+    at the end, and unknown if the run found nothing to do.
     """
 
     rows_read: int = 0
@@ -98,9 +107,24 @@ class Report:
             self.last_batch = progress.batchId
             self.rows_read += progress.numInputRows
             self.open_state = sum(state.numRowsTotal for state in progress.stateOperators)
-            if dropped := sum(state.numRowsDroppedByWatermark for state in progress.stateOperators):
+            if dropped := _dropped_late(progress):
                 self.dropped_late += dropped
-                logger.warning("%s: batch %d dropped %d late groups of rows", name, progress.batchId, dropped)
+                logger.warning("%s: batch %d dropped %d late rows", name, progress.batchId, dropped)
+
+
+def tally_windows(hits: DataFrame, size: timedelta) -> DataFrame:
+    """Have each batch count its rows per window in passing. Spark itself counts late rows only once summed."""
+    tally = F.call_function("approx_top_k", window_end_micros(size), F.lit(TALLIED_WINDOWS), F.lit(TALLIED_WINDOWS))
+    return hits.observe(WINDOW_TALLY, F.to_json(tally).alias("windows"))
+
+
+def _dropped_late(progress: StreamingQueryProgress) -> int:
+    groups = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
+    if not groups or WINDOW_TALLY not in progress.observedMetrics:
+        return groups
+    watermark = np.datetime64(progress.eventTime["watermark"].strip("+Z"), "us").astype(np.int64)
+    windows = json.loads(progress.observedMetrics[WINDOW_TALLY]["windows"])
+    return sum(window["count"] for window in windows if window["item"] <= watermark)
 
 
 def run_outputs(spark: SparkSession, outputs: Mapping[str, Output], schedule: Schedule) -> dict[str, Report]:
