@@ -15,7 +15,7 @@ from typing import Any, get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
-from varve.jobs import activity, dimensions, graph, hits, matches, monthly, returns, streams
+from varve.jobs import activity, deliveries, dimensions, graph, hits, matches, monthly, returns, streams
 from varve.plans import all_plans
 from varve.session import build_session
 from varve.sources.csv import profile_csv
@@ -25,6 +25,8 @@ from varve.streaming.runner import Sink, Source
 
 JOBS = (
     profile_csv,
+    deliveries.load_deliveries,
+    deliveries.load_inferred_csv,
     dimensions.backfill_players,
     dimensions.load_players,
     dimensions.rebuild_player_classes,
@@ -41,6 +43,7 @@ JOBS = (
     activity.load_user_bitmaps,
     activity.load_growth_states,
     activity.backfill_growth_states,
+    activity.repair_growth_states,
     activity.rebuild_growth_report,
     activity.catch_up_user_tables,
     monthly.load_user_hit_arrays,
@@ -63,6 +66,9 @@ JOBS = (
     matches.load_bucketed_matches,
     matches.results_of_day,
     matches.analyse_matches,
+    matches.rebuild_match_dashboard,
+    matches.backfill_match_days,
+    matches.load_match_day,
     matches.store_results_by_day,
     matches.compare_result_layouts,
     returns.train_return_model,
@@ -70,6 +76,8 @@ JOBS = (
     streams.land_messages,
     streams.forward_hits,
     streams.process_hits,
+    streams.publish_ranges,
+    streams.locate_hits,
     streams.republish_hits,
     streams.count_windows,
     streams.track_sessions,
@@ -116,6 +124,7 @@ OPTION_TYPES: dict[type, dict[str, Any]] = {
 OPTION_HELP = {
     "target": "the table to write",
     "rebuild": "compute from all of history instead of the stored state, to start or repair the table",
+    "allow_gaps": "load a day although earlier ones are missing; those read as days without traffic",
     "buckets": "the number of hash buckets of a new table",
     "checkpoint": "the durable folder for the stream's progress and state",
     "every": "keep running at this interval instead of ending once caught up",
