@@ -6,6 +6,7 @@ import pytest
 
 from tests.llm.support import DOCS, column, documents, with_clashes, words
 from tests.support import frame, rows
+from varve.llm.__main__ import main
 from varve.llm.license_notices import NOTICES
 from varve.llm.licenses import LengthGroup, LicenseIndex, Template, find_licenses
 from varve.llm.queries import license_findings, read_table
@@ -17,7 +18,8 @@ def names(index, texts) -> list[list[str]]:
 
 def test_every_template_is_told_from_its_relatives_wherever_it_stands():
     chance = random.Random(11)
-    texts = [" ".join([*words(chance, lead), text.upper(), *words(chance, 9)]) for lead, (_, text) in enumerate(NOTICES)]
+    shouted = [text.upper() for _, text in NOTICES]
+    texts = [" ".join([*words(chance, lead), text, *words(chance, 9)]) for lead, text in enumerate(shouted)]
     assert names(LicenseIndex(), texts) == [[name] for name, _ in NOTICES]
 
 
@@ -55,6 +57,12 @@ def test_odd_rows_are_scanned_to_their_ends(spark):
     assert rows(find_licenses(documents(spark, []))) == []
 
 
+def test_the_command_line_writes_the_report(spark, tmp_path):
+    documents(spark, ["See the BSD 3-Clause License."]).write.parquet(f"{tmp_path}/documents.parquet")
+    main(["license_findings", "--data-dir", str(tmp_path), "--output", f"{tmp_path}/report"])
+    assert rows(spark.read.parquet(f"{tmp_path}/report")) == [(0, 1, "BSD-3-Clause", 1.0, "BSD-3-Clause:8:28")]
+
+
 def test_a_template_without_a_shingle_is_refused():
     with pytest.raises(ValueError):
         LicenseIndex([("MIT", "MIT License")])

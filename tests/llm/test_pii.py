@@ -29,7 +29,12 @@ def plain_matches(text):
         "card": (r"[0-9]([ -]?[0-9])+", lambda found: 12 <= len(digits(found)) <= 19 and passes_luhn(digits(found))),
         "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda found: 9 <= len(digits(found)) <= 15),
     }
-    return [(kind, *m.span()) for kind, (rule, passes) in rules.items() for m in re.finditer(rule, text) if passes(m[0])]
+    return [
+        (kind, *match.span())
+        for kind, (pattern, passes) in rules.items()
+        for match in re.finditer(pattern, text)
+        if passes(match[0])
+    ]
 
 
 @pytest.fixture(scope="module")

@@ -38,7 +38,8 @@ def test_the_sequences_hold_each_clean_text_once_with_secrets_masked(spark, tmp_
 
 def test_masking_keeps_all_columns_and_corrects_the_length(spark):
     # The token is made up.
-    docs = with_clashes(frame(spark, DOCUMENTS, [(1, "token=abc123", "en", "a", 12), (2, None, None, None, 5), (3, "x")]))
+    records = [(1, "token=abc123", "en", "a", 12), (2, None, None, None, 5), (3, "x")]
+    docs = with_clashes(frame(spark, DOCUMENTS, records))
     masked = corpus_pipeline.mask_secrets(spark, docs, "")
     assert masked.dtypes == docs.dtypes
     assert rows(masked, "text", "n_chars") == in_order([("token=[SECRET]", 14), (None, 5), ("x", None)])

@@ -128,6 +128,20 @@ def personal_data_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     return _span_report(found, pii.PATTERNS)
 
 
+QUERIES = (
+    nearest_embeddings,
+    toxicity_scores,
+    best_inner_products,
+    near_duplicate_components,
+    bpe_round_trip,
+    packed_sequences,
+    document_shards,
+    secret_findings,
+    license_findings,
+    personal_data_findings,
+)
+
+
 def _span_report(found: DataFrame, kinds: Iterable[str]) -> DataFrame:
     """Counts and a digest of what the fixed patterns matched, beside all spans."""
     matched = F.filter("spans", lambda span: span.by_pattern)

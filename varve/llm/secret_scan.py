@@ -60,7 +60,9 @@ def find_secrets(docs: DataFrame, text: str = "text", output: str = "spans", min
     return docs.withColumn(output, map_texts(docs.sparkSession, text, find, SPANS))
 
 
-def redact_secrets(docs: DataFrame, text: str = "text", mask: str = "[SECRET]", min_score: float = MIN_SCORE) -> DataFrame:
+def redact_secrets(
+    docs: DataFrame, text: str = "text", mask: str = "[SECRET]", min_score: float = MIN_SCORE
+) -> DataFrame:
     """Replace every credential by ``mask``, leaving its name. Null texts and all other columns stay."""
 
     def mask_text(text: str) -> str:
