@@ -70,6 +70,12 @@ def test_odd_rows_are_redacted_and_keep_their_names(spark):
     assert rows(find_secrets(documents(spark, []))) == []
 
 
+def test_texts_in_later_portions_of_a_batch_are_read_whole(spark):
+    texts = [f"pwd='x9!Tq{number}' " + "é " * length for number, length in enumerate([10, 1_200_000, 5])]
+    masked = column(redact_secrets(documents(spark, texts).coalesce(1)), "text")
+    assert masked == [text[:5] + "[SECRET]" + text[11:] for text in texts]
+
+
 def test_the_report_counts_and_digests_only_pattern_matches(spark, tmp_path):
     documents(spark, [None, f'😀 token={"f" * 24} pwd="x9!Tq2"']).write.parquet(f"{tmp_path}/documents.parquet")
     matched = "assign:2:32,hex:8:32"

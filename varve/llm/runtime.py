@@ -57,12 +57,15 @@ def readable(text: str) -> Column:
 
 
 def portions(texts: pa.StringArray, size: int) -> Iterator[pa.StringArray]:
-    """Cut an array into runs of whole texts of roughly ``size`` bytes."""
+    """Cut an array into runs of whole texts of roughly ``size`` bytes.
+
+    Each is a copy, because some of Arrow's string kernels misread an array that starts inside its buffer.
+    """
     if len(texts):
         ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
         marks = np.linspace(0, ends[-1], round(ends[-1] / size) + 1)[1:-1]
         for start, stop in pairwise(np.unique([0, *np.searchsorted(ends, marks), len(texts)])):
-            yield texts[start:stop]
+            yield pa.concat_arrays([texts[start:stop]])
 
 
 def offsets_of(lengths) -> np.ndarray:

@@ -55,7 +55,8 @@ def find_secrets(docs: DataFrame, text: str = "text", output: str = "spans", min
     """
 
     def find(texts: pa.StringArray) -> pa.ListArray:
-        return pa.array([scan_text(text, min_score) if text else [] for text in _suspects(texts)], ARROW_SPANS)
+        spans = [scan_text(text, min_score) if is_suspect else [] for text, is_suspect in _screened(texts)]
+        return pa.array(spans, ARROW_SPANS)
 
     return docs.withColumn(output, map_texts(docs.sparkSession, text, find, SPANS))
 
@@ -70,7 +71,7 @@ def redact_secrets(
         return redact(text, matched + [(start, end) for start, end, _ in score_literals(text, min_score)], mask)
 
     def mask_all(texts: pa.StringArray) -> pa.StringArray:
-        return pc.coalesce(pa.array([text and mask_text(text) for text in _suspects(texts)], pa.string()), texts)
+        return pa.array([mask_text(text) if is_suspect else text for text, is_suspect in _screened(texts)], pa.string())
 
     masked = map_texts(docs.sparkSession, text, mask_all, "string")
     return docs.withColumn(text, F.when(F.col(text).isNotNull(), masked))
@@ -125,6 +126,6 @@ def _matches(text: str) -> Iterator[tuple[str, re.Match]]:
         yield from ((kind, match) for match in pattern.finditer(text) if len(match[1]) >= least)
 
 
-def _suspects(texts: pa.StringArray) -> list[str | None]:
-    """The texts in which something could be found, and ``None`` for the others."""
-    return pc.if_else(pc.match_substring_regex(texts, TRACES), texts, None).to_pylist()
+def _screened(texts: pa.StringArray) -> Iterator[tuple[str, bool]]:
+    """Each text, and whether anything could be found in it."""
+    return zip(texts.to_pylist(), pc.match_substring_regex(texts, TRACES).to_pylist())
