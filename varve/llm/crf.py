@@ -5,8 +5,9 @@ background, which is taken to precede every sequence. See Lafferty, McCallum and
 """
 
 from collections import deque
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ class Chains:
     """Orders the tokens of consecutive sequences by position, so that one step advances all sequences.
 
     Longer sequences come first. The tokens at a position are then one slice, and their predecessors are the
-    start of the slice before. ``steps`` lists those pairs, and ``slots`` says where each token went.
+    start of the slice before. ``slots`` says where each token went.
     """
 
     def __init__(self, lengths: np.ndarray):
@@ -39,10 +40,14 @@ class Chains:
         self.tokens = np.empty_like(self.slots)
         self.tokens[self.slots] = np.arange(len(self.slots))
         self.heads = slice(0, len(lengths))
-        self.steps = [
-            (slice(before, before + count), slice(here, here + count))
-            for before, here, count in zip(offsets.tolist(), offsets[1:].tolist(), longer[1:].tolist())
-        ]
+        self._offsets = offsets.tolist()
+
+    def steps(self, backwards: bool = False) -> Iterator[tuple[slice, slice]]:
+        """For each position after the first, the slots of its tokens' predecessors and their own."""
+        positions = range(1, len(self._offsets) - 1)
+        for position in reversed(positions) if backwards else positions:
+            before, start, stop = self._offsets[position - 1 : position + 2]
+            yield slice(before, before + stop - start), slice(start, stop)
 
 
 @dataclass(frozen=True)
@@ -67,10 +72,10 @@ class Crf:
         chains = Chains(lengths)
         best = self.emissions(self.look_up(features), chains)
         best[:, chains.heads] += self.transitions[0][:, None]
-        for before, here in chains.steps:
+        for before, here in chains.steps():
             best[:, here] += (best[:, None, before] + self.transitions[:, :, None]).max(axis=0)
         labels = best.argmax(axis=0)
-        for before, here in reversed(chains.steps):
+        for before, here in chains.steps(backwards=True):
             labels[before] = (best[:, before] + self.transitions[:, labels[here]]).argmax(axis=0)
         return labels[chains.slots]
 
@@ -91,14 +96,14 @@ class Crf:
         peaks = emissions.max(axis=0)
         odds, moves = np.exp(emissions - peaks, dtype=float), np.exp(self.transitions, dtype=float)
         forward, scales = odds.copy(), np.empty(odds.shape[1])
-        for before, here in [(None, chains.heads), *chains.steps]:
+        for before, here in chain([(None, chains.heads)], chains.steps()):
             forward[:, here] *= moves[0][:, None] if before is None else moves.T @ forward[:, before]
             scales[here] = forward[:, here].sum(axis=0)
             forward[:, here] /= scales[here]
 
         odds /= scales
         backward, pairs = np.ones_like(odds), np.zeros_like(moves)
-        for before, here in reversed(chains.steps):
+        for before, here in chains.steps(backwards=True):
             ahead = odds[:, here] * backward[:, here]
             backward[:, before] = moves @ ahead
             pairs += forward[:, before] @ ahead.T
