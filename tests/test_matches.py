@@ -1,6 +1,5 @@
 from datetime import date, datetime
 
-import pyarrow.parquet as pq
 import pytest
 
 from tests.support import AS_IF_LARGE, data_files, physical_plan, raw, rows, write_raw
@@ -59,7 +58,8 @@ def test_the_analysis_joins_three_grains_without_a_shuffle(spark, database, plan
     assert plans[3].count("SortMergeJoin") == 2 and "Exchange" not in plans[3]
 
 
-def test_a_wide_shuffle_outgrows_the_buckets_and_splits_a_hot_match(spark, database, as_if_large):
+@pytest.mark.parametrize("width", [8, 24])
+def test_the_analysis_is_as_wide_as_a_shuffle_and_splits_a_hot_match(spark, database, as_if_large, width):
     results = spark.range(0, 6_000, numPartitions=20).selectExpr(
         "string(if(id % 3 = 0, 0, id % 500)) AS match_id",
         "string(id) AS player_gamertag",
@@ -68,13 +68,14 @@ def test_a_wide_shuffle_outgrows_the_buckets_and_splits_a_hot_match(spark, datab
     )
     matches = raw(spark, "arena_matches", [(str(number),) for number in range(500)])
     medals = raw(spark, "match_medals", [("0", "0", 1)])
-    wide = {"spark.sql.shuffle.partitions": "24", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    wide = {"spark.sql.shuffle.partitions": str(width), "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     with session_settings(spark, wide):
         jobs.analyse_matches(matches, results, medals, database, f"{database}.analysis")
-    written = [pq.read_metadata(file).num_rows for file in data_files(spark.table(f"{database}.analysis"))]
-    assert sum(written) == 6_000 and len(written) > 16 and max(written) < 1_000
+    analysis = spark.table(f"{database}.analysis")
+    hot_rows = [count for _, count in rows(analysis.where("match_id = '0'").groupBy("_metadata.file_path").count())]
+    assert analysis.count() == 6_000 and len(data_files(analysis)) == width and max(hot_rows) < sum(hot_rows) / 2
     stored = data_files(spark.table(f"{database}.match_details_bucketed"))
-    assert len({file.name.split("_")[-1][:5] for file in stored}) == 16 and len(stored) <= 16 + 4 * 24
+    assert len({file.name.split("_")[-1][:5] for file in stored}) == 16 and len(stored) <= 16 + 4 * width
 
 
 def test_days_load_in_any_order_and_leave_the_files_of_others_alone(spark, database):

@@ -16,7 +16,7 @@ from varve.functions.nulls import not_null
 from varve.operators.joins import join_dimension
 from varve.operators.ranking import mark_leaders
 from varve.operators.sets import union_all, union_labelled
-from varve.operators.skew import gather_by
+from varve.operators.skew import gather_by, hot_keys
 from varve.scratch import stage
 from varve.session import run_together, session_settings, shuffle_width
 from varve.sources.csv import read_csv
@@ -96,7 +96,7 @@ def results_of_day(spark: SparkSession, database: str, day: date) -> DataFrame:
     """Join the bucketed results to the matches completed on one day, opening no other day's matches."""
     matches = read_partition(spark, f"{database}.matches_bucketed", {DAY: day})
     results = spark.table(f"{database}.match_details_bucketed")
-    with _buckets_where_wide_enough(spark, f"{database}.match_details_bucketed"):
+    with _joining(spark, by_buckets=_has_enough_buckets(spark, f"{database}.match_details_bucketed")):
         described = matches.select("match_id", "is_team_game", "playlist_id", "completion_date")
         return stage(join_dimension(results.select(*RESULT_COLUMNS), described, ["match_id"]))
 
@@ -126,7 +126,8 @@ def analyse_matches(
         F.sum(featured).alias("killing_sprees"),
     )
     tallies = medals_per_result.drop(*RESULT_KEY).columns
-    with _buckets_where_wide_enough(spark, f"{database}.match_details_bucketed"):
+    is_wide = _has_enough_buckets(spark, f"{database}.match_details_bucketed")
+    with _joining(spark, by_buckets=is_wide and hot_keys(union_all([results, medals]), ["match_id"]) is None):
         decorated = results.join(medals_per_result, RESULT_KEY, "left").fillna(0, subset=tallies)
         analysis = join_dimension(decorated, matches, ["match_id"], skewed_like=results).select(
             *RESULT_KEY, "playlist_id", "mapid", "map_name", "player_total_kills", "player_total_deaths", *tallies
@@ -282,11 +283,14 @@ def _by_bucket(rows: DataFrame, buckets: int) -> DataFrame:
     return gather_by(numbered, [*_layout(rows, buckets).partition_by, "_bucket"]).drop("_bucket")
 
 
-def _buckets_where_wide_enough(spark: SparkSession, table: str) -> AbstractContextManager:
-    """A join by buckets has one task for each, so they are ignored if a shuffle would have more tasks."""
-    buckets = int(describe(spark, table)["Num Buckets"])
+def _has_enough_buckets(spark: SparkSession, table: str) -> bool:
+    """A join by buckets has one task for each, which only serves if a shuffle would not have more."""
+    return int(describe(spark, table)["Num Buckets"]) >= shuffle_width(spark)
+
+
+def _joining(spark: SparkSession, by_buckets: bool) -> AbstractContextManager:
     settings = {
-        "spark.sql.sources.bucketing.enabled": str(buckets >= shuffle_width(spark)),
+        "spark.sql.sources.bucketing.enabled": str(by_buckets),
         # By default Spark would shuffle a join on match and player although both sides are bucketed by match.
         "spark.sql.requireAllClusterKeysForCoPartition": "false",
     }
