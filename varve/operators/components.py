@@ -25,6 +25,7 @@ def label_components(links: DataFrame, most_links: int | None = None) -> DataFra
     """Give each ``vertex`` of a two-column table of links a ``label`` that only its component has.
 
     The label is one of the component's vertices. A vertex that is linked only to itself is left out.
+    ``most_links`` bounds the rows of ``links``, if the caller knows, so that a small graph takes few tasks.
     """
     links = _tidy(links.toDF(*ENDS), most_links)
     return _contract(links, links.count())
@@ -39,7 +40,7 @@ def group_components(memberships: DataFrame, member: str, group: Sequence[str])
     """
     memberships = materialize(memberships.select(F.col(member).alias("vertex"), *group))
     grouped = memberships.where(not_null(*group))
-    anchors = grouped.groupBy(*group).agg(F.min("vertex").alias("neighbour"))
+    anchors = materialize(grouped.groupBy(*group).agg(F.min("vertex").alias("neighbour")))
     links = join_dimension(grouped, anchors, group).select(*ENDS)
 
     everyone = memberships.select("vertex", F.col("vertex").alias("label")).distinct()
@@ -47,7 +48,7 @@ def group_components(memberships: DataFrame, member: str, group: Sequence[str])
     components = labels.groupBy("label").agg(
         F.min("vertex").alias("component_id"), F.count("*").alias("component_size")
     )
-    return join_dimension(labels, components, ["label"]).select(
+    return join_dimension(labels, materialize(components), ["label"]).select(
         F.col("vertex").alias(member), "component_id", "component_size"
     )
 

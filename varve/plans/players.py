@@ -189,7 +189,7 @@ def points_by_prior_class(spark: SparkSession, data_dir: str) -> DataFrame:
     sees a player once a season however many games they played.
     """
     games = read_raw(spark, data_dir, "games").groupBy("game_id").agg(F.max("season").alias("season"))
-    games = games.where(F.col("season").between(FIRST_SEASON, LAST_SEASON))
+    games = materialize(games.where(F.col("season").between(FIRST_SEASON, LAST_SEASON)))
     scored = read_raw(spark, data_dir, "game_details").where(not_null("game_id", "player_name", "pts"))
     appearances = scored.groupBy("game_id", "player_name").agg(F.max("pts").alias("pts"))
     yearly = (

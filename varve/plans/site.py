@@ -20,7 +20,7 @@ from varve.operators.rollups import member_lists
 from varve.operators.sketches import period_estimates
 from varve.operators.trends import fill_calendar, period_shares, rolling_sums
 from varve.plans.activity import LAST_DAY
-from varve.scratch import scratch_database
+from varve.scratch import materialize, scratch_database
 from varve.sources.raw import read_raw
 from varve.sources.sql import table_sql
 
@@ -117,7 +117,7 @@ def traffic_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     listings = read_raw(spark, data_dir, "devices").groupBy("device_id").agg(F.count("*").alias("weight"))
     hits = read_raw(spark, data_dir, "web_events").select(*SERIES, "device_id", "event_time")
-    daily = _daily_traffic(join_dimension(hits.where(not_null("referrer")), listings, ["device_id"]))
+    daily = _daily_traffic(join_dimension(hits.where(not_null("referrer")), materialize(listings), ["device_id"]))
     shares = period_shares(daily, SERIES, "event_date", "num_hits")
     busy = shares.where(F.col("series_total") > MIN_SERIES_HITS)
     frames = {"weekly_rolling_count": (-6, 0), "previous_weekly_rolling_count": (-13, -6)}
