@@ -39,7 +39,7 @@ def test_training_learns_what_only_the_transitions_can_say():
 
 @pytest.mark.parametrize("fine, pattern", [(False, r"[^\W_]+"), (True, r"[^\W\d_]+|\d+|\S")])
 def test_tokens_keep_their_offsets_across_slabs(fine, pattern):
-    texts = ["", "Ünï 😀b2b, x_y\n\n7..", "word 42 " * 150_000 + "end", " ", "ÜNÏ"]
+    texts = ["", "Ünï 😀b2b, x_y\n\n7..", "word 42 " * (tokens.SLAB_CHARACTERS // 7) + "end", " ", "ÜNÏ"]
     slabs = list(tokens.tokenize(texts, fine))
     found = [token for slab in slabs for token in zip(slab.row, slab.start, slab.end)]
     assert found == [(row, *match.span()) for row, text in enumerate(texts) for match in re.finditer(pattern, text)]

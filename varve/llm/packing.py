@@ -23,7 +23,7 @@ from tokenizers import Tokenizer
 
 from varve.llm.differencing import pack_lengths
 from varve.llm.pieces import PieceEncoder, worker_cache
-from varve.llm.runtime import PORTION_BYTES, portions, prepare_workers, readable
+from varve.llm.runtime import portions, prepare_workers, readable, task_memory
 
 PIECE_COLUMNS = "start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
 TOKEN_ID = np.dtype("<u4")
@@ -74,18 +74,18 @@ def _pack_lanes(
     definition: Broadcast, packing: Packing, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     documents = _tokenize(batches, definition, packing.end_id)
-    for lane, members in groupby(documents, lambda document: document.lane):
-        sequence_ids = count(lane << 32)
-        for load in _loads(members, 2 * packing.lane_bytes):
-            columns = zip(*_piece_rows(load, packing, sequence_ids))
-            yield pa.record_batch(list(map(list, columns)), schema)
+    with task_memory():
+        for lane, members in groupby(documents, lambda document: document.lane):
+            sequence_ids = count(lane << 32)
+            for load in _loads(members, 2 * packing.lane_bytes):
+                yield pa.record_batch(list(map(list, zip(*_piece_rows(load, packing, sequence_ids)))), schema)
 
 
 def _tokenize(batches: Iterator[pa.RecordBatch], definition: Broadcast, end_id: int) -> Iterator[Document]:
     for batch in batches:
         cache = worker_cache(_library_encoder, definition.value)
         keys = zip(batch["lane"].to_pylist(), batch["id"].to_pylist())
-        for texts in portions(batch["text"].cast(pa.string()), 2 * PORTION_BYTES):
+        for texts in portions(batch["text"]):
             encoded = cache.encode(texts)
             ends = encoded.offsets.to_numpy()[1:]
             closed = np.insert(encoded.values.to_numpy().astype(TOKEN_ID), ends, end_id)

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 IDS = pa.list_(pa.int32())
 
 # What a worker remembers of encoded pieces, and how many new ones it encodes per call.
-CACHE_BYTES = 48 << 20
+CACHE_BYTES = 40 << 20
 NEW_PIECES = 4_096
 
 PieceEncoder = Callable[[list[str]], list[list[int]]]

@@ -1,6 +1,7 @@
 """Running array code over a column of texts inside Spark tasks, in portions of bounded size."""
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import cache
 from itertools import pairwise
 from pathlib import Path
@@ -29,13 +30,20 @@ def prepare_workers(spark: SparkSession) -> None:
         spark.conf.set(ARROW_BATCH_BYTES, str(2 * PORTION_BYTES))
 
 
-def map_texts(
-    spark: SparkSession,
-    text: str,
-    compute: Callable[[pa.StringArray], pa.Array],
-    returns: str,
-    portion_bytes: int = PORTION_BYTES,
-) -> Column:
+@contextmanager
+def task_memory() -> Iterator[None]:
+    """Let Arrow and numpy reuse each other's freed memory during a task, and give it back afterwards.
+
+    Spark keeps idle workers for every kind of Python step, and each would otherwise stay at its peak size.
+    """
+    pa.set_memory_pool(pa.system_memory_pool())
+    try:
+        yield
+    finally:
+        pa.default_memory_pool().release_unused()
+
+
+def map_texts(spark: SparkSession, text: str, compute: Callable[[pa.StringArray], pa.Array], returns: str) -> Column:
     """The column that ``compute`` makes of the column ``text``, one value per text.
 
     ``compute`` sees null as the empty text and broken UTF-8 as replacement characters. The other columns
@@ -45,8 +53,9 @@ def map_texts(
 
     @F.arrow_udf(returns)
     def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            yield from map(compute, portions(texts.cast(pa.string()), portion_bytes))
+        with task_memory():
+            for texts in batches:
+                yield from map(compute, portions(texts))
 
     return over_texts(readable(text))
 
@@ -56,7 +65,7 @@ def readable(text: str) -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(text).cast("string"), F.lit("")))
 
 
-def portions(texts: pa.StringArray, size: int) -> Iterator[pa.StringArray]:
+def portions(texts: pa.Array, size: int = PORTION_BYTES) -> Iterator[pa.StringArray]:
     """Cut an array into runs of whole texts of roughly ``size`` bytes.
 
     Each is a copy, because some of Arrow's string kernels misread an array that starts inside its buffer.
@@ -65,7 +74,7 @@ def portions(texts: pa.StringArray, size: int) -> Iterator[pa.StringArray]:
         ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
         marks = np.linspace(0, ends[-1], round(ends[-1] / size) + 1)[1:-1]
         for start, stop in pairwise(np.unique([0, *np.searchsorted(ends, marks), len(texts)])):
-            yield pa.concat_arrays([texts[start:stop]])
+            yield pa.concat_arrays([texts[start:stop]]).cast(pa.string())
 
 
 def offsets_of(lengths) -> np.ndarray:

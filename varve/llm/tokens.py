@@ -14,7 +14,7 @@ from varve.llm.runtime import offsets_of
 SPACE, SYMBOL, LETTER, DIGIT = range(4)
 
 # No more characters than this are tokenized together, however long a text is.
-SLAB_CHARACTERS = 1 << 20
+SLAB_CHARACTERS = 1 << 19
 
 
 class Passage(NamedTuple):
