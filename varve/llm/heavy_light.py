@@ -1,4 +1,4 @@
-"""The size-aware heavy-light join: which sets are connected by a Jaccard similarity above a threshold.
+"""The size-aware heavy-light join: which sets reach a Jaccard similarity, and which ones that connects.
 
 With all elements ordered from rare to common, two similar sets share an element among their first few, and
 two elements if each looks one further. The join finds such overlaps of prefixes in two ways, after Deng, Tao
@@ -11,7 +11,7 @@ and Li, "Overlap set similarity joins with theoretical guarantees" (SIGMOD 2018)
 The size from which a set is heavy is the one with the least estimated cost. Subsets and elements are both
 called signatures below, and the sets that have one form its list.
 
-Only connectivity is wanted, so sets that are connected already are never compared. Each list is first tied
+Where only connectivity is wanted, sets that are connected already are never compared. Each list is first tied
 to one of its members, which connects a group of near copies with as many comparisons as it has sets. The
 exhaustive scan that follows only has to pair what still lies in different components.
 """
@@ -52,7 +52,7 @@ class Threshold:
         return F.floor(size * (100 - self.percent) / 100)
 
     def is_reached(self, overlap: Column, size: Column, other_size: Column) -> Column:
-        return 100 * overlap >= self.percent * (size + other_size - overlap)
+        return (100 + self.percent) * overlap >= self.percent * (size + other_size)
 
 
 def link_sets(sets: DataFrame, threshold: Threshold, heavy_from: int | None = None) -> DataFrame:
@@ -64,12 +64,20 @@ def link_sets(sets: DataFrame, threshold: Threshold, heavy_from: int | None = No
     """
     prefixes = stage(rank_prefixes(sets, threshold))
     boundary = choose_boundary(prefixes, threshold) if heavy_from is None else heavy_from
+    set_count = prefixes.count()
+
+    def connect(labels: DataFrame, pairs: DataFrame) -> DataFrame:
+        if not (pair_count := pairs.count()):
+            return labels
+        links = _verify(pairs, sets, threshold).select("label", "other_label")
+        merged = labels.join(label_components(links, pair_count).toDF("label", "merged"), "label", "left")
+        return stage(merged.select("set_id", F.coalesce("merged", "label").alias("label")), set_count)
+
     labels = prefixes.select("set_id", F.col("set_id").alias("label"))
     entries = _list_entries(prefixes.withColumn("label", F.col("set_id")), threshold, boundary)
-
     earlier_work = float("inf")
     for attempt in count():
-        labels = _merge(labels, _verify(_pair_with_leaders(entries, threshold, attempt), sets, threshold))
+        labels = connect(labels, stage(_pair_with_leaders(entries, threshold, attempt), set_count))
         entries = _list_entries(stage(prefixes.join(labels, "set_id")), threshold, boundary)
         lists = stage(_mixed_lists(entries))
         length = F.col("length").cast("double")
@@ -78,12 +86,12 @@ def link_sets(sets: DataFrame, threshold: Threshold, heavy_from: int | None = No
             return labels
         # New leaders are tried while that is cheaper than the scan, and the last ones made it shorter.
         if work <= rows * ROW_COST * SLICE_SETS or work > 0.9 * earlier_work:
-            return _merge(labels, _verify(_scan_lists(entries, lists, threshold), sets, threshold))
+            return connect(labels, stage(_scan_lists(entries, lists, threshold), int(work)))
         earlier_work = work
 
 
 def rank_prefixes(sets: DataFrame, threshold: Threshold) -> DataFrame:
-    """Reduce each set that can have a link to its rarest elements, each with its ``frequency``.
+    """Reduce each set that can have a link to its rarest ``elements`` and their ``frequencies``.
 
     Elements that no other set has would come first. They are only counted, as ``lone``.
     """
@@ -100,7 +108,8 @@ def rank_prefixes(sets: DataFrame, threshold: Threshold) -> DataFrame:
         )
     )
     prefix = F.slice(F.sort_array("prefix"), 1, _scanned_length(threshold) + 1)
-    return ranked.where(_scanned_length(threshold) > 0).withColumn("prefix", prefix)
+    linkable = ranked.where(_scanned_length(threshold) > 0).withColumn("prefix", prefix)
+    return linkable.selectExpr("* EXCEPT (prefix)", "prefix.element AS elements", "prefix.frequency AS frequencies")
 
 
 def choose_boundary(prefixes: DataFrame, threshold: Threshold) -> int:
@@ -110,10 +119,10 @@ def choose_boundary(prefixes: DataFrame, threshold: Threshold) -> int:
     subset's is taken to be as long as the number of sets that begin with the same two elements. Sizes are
     judged in quarter octaves, so at most 128 rows reach the driver.
     """
-    length = F.size("prefix").cast("double")
-    scanned = F.slice("prefix.frequency", 1, _scanned_length(threshold))
+    length = F.size("elements").cast("double")
+    scanned = F.slice("frequencies", 1, _scanned_length(threshold))
     alike = prefixes.groupBy(
-        F.floor(4 * F.log2("size")).alias("size_class"), F.xxhash64(F.slice("prefix.element", 1, 2))
+        F.floor(4 * F.log2("size")).alias("size_class"), F.xxhash64(F.slice("elements", 1, 2))
     ).agg(
         F.max("size").alias("size"),
         (F.sum(length * (length - 1) / 2) * (ROW_COST + F.count("*"))).alias("light"),
@@ -135,8 +144,7 @@ def _list_entries(prefixes: DataFrame, threshold: Threshold, boundary: int) -> D
     If the signature is the first that two sets share, they overlap in at most ``reach`` elements and differ
     in the element ``before`` it. A light set that a heavy one could match is in the inverted lists too.
     """
-    size, first, second = F.col("size"), F.col("first"), F.col("second")
-    elements = F.col("prefix.element")
+    size, elements, first, second = map(F.col, ["size", "elements", "first", "second"])
     starts = prefixes.select(
         "*", F.posexplode(F.slice(elements, 1, _scanned_length(threshold))).alias("first", "element")
     )
@@ -213,31 +221,29 @@ def _scan_lists(entries: DataFrame, lists: DataFrame, threshold: Threshold) -> D
     members = stage(entries.join(lists.select("signature", "main", slices.alias("slices")), "signature"))
     outsiders = members.where("label != main").withColumn("slice", F.expr("explode(sequence(0, slices - 1))"))
     scanned = members.withColumn("slice", F.pmod(F.xxhash64("set_id"), "slices"))
+    ends = [F.struct(f"{side}.set_id", f"{side}.label") for side in "ab"]
     return (
         outsiders.alias("a")
         .join(scanned.alias("b").hint("merge"), ["signature", "slice"])
         .where("(b.label = b.main OR a.set_id > b.set_id) AND (a.before = b.before) IS NOT TRUE")
         .where(threshold.is_reached(F.least("a.reach", "b.reach"), F.col("a.size"), F.col("b.size")))
         .where(_may_link(threshold))
-        .selectExpr("a.set_id", "a.label", "b.set_id AS other_id", "b.label AS other_label")
+        .select(F.greatest(*ends).alias("own"), F.least(*ends).alias("other"))
+        .selectExpr("own.*", "other.set_id AS other_id", "other.label AS other_label")
         .distinct()
     )
 
 
 def _verify(pairs: DataFrame, sets: DataFrame, threshold: Threshold) -> DataFrame:
-    """The two labels of each pair whose whole sets reach the threshold.
+    """The pairs whose whole sets reach the threshold, with their ``similarity``.
 
     A leader's set is joined last, so its copies are never shuffled and adaptive execution can split its pairs.
     """
     own = sets.select("set_id", "shingles")
-    both = stage(pairs).join(own, "set_id").join(own.toDF("other_id", "others"), "other_id")
+    both = pairs.join(own, "set_id").join(own.toDF("other_id", "others"), "other_id")
     overlap, size, other_size = (
         F.size(elements).cast("bigint")
         for elements in (F.array_intersect("shingles", "others"), "shingles", "others")
     )
-    return both.where(threshold.is_reached(overlap, size, other_size)).select("label", "other_label")
-
-
-def _merge(labels: DataFrame, links: DataFrame) -> DataFrame:
-    merged = labels.join(stage(label_components(links).toDF("label", "merged")), "label", "left")
-    return stage(merged.select("set_id", F.coalesce("merged", "label").alias("label")))
+    linked = both.where(threshold.is_reached(overlap, size, other_size))
+    return linked.select(*pairs.columns, (overlap / (size + other_size - overlap)).alias("similarity"))

@@ -5,26 +5,32 @@ represented by one of them. And a set cannot be linked if more of its shingles o
 threshold forgives, which counting the shingles of one part of the hash range proves for most documents.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from varve.llm.columns import unused_name
 from varve.llm.heavy_light import Threshold, link_sets
 from varve.llm.shingles import shingle_set
-from varve.operators.joins import join_dimension, join_skewed
-from varve.scratch import stage
+from varve.operators.joins import join_dimension
+from varve.scratch import RELEASE_SHUFFLES, stage
+from varve.session import session_settings
 
 # The counted part of the hash range, as a multiple of the share of a set that a linked set may lack.
 COUNTED_SLACKS = 1.5
 
 
+class _Reduction(NamedTuple):
+    """Every row's set in outline, each different one once, and in full those that may have a link."""
+
+    profiles: DataFrame
+    distinct: DataFrame
+    sets: DataFrame
+    row_count: int
+
+
 def jaccard_components(
-    docs: DataFrame,
-    words: int = 5,
-    percent: int = 80,
-    id_column: str = "doc_id",
-    text: str = "text",
-    heavy_from: int | None = None,
+    docs: DataFrame, words: int = 5, percent: int = 80, id_column: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """Return for each row its id, ``n_shingles`` and ``component_id``, the least id that links lead to.
 
@@ -33,7 +39,7 @@ def jaccard_components(
     rows and ids are judged one by one and each get a row. A null id links like any other, but names a
     component only if there is no other id in it. Other columns are ignored; no rows give no rows.
     """
-    return _group_rows(docs, words, Threshold(percent), id_column, text, heavy_from).select(
+    return _group_rows(docs, words, Threshold(percent), id_column, text).select(
         F.col("row.id").alias(id_column),
         F.col("size").alias("n_shingles"),
         F.col("first_row.id").alias("component_id"),
@@ -47,16 +53,15 @@ def drop_near_duplicates(
 
     That also holds if the row is repeated. Rows without words belong to no group and all stay.
     """
-    key, stays = unused_name(docs, "row"), unused_name(docs, "stays")
-    grouped = _group_rows(docs, words, Threshold(percent), id_column, text, None).where("size > 0")
-    counted = grouped.groupBy(F.col("row").alias(key), F.expr("row = first_row").alias(stays)).count()
-    surplus = stage(counted.where(~F.col(stays) | (F.col("count") > 1)).drop("count"))
+    grouped = _group_rows(docs, words, Threshold(percent), id_column, text).where("size > 0")
+    counted = grouped.groupBy("row", F.expr("row = first_row").alias("stays")).count()
+    surplus = stage(counted.where("NOT stays OR count > 1"))
 
-    keyed = docs.withColumn(key, _row_key(id_column, text))
-    kept = join_dimension(keyed, surplus.select(key), [key], "anti")
-    if not (repeated := surplus.where(stays).select(key)).isEmpty():
-        kept = kept.unionByName(join_dimension(keyed, repeated, [key], "semi").dropDuplicates([key]))
-    return kept.drop(key)
+    keyed = docs.select(_row_key(id_column, text).alias("row"), F.struct("*").alias("document"))
+    kept = join_dimension(keyed, surplus.select("row"), ["row"], "anti")
+    if not (repeated := surplus.where("stays").select("row")).isEmpty():
+        kept = kept.unionByName(join_dimension(keyed, repeated, ["row"], "semi").dropDuplicates(["row"]))
+    return kept.select("document.*")
 
 
 def _row_key(id_column: str, text: str) -> Column:
@@ -65,24 +70,33 @@ def _row_key(id_column: str, text: str) -> Column:
     return F.struct(row_id.isNull().alias("lacks_id"), row_id.alias("id"), F.xxhash64(text).alias("text"))
 
 
-def _group_rows(
-    docs: DataFrame, words: int, threshold: Threshold, id_column: str, text: str, heavy_from: int | None
-) -> DataFrame:
-    """Each ``row`` key with the ``size`` of its set and the ``first_row`` of its component."""
+def _reduce(docs: DataFrame, words: int, threshold: Threshold, id_column: str, text: str) -> _Reduction:
     texts = docs.select(_row_key(id_column, text).alias("row"), F.col(text).alias("text"))
     profiles = _store_sets(texts, words, share=COUNTED_SLACKS * (100 - threshold.percent) / 100)
-    distinct = stage(_distinct_sets(profiles))
-
+    row_count = profiles.count()
+    distinct = stage(_distinct_sets(profiles), row_count)
     linkable = distinct.where(F.col("lone") <= threshold.slack(F.col("size"))).selectExpr("first_row AS row")
-    sets = _store_sets(join_dimension(texts, linkable, ["row"], "semi", skewed_like=profiles), words, 1.0)
-    labels = link_sets(sets, threshold, heavy_from)
-
-    by_set = sets.join(labels, "set_id").groupBy("digest")
-    linked = stage(by_set.agg(F.min("row").alias("row"), F.min("label").alias("label")))
-    leaders = stage(linked.groupBy("label").agg(F.min("row").alias("leader")))
-    led = distinct.join(join_skewed(linked, leaders, ["label"]), "digest", "left")
-    firsts = stage(led.select("digest", F.coalesce("leader", "first_row").alias("first_row")))
-    rows = join_skewed(profiles.select("row", "size", "digest"), firsts, ["digest"], "left")
+    sets = _store_sets(join_dimension(texts, linkable, ["row"], "semi", skewed_like=profiles), words, share=1)
+    return _Reduction(profiles, distinct, sets, row_count)
+
+
+def _group_rows(docs: DataFrame, words: int, threshold: Threshold, id_column: str, text: str) -> DataFrame:
+    """Each ``row`` key with the ``size`` of its set and the ``first_row`` of its component."""
+    with session_settings(docs.sparkSession, RELEASE_SHUFFLES):
+        profiles, distinct, sets, row_count = _reduce(docs, words, threshold, id_column, text)
+        by_set = sets.join(link_sets(sets, threshold), "set_id").groupBy("digest")
+        linked = stage(by_set.agg(F.min("row").alias("row"), F.min("label").alias("label")), row_count)
+
+    # Both sides of the joins on label and digest are stored, so adaptive execution can split a huge group.
+    leaders = stage(linked.groupBy("label").agg(F.min("row").alias("leader")), row_count)
+    led = distinct.join(linked.join(leaders, "label"), "digest", "left")
+    firsts = led.select("digest", F.coalesce("leader", "first_row").alias("first_row"))
+    return _with_first_rows(profiles, stage(firsts, row_count))
+
+
+def _with_first_rows(profiles: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Give each row the ``first_row`` of its digest. One without words is its own."""
+    rows = profiles.join(firsts.select("digest", "first_row"), "digest", "left")
     return rows.select("row", "size", F.coalesce("first_row", "row").alias("first_row"))
 
 
