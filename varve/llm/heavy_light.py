@@ -55,6 +55,15 @@ class Threshold:
         return (100 + self.percent) * overlap >= self.percent * (size + other_size)
 
 
+def join_sets(sets: DataFrame, threshold: Threshold, heavy_from: int | None = None) -> DataFrame:
+    """Every pair of linked sets once, as ``set_id``, ``other_id`` and ``similarity``; see ``link_sets``."""
+    prefixes = stage(rank_prefixes(sets, threshold))
+    boundary = choose_boundary(prefixes, threshold) if heavy_from is None else heavy_from
+    entries = _list_entries(prefixes.withColumn("label", F.col("set_id")), threshold, boundary)
+    candidates = stage(_scan_lists(entries, stage(_mixed_lists(entries)), threshold))
+    return _verify(candidates, sets, threshold).select("set_id", "other_id", "similarity")
+
+
 def link_sets(sets: DataFrame, threshold: Threshold, heavy_from: int | None = None) -> DataFrame:
     """Give every linked set a ``label`` that its component alone has; a set without links may be left out.
 

@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from varve.llm.heavy_light import Threshold, link_sets
+from varve.llm.heavy_light import Threshold, join_sets, link_sets
 from varve.llm.shingles import shingle_set
 from varve.operators.joins import join_dimension
 from varve.scratch import RELEASE_SHUFFLES, stage
@@ -20,6 +20,13 @@ from varve.session import session_settings
 COUNTED_SLACKS = 1.5
 
 
+class JaccardJoin(NamedTuple):
+    """``members`` gives each row's ``class_id``, the least id with the same set. ``links`` joins classes."""
+
+    members: DataFrame
+    links: DataFrame
+
+
 class _Reduction(NamedTuple):
     """Every row's set in outline, each different one once, and in full those that may have a link."""
 
@@ -29,6 +36,26 @@ class _Reduction(NamedTuple):
     row_count: int
 
 
+def jaccard_join(
+    docs: DataFrame, words: int = 5, percent: int = 80, id_column: str = "doc_id", text: str = "text"
+) -> JaccardJoin:
+    """Find every link between different sets, as ``class_id``, the greater ``other_id`` and ``similarity``.
+
+    Odd rows are treated as by ``jaccard_components``. Prefer that where only the groups matter: the links of a
+    group of near copies grow with the square of its size, and its components do not.
+    """
+    threshold = Threshold(percent)
+    with session_settings(docs.sparkSession, RELEASE_SHUFFLES):
+        profiles, distinct, sets, _ = _reduce(docs, words, threshold, id_column, text)
+        sets = stage(sets.dropDuplicates(["digest"]))
+        pairs = stage(join_sets(sets, threshold))
+    ids = sets.select("set_id", "row.id")
+    named = pairs.join(ids, "set_id").join(ids.toDF("other_id", "other"), "other_id")
+    links = named.select(F.least("id", "other"), F.greatest("id", "other"), "similarity")
+    members = _with_first_rows(profiles, distinct).select("row.id", "first_row.id")
+    return JaccardJoin(members.toDF(id_column, "class_id"), links.toDF("class_id", "other_id", "similarity"))
+
+
 def jaccard_components(
     docs: DataFrame, words: int = 5, percent: int = 80, id_column: str = "doc_id", text: str = "text"
 ) -> DataFrame:
