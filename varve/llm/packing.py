@@ -24,6 +24,7 @@ from tokenizers import Tokenizer
 from varve.llm.differencing import pack_lengths
 from varve.llm.pieces import PieceEncoder, worker_cache
 from varve.llm.runtime import portions, prepare_workers, readable, task_memory
+from varve.session import shuffle_width
 
 PIECE_COLUMNS = "start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
 TOKEN_ID = np.dtype("<u4")
@@ -61,13 +62,13 @@ def pack_documents(
     prepare_workers(spark)
     texts = docs.select(F.col(id_column).alias("id"), readable(text).alias("text"))
     size = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
-    draw = F.xxhash64("id", "text")
-    lanes = texts.withColumn("lane", F.pmod(draw, F.lit(ceil(size / packing.lane_bytes))))
+    draw, lane_count = F.xxhash64("id", "text"), ceil(size / packing.lane_bytes)
+    lanes = texts.withColumn("lane", F.pmod(draw, F.lit(lane_count)))
 
     schema = StructType([StructField("id", texts.schema["id"].dataType), *StructType.fromDDL(PIECE_COLUMNS)])
     pack = partial(_pack_lanes, spark.sparkContext.broadcast(definition), packing, to_arrow_schema(schema))
-    pieces = lanes.repartition("lane").sortWithinPartitions("lane", draw).mapInArrow(pack, schema)
-    return pieces.withColumnRenamed("id", id_column)
+    dealt = lanes.repartitionById(min(lane_count, shuffle_width(spark)), F.col("lane").cast("int"))
+    return dealt.sortWithinPartitions("lane", draw).mapInArrow(pack, schema).withColumnRenamed("id", id_column)
 
 
 def _pack_lanes(
