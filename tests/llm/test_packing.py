@@ -7,6 +7,7 @@ from math import ceil
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.llm.support import DOCS, documents, with_clashes, words
@@ -75,6 +76,12 @@ def test_repeated_and_null_ids_are_each_packed(spark):
     assert rows(pack([])) == []
 
 
+def test_a_much_repeated_row_is_spread_over_lanes(spark, as_if_large):
+    docs = spark.range(0, 800, numPartitions=8).selectExpr("7L AS doc_id", "'the same' AS text")
+    pieces = pack_documents(docs, read_tokenizer(BYTE_TOKENIZER), Packing(end_id=1, lane_bytes=900))
+    assert rows(pieces.groupBy(F.shiftright("sequence_id", 32)).sum("length")) == [(lane, 300) for lane in range(8)]
+
+
 def test_the_sample_documents_fill_their_sequences(spark, sample_dir):
     expected = library_ids(dict(read_table(spark, sample_dir, "documents").select("doc_id", "text").collect()))
     pieces = rows(packed_sequences(spark, sample_dir))

@@ -2,7 +2,8 @@
 
 Documents are hashed into lanes of a few megabytes, which mixes sources and spreads copies, and each lane is
 packed by itself. That takes one shuffle of the texts. A lane is read in the order of the same hash, so the
-result depends neither on how the input is partitioned nor on which tasks had to run again.
+result depends neither on how the input is partitioned nor on which tasks had to run again. Only a row
+that is repeated, id and all, beyond one task's share is spread over several lanes by its input partition.
 """
 
 from collections.abc import Iterable, Iterator
@@ -24,6 +25,8 @@ from tokenizers import Tokenizer
 from varve.llm.differencing import pack_lengths
 from varve.llm.pieces import PieceEncoder, worker_cache
 from varve.llm.runtime import portions, prepare_workers, readable, task_memory
+from varve.operators.skew import SLICES, hot_among, with_slice_counts
+from varve.scratch import stage
 from varve.session import shuffle_width
 
 PIECE_COLUMNS = "start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
@@ -61,14 +64,17 @@ def pack_documents(
     spark = docs.sparkSession
     prepare_workers(spark)
     texts = docs.select(F.col(id_column).alias("id"), readable(text).alias("text"))
-    size = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
-    draw, lane_count = F.xxhash64("id", "text"), ceil(size / packing.lane_bytes)
-    lanes = texts.withColumn("lane", F.pmod(draw, F.lit(lane_count)))
+    texts, size = texts.withColumn("draw", F.xxhash64("id", "text")), F.octet_length("text") + 1
+    sizes = stage(texts.groupBy("draw").agg(F.count("*").alias("rows"), F.sum(size).alias("size")))
+    lane_count = ceil((sizes.agg(F.sum("size")).first()[0] or 1) / packing.lane_bytes)
+    sliced = with_slice_counts(texts, ["draw"], hot_among(sizes, ["draw"], "rows"))
+    own_slice = F.pmod(F.spark_partition_id(), F.col(SLICES))
+    lanes = sliced.withColumn("lane", (F.pmod("draw", F.lit(lane_count)) + own_slice) % lane_count).drop(SLICES)
 
     schema = StructType([StructField("id", texts.schema["id"].dataType), *StructType.fromDDL(PIECE_COLUMNS)])
     pack = partial(_pack_lanes, spark.sparkContext.broadcast(definition), packing, to_arrow_schema(schema))
     dealt = lanes.repartitionById(min(lane_count, shuffle_width(spark)), F.col("lane").cast("int"))
-    return dealt.sortWithinPartitions("lane", draw).mapInArrow(pack, schema).withColumnRenamed("id", id_column)
+    return dealt.sortWithinPartitions("lane", "draw").mapInArrow(pack, schema).withColumnRenamed("id", id_column)
 
 
 def _pack_lanes(
