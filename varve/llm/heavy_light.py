@@ -126,7 +126,7 @@ def choose_boundary(prefixes: DataFrame, threshold: Threshold) -> int:
 
     A signature costs a row and a look at its list. An element's list is no longer than its frequency; a
     subset's is taken to be as long as the number of sets that begin with the same two elements. Sizes are
-    judged in quarter octaves, so at most 128 rows reach the driver.
+    judged in quarter octaves, so at most 128 rows are collected.
     """
     length = F.size("elements").cast("double")
     scanned = F.slice("frequencies", 1, _scanned_length(threshold))
