@@ -18,7 +18,7 @@ from varve.llm.crf import Crf, feature_keys, minimize, train_crf
 from varve.llm.hashing import hash_runs
 from varve.llm.runtime import map_texts
 from varve.llm.tokens import Tokens, tokenize
-from varve.operators.ranking import top_k
+from varve.scratch import stage
 
 VERDICT = "score double, spans array<struct<start: int, end: int, probability: double>>"
 ARROW_SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("probability", pa.float64())]))
@@ -109,9 +109,9 @@ def fit_on_documents(
     """
     marks = labels.select(id_column, F.col(label).cast("boolean")).toDF("id", "toxic").dropna()
     marks = marks.groupBy("id").agg(F.max("toxic").alias("toxic"))
-    drawn = top_k(marks, [F.xxhash64("id"), "id"], bound.documents, per=["toxic"])
+    drawn = _draw_per_class(marks, bound.documents)
     labelled = docs.select(id_column, text).toDF("id", "text").join(F.broadcast(drawn), "id")
-    sample = _collect_sample(labelled.select("text", "toxic"), bound)
+    sample = _collect_sample(stage(labelled.select("text", "toxic").distinct()), bound)
 
     corpus, toxic = _Corpus([row.text for row in sample]), np.array([row.toxic for row in sample], bool)
     return _fit(corpus, *_label_tokens(corpus, toxic[corpus.row]), toxic)
@@ -120,10 +120,16 @@ def fit_on_documents(
 def _collect_sample(labelled: DataFrame, bound: SampleBound) -> list:
     """Distinct whole texts of each class. One that would take over a tenth of the characters is left out."""
     usable = labelled.dropna().where(F.length("text") <= bound.characters / 10).distinct()
-    drawn = top_k(usable, [F.xxhash64(*usable.columns)], bound.documents, per=["toxic"])
-    characters = F.sum(F.length("text")).over(Window.partitionBy("toxic").orderBy("place"))
+    drawn = _draw_per_class(usable, bound.documents)
+    characters = F.sum(F.length("text")).over(Window.partitionBy("toxic").orderBy("draw"))
     within = drawn.withColumn("characters", characters).where(F.col("characters") <= bound.characters)
-    return sorted(within.collect(), key=lambda row: (row.place, row.toxic))
+    return sorted(within.collect(), key=lambda row: row.draw)
+
+
+def _draw_per_class(rows: DataFrame, count: int) -> DataFrame:
+    """The ``count`` rows of each class with the least hash ``draw``. No task passes on more than that."""
+    ordered = rows.withColumn("draw", F.xxhash64(*rows.columns)).orderBy("draw")
+    return ordered.where("toxic").limit(count).union(ordered.where("NOT toxic").limit(count))
 
 
 def _features(tokens: Tokens) -> np.ndarray:
