@@ -20,7 +20,7 @@ from varve.llm.runtime import map_texts
 from varve.llm.tokens import Tokens, tokenize
 from varve.scratch import stage
 
-VERDICT = "score double, spans array<struct<start: int, end: int, probability: double>>"
+FINDINGS = "score double, spans array<struct<start: int, end: int, probability: double>>"
 ARROW_SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("probability", pa.float64())]))
 
 TOXIC_FROM = 0.3
@@ -68,13 +68,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", ou
     Every row is kept as it is, repeats too, except that a column named like ``output`` is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    return docs.withColumn(output, map_texts(docs.sparkSession, text, lambda texts: shared.value(texts), VERDICT))
+    return docs.withColumn(output, map_texts(docs.sparkSession, text, lambda texts: shared.value(texts), FINDINGS))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, text: str = "text", limit: float = TOXIC_FROM) -> DataFrame:
     """Keep the rows that score below ``limit``, unchanged. Those without text stay."""
-    verdict = unused_name(docs, "toxicity")
-    return score_toxicity(docs, model, text, verdict).where(F.col(verdict)["score"] < limit).drop(verdict)
+    findings = unused_name(docs, "toxicity")
+    return score_toxicity(docs, model, text, findings).where(F.col(findings)["score"] < limit).drop(findings)
 
 
 def fit_on_spans(examples: DataFrame, bound: SampleBound = SampleBound()) -> ToxicityModel:
