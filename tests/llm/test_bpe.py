@@ -13,7 +13,10 @@ from varve.llm.bpe import Decoder, Encoder, decode_ids, encode_texts, merge_symb
 from varve.llm.pieces import PieceCache, read_tokenizer
 from varve.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER, bpe_round_trip, read_table
 
-AWKWARD = [*" \t\n\r\x0b\x1c\x00\x85\xa0 　́", "  ", "'s", "'LL", "<|endoftext|>", "ΑΣ", "İ", "é", "ab", "7"]
+AWKWARD = [
+    *" \t\n\r\x0b\x1c\x00\x85\xa0 　́",
+    *["  ", "'s", "'LL", "<|endoftext|>", "ΑΣ", "İ", "é", "ab", "7", ".", ","],
+]
 TEXTS = st.lists(st.one_of(st.sampled_from(AWKWARD), st.characters(codec="utf-8")), max_size=25).map("".join)
 
 
@@ -40,7 +43,8 @@ def test_merges_go_by_rank_then_position_and_skip_stale_entries():
 
 def test_odd_rows_survive_the_round_trip(spark):
     definition = read_tokenizer(BYTE_TOKENIZER)
-    records = [(1, None), (2, ""), (3, "a" * 100_000), (4, "héllo  wörld\n" * 250_000), (5, "x"), (5, "x"), (None, " ")]
+    records = [(1, None), (2, ""), (3, "a" * 100_000), (4, "héllo  wörld\n" * 250_000)]
+    records += [(5, "x"), (5, "x"), (None, " ")]
     decoded = decode_ids(encode_texts(with_clashes(frame(spark, DOCS, records)), definition), definition)
     assert rows(decoded, "doc_id", "decoded") == in_order((key, text or "") for key, text in records)
     assert rows(decode_ids(encode_texts(documents(spark, []), definition), definition)) == []

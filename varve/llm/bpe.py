@@ -15,9 +15,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from varve.llm.pieces import worker_cache
+from varve.llm.pieces import word_splitter, worker_cache
 from varve.llm.runtime import map_texts, offsets_of, prepare_workers
 
 GONE = -1
@@ -101,11 +100,7 @@ class Encoder:
         self.added = {token["content"]: token["id"] for token in settings["added_tokens"]}
         longest_first = sorted(self.added, key=len, reverse=True)
         self.added_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-
-        no_model = {"added_tokens": [], "model": {"type": "BPE", "vocab": {}, "merges": []}}
-        rules = Tokenizer.from_str(json.dumps(settings | no_model))
-        self.normalize = rules.normalizer.normalize_str if rules.normalizer else str
-        self.split = rules.pre_tokenizer.pre_tokenize_str
+        self.split = word_splitter(settings)
 
     def __call__(self, pieces: list[str]) -> list[list[int]]:
         return [self.encode(piece) for piece in pieces]
@@ -116,7 +111,7 @@ class Encoder:
             if part in self.added:
                 ids.append(self.added[part])
                 continue
-            for word, _ in self.split(self.normalize(part)):
+            for word in self.split(part):
                 symbols = [*map(self.inner.get, word[:-1]), self.final[word[-1]]]
                 ids += merge_symbols(symbols, self.ranks, self.results) if len(word) > 1 else symbols
         return ids

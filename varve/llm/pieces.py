@@ -1,7 +1,8 @@
 """Tokenizing a corpus at the cost of its distinct words.
 
-A text is cut before each run of white space. The tokenizers served here never form a token across such a
-cut, so each distinct piece is encoded once per worker and texts are put together by array operations.
+A text is cut before each run of white space, and before a full stop or comma that follows a letter. The
+tokenizers served here never form a token across such a cut, so each distinct piece is encoded once per worker
+and texts are put together by array operations.
 """
 
 import json
@@ -13,6 +14,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from tokenizers import Tokenizer
 
 IDS = pa.list_(pa.int32())
 
@@ -20,27 +22,40 @@ IDS = pa.list_(pa.int32())
 CACHE_BYTES = 40 << 20
 NEW_PIECES = 4_096
 
+# A text with every kind of cut, by which a tokenizer's rules are tried.
+PROBE = "It's one,two.\n\nThree: 4  five\t six!\r\n 7 ."
+
 PieceEncoder = Callable[[list[str]], list[list[int]]]
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
     """The JSON of a byte-level BPE tokenizer file in ``folder``, which defaults to ``$TOKENIZER_DIR``.
 
-    Only the submitting process reads the file. Its pre-tokenizer must end a token before white space.
+    Only the submitting process reads the file. One whose words would span the cuts between pieces is refused.
     """
     definition = Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
     settings = json.loads(definition)
-    splitter = settings["pre_tokenizer"] or {}
-    last_step = splitter.get("pretokenizers", [splitter])[-1]
-    if settings["model"]["type"] != "BPE" or last_step.get("type") != "ByteLevel":
+    if settings["model"]["type"] != "BPE" or '"ByteLevel"' not in json.dumps(settings["pre_tokenizer"]):
         raise ValueError(f"{name} is not a byte-level BPE tokenizer")
-    is_spaced = [token["lstrip"] or token["rstrip"] or " " in token["content"] for token in settings["added_tokens"]]
-    splits_words = last_step["use_regex"] or last_step is not splitter
-    if last_step["add_prefix_space"] or any(is_spaced) or not splits_words:
-        raise ValueError(f"{name} adds or spans white space, so its texts cannot be encoded piece by piece")
+
+    def pieces(text: str) -> list[str]:
+        return cut_pieces(pa.array([text]))[0].to_pylist()
+
+    split = word_splitter(settings)
+    is_torn = [token["lstrip"] or token["rstrip"] or pieces(token["content"])[1:] for token in settings["added_tokens"]]
+    if any(is_torn) or split(PROBE) != [word for piece in pieces(PROBE) for word in split(piece)]:
+        raise ValueError(f"the texts of {name} cannot be encoded piece by piece")
     return definition
 
 
+def word_splitter(settings: dict) -> Callable[[str], list[str]]:
+    """A tokenizer's own normalizer and pre-tokenizer, which turn a text into words of its byte alphabet."""
+    no_model = {"added_tokens": [], "model": {"type": "BPE", "vocab": {}, "merges": []}}
+    rules = Tokenizer.from_str(json.dumps(settings | no_model))
+    normalize, split = rules.normalizer.normalize_str if rules.normalizer else str, rules.pre_tokenizer.pre_tokenize_str
+    return lambda text: [word for word, _ in split(normalize(text))]
+
+
 def cut_pieces(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
     """All pieces of the texts, without copying, and the index of each text's first piece and of the end."""
     _, offset_buffer, data_buffer = texts.buffers()
@@ -53,6 +68,8 @@ def cut_pieces(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
     # In UTF-8 all other white space has two bytes, starting with C2, or three, starting with E1 to E3.
     is_cut[2:] &= data[:-1] != 0xC2
     is_cut[3:] &= (data[:-2] < 0xE1) | (data[:-2] > 0xE3)
+    is_letter, is_stop = (data >= ord("a")) & (data <= ord("z")), (data == ord(".")) | (data == ord(","))
+    is_cut[1:-1] |= is_letter[:-1] & is_stop[1:]
     is_cut[bounds - bounds[0]] = True
 
     cuts = (np.flatnonzero(is_cut) + bounds[0]).astype(np.int32)
