@@ -6,7 +6,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from varve.llm.runtime import prepare_workers
@@ -70,9 +70,10 @@ def search_tiles(
     blocks = max(1, ceil(queries.count() / tiling.block_rows))
     shard, block = (F.pmod(F.xxhash64("id"), F.lit(count)) for count in (shards, blocks))
 
-    def by_tile(rows: DataFrame, tiles: Column):
-        # A fixed width keeps Spark from merging tiles that are small to read but long to search.
-        return rows.withColumn("tile", F.explode(tiles)).repartition(shuffle_width(spark), "tile").groupBy("tile")
+    def by_tile(rows: DataFrame, tiles: Column) -> GroupedData:
+        # Tiles are small to read but long to search, so they are dealt out in turn and never merged.
+        placed = rows.withColumn("tile", F.explode(tiles.cast("array<int>")))
+        return placed.repartitionById(shuffle_width(spark), "tile").groupBy("tile")
 
     def search_tile(shard_rows: pa.Table, block_rows: pa.Table) -> pa.Table:
         if not shard_rows.num_rows or not block_rows.num_rows:
