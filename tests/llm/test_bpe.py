@@ -8,8 +8,8 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.llm.support import DOCS, column, documents, with_clashes
-from tests.support import frame, in_order, rows
-from varve.llm.bpe import Decoder, Encoder, decode_ids, encode_texts, merge_symbols
+from tests.support import frame, in_order, physical_plan, rows
+from varve.llm.bpe import Decoder, Encoder, decode_ids, encode_texts, merge_symbols, round_trip
 from varve.llm.pieces import PieceCache, read_tokenizer
 from varve.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER, bpe_round_trip, read_table
 
@@ -50,6 +50,16 @@ def test_odd_rows_survive_the_round_trip(spark):
     assert rows(decode_ids(encode_texts(documents(spark, []), definition), definition)) == []
 
 
+def test_the_round_trip_in_one_python_step_equals_the_two_steps(spark):
+    definition = read_tokenizer(WORD_TOKENIZER)
+    records = [(1, None), (2, ""), (3, "It's <|endoftext|>  Größe 12\n" * 20_000), (5, "x"), (5, "x"), (None, " ")]
+    docs = with_clashes(frame(spark, DOCS, records))
+    at_once = round_trip(docs, definition, output="ids").select("doc_id", "ids.ids", "ids.decoded")
+    assert physical_plan(at_once).count("ArrowEvalPython") == 1
+    assert rows(at_once) == rows(decode_ids(encode_texts(docs, definition), definition), "doc_id", "ids", "decoded")
+    assert rows(round_trip(documents(spark, []), definition)) == []
+
+
 def test_unknown_and_null_ids_spell_nothing(spark):
     lists = frame(spark, "doc_id int, ids array<int>", [(0, None), (1, [0, None, -1, 10**6, 1]), (2, [127])])
     assert column(decode_ids(lists, read_tokenizer(BYTE_TOKENIZER)), "decoded") == ["", '!"', "�"]

@@ -52,6 +52,23 @@ def decode_ids(rows: DataFrame, definition: str, ids: str = "ids", output: str =
     return rows.withColumn(output, decode(ids))
 
 
+def round_trip(docs: DataFrame, definition: str, text: str = "text", output: str = "tokens") -> DataFrame:
+    """Add a struct of each whole text's ``ids`` and the ``decoded`` text, which shows what a model will see.
+
+    Results and odd rows are those of ``encode_texts`` followed by ``decode_ids``, but a task needs one Python
+    worker instead of two, and the ids are not sent back to it.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast((definition, Decoder(definition)))
+
+    def encode_and_decode(texts: pa.StringArray) -> pa.StructArray:
+        rules, decode = shared.value
+        ids = worker_cache(Encoder, rules).encode(texts)
+        return pa.StructArray.from_arrays([ids, decode(ids)], ["ids", "decoded"])
+
+    tokens = map_texts(docs.sparkSession, text, encode_and_decode, "ids array<int>, decoded string")
+    return docs.withColumn(output, tokens)
+
+
 def merge_symbols(symbols: list[int], ranks: dict[tuple[int, int], int], results: list[int]) -> list[int]:
     """Apply merges to a word, always that of the lowest rank and the leftmost of equal ones.
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varve.llm import pii, secret_scan, toxicity
-from varve.llm.bpe import decode_ids, encode_texts
+from varve.llm.bpe import round_trip
 from varve.llm.jaccard import jaccard_components
 from varve.llm.licenses import find_licenses
 from varve.llm.maxscore import dense_to_terms, top_inner_products
@@ -73,13 +73,11 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
-    definition = read_tokenizer(WORD_TOKENIZER)
-    encoded = encode_texts(read_table(spark, data_dir, "documents"), definition)
-    return decode_ids(encoded, definition).select(
+    return round_trip(read_table(spark, data_dir, "documents"), read_tokenizer(WORD_TOKENIZER)).select(
         "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.size("tokens.ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("tokens.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("tokens.decoded", 256).alias("decoded_sha256"),
     )
 
 
