@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from tests.llm.support import DOCS, column, documents, with_clashes
 from tests.support import frame, rows
-from varve.llm.pii import find_personal_data, fit_tagger, match_patterns, passes_luhn, redact_personal_data
+from varve.llm.pii import PiiTagger, find_personal_data, fit_tagger, match_patterns, passes_luhn, redact_personal_data
 from varve.llm.pii_examples import SCHEMA, labelled_sentence, starter_examples
 from varve.llm.queries import personal_data_findings
 
@@ -70,6 +70,12 @@ def test_the_tagger_adds_what_patterns_miss_and_leaves_look_alikes(spark, tagger
     assert not any(span["by_pattern"] for span in added) and none == []
 
 
+def test_a_stored_tagger_finds_the_same_spans(spark, tagger, tmp_path):
+    tagger.save(spark, f"{tmp_path}/tagger")
+    texts = [labelled_sentence(random.Random(seed))[0] for seed in range(50)]
+    assert PiiTagger.load(spark, f"{tmp_path}/tagger").tag(texts) == tagger.tag(texts)
+
+
 def test_odd_rows_are_redacted_to_their_ends(spark, tagger):
     long = "plain words in a line\n" * 60_000 + "x" * 100_000 + "\n"
     records = [(1, None), (2, ""), (3, long + "a@b.co"), (None, "10.0.0.1 is up"), (None, "10.0.0.1 is up")]

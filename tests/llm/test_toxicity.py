@@ -1,13 +1,14 @@
 import random
 import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import DOCS, column, documents, with_clashes, words
 from tests.support import frame, in_order, rows
 from varve.llm.queries import HELD_OUT, read_table, toxicity_scores
-from varve.llm.toxicity import SampleBound, drop_toxic, fit_on_documents, fit_on_spans, score_toxicity
+from varve.llm.toxicity import SampleBound, ToxicityModel, drop_toxic, fit_on_documents, fit_on_spans, score_toxicity
 
 # Insults made up for the tests.
 INSULTS = ["grumpkin", "grumpface", "snarkwit"]
@@ -47,6 +48,12 @@ def test_only_toxic_rows_go_however_odd_or_long_the_texts(spark, model):
     assert rows(drop_toxic(documents(spark, []), model)) == []
 
 
+def test_a_stored_model_gives_the_same_findings(spark, model, tmp_path):
+    model.save(spark, f"{tmp_path}/model")
+    texts = pa.array(TRAINING[:20])
+    assert ToxicityModel.load(spark, f"{tmp_path}/model")(texts) == model(texts)
+
+
 def test_labelled_spans_teach_it_too(spark):
     examples = [(text, [found.span() for found in re.finditer("|".join(INSULTS), text)]) for text in TRAINING]
     table = frame(spark, "text string, spans array<struct<start: int, end: int>>", [*examples, (None, []), ("a", None)])

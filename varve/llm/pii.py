@@ -7,17 +7,19 @@ national formats, addresses that are spelled out or have accents, and card numbe
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varve.llm.crf import Crf, feature_keys, train_crf
 from varve.llm.hashing import scramble
 from varve.llm.runtime import map_texts
 from varve.llm.spans import ARROW_SPANS, SPANS, Span, combine, redact
+from varve.llm.storage import load_arrays, save_arrays
 from varve.llm.tokens import DIGIT, LETTER, SPACE, Tokens, tokenize
 
 # The runs of token shapes that describe a token, each as its length and its first offset from the token.
@@ -87,6 +89,16 @@ class PiiTagger:
             for text, possible, tagged in zip(strings, may_match, self.tag(strings))
         ]
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the tagger to a new folder, so that a scan needs no access to the labelled texts."""
+        save_arrays(spark, path, kinds=np.array(self.kinds), **vars(self.crf))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        arrays = load_arrays(spark, path)
+        kinds = tuple(arrays.pop("kinds").tolist())
+        return cls(Crf(**arrays), kinds)
+
 
 def find_personal_data(docs: DataFrame, tagger: PiiTagger, text: str = "text", output: str = "spans") -> DataFrame:
     """Add the spans of personal data in each whole text, ordered by start and kind.

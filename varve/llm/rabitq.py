@@ -9,14 +9,16 @@ vectors whose lower bound could still beat the k-th nearest are compared exactly
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varve.llm.runtime import prepare_workers
+from varve.llm.storage import load_arrays, save_arrays
 from varve.llm.tiles import Shortlist, Tiling, search_tiles
 from varve.scratch import stage
 
@@ -66,6 +68,16 @@ class BitIndex:
     quantizer: Quantizer
     codes: DataFrame
 
+    def save(self, path: str) -> None:
+        """Write the index to a new folder. The quantizer comes last, so a half-written index does not load."""
+        self.codes.write.parquet(f"{path}/codes")
+        save_arrays(self.codes.sparkSession, f"{path}/quantizer", **vars(self.quantizer))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        quantizer = Quantizer(**load_arrays(spark, f"{path}/quantizer"))
+        return cls(quantizer, spark.read.schema(CODE_SCHEMA).parquet(f"{path}/codes"))
+
 
 def build_index(
     vectors: DataFrame, id_column: str = "vec_id", vector: str = "embedding", min_bits: int = 128, seed: int = 0

@@ -7,16 +7,18 @@ chain. A document's score is a logistic function of the marginals of all its tok
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from varve.llm.columns import unused_name
 from varve.llm.crf import Crf, feature_keys, minimize, train_crf
 from varve.llm.hashing import hash_runs
 from varve.llm.runtime import map_texts
+from varve.llm.storage import load_arrays, save_arrays
 from varve.llm.tokens import Tokens, tokenize
 from varve.scratch import stage
 
@@ -60,6 +62,16 @@ class ToxicityModel:
         scores = _logistic(summaries @ self.calibration) * summaries[:, 0]
         return pa.StructArray.from_arrays([scores, pa.array(spans, ARROW_SPANS)], ["score", "spans"])
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder, so that later corpora are judged by the same one."""
+        save_arrays(spark, path, calibration=self.calibration, **vars(self.tagger))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        arrays = load_arrays(spark, path)
+        calibration = arrays.pop("calibration")
+        return cls(Crf(**arrays), calibration)
+
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", output: str = "toxicity") -> DataFrame:
     """Add a struct of each whole text's ``score``, from 0 to 1, and its offending ``spans``.
