@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from tests.llm.support import DOCS, documents, with_clashes, words
 from tests.support import frame, rows
 from varve.llm.differencing import Piece, alone, balance, pack_lengths
-from varve.llm.packing import Packing, pack_documents
+from varve.llm.packing import Packing, assemble_sequences, pack_documents
 from varve.llm.pieces import read_tokenizer
 from varve.llm.queries import BYTE_TOKENIZER, packed_sequences, read_table
 
@@ -66,6 +66,23 @@ def test_pieces_spell_their_documents_however_the_input_is_partitioned(spark):
     assert rows(pack_documents(docs.repartition(5), definition, packing)) == pieces
 
 
+def test_sequences_hold_their_pieces_in_order_and_then_padding(spark):
+    chance, packing = random.Random(7), Packing(end_id=1, capacity=64, lane_bytes=300)
+    docs = documents(spark, [" ".join(words(chance, count)) for count in [*range(40), *[0, 1] * 40]])
+    pieces = pack_documents(docs, read_tokenizer(BYTE_TOKENIZER), packing).repartition(5)
+    ids, offsets = defaultdict(list), defaultdict(list)
+    for key, offset, own in rows(pieces, "sequence_id", "offset", "ids"):
+        ids[key] += np.frombuffer(own, "<u4").tolist()
+        offsets[key].append(offset)
+
+    assert min(map(len, ids.values())) < 64
+    assert rows(assemble_sequences(pieces, packing, pad_id=50_256)) == [
+        (key, np.array(own + [50_256] * (64 - len(own)), "<u4").tobytes(), len(own), offsets[key])
+        for key, own in ids.items()
+    ]
+    assert rows(assemble_sequences(pieces.limit(0), packing, pad_id=0)) == []
+
+
 def test_repeated_and_null_ids_are_each_packed(spark):
     def pack(records):
         return pack_documents(frame(spark, DOCS, records), read_tokenizer(BYTE_TOKENIZER), Packing(end_id=1))

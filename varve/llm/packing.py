@@ -77,6 +77,22 @@ def pack_documents(
     return dealt.sortWithinPartitions("lane", "draw").mapInArrow(pack, schema).withColumnRenamed("id", id_column)
 
 
+def assemble_sequences(pieces: DataFrame, packing: Packing, pad_id: int) -> DataFrame:
+    """Join the pieces of ``pack_documents`` into one row per ``sequence_id``, as a trainer reads them.
+
+    ``ids`` are encoded like a piece's and fill the capacity: ``num_tokens`` real ones, then ``pad_id``.
+    ``offsets`` says where each piece begins, for masking attention between documents. The capacity bounds
+    every group, and no pieces give no sequences.
+    """
+    in_order = F.expr("listagg(ids) WITHIN GROUP (ORDER BY `offset`)")
+    padding = F.lit(np.array(pad_id, TOKEN_ID).tobytes())
+    return pieces.groupBy("sequence_id").agg(
+        F.rpad(in_order, packing.capacity * TOKEN_ID.itemsize, padding).alias("ids"),
+        F.sum("length").alias("num_tokens"),
+        F.sort_array(F.collect_list("offset")).alias("offsets"),
+    )
+
+
 def _pack_lanes(
     definition: Broadcast, packing: Packing, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
