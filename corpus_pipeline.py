@@ -4,6 +4,11 @@ Each stage is a function of ``(spark, docs, sf_dir)``. All but the last return t
 whatever they are. Rows without text pass every filter, and an empty table gives an empty result.
 """
 
+import argparse
+from collections.abc import Sequence
+from hashlib import sha256
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +20,12 @@ from varve.llm.queries import BYTE_TOKENIZER, TRAINING_SEQUENCES, read_table, to
 from varve.llm.secret_scan import redact_secrets
 from varve.llm.toxicity import drop_toxic
 from varve.scratch import stage
+from varve.session import build_session
+from varve.sources.tables import append_table, read_note, replacing, write_note
+
+# Properties of a stage's table: its own version, and that of the input from which it was made.
+VERSION = "varve.version"
+BUILT_ON = "varve.built_on"
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,3 +67,36 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir))
     return docs
+
+
+def run_into_tables(spark: SparkSession, sf_dir: str, database: str) -> dict[str, DataFrame]:
+    """Like ``run``, but keep each stage's result as the table ``after_<stage>``, and return them by stage.
+
+    A table appears only once it is whole, and its stage is skipped while its input is the same. So a rerun
+    goes on after a crash, and dropping a table has that stage and all later ones done again. Another folder
+    starts afresh; changes inside the same folder are not noticed.
+    """
+    docs, version, results = read_table(spark, sf_dir, "documents"), sha256(sf_dir.encode()).hexdigest(), {}
+    for name, apply in STAGES:
+        table = f"{database}.after_{name}"
+        if read_note(spark, table, BUILT_ON) != version:
+            with replacing(spark, table) as (draft,):
+                append_table(apply(spark, docs, sf_dir), draft)
+                write_note(spark, draft, BUILT_ON, version)
+                write_note(spark, draft, VERSION, uuid4().hex)
+        docs, version = spark.table(table), read_note(spark, table, VERSION)
+        results[name] = docs
+    return results
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn documents into packed training sequences, or go on doing so.")
+    parser.add_argument("--data-dir", required=True, help="the folder with documents and labels")
+    parser.add_argument("--database", required=True, help="where each stage's result is kept")
+    options = parser.parse_args(argv)
+    for name, result in run_into_tables(build_session("varve corpus"), options.data_dir, options.database).items():
+        print(f"{name}: {result.count()} rows")
+
+
+if __name__ == "__main__":
+    main()
