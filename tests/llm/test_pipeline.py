@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -47,3 +48,35 @@ def test_masking_keeps_all_columns_and_corrects_the_length(spark):
 
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     assert rows(corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], []))) == []
+
+
+def test_a_rerun_does_only_the_stages_that_are_missing_or_outdated(spark, database, tmp_path, monkeypatch):
+    calls, broken = [], {2}
+
+    def without(key):
+        def apply(_spark, docs, _folder):
+            calls.append(key)
+            return docs.where("boolean(raise_error('crash'))" if key in broken else f"doc_id != {key}")
+
+        return f"without_{key}", apply
+
+    def rerun(folder):
+        calls.clear()
+        return rows(corpus_pipeline.run_into_tables(spark, folder, database)["without_3"], "doc_id")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [without(key) for key in (1, 2, 3)])
+    first, second = (write_corpus(spark, tmp_path / str(key), [(1,), (2,), (3,), (key,)], []) for key in (4, 5))
+    with pytest.raises(Exception, match="crash"):
+        rerun(first)
+    broken.clear()
+    assert (rerun(first), calls) == ([(4,)], [2, 3])
+    assert (rerun(first), calls) == ([(4,)], [])
+    spark.sql(f"DROP TABLE {database}.after_without_2")
+    assert (rerun(first), calls) == ([(4,)], [2, 3])
+    assert (rerun(second), calls) == ([(5,)], [1, 2, 3])
+
+
+def test_the_command_reports_the_rows_of_each_stage(spark, database, tmp_path, capsys):
+    folder = write_corpus(spark, tmp_path, [(1, "one text"), (2, "One  text"), (3, "another")], [])
+    corpus_pipeline.main(["--data-dir", folder, "--database", database])
+    assert capsys.readouterr().out == "toxicity: 3 rows\nnear_duplicates: 2 rows\nsecrets: 2 rows\npacking: 2 rows\n"
