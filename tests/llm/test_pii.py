@@ -70,6 +70,16 @@ def test_the_tagger_adds_what_patterns_miss_and_leaves_look_alikes(spark, tagger
     assert not any(span["by_pattern"] for span in added) and none == []
 
 
+def test_a_long_number_is_a_card_only_by_its_check_digit_or_the_words_before_it(tagger):
+    cards = ["we have 4111111111111111 here", "my card 4111111111111112 broke", "card number: 4111111111111112"]
+    ids = ["we have 4111111111111112 here", "logged at 1680249909123457 by them", "it came with 9000123456789013."]
+    assert [[span.kind for span in spans] for spans in tagger.tag(cards + ids)] == [["card"]] * 3 + [[]] * 3
+
+
+def test_a_repeated_word_is_no_address(tagger):
+    assert tagger.tag([f"So. {f'{word} ' * 200}on" for word in ("at", "At", "AT", "dot", "com")]) == [[]] * 5
+
+
 def test_a_stored_tagger_finds_the_same_spans(spark, tagger, tmp_path):
     tagger.save(spark, f"{tmp_path}/tagger")
     texts = [labelled_sentence(random.Random(seed))[0] for seed in range(50)]

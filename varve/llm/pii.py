@@ -1,7 +1,8 @@
 """Finding personal data with validated patterns and a linear-chain CRF over word shapes.
 
 The patterns catch well-formed addresses and numbers. The CRF adds what they cannot state: phone numbers in
-national formats, addresses that are spelled out or have accents, and card numbers with a wrong digit.
+national formats, addresses that are spelled out or have accents, and card numbers with a wrong digit if they
+are grouped or introduced as one. Any other long number that fails the Luhn test is taken for an id.
 """
 
 import re
@@ -24,8 +25,11 @@ from varve.llm.tokens import DIGIT, LETTER, SPACE, Tokens, tokenize
 
 # The runs of token shapes that describe a token, each as its length and its first offset from the token.
 SHAPE_RUNS = ((1, 0), (2, -1), (2, 0), (3, -2), (3, -1), (3, 0), (3, -5), (3, 2), (3, 4))
+WORD_OFFSETS = (-2, -1, 0, 1)
 CONTEXT = 6
 
+CARD_DIGITS = range(12, 20)
+
 
 def passes_luhn(digits: str) -> bool:
     doubled = (sum(divmod(int(digit) * (1 + place % 2), 10)) for place, digit in enumerate(reversed(digits)))
@@ -48,7 +52,7 @@ PATTERNS = {
     "ip": (re.compile(r"[0-9]+((\.[0-9]+){3})?"), _is_address),
     "card": (
         re.compile(r"[0-9](?:[ -]?[0-9])++"),
-        lambda found: 12 <= len(_digits(found)) <= 19 and passes_luhn(_digits(found)),
+        lambda found: len(_digits(found)) in CARD_DIGITS and passes_luhn(_digits(found)),
     ),
     "phone": (re.compile(r"\+[0-9][ ().0-9-]+[0-9]"), lambda found: 9 <= len(_digits(found)) <= 15),
 }
@@ -153,11 +157,16 @@ def fit_tagger(examples: DataFrame, max_rows: int = 5_000, max_length: int = 2_0
 
 
 def _shapes(tokens: Tokens) -> np.ndarray:
-    """A word's capitalisation, a number's length or a symbol itself, and whether white space precedes it."""
+    """A word's capitalisation, a number's length or a symbol itself, and whether white space precedes it.
+
+    A short number is marked if it is too large for an address, and a long one if it passes the Luhn test.
+    """
     kind, initial = tokens.kinds.take(tokens.first), tokens.characters.take(tokens.first)
     length = tokens.stop - tokens.first
-    exceeds_byte = (length == 3) & (initial > ord("2"))
-    number = 2 * np.minimum(length, 20) + exceeds_byte
+    is_marked = (length == 3) & (initial > ord("2"))
+    for place in np.flatnonzero((kind == DIGIT) & np.isin(length, CARD_DIGITS)):
+        is_marked[place] = passes_luhn("".join(map(chr, tokens.characters[tokens.first[place] : tokens.stop[place]])))
+    number = 2 * np.minimum(length, 20) + is_marked
     detail = np.select([kind == LETTER, kind == DIGIT], [initial != tokens.lowered.take(tokens.first), number], initial)
     return (8 * detail + 2 * kind + (tokens.kinds.take(tokens.first - 1) == SPACE)).astype(np.uint64)
 
@@ -171,4 +180,4 @@ def _features(tokens: Tokens, line_lengths: np.ndarray) -> np.ndarray:
     for length in (2, 3):
         runs[length] = scramble(runs[length - 1][:-1] + shapes[length - 1 :])
     around = [runs[length].take(places + offset) for length, offset in SHAPE_RUNS]
-    return feature_keys([*around, *(words.take(places + offset) for offset in (-1, 0, 1))])
+    return feature_keys([*around, *(words.take(places + offset) for offset in WORD_OFFSETS)])

@@ -6,22 +6,28 @@ import string
 
 from pyspark.sql import DataFrame, SparkSession
 
+from varve.llm.pii import passes_luhn
+
 SCHEMA = "text string, spans array<struct<kind: string, start: int, end: int>>"
 
 # In a format # is a digit, ~ a word, ^ a number up to 255, ` a top-level domain and \ a run of key characters.
+# A number that ends in ! has the right check digit, and one that ends in ? a wrong one.
 FORMATS = {
     "email": [
         *["~@~.`", "~.~@~.`", "~##@~.`", "~.##@~#.~.`", "~_~@~-~.`", "~+~@~.~.`", "~-~.#@~##.`", "~.~.~@~.`"],
         *["~ [at] ~ [dot] `", "~(at)~(dot)`", "~.~ (at) ~.`", "~[at]~.`"],
     ],
     "ip": ["^.^.^.^"],
-    "card": ["################", "###############", "#### #### #### ####", "####-####-####-####", "#### ###### #####"],
+    "card": ["###############!", "##############!", "#### #### #### ####", "####-####-####-####", "#### ###### #####"],
     "phone": [
         *["+# (###) ###-####", "+## ## #### ####", "+###########", "+#-###-###-####", "+## ### #######"],
         *["(###) ###-####", "###-###-####", "###.###.####", "0## #### ####", "0# ## ## ## ##"],
     ],
 }
 
+# What is personal data only after words that say so.
+NAMED_FORMATS = {"card": ["###############?", "##############?"]}
+
 # What looks like personal data and is not.
 DECOYS = [
     *["####-##-##", "##/##/####", "##.##.####", "##:##:##", "####", "##", "#", "###", "####-####", "##-##"],
@@ -29,6 +35,8 @@ DECOYS = [
     *["######", "########", "id=##########", "ISBN ###-#-##-######-#", "#.################", "9##.7##.4##.8##"],
     *["@~", "~.`", "www.~.`", "https://~.`/~/##", "~.~()", "~_~", "~-~", "~ @ ##", "[~]", "(~)", "# # ## #"],
     *["\\", "~=\\", '~ = "\\"', "~################~", "~###############~#", "########################"],
+    *["############?", "##############?", "###############?", "#################?", "order ###############?"],
+    *["At ~ on the dot", "at at at at at at at at", "At At At At At At At At", "dot dot dot"],
 ]
 
 LEADS = {
@@ -54,8 +62,11 @@ def labelled_sentence(chance: random.Random) -> tuple[str, list[tuple[str, int,
         draw = chance.random()
         if draw < 0.2:
             kind = chance.choice(list(FORMATS))
-            text += chance.choice(LEADS[kind]) + " " if chance.random() < 0.2 else ""
-            value = _fill(chance.choice(FORMATS[kind]), chance)
+            formats = FORMATS[kind]
+            if chance.random() < 0.2:
+                text += chance.choice(LEADS[kind]) + " "
+                formats = chance.choice([formats, NAMED_FORMATS.get(kind, formats)])
+            value = _fill(chance.choice(formats), chance)
             spans.append((kind, len(text), len(text) + len(value)))
         elif draw < 0.4:
             value = _fill(chance.choice(DECOYS), chance)
@@ -79,4 +90,9 @@ def _fill(form: str, chance: random.Random) -> str:
         "`": lambda: chance.choice(DOMAINS),
         "\\": lambda: "".join(chance.choices(key_characters, k=chance.randint(12, 40))),
     }
-    return re.sub(r"[#~^`\\]", lambda mark: makers[mark[0]](), form)
+
+    def close_number(number: re.Match) -> str:
+        endings = (number[1] + digit for digit in string.digits)
+        return chance.choice([whole for whole in endings if passes_luhn(whole) == (number[2] == "!")])
+
+    return re.sub(r"(\d+)([!?])", close_number, re.sub(r"[#~^`\\]", lambda mark: makers[mark[0]](), form))
