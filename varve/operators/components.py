@@ -7,13 +7,14 @@ on a long chain, and each works on a smaller graph than the one before. See Bög
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varve.functions.nulls import not_null
 from varve.operators.joins import join_dimension
-from varve.scratch import materialize, stage
+from varve.scratch import intermediates, materialize, stage
 
 ENDS = ("vertex", "neighbour")
 
@@ -27,8 +28,17 @@ def label_components(links: DataFrame, most_links: int | None = None) -> DataFra
     The label is one of the component's vertices. A vertex that is linked only to itself is left out.
     ``most_links`` bounds the rows of ``links``, if the caller knows, so that a small graph takes few tasks.
     """
-    links = _tidy(links.toDF(*ENDS), most_links)
-    return _contract(links, links.count())
+    with intermediates() as lifetime:
+        links, mappings = _tidy(links.toDF(*ENDS), most_links), []
+        count = links.count()
+        most_vertices = 2 * count
+        while count or not mappings:
+            merges, remaining = _contract(links, count, len(mappings))
+            lifetime.release(links)
+            links, count = remaining, remaining.count()
+            mappings.append(merges)
+        labels = reduce(lambda later, earlier: _relabel(earlier, later), reversed(mappings))
+        return lifetime.keep(stage(labels, most_vertices) if len(mappings) > 1 else labels)
 
 
 def group_components(memberships: DataFrame, member: str, group: Sequence[str]) -> DataFrame:
@@ -38,23 +48,23 @@ def group_components(memberships: DataFrame, member: str, group: Sequence[str])
     A row with a null in ``group`` connects nobody. Members are linked to one member of each of their
     groups instead of to each other, so a group costs no more links than it has rows.
     """
-    memberships = materialize(memberships.select(F.col(member).alias("vertex"), *group))
-    grouped = memberships.where(not_null(*group))
-    anchors = materialize(grouped.groupBy(*group).agg(F.min("vertex").alias("neighbour")))
-    links = join_dimension(grouped, anchors, group).select(*ENDS)
+    with intermediates() as lifetime:
+        memberships = materialize(memberships.select(F.col(member).alias("vertex"), *group))
+        grouped = memberships.where(not_null(*group))
+        anchors = materialize(grouped.groupBy(*group).agg(F.min("vertex").alias("neighbour")))
+        links = join_dimension(grouped, anchors, group).select(*ENDS)
 
-    everyone = memberships.select("vertex", F.col("vertex").alias("label")).distinct()
-    labels = materialize(_relabel(everyone, label_components(links)))
-    components = labels.groupBy("label").agg(
-        F.min("vertex").alias("component_id"), F.count("*").alias("component_size")
-    )
-    return join_dimension(labels, materialize(components), ["label"]).select(
-        F.col("vertex").alias(member), "component_id", "component_size"
-    )
+        everyone = memberships.select("vertex", F.col("vertex").alias("label")).distinct()
+        labels = materialize(_relabel(everyone, label_components(links)))
+        components = labels.groupBy("label").agg(
+            F.min("vertex").alias("component_id"), F.count("*").alias("component_size")
+        )
+        sized = join_dimension(labels, materialize(components), ["label"])
+        return lifetime.keep(stage(sized.select(F.col("vertex").alias(member), "component_id", "component_size")))
 
 
-def _contract(links: DataFrame, count: int, passes: int = 0) -> DataFrame:
-    """Map the vertices of ``count`` links to a ``label`` that is common to their component and to no other.
+def _contract(links: DataFrame, count: int, passes: int) -> tuple[DataFrame, DataFrame]:
+    """One pass over ``count`` links: the ``label`` that each vertex merges into, and the links that remain.
 
     Every pass is written to the shared folder, so a lost executor costs part of one pass. The joins
     read straight from those files, which lets adaptive execution split the links of a hub.
@@ -68,9 +78,7 @@ def _contract(links: DataFrame, count: int, passes: int = 0) -> DataFrame:
     merges = stage(offers.groupBy("vertex").agg(F.min_by("label", rank("label")).alias("label")), 2 * count)
     for end in ENDS:
         links = links.join(merges.toDF(end, "label"), end).drop(end).withColumnRenamed("label", end)
-    links = _tidy(links, count)
-    left = links.count()
-    return _relabel(merges, _contract(links, left, passes + 1)) if left else merges
+    return merges, _tidy(links, count)
 
 
 def _tidy(links: DataFrame, most_links: int | None) -> DataFrame:

@@ -1,19 +1,83 @@
 """Intermediate results, kept where every executor can reach them and where they outlive any one of them.
 
-Everything goes below the folder named in ``spark.checkpoint.dir``.
+Everything goes below the folder named in ``spark.checkpoint.dir``. A result lives until the innermost block
+``with intermediates():`` around its making ends, and outside any such block it is never removed.
 """
 
+from __future__ import annotations
+
+import logging
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
+from varve.files import FileSystem
+
+logger = logging.getLogger(__name__)
+
 # For jobs that store every step: the shuffles behind a step are never read again, so their disk is freed.
 RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 NARROW_ROWS_PER_TASK = 50_000
 
+_lifetime: ContextVar[Lifetime | None] = ContextVar("lifetime", default=None)
+
+
+class Lifetime:
+    """The results that ``stage`` and ``materialize`` have made in one block. It can remove no others."""
+
+    def __init__(self, outer: Lifetime | None):
+        self.outer = outer
+        self.results: dict[str, DataFrame] = {}
+
+    def keep(self, result: DataFrame) -> DataFrame:
+        """Let a stored result outlive the block. It then belongs to the block around this one, if any."""
+        if not (folders := self._folders(result)):
+            raise ValueError("only what this block has staged or materialized can be kept")
+        for folder in folders:
+            del self.results[folder]
+            if self.outer is not None:
+                self.outer.results[folder] = result
+        return result
+
+    def release(self, *results: DataFrame) -> None:
+        """Remove stored results ahead of the block's end. Any that it did not make are left alone."""
+        for folder in self._folders(*results):
+            try:
+                FileSystem(self.results.pop(folder).sparkSession, folder).remove(folder)
+            except Py4JError as error:
+                logger.warning("could not remove %s: %s", folder, error)
+
+    def _folders(self, *results: DataFrame) -> list[str]:
+        return [folder for folder, own in list(self.results.items()) if any(own is result for result in results)]
+
+
+@contextmanager
+def intermediates() -> Iterator[Lifetime]:
+    """Remove what a block has staged or materialized when it ends, even by an error. Also a decorator.
+
+    Whatever reads those results must have run by then, so a block returns only ``keep(stage(result))``.
+    """
+    lifetime = Lifetime(_lifetime.get())
+    token = _lifetime.set(lifetime)
+    try:
+        yield lifetime
+    finally:
+        _lifetime.reset(token)
+        lifetime.release(*lifetime.results.values())
+
+
+def _owned(result: DataFrame, folder: str) -> DataFrame:
+    if (lifetime := _lifetime.get()) is not None:
+        lifetime.results[folder] = result
+    return result
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may go without naming one."""
@@ -44,7 +108,8 @@ def scratch_database(spark: SparkSession) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute a DataFrame once, now, so that several readers see the same rows in the same partitions."""
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    stored = df.checkpoint()
+    return _owned(stored, stored._jdf.logicalPlan().rdd().getCheckpointFile().get())
 
 
 def stage(df: DataFrame, rows: int | None = None) -> DataFrame:
@@ -57,5 +122,5 @@ def stage(df: DataFrame, rows: int | None = None) -> DataFrame:
     if rows is not None:
         df = df.coalesce(rows // NARROW_ROWS_PER_TASK + 1)
     path = scratch_path(df.sparkSession, "stage")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    _owned(df, path).write.parquet(path)
+    return _owned(df.sparkSession.read.schema(df.schema).parquet(path), path)

@@ -2,11 +2,17 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
+from contextvars import copy_context
+from functools import cache
+from pathlib import Path
 from typing import Any
+from uuid import uuid4
+from zipfile import ZipFile
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark import SparkContext, SparkFiles, inheritable_thread_target
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -46,11 +52,51 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+def under_settings(df: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The same rows in a session of their own that differs only in ``settings``.
+
+    The caller's session stays as it is, also for queries that other threads run meanwhile.
+    """
+    spark = df.sparkSession
+    own = spark.newSession()
+    for key, value in spark.conf.getAll.items() - own.conf.getAll.items():
+        # A session also lists the settings that were asked for too late to take effect, and these are refused.
+        with suppress(AnalysisException):
+            own.conf.set(key, value)
+    for key, value in settings.items():
+        own.conf.set(key, value)
+    own.catalog.setCurrentDatabase(spark.catalog.currentDatabase())
+    return moved_to(own, df)
+
+
+def moved_to(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """A DataFrame of another session of the same application, as one of ``spark``."""
+    view = f"varve_{uuid4().hex}"
+    df.createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once, so that one fills the cores another leaves idle.
 
     Waits for all of them, then returns their results in order or raises the first one's error.
     """
     with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
+
+
+@cache
+def ship_package(context: SparkContext) -> None:
+    """Let the executors import this package. An archive given to --py-files is there already."""
+    package = Path(__file__).parent
+    if package.is_dir():
+        archive = Path(SparkFiles.getRootDirectory(), "outgoing", f"varve-{uuid4().hex}.zip")
+        archive.parent.mkdir(exist_ok=True)
+        with ZipFile(archive, "w", strict_timestamps=False) as sources:
+            for source in package.rglob("*.py"):
+                sources.write(source, source.relative_to(package.parent))
+        context.addPyFile(str(archive))
