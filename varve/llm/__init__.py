@@ -3,7 +3,9 @@
 - Search: ``rabitq`` (approximate nearest neighbours) and ``maxscore`` (exact top-k).
 - Near duplicates: ``jaccard``.
 - Content scans: ``toxicity``, ``pii``, ``secret_scan`` and ``licenses``.
+- Leaks and phrases: ``decontamination`` and ``collocations``.
+- Chat transcripts: ``conversations``.
 - Training input: ``bpe``, ``packing`` and ``sharding``.
 
-``queries`` applies each of them to a folder of tables. Nothing else in Varve imports this package.
+``queries`` applies them to a folder of tables. Nothing else in Varve imports this package.
 """

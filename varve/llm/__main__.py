@@ -17,7 +17,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     parser.add_argument("query", choices=by_name, metavar="QUERY", help="one of the queries below")
-    parser.add_argument("--data-dir", required=True, help="the folder with documents, labels and embeddings")
+    parser.add_argument("--data-dir", required=True, help="the folder with a <table>.parquet per input")
     parser.add_argument("--output", help="a new Parquet folder for the result; else it is shown")
     options = parser.parse_args(argv)
     result = by_name[options.query](build_session(f"varve {options.query}"), options.data_dir)

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from varve.llm import pii, secret_scan, toxicity
 from varve.llm.bpe import round_trip
+from varve.llm.collocations import mine_collocations
+from varve.llm.decontamination import find_contamination
 from varve.llm.jaccard import jaccard_components
 from varve.llm.licenses import find_licenses
 from varve.llm.maxscore import dense_to_terms, top_inner_products
@@ -31,7 +33,7 @@ HELD_OUT = "crc32(cast(doc_id AS string)) % 4 = 2"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` or ``embeddings``."""
+    """Read ``documents`` (doc_id, text, lang, source, n_chars), or another table of the folder."""
     return spark.read.parquet(raw_path(data_dir, name))
 
 
@@ -126,6 +128,30 @@ def personal_data_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     return _span_report(found, pii.PATTERNS)
 
 
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 strongest collocations of two to five words that occur at least 100 times."""
+    mined = mine_collocations(read_table(spark, data_dir, "documents"))
+    return mined.withColumnsRenamed({"count": "a", "left_count": "l", "right_count": "r", "total": "n"})
+
+
+def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's words that lie in ten-word passages of the benchmark, with a digest of the items."""
+    found = find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return found.by_document().select(
+        *["doc_id", "n_words", "n_hit"],
+        F.size("items").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+        F.array_join(F.transform("spans", lambda span: F.concat_ws(":", span.start, span.end)), ",").alias("spans"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each leaked benchmark item with its longest verbatim match in the documents, and where that lies."""
+    docs, benchmark = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
+    return find_contamination(docs, benchmark).by_item()
+
+
 QUERIES = (
     nearest_embeddings,
     toxicity_scores,
@@ -137,6 +163,9 @@ QUERIES = (
     secret_findings,
     license_findings,
     personal_data_findings,
+    phrase_collocations,
+    benchmark_overlaps,
+    benchmark_leaks,
 )
 
 

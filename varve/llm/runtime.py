@@ -2,20 +2,15 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from functools import cache
 from itertools import pairwise
-from pathlib import Path
-from uuid import uuid4
-from zipfile import ZipFile
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext, SparkFiles
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-import varve
+from varve.session import ship_package
 
 ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -25,7 +20,7 @@ PORTION_BYTES = 2 << 20
 
 def prepare_workers(spark: SparkSession) -> None:
     """Let the executors import this package, and keep Arrow batches small unless the session sizes them."""
-    _ship_package(spark.sparkContext)
+    ship_package(spark.sparkContext)
     if spark.conf.get(ARROW_BATCH_BYTES, None) is None:
         spark.conf.set(ARROW_BATCH_BYTES, str(2 * PORTION_BYTES))
 
@@ -80,16 +75,3 @@ def portions(texts: pa.Array, size: int = PORTION_BYTES) -> Iterator[pa.StringAr
 def offsets_of(lengths) -> np.ndarray:
     """Where each of consecutive runs of the given lengths starts, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
-
-
-@cache
-def _ship_package(context: SparkContext) -> None:
-    """Hand the package's sources to Spark's file service. An archive given to --py-files is there already."""
-    package = Path(varve.__file__).parent
-    if package.is_dir():
-        archive = Path(SparkFiles.getRootDirectory(), "outgoing", f"varve-{uuid4().hex}.zip")
-        archive.parent.mkdir(exist_ok=True)
-        with ZipFile(archive, "w", strict_timestamps=False) as sources:
-            for source in package.rglob("*.py"):
-                sources.write(source, source.relative_to(package.parent))
-        context.addPyFile(str(archive))
