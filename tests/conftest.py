@@ -1,9 +1,12 @@
 import os
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 from tests.rough_tables import write_rough_tables
 from tests.support import AS_IF_LARGE
+from varve import scratch
 from varve.scratch import scratch_database
 from varve.session import build_session, session_settings
 
@@ -41,6 +44,14 @@ def as_if_large(spark):
         yield
 
 
+@pytest.fixture
+def leftovers(monkeypatch):
+    """A function that lists what is left of all that the test has staged or materialized."""
+    made, own = set(), scratch._owned
+    monkeypatch.setattr(scratch, "_owned", lambda result, folder: made.add(folder) or own(result, folder))
+    return lambda: {path for folder in made if (path := Path(urlparse(folder).path)).exists()}
+
+
 def scale_dir(scale: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
         pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables sf0.001 and sf0.01", pytrace=False)

@@ -106,6 +106,23 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(df: DataFrame) -> list[int]:
+    """Run a query, and return the number of rows that went into each of its shuffles."""
+    df.collect()
+    pending, counts = [df._jdf.queryExecution().executedPlan()], []
+    while pending:
+        node = pending.pop()
+        if node.nodeName() == "Exchange":
+            counts.append(node.metrics().apply("shuffleRecordsWritten").value())
+        if node.nodeName() == "AdaptiveSparkPlan":
+            pending.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            pending.append(node.plan())
+        else:
+            pending += map(node.children().apply, range(node.children().size()))
+    return counts
+
+
 def data_files(df) -> list[Path]:
     return sorted(Path(urlparse(name).path) for name in df.inputFiles())
 

@@ -26,7 +26,7 @@ from varve.operators.datelists import (
 from varve.operators.days import within_days
 from varve.operators.growth import DAILY, growth_state_counts, growth_states
 from varve.operators.joins import join_dimension
-from varve.scratch import materialize, stage
+from varve.scratch import intermediates, materialize, stage
 from varve.session import run_together
 from varve.sources.tables import (
     Layout,
@@ -62,6 +62,7 @@ def load_user_datelists(
     table.write(_next_snapshot(table, hits, USERS, day, rebuild), day)
 
 
+@intermediates()
 def load_browser_datelists(
     hits: DataFrame,
     devices: DataFrame,
@@ -147,6 +148,7 @@ def rebuild_growth_report(datelists: DataFrame, target: str, day: date) -> None:
     replace_table(growth_state_counts(datelists.where(F.col(SNAPSHOT) == day)), target)
 
 
+@intermediates()
 def catch_up_user_tables(
     hits: DataFrame, datelist_table: str, growth_table: str, first_day: date, last_day: date
 ) -> None:

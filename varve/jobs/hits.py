@@ -14,7 +14,7 @@ from varve.operators.rollups import collect_pages, grouping_levels
 from varve.operators.sketches import distinct_sketches
 from varve.operators.skew import gather_by
 from varve.operators.typed import Field, split_rejects
-from varve.scratch import stage
+from varve.scratch import intermediates, stage
 from varve.session import run_together
 from varve.sources.csv import read_csv
 from varve.sources.layout import compare_layouts, export_sorted
@@ -57,6 +57,7 @@ def with_event_date(hits: DataFrame) -> DataFrame:
     return hits.withColumn("event_date", F.to_date("event_time"))
 
 
+@intermediates()
 def load_hits_from_csv(spark: SparkSession, hits_folder: str, devices_folder: str, target: str) -> None:
     """Replace a table with the hits of CSV files and their device families, partitioned by year.
 
@@ -112,6 +113,7 @@ def export_hits(hits: DataFrame, folder: str) -> None:
     export_sorted(with_event_date(hits), folder, FILE_ORDER)
 
 
+@intermediates()
 def store_hits_by_day(hits: DataFrame, target: str) -> None:
     """Replace a table with all hits, partitioned by day. Busy days are split over several files."""
     replace_table(gather_by(with_event_date(hits), BY_DAY.partition_by), target, BY_DAY)
@@ -142,6 +144,7 @@ def hits_per_user_and_device(hits: DataFrame) -> DataFrame:
     return pairs.agg(F.count("*").alias("event_counts"), F.sort_array(F.collect_set("host")).alias("hosts"))
 
 
+@intermediates()
 def stage_user_devices(
     hits: DataFrame, devices: DataFrame, staging: str, user_table: str, device_table: str, day: date
 ) -> None:

@@ -52,12 +52,8 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
-def under_settings(df: DataFrame, settings: Mapping[str, str]) -> DataFrame:
-    """The same rows in a session of their own that differs only in ``settings``.
-
-    The caller's session stays as it is, also for queries that other threads run meanwhile.
-    """
-    spark = df.sparkSession
+def own_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session that differs only in ``settings``. The caller's stays as it is, also for other threads."""
     own = spark.newSession()
     for key, value in spark.conf.getAll.items() - own.conf.getAll.items():
         # A session also lists the settings that were asked for too late to take effect, and these are refused.
@@ -66,7 +62,12 @@ def under_settings(df: DataFrame, settings: Mapping[str, str]) -> DataFrame:
     for key, value in settings.items():
         own.conf.set(key, value)
     own.catalog.setCurrentDatabase(spark.catalog.currentDatabase())
-    return moved_to(own, df)
+    return own
+
+
+def under_settings(df: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The same rows in an ``own_session``. Their files are still scanned by the settings of the first one."""
+    return moved_to(own_session(df.sparkSession, settings), df)
 
 
 def moved_to(spark: SparkSession, df: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from varve.operators.sets import union_labelled
 from varve.operators.skew import row_spread
-from varve.scratch import materialize
+from varve.scratch import intermediates, materialize
 from varve.session import run_together, shuffle_width
 from varve.sources.tables import Layout, replace_table
 
@@ -52,6 +52,7 @@ def file_stats(stored: DataFrame) -> DataFrame:
     return listing.agg(F.count("*").alias("num_files"), F.zeroifnull(F.sum("length")).alias("size_bytes"))
 
 
+@intermediates()
 def compare_layouts(
     df: DataFrame,
     table_prefix: str,

@@ -1,12 +1,16 @@
 """Writing catalog tables: whole, by partition, and one snapshot at a time.
 
-Tables are plain Parquet, so a table takes one writer at a time.
+Tables are plain Parquet, so a table takes one writer at a time. A table that is replaced whole is a view of its
+current edition, ``<name>_edition_<time>_<run>``. Repointing a view is one step in the catalog, so a reader always
+finds the whole old or the whole new rows. Earlier editions stay, for readers that are under way and for going back,
+until their owner drops them. The functions here take the published name and act on its current edition.
 """
 
+import re
 from collections.abc import Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
-from datetime import date
+from datetime import UTC, date, datetime
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -14,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from varve.functions.times import ONE_DAY
+from varve.session import under_settings
 
 Period = int | date
 Partition = Mapping[str, Period | str | None]
@@ -21,6 +26,12 @@ Partition = Mapping[str, Period | str | None]
 # How the catalog lists the partition of rows whose value is null.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+EDITION_SUFFIX = r"_edition_\d{20}_[0-9a-f]{6}"
+WHOLE_EDITION = "SELECT * FROM {edition}"
+
+# Opening files is most of a small write, so its tasks are not merged while there are cores for them.
+SIZED_WRITERS = {"spark.sql.adaptive.enabled": "true", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -39,6 +50,15 @@ class Layout:
             writer = writer.bucketBy(self.buckets, *self.bucket_by).sortBy(*self.bucket_by)
         return writer
 
+    def arrange(self, df: DataFrame) -> DataFrame:
+        """Give each folder's bucket one writer, or several if it is large, instead of a file from every task.
+
+        Spark sizes the writers by the statistics of this very shuffle, so ``df`` is computed only once.
+        """
+        bucket = F.pmod(F.hash(*self.bucket_by), F.lit(self.buckets)) if self.buckets else F.lit(0)
+        gathered = df.withColumn("_bucket", bucket).hint("rebalance", *self.partition_by, "_bucket")
+        return under_settings(gathered.drop("_bucket"), SIZED_WRITERS)
+
     def clauses(self) -> str:
         """This layout as the clauses of a CREATE TABLE statement."""
         folders, keys = (", ".join(f"`{name}`" for name in by) for by in (self.partition_by, self.bucket_by))
@@ -65,47 +85,91 @@ def create_table(spark: SparkSession, name: str, schema: StructType, layout: Lay
     spark.sql(f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({columns}) {layout.clauses()}", {"name": name})
 
 
+def quoted(*names: str) -> str:
+    """Column names as a list in SQL."""
+    return ", ".join("`" + name.replace("`", "``") + "`" for name in names)
+
+
+def view_text(spark: SparkSession, name: str) -> str | None:
+    """The query behind a name, or ``None`` if that is a plain table or nothing."""
+    return _describe(spark, name).get("View Text") if spark.catalog.tableExists(name) else None
+
+
+def current_edition(spark: SparkSession, name: str) -> str:
+    """The table that holds the rows published under a name, which for a plain table is itself."""
+    suffixes = re.findall(EDITION_SUFFIX, view_text(spark, name) or "")
+    return name + suffixes[-1] if suffixes else name
+
+
+def list_editions(spark: SparkSession, table: str) -> DataFrame:
+    """List a table's editions, oldest first. One that is not published may be dropped once nobody reads it."""
+    database, _, own = table.rpartition(".")
+    listed = spark.sql("SHOW TABLES IN IDENTIFIER(:name)", {"name": database or spark.catalog.currentDatabase()})
+    editions = listed.where(F.col("tableName").rlike(f"(?i)^{re.escape(own)}{EDITION_SUFFIX}$"))
+    is_published = F.col("tableName") == current_edition(spark, table).rpartition(".")[2].lower()
+    named = editions.select(F.concat_ws(".", "namespace", "tableName"), is_published)
+    return named.toDF("edition", "is_published").orderBy("edition")
+
+
+def publish(spark: SparkSession, name: str, edition: str, query: str = WHOLE_EDITION) -> None:
+    """Point a name at an edition in one step. Spark's CREATE OR REPLACE would take two."""
+    verb = "ALTER" if spark.catalog.tableExists(name) else "CREATE"
+    view, table = (".".join(map(quoted, qualified.split("."))) for qualified in (name, edition))
+    spark.sql(f"{verb} VIEW {view} AS {query.replace('{edition}', table)}")
+
+
 @contextmanager
-def replacing(spark: SparkSession, *names: str) -> Iterator[list[str]]:
-    """Yield a draft name for each table, to be written and checked, and then swap the drafts in.
+def replacing(spark: SparkSession, *names: str, queries: Mapping[str, str] | None = None) -> Iterator[list[str]]:
+    """Yield the name of a new edition for each table, to be written and checked, and then publish them in order.
 
-    Until the block has succeeded the published tables stay as they are, and so they do if a rename fails.
-    Should the process die between two renames, the earlier rows are in ``<name>_former_<run>``.
+    Until the block has succeeded the published rows stay as they are, and a failure in publishing puts them back.
+    ``queries`` says by name how a table reads from its ``{edition}``, if not whole. A plain table first becomes an
+    edition itself; only then is its name missing for an instant.
     """
-    run = uuid4().hex[:8]
-    drafts, formers = ([f"{name}_{role}_{run}" for name in names] for role in ("draft", "former"))
 
     def rename(old: str, new: str) -> None:
         spark.sql("ALTER TABLE IDENTIFIER(:old) RENAME TO IDENTIFIER(:new)", {"old": old, "new": new})
         # Not every catalog moves the partitions' locations along with the table's folder.
-        if "# Partition Information" in describe(spark, new):
+        if "# Partition Information" in _describe(spark, new):
             spark.sql("REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS", {"name": new})
 
-    def drop(tables: list[str]) -> None:
-        for table in tables:
-            spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": table})
-
+    former, suffix = (f"_edition_{datetime.now(UTC):%Y%m%d%H%M%S%f}_{uuid4().hex[:6]}" for _ in range(2))
     with ExitStack() as undo:
-        undo.callback(drop, drafts)
-        yield drafts
-        for name, draft, former in zip(names, drafts, formers):
-            for old, new in [(name, former)] * spark.catalog.tableExists(name) + [(draft, name)]:
-                rename(old, new)
-                undo.callback(rename, new, old)
+        for name in names:
+            undo.callback(spark.sql, "DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": name + suffix})
+        yield [name + suffix for name in names]
+        for name in names:
+            if (earlier := view_text(spark, name)) is not None:
+                undo.callback(publish, spark, name, name, earlier)
+            else:
+                if spark.catalog.tableExists(name):
+                    rename(name, name + former)
+                    undo.callback(rename, name + former, name)
+                undo.callback(spark.sql, "DROP VIEW IF EXISTS IDENTIFIER(:name)", {"name": name})
+            publish(spark, name, name + suffix, (queries or {}).get(name, WHOLE_EDITION))
         undo.pop_all()
-    drop(formers)
 
 
 def replace_table(df: DataFrame, name: str, layout: Layout = Layout()) -> None:
     """Store ``df`` as table ``name``. An earlier table of that name gives way only once all rows are written."""
-    with replacing(df.sparkSession, name) as (draft,):
-        append_table(df, draft, layout)
+    with replacing(df.sparkSession, name) as (edition,):
+        _append(df, edition, layout)
 
 
 def append_table(df: DataFrame, name: str, layout: Layout = Layout()) -> None:
     """Add rows to a table, creating it if it is missing."""
-    ensure_database(df.sparkSession, name)
-    layout.writer(df).saveAsTable(name, mode="append")
+    _append(df, _writable(df.sparkSession, name), layout)
+
+
+def _append(df: DataFrame, table: str, layout: Layout) -> None:
+    ensure_database(df.sparkSession, table)
+    layout.writer(df).saveAsTable(table, mode="append")
+
+
+def _writable(spark: SparkSession, name: str) -> str:
+    """The table that takes a name's new rows. A view that is not simply its edition stays, for Spark to refuse."""
+    plain = re.fullmatch(rf"SELECT \* FROM \S+({EDITION_SUFFIX})`?", view_text(spark, name) or "")
+    return name + plain[1] if plain else name
 
 
 def overwrite_rows(df: DataFrame, name: str, layout: Layout = Layout()) -> None:
@@ -115,14 +179,18 @@ def overwrite_rows(df: DataFrame, name: str, layout: Layout = Layout()) -> None:
     new partitions and moves them in once every task has finished, so ``df`` may read the partitions
     that it replaces, and a failed task leaves them as they were.
     """
+    _overwrite(df, _writable(df.sparkSession, name), layout)
+
+
+def _overwrite(df: DataFrame, table: str, layout: Layout) -> None:
     spark = df.sparkSession
-    if not spark.catalog.tableExists(name):
+    if not spark.catalog.tableExists(table):
         # Creating the table ahead of its rows lets a first write that was killed simply run again.
-        create_table(spark, name, df.schema, layout)
+        create_table(spark, table, df.schema, layout)
     spark.sql(
         """INSERT OVERWRITE IDENTIFIER(:name) WITH ('partitionOverwriteMode' = 'dynamic')
            BY NAME SELECT * FROM {rows}""",
-        {"name": name},
+        {"name": table},
         rows=df,
     )
 
@@ -139,7 +207,7 @@ def read_partition(spark: SparkSession, name: str, partition: Partition) -> Data
 
 def overwrite_partition(df: DataFrame, name: str, partition: Partition, layout: Layout | None = None) -> None:
     """Make ``df`` the contents of one partition, which exists afterwards even if ``df`` is empty."""
-    spark = df.sparkSession
+    spark, name = df.sparkSession, _writable(df.sparkSession, name)
 
     def files() -> set[str]:
         stored = read_partition(spark, name, partition)
@@ -147,7 +215,7 @@ def overwrite_partition(df: DataFrame, name: str, partition: Partition, layout:
 
     earlier_files = files()
     rows = df.withColumns({column: F.lit(value) for column, value in partition.items()})
-    overwrite_rows(rows, name, layout or Layout(tuple(partition)))
+    _overwrite(rows, name, layout or Layout(tuple(partition)))
 
     if not earlier_files:
         add_partition(spark, name, partition)
@@ -162,7 +230,7 @@ def overwrite_partition(df: DataFrame, name: str, partition: Partition, layout:
 
 def add_partition(spark: SparkSession, name: str, partition: Partition) -> None:
     """List a partition in the catalog, so that one without rows can be told from one never written."""
-    spec, arguments = _partition_spec(name, partition)
+    spec, arguments = _partition_spec(_writable(spark, name), partition)
     spark.sql(f"ALTER TABLE IDENTIFIER(:name) ADD IF NOT EXISTS PARTITION ({spec})", arguments)
 
 
@@ -173,19 +241,41 @@ def _partition_spec(name: str, partition: Partition) -> tuple[str, dict]:
 
 def describe(spark: SparkSession, name: str) -> dict[str, str]:
     """What the catalog says of a table, by heading."""
+    return _describe(spark, current_edition(spark, name))
+
+
+def _describe(spark: SparkSession, name: str) -> dict[str, str]:
     return dict(row[:2] for row in spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name)", {"name": name}).collect())
 
 
+def layout_of(spark: SparkSession, name: str) -> Layout:
+    """How an existing table is laid out."""
+    described = describe(spark, name)
+    columns = spark.catalog.listColumns(current_edition(spark, name)) if "# Partition Information" in described else []
+    return Layout(
+        tuple(column.name for column in columns if column.isPartition),
+        tuple(re.findall("`([^`]+)`", described.get("Bucket Columns", ""))),
+        int(described.get("Num Buckets", 0)) or None,
+    )
+
+
+def partition_values(spark: SparkSession, name: str) -> set[str]:
+    """The values that the catalog lists for a table's one partition column, as it spells them."""
+    listing = spark.sql("SHOW PARTITIONS IDENTIFIER(:name)", {"name": current_edition(spark, name)}).collect()
+    return {row.partition.rpartition("=")[2] for row in listing}
+
+
 def read_note(spark: SparkSession, name: str, key: str) -> str | None:
     """What a job has noted in a table's properties, or ``None`` without such a table or note."""
     if not spark.catalog.tableExists(name):
         return None
-    return dict(spark.sql("SHOW TBLPROPERTIES IDENTIFIER(:name)", {"name": name}).collect()).get(key)
+    notes = spark.sql("SHOW TBLPROPERTIES IDENTIFIER(:name)", {"name": current_edition(spark, name)})
+    return dict(notes.collect()).get(key)
 
 
 def write_note(spark: SparkSession, name: str, key: str, value: object) -> None:
     """Note a job's progress in a table's properties."""
-    arguments = {"name": name, "key": key, "value": str(value)}
+    arguments = {"name": current_edition(spark, name), "key": key, "value": str(value)}
     spark.sql("ALTER TABLE IDENTIFIER(:name) SET TBLPROPERTIES (:key = :value)", arguments)
 
 
@@ -232,6 +322,4 @@ class SnapshotTable:
         if not self.spark.catalog.tableExists(self.name):
             return set()
         parse = date.fromisoformat if isinstance(like, date) else int
-        listing = self.spark.sql("SHOW PARTITIONS IDENTIFIER(:name)", {"name": self.name}).collect()
-        values = {row.partition.rpartition("=")[2] for row in listing}
-        return {parse(value) for value in values - {NULL_PARTITION}}
+        return {parse(value) for value in partition_values(self.spark, self.name) - {NULL_PARTITION}}

@@ -3,10 +3,7 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import count
-from time import sleep
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -14,8 +11,16 @@ from pyspark.sql.types import StructType
 
 from varve.operators.geo import locate
 from varve.operators.joins import CURRENT, PREVIOUS, align
-from varve.scratch import materialize
-from varve.sources.tables import Layout, append_table, create_table, overwrite_rows, read_note, write_note
+from varve.scratch import intermediates, materialize
+from varve.sources.tables import (
+    Layout,
+    append_table,
+    create_table,
+    current_edition,
+    overwrite_rows,
+    read_note,
+    write_note,
+)
 from varve.streaming.runner import Output, Schedule
 
 # Table properties: the stream that a table belongs to, and the edition of a table of address ranges.
@@ -24,7 +29,6 @@ EDITION = "varve.edition"
 
 ACTIVITY_SCHEMA = "host string, num_hits bigint, unique_visitors bigint, last_batch bigint, event_date date"
 BY_ARRIVAL = Layout(("arrival_date",))
-EDITION_ATTEMPTS = 5
 
 
 class ForeignCheckpoint(RuntimeError):
@@ -85,19 +89,12 @@ class LocatedTable:
         return _into_table(output, schedule, self.name, append).start()
 
     def _locate(self, hits: DataFrame) -> DataFrame:
-        """``locate`` copies the ranges. If they were replaced meanwhile, the copy is taken again."""
-        spark, failure = hits.sparkSession, None
-        for attempt in range(EDITION_ATTEMPTS):
-            sleep(attempt)
-            try:
-                edition = read_note(spark, self.ranges, EDITION)
-                spark.catalog.refreshTable(self.ranges)
-                located = locate(hits, spark.table(self.ranges))
-                if edition == read_note(spark, self.ranges, EDITION):
-                    return located.withColumn("edition", F.lit(edition).cast("int"))
-            except (PySparkException, Py4JJavaError) as error:
-                failure = error
-        raise RuntimeError(f"{self.ranges} is unreadable or keeps changing") from failure
+        """The ranges and their number come from one edition, even if the next is published meanwhile."""
+        spark = hits.sparkSession
+        ranges = current_edition(spark, self.ranges)
+        spark.catalog.refreshTable(ranges)
+        number = F.lit(read_note(spark, ranges, EDITION)).cast("int")
+        return locate(hits, spark.table(ranges)).withColumn("edition", number)
 
 
 def _into_table(
@@ -105,6 +102,7 @@ def _into_table(
 ) -> DataStreamWriter:
     """A writer that passes batches to ``take``, provided that the table belongs to this stream or to none."""
 
+    @intermediates()
     def take_if_owner(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         stream, owner = spark.sparkContext.getLocalProperty("sql.streaming.queryId"), read_note(spark, name, OWNER)
