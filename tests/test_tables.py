@@ -1,3 +1,5 @@
+from concurrent.futures import ThreadPoolExecutor
+from threading import Event
 from types import SimpleNamespace
 
 import pytest
@@ -11,8 +13,18 @@ from varve.scratch import shared_folder
 from varve.session import session_settings
 from varve.sources import upsert
 from varve.sources.sql import table_sql
-from varve.sources.tables import Layout, SnapshotTable, append_table, overwrite_partition, replace_table, replacing
-from varve.sources.upsert import upsert_table
+from varve.sources.tables import (
+    Layout,
+    SnapshotTable,
+    append_table,
+    current_edition,
+    layout_of,
+    list_editions,
+    overwrite_partition,
+    replace_table,
+    replacing,
+)
+from varve.sources.upsert import replace_keyed_table, upsert_table
 
 STOCK = "shop string, item int, added int, price int"
 
@@ -33,7 +45,43 @@ def test_a_failed_replacement_leaves_the_published_table_and_no_draft(spark, dat
         replace_table(spark.range(9).selectExpr("if(id = 8, raise_error('made-up failure'), id) AS id"), table)
     replace_table(spark.table(table).selectExpr("id + 10 AS id", "part"), table, Layout(("part",)))
     assert rows(spark.table(table)) == [(10, 0), (11, 1)]
-    assert [listed.name for listed in spark.catalog.listTables(database) if not listed.isTemporary] == ["numbers"]
+    editions = [(rows(spark.table(name)), is_published) for name, is_published in rows(list_editions(spark, table))]
+    assert editions == [([(0, 0), (1, 1)], False), ([(10, 0), (11, 1)], True)]
+    assert sum(not listed.isTemporary for listed in spark.catalog.listTables(database)) == 3
+
+
+def test_concurrent_readers_always_find_one_whole_edition(spark, database):
+    table, is_over, reader = f"{database}.numbers", Event(), spark.newSession()
+
+    def publish(number):
+        replace_table(spark.range(0, 6, 1, 2).selectExpr(f"{number} AS n", "id % 2 AS part"), table, Layout(("part",)))
+
+    def watch(look):
+        seen = set()
+        while not is_over.is_set():
+            seen.add(look())
+        return seen
+
+    publish(0)
+    under_way = reader.table(table)
+    with ThreadPoolExecutor() as pool:
+        listed = pool.submit(watch, lambda: reader.catalog.tableExists(table))
+        read = pool.submit(watch, lambda: tuple(rows(reader.table(table), "n")))
+        try:
+            for number in range(1, 6):
+                publish(number)
+        finally:
+            is_over.set()
+    assert listed.result() == {True} and read.result() <= {((number,),) * 6 for number in range(6)}
+    assert rows(under_way, "n") == [(0,)] * 6 and rows(reader.table(table), "n") == [(5,)] * 6
+
+
+def test_a_new_edition_may_change_its_columns_and_takes_later_writes(spark, database):
+    table = f"{database}.Numbers"
+    replace_table(spark.range(1), table)
+    replace_table(spark.range(2).selectExpr("'old' AS `a.b`", "id AS part"), table, Layout(("part",)))
+    overwrite_partition(spark.range(1).selectExpr("'new' AS `a.b`"), table, {"part": 1})
+    assert rows(spark.table(table)) == [("new", 1), ("old", 0)] and layout_of(spark, table) == Layout(("part",))
 
 
 def test_tables_that_belong_together_are_all_replaced_or_none(spark, database):
@@ -85,7 +133,27 @@ def test_upsert_inserts_whole_rows_and_replaces_only_the_listed_columns(spark, d
         ("b", 1, 2020, 30),
         ("c", 1, 2024, 5),
     ]
-    assert not spark.catalog.tableExists(f"{table}_before_upsert")
+    assert list_editions(spark, table).count() == (1 if partition_by else 2)
+
+
+def test_updating_one_key_reads_and_writes_one_shard(spark, database):
+    table, stock = f"{database}.stock", spark.range(1_000).selectExpr("id AS item", "0 AS price")
+    replace_keyed_table(stock, table, ["item"])
+    before = set(data_files(spark.table(table)))
+    upsert_table(frame(spark, "price int, item int", [(1, 7)]), table, ["item"], ["price"])
+    untouched = before & set(data_files(spark.table(table)))
+    assert (len(before), len(untouched)) == (16, 15)
+
+    contents = {file: file.read_bytes() for file in untouched}
+    for file in untouched:
+        file.write_text("made-up damage that would fail any read")
+    upsert_table(frame(spark, "item bigint, price int", [(7, 2)]), table, ["item"], ["price"])
+    upsert_table(stock.limit(0), table, ["item"], ["price"])
+    for file, content in contents.items():
+        file.write_bytes(content)
+    assert rows(spark.table(table)) == [(item, 2 * (item == 7)) for item in range(1_000)]
+    with pytest.raises(AnalysisException):
+        append_table(stock, table)
 
 
 def test_loading_an_earlier_season_again_changes_no_career(spark, database):
@@ -111,20 +179,22 @@ def test_upsert_refuses_a_repeated_key_before_it_changes_anything(spark, databas
     assert rows(spark.table(table)) == rows(stock)
 
 
-def test_a_failed_upsert_leaves_the_earlier_rows_recoverable(spark, database, monkeypatch):
-    table, stock = f"{database}.stock", frame(spark, STOCK, [("a", 1, 2020, 10)])
-    replace_table(stock, table)
+def test_a_failed_upsert_leaves_the_earlier_rows_and_needs_only_a_rerun(spark, database, monkeypatch):
+    table, stock = f"{database}.stock", frame(spark, STOCK, [("a", item, 2020, 10) for item in range(9)])
+    upsert_table(stock, table, ["shop", "item"], ["price"])
+    dearer = stock.withColumn("price", stock.price + 1)
 
-    def die_after_emptying(df, name):
-        replace_table(df.limit(0), name)
+    def die(*_):
         raise OSError("made-up crash")
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(upsert, "overwrite_rows", die_after_emptying)
-        upsert_table(stock, table, ["shop", "item"], ["price"])
-    assert rows(spark.table(f"{table}_before_upsert")) == rows(stock)
-    with pytest.raises(RuntimeError, match="restore"):
-        upsert_table(stock, table, ["shop", "item"], ["price"])
+        patch.setattr(upsert, "publish", die)
+        upsert_table(dearer, table, ["shop", "item"], ["price"])
+    for file in set(data_files(spark.table(current_edition(spark, table)))) - set(data_files(spark.table(table))):
+        file.write_text("made-up remains of a write that was cut off")
+    assert rows(spark.table(table)) == rows(stock)
+    upsert_table(dearer, table, ["shop", "item"], ["price"])
+    assert rows(spark.table(table)) == rows(dearer)
 
 
 def test_key_check_ranks_null_keys_before_repeats_before_null_values(spark):

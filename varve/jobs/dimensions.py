@@ -22,7 +22,7 @@ from varve.operators.scd import History, scd2_backfill, scd2_step
 from varve.operators.typed import Field, split_rejects
 from varve.session import run_together
 from varve.sources.tables import Layout, SnapshotTable, append_table, replace_table, replacing
-from varve.sources.upsert import upsert_table
+from varve.sources.upsert import replace_keyed_table, upsert_table
 
 SEASON_FIELDS = (
     Field("height", "string", required=True),
@@ -130,7 +130,7 @@ def load_career_spans(player_seasons: DataFrame, target: str, season: int, rebui
         F.max(F.struct("season", "pts"))["pts"].alias("pts"),
     )
     if rebuild:
-        replace_table(spans, target)
+        replace_keyed_table(spans, target, PLAYERS.keys)
     else:
         upsert_table(spans, target, PLAYERS.keys, replace=["last_season", "pts"], version="last_season")
 

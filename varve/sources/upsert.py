@@ -1,5 +1,11 @@
-"""Keyed upserts into Parquet tables, which have no MERGE of their own."""
+"""Keyed upserts into Parquet tables, which have no MERGE of their own.
 
+A keyed table is partitioned into shards by a hash of its key, so an upsert rewrites only the shards that it touches.
+Each shard has two sides, and the table's view shows one of them. An upsert writes to the other sides and then
+repoints the view, so it takes effect at once or not at all, and never writes to files that a new reader would open.
+"""
+
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -7,8 +13,28 @@ from pyspark.sql import functions as F
 
 from varve.operators.joins import CURRENT, PREVIOUS, align, join_dimension
 from varve.operators.quality import require_key
-from varve.scratch import materialize
-from varve.sources.tables import append_table, overwrite_rows
+from varve.scratch import intermediates, materialize
+from varve.session import shuffle_width
+from varve.sources.tables import (
+    Layout,
+    append_table,
+    current_edition,
+    layout_of,
+    overwrite_rows,
+    publish,
+    quoted,
+    read_note,
+    replacing,
+    view_text,
+    write_note,
+)
+
+SHARD, SIDE = "_shard", "_side"
+BY_SHARD = Layout((SHARD, SIDE))
+MIN_SHARDS = 16
+
+# The table property that names the columns by which a table is sharded.
+SHARDED_BY = "varve.sharded_by"
 
 
 def upsert(
@@ -32,36 +58,79 @@ def upsert(
     return both.select(*[name if name in keys else merged(name) for name in target.columns])
 
 
+def replace_keyed_table(df: DataFrame, name: str, keys: Sequence[str], shards: int | None = None) -> None:
+    """Store rows for later upserts by ``keys``, by default in as many shards as a shuffle has tasks.
+
+    A shard is the least that an upsert rewrites. To give a grown table more of them, store it again.
+    """
+    spark = df.sparkSession
+    sides = "0" * (shards or max(MIN_SHARDS, shuffle_width(spark)))
+    with replacing(spark, name, queries={name: _view(df.columns, sides)}) as (edition,):
+        append_table(_placed(df, keys, sides), edition, BY_SHARD)
+        write_note(spark, edition, SHARDED_BY, quoted(*sorted(keys)))
+
+
+@intermediates()
 def upsert_table(
     updates: DataFrame, name: str, keys: Sequence[str], replace: Sequence[str], version: str | None = None
 ) -> None:
     """Upsert into a stored table, refusing updates that hold a null key or the same key twice.
 
-    A table partitioned by some of its keys has only the touched partitions rewritten, and a failed
-    run leaves them as they were. A table without partitions is first copied to
-    ``<name>_before_upsert``. That copy goes once the upsert has succeeded; after a failure it holds
-    the earlier rows, and further upserts are refused until someone has restored and dropped it.
+    Only the touched shards are read and written, and after a failure a rerun is enough. A table that is missing
+    or has no partitions becomes a keyed table on the way. One that is partitioned by some of its keys stays so,
+    and has the touched partitions replaced.
     """
     spark = updates.sparkSession
-    updates = materialize(updates)
+    stored = spark.table(name) if spark.catalog.tableExists(name) else None
+    # A key must have its stored type to hash to its shard.
+    updates = materialize(updates if stored is None else updates.select(*stored.columns).to(stored.schema))
     require_key(updates, keys, f"the updates to {name}")
-    if not spark.catalog.tableExists(name):
-        append_table(updates, name)
-        return
-    partition_by = [column.name for column in spark.catalog.listColumns(name) if column.isPartition]
-    if not set(partition_by) <= set(keys):
-        raise ValueError(f"the keys must include {name}'s partition columns {partition_by}")
-    backup = f"{name}_before_upsert"
-    if spark.catalog.tableExists(backup):
-        raise RuntimeError(f"an earlier upsert failed: restore {name} from {backup}, then drop that copy")
-
-    if partition_by:
-        touched = _touched_partitions(spark.table(name), updates, partition_by)
+    if stored is None:
+        replace_keyed_table(updates, name, keys)
+    elif read_note(spark, name, SHARDED_BY) == quoted(*sorted(keys)):
+        _upsert_shards(updates, name, keys, replace, version)
+    elif (partition_by := layout_of(spark, name).partition_by) in ((), BY_SHARD.partition_by):
+        replace_keyed_table(upsert(stored, updates, keys, replace, version), name, keys)
+    elif set(partition_by) <= set(keys):
+        touched = _touched_partitions(stored, updates, list(partition_by))
         overwrite_rows(upsert(touched, updates, keys, replace, version), name)
     else:
-        spark.table(name).write.saveAsTable(backup, format="parquet", mode="errorifexists")
-        overwrite_rows(upsert(spark.table(backup), updates, keys, replace, version), name)
-        spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": backup})
+        raise ValueError(f"the keys must include {name}'s partition columns {list(partition_by)}")
+
+
+def _upsert_shards(
+    updates: DataFrame, name: str, keys: Sequence[str], replace: Sequence[str], version: str | None
+) -> None:
+    spark = updates.sparkSession
+    edition, sides = current_edition(spark, name), re.findall("'([01]+)'", view_text(spark, name))[-1]
+    if touched := set(updates.agg(F.collect_set(_shard(keys, len(sides)))).first()[0]):
+        stored = spark.table(edition).where(_is_shown(sides)).where(F.col(SHARD).isin(touched)).drop(SHARD, SIDE)
+        flipped = "".join(str(int(side) ^ (shard in touched)) for shard, side in enumerate(sides))
+        overwrite_rows(_placed(upsert(stored, updates, keys, replace, version), keys, flipped), edition)
+        spark.catalog.refreshTable(edition)
+        publish(spark, name, edition, _view(stored.columns, flipped))
+
+
+def _shard(keys: Sequence[str], shards: int) -> Column:
+    return F.pmod(F.xxhash64(*sorted(keys)), F.lit(shards)).cast("int")
+
+
+def _placed(rows: DataFrame, keys: Sequence[str], sides: str) -> DataFrame:
+    """Ready rows to be written to the side that ``sides``, a digit per shard, gives them."""
+    sharded = rows.withColumn(SHARD, _shard(keys, len(sides)))
+    return BY_SHARD.arrange(sharded.withColumn(SIDE, F.expr(_side(sides))))
+
+
+def _side(sides: str) -> str:
+    return f"split('{sides}', '')[{SHARD}]"
+
+
+def _is_shown(sides: str) -> str:
+    return f"{SIDE} = {_side(sides)}"
+
+
+def _view(columns: Sequence[str], sides: str) -> str:
+    return f"SELECT {quoted(*columns)} FROM {{edition}} WHERE {_is_shown(sides)}"
 
 
 def _touched_partitions(table: DataFrame, updates: DataFrame, partition_by: list[str]) -> DataFrame:
