@@ -1,3 +1,7 @@
+import csv
+import gzip
+import io
+import random
 from datetime import datetime
 from decimal import Decimal
 from itertools import product
@@ -6,10 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import frame, rows
-from varve.jobs.deliveries import load_deliveries, load_inferred_csv
+from varve.jobs.deliveries import load_csv_dump, load_deliveries, load_inferred_csv
 from varve.jobs.hits import read_typed_hits
-from varve.operators.typed import profile_text_columns
+from varve.operators.typed import infer_types, profile_text_columns
+from varve.session import session_settings
 from varve.sources.csv import profile_csv, read_csv, write_csv
+from varve.sources.csv_records import SPLIT_BYTES, scan_records
 
 # Made-up fragments that CSV readers and writers tend to mangle.
 FRAGMENTS = ["", " ", "\t", ",", '"', '""', "'", "\\", "\n", "\r", "#", "null", "\\N", "\0", "\ufeff", "é🙂"]
@@ -114,3 +120,75 @@ def test_a_load_without_a_schema_stores_the_inferred_types(spark, database, tmp_
         (9, Decimal(2**63), 1000, True, datetime(2023, 3, 12, 2, 30, 0, 1), "7", None),
         (10, Decimal("-0.5"), 2, False, datetime(2023, 3, 12, 0, 30), "", None),
     ]
+
+
+@pytest.mark.parametrize("texts", [["1" * 30, "0." + "1" * 9], ["1e3", "9007199254740993"], ["1e999"], ["1e-999"]])
+def test_numbers_that_would_lose_digits_are_refused_unless_rounding_is_allowed(spark, texts):
+    numbers = frame(spark, "fine string, big string", [("0.30000000000000004e0", text) for text in texts])
+    with pytest.raises(ValueError, match=r"\['big'\]"):
+        infer_types(numbers)
+    assert infer_types(numbers, allow_rounding=True).dtypes == [("fine", "double"), ("big", "double")]
+
+
+def test_learning_the_styles_runs_no_job_and_sees_through_compression(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b"n,text\n1,a\n")
+    (tmp_path / "b%41 [1].csv.gz").write_bytes(gzip.compress(b"n,text\r\n2,b\r\n"))
+    spark.sparkContext.addJobTag("styles")
+    try:
+        delivered = read_csv(spark, str(tmp_path), "n int, text string")
+    finally:
+        spark.sparkContext.removeJobTag("styles")
+    assert rows(delivered) == [(1, "a"), (2, "b")]
+    assert not spark.sparkContext._jsc.sc().statusTracker().getJobIdsForTag("styles")
+
+
+def test_a_large_file_is_read_by_several_tasks_with_equal_rows(spark, tmp_path):
+    texts = [None, "\n" * 20_000, "\uffff", *map("".join, product(FRAGMENTS, repeat=3))]
+    original = frame(spark, "first string, `a.b` string, last string", [(text,) * 3 for text in texts])
+    write_csv(original.coalesce(1), str(tmp_path / "csv"))
+    with session_settings(spark, {SPLIT_BYTES: "16k"}):
+        shared = read_csv(spark, str(tmp_path / "csv"))
+        with pytest.raises(ValueError, match="bad_value in record"):
+            read_csv(spark, str(tmp_path / "csv"), "first int, `a.b` string, last string")
+    assert len(shared.inputFiles()) > 5 and shared.columns == original.columns and rows(shared) == rows(original)
+
+
+@pytest.mark.parametrize(("line_end", "split_bytes"), [("\n", 331), ("\r\n", 500), ("\n", None)])
+def test_records_are_those_of_a_plain_parser_wherever_the_file_is_cut(spark, tmp_path, line_end, split_bytes):
+    # Made-up fields: quoted ones that look like records, and bare ones with stray quotes.
+    fields = ["", "é", '5"', 'a""b"', '""', '"\n"', '"x\n1,2\n"",""\n"', '""""', '"\r\n\n,"', '"' + "long\n" * 90 + '"']
+    chance = random.Random(split_bytes or 0)
+    records = [",".join(chance.choices(fields, [9] * 9 + [1], k=chance.choice([2, 2, 2, 1, 3]))) for _ in range(250)]
+    content = line_end.join(["a,b", *records, "last,line"])
+    for name in ("one.csv", "two.csv"):
+        (tmp_path / name).write_bytes(b"\xef\xbb\xbf" + content.encode())
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "17"}):
+        scanned = scan_records(spark, str(tmp_path), "a string, b string", split_bytes)
+    assert len(scanned.inputFiles()) > len(content) // (split_bytes or len(content))
+    _, *parsed = csv.reader(io.StringIO(content, newline=""))
+    assert rows(scanned.select("record_no", "status", "values.*", "text").fillna("")) == [
+        (number, "ok", *values, "") if len(values) == 2 else (number, "bad_shape", "", "", records[number - 1])
+        for number, values in enumerate(parsed, 1)
+        for _ in range(2)
+    ]
+
+
+def test_a_dump_is_numbered_and_its_damage_is_quarantined_with_its_text(spark, database, tmp_path):
+    # Made-up damage, which ends with a quote that is never closed.
+    records = ['1,"two\nlines"', "n/a,x", "3", '4,""', '5,"a"b', ",", '"",x', '8,x,"y"z', '9,"open\n10,x']
+    (tmp_path / "dump.csv").write_text("\n".join(["N,status", *records]))
+    load_csv_dump(spark, str(tmp_path / "dump.csv"), "n int, status string", f"{database}.dump", split_bytes=16)
+    assert rows(spark.table(f"{database}.dump")) == [(1, 1, "two\nlines"), (4, 4, ""), (6, None, None)]
+    damage = {2: "bad_value", 3: "bad_shape", 5: "bad_shape", 7: "bad_value", 8: "bad_shape", 9: "bad_shape"}
+    assert rows(spark.table(f"{database}.dump_quarantine")) == [(n, damage[n], records[n - 1]) for n in damage]
+
+
+def test_a_wrong_header_or_an_endless_record_stops_a_scan_but_an_empty_file_does_not(spark, tmp_path, monkeypatch):
+    (tmp_path / "empty.csv").touch()
+    assert rows(scan_records(spark, str(tmp_path), "a string")) == []
+    (tmp_path / "open.csv").write_text('a\n"' + "line\n" * 50)
+    with pytest.raises(ValueError, match="header"):
+        scan_records(spark, str(tmp_path), "b string")
+    monkeypatch.setattr("varve.sources.csv_records.MAX_RECORD_BYTES", 100)
+    with pytest.raises(ValueError, match="record 1 .* unclosed"):
+        scan_records(spark, str(tmp_path), "a string")

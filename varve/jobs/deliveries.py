@@ -4,10 +4,13 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from varve.operators.typed import infer_types
+from varve.scratch import intermediates
 from varve.sources.csv import read_csv
-from varve.sources.tables import replace_table
+from varve.sources.csv_records import OK, scan_records
+from varve.sources.tables import append_table, replace_table, replacing
 
 
+@intermediates()
 def load_deliveries(spark: SparkSession, folder: str, schema: str, target: str) -> None:
     """Replace a table with the rows of all CSV files below a folder, under a schema given as DDL.
 
@@ -18,6 +21,20 @@ def load_deliveries(spark: SparkSession, folder: str, schema: str, target: str)
     replace_table(rows.withColumn("sender", F.url_decode(escaped)), target)
 
 
-def load_inferred_csv(spark: SparkSession, folder: str, target: str) -> None:
+@intermediates()
+def load_inferred_csv(spark: SparkSession, folder: str, target: str, allow_rounding: bool = False) -> None:
     """Replace a table with the rows of CSV files, under the names and types that all their rows imply."""
-    replace_table(infer_types(read_csv(spark, folder)), target)
+    replace_table(infer_types(read_csv(spark, folder), allow_rounding), target)
+
+
+@intermediates()
+def load_csv_dump(spark: SparkSession, file: str, schema: str, target: str, split_bytes: int | None = None) -> None:
+    """Replace a table with the sound records of one large CSV file, which many tasks read together.
+
+    Each row has its ``record_no``, counted from 1 after the header. Damaged records go to ``<target>_quarantine``
+    with their number, ``status`` and original ``text``.
+    """
+    records, is_sound = scan_records(spark, file, schema, split_bytes), F.col("status") == OK
+    with replacing(spark, f"{target}_quarantine", target) as (quarantine, edition):
+        append_table(records.where(~is_sound).select("record_no", "status", "text"), quarantine)
+        append_table(records.where(is_sound).select("record_no", "values.*"), edition)

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from sys import float_info
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -81,11 +82,12 @@ def profile_text_columns(df: DataFrame) -> DataFrame:
     return profile.select(F.element_at(F.lit(df.columns), F.col("ordinal")).alias("column_name"), "*")
 
 
-def infer_types(texts: DataFrame) -> DataFrame:
+def infer_types(texts: DataFrame, allow_rounding: bool = False) -> DataFrame:
     """Give each text column the type of the kind that ``profile_text_columns`` reports, after one scan.
 
-    Decimals keep every digit, and are doubles only if they have exponents or more than 38 digits. Timestamps
-    have no zone; one that was written with a zone becomes the reading of the UTC clock.
+    Decimals keep every digit. With exponents or more than 38 digits they can only be doubles, so a second scan
+    refuses them if any would lose a digit, unless ``allow_rounding`` is given. Timestamps have no zone; one that
+    was written with a zone becomes the reading of the UTC clock.
     """
     plain = texts.toDF(*[f"_{place}" for place in range(len(texts.columns))])
 
@@ -102,8 +104,24 @@ def infer_types(texts: DataFrame) -> DataFrame:
         return text.cast(KINDS[kind][1]) if kind in KINDS else text
 
     findings = plain.agg(*map(evidence, plain.columns)).first()
-    columns = [typed(F.col(name), *found) for name, found in zip(plain.columns, findings)]
-    return plain.select(*columns).toDF(*texts.columns)
+    result = plain.select(*[typed(F.col(name), *found) for name, found in zip(plain.columns, findings)])
+    doubles = [place for place, (_, kind) in enumerate(result.dtypes) if kind == "double"]
+    if doubles and not allow_rounding:
+        exact = plain.agg(*[F.bool_and(_survives_as_double(plain[place])) for place in doubles]).first()
+        if rounded := [texts.columns[place] for place, is_exact in zip(doubles, exact) if not is_exact]:
+            raise ValueError(f"{rounded} would lose digits as doubles: declare a schema, or allow rounding")
+    return result.toDF(*texts.columns)
+
+
+def _survives_as_double(text: Column) -> Column:
+    """Whether a number's digits can be read back from the nearest double."""
+
+    def digits(number: Column) -> Column:
+        return F.btrim(F.regexp_replace(number, r"[eE].*|[^0-9]", ""), F.lit("0"))
+
+    value = text.cast("double")
+    is_short = (F.length(digits(text)) <= float_info.dig) & F.abs(value).between(float_info.min, float_info.max)
+    return is_short | (digits(text) == digits(value.cast("string")))
 
 
 def _inferred_kind(name: str) -> Column:

@@ -1,19 +1,30 @@
 """CSV files with headers, in a dialect that every value survives.
 
 An empty field is null and ``""`` is empty text. Quotes are doubled, nothing is trimmed, fields may span
-lines and times keep their microseconds. A file whose fields may span lines is read by one task, so
-large tables must come as many files, as ``write_csv`` leaves them. Records are written with LF. A file
-that is read may end them with LF or CRLF, and may start with a byte-order mark.
+lines and times keep their microseconds. Records are written with LF. A file that is read may end them
+with LF or CRLF, and may start with a byte-order mark.
+
+Spark's own reader gives a file whose fields may span lines to one task, and must be told how its lines end. It
+serves while files are small and their headers few enough to look at first. Other files go through
+``csv_records``, which shares each one among many tasks.
 """
 
+import re
 from collections import defaultdict
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+from typing import Any
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from varve.files import FileSystem
 from varve.operators.typed import profile_text_columns
+from varve.sources.csv_records import FILE_PATH, OK, SPLIT_BYTES, scan_records
 
 DIALECT = {
     "header": True,
@@ -28,9 +39,11 @@ TIME_FORMATS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 FILE_OPTIONS = ("recursiveFileLookup", "pathGlobFilter", "modifiedAfter", "modifiedBefore")
-FILE_PATH = "_metadata.file_path"
 ROWS_PER_FILE = 1_000_000
 
+MAX_HEADERS = 10_000
+HEADER_THREADS = 16
+
 
 def write_csv(df: DataFrame, folder: str) -> None:
     """Export a DataFrame into a folder that does not exist yet."""
@@ -43,8 +56,8 @@ def read_csv(
     """Read CSV files under a declared schema, or as text under the header's names if there is none.
 
     A header that differs from the schema, or a value that does not fit it, stops the read. To set such
-    rows aside instead, read text and pass it to ``operators.typed.split_rejects``. ``file_column`` adds
-    each row's file. Further ``options`` go to Spark's reader; ``lineSep`` saves looking at the files first.
+    rows aside instead, use ``scan_records``. ``file_column`` adds each row's file. Further ``options`` go to
+    Spark's reader, which is then always used unless they only choose files.
     """
     # Spark reads an unquoted empty field as the null marker, and whatever equals the marker as null.
     # A marker that no file holds therefore keeps empty text apart from null.
@@ -56,25 +69,47 @@ def read_csv(
     def labelled(rows: DataFrame) -> DataFrame:
         return rows.withColumn(file_column, F.col(FILE_PATH)) if file_column else rows
 
-    styles = {} if "lineSep" in options else _files_by_line_end(spark, path, options)
+    def text_schema() -> StructType:
+        return StructType([StructField(name.rstrip("\r"), StringType()) for name in read("\n").columns])
+
+    if "lineSep" in options:
+        return labelled(read(options["lineSep"]))
+    listed = spark.read.text(path, **{key: options[key] for key in FILE_OPTIONS if key in options})
+    files = listed.inputFiles()
+    can_share = options.keys() <= set(FILE_OPTIONS) and listed.columns == ["value"]
+    if can_share and (len(files) > MAX_HEADERS or max(_ask(spark, files, FileSystem.size), default=0) > _split(spark)):
+        return _read_shared(scan_records(spark, path, schema or text_schema(), **options), file_column)
+
+    # Spark's own detection of line ends would change the line breaks inside quotes.
+    styles = defaultdict(list)
+    for file, header in zip(files, _ask(spark, files, FileSystem.first_line)):
+        styles["\r\n" if header.endswith(b"\r") else "\n"].append(file.replace(":///", ":/", 1))
     if len(styles) < 2:
         return labelled(read(next(iter(styles), "\n")))
     rare, usual = sorted(styles, key=lambda line_end: len(styles[line_end]))
-    if schema is None:
-        schema = StructType([StructField(name.rstrip("\r"), StringType()) for name in read("\n").columns])
-    is_rare = F.col(FILE_PATH).isin(styles[rare])
+    schema, is_rare = schema or text_schema(), F.col(FILE_PATH).isin(styles[rare])
     return labelled(read(usual).where(~is_rare)).unionByName(labelled(read(rare).where(is_rare)))
 
 
-def _files_by_line_end(spark: SparkSession, path: str, options: dict) -> dict[str, list[str]]:
-    """Sort the files by how their header ends. Spark's own detection would change line breaks in quotes."""
-    lines = spark.read.text(path, lineSep="\n", **{key: options[key] for key in FILE_OPTIONS if key in options})
-    beginnings = lines.where("_metadata.file_block_start = 0")
-    numbered = beginnings.select(FILE_PATH, "value", F.monotonically_increasing_id().alias("line"))
-    styles = defaultdict(list)
-    for file, is_crlf in numbered.groupBy("file_path").agg(F.min_by(F.col("value").endswith("\r"), "line")).collect():
-        styles["\r\n" if is_crlf else "\n"].append(file)
-    return styles
+def _ask(spark: SparkSession, files: list[str], question: Callable[[FileSystem, str], Any]) -> list:
+    """Put a question to each file, several at a time since the wait is all the cost."""
+    paths = list(map(unquote, files))
+    with ThreadPoolExecutor(HEADER_THREADS) as pool:
+        return list(pool.map(partial(question, FileSystem(spark, paths[0])), paths)) if paths else []
+
+
+def _split(spark: SparkSession) -> int:
+    """The most bytes that the session wants one task to read."""
+    number, unit = re.fullmatch(r"(\d+)([kmgt]?)b?", spark.conf.get(SPLIT_BYTES).strip().lower()).groups()
+    return int(number) * 1024 ** " kmgt".index(unit)
+
+
+def _read_shared(records: DataFrame, file_column: str | None) -> DataFrame:
+    """Hold scanned records to the rules of Spark's reader: blank lines are skipped, and damage is an error."""
+    records = records.where("text IS DISTINCT FROM ''")
+    if damaged := records.where(F.col("status") != OK).select("status", "record_no", "file").first():
+        raise ValueError("{} in record {} of {}".format(*damaged))
+    return records.select("values.*", *([F.col("file").alias(file_column)] if file_column else []))
 
 
 def profile_csv(spark: SparkSession, path: str) -> DataFrame:
