@@ -1,13 +1,17 @@
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import AS_IF_LARGE, data_files, physical_plan, raw, rows, write_raw
+from tests.support import AS_IF_LARGE, data_files, physical_plan, raw, rows, shuffled_rows, write_raw
 from varve.jobs import matches as jobs
+from varve.jobs.deliveries import load_inferred_csv
 from varve.operators.skew import MIN_HOT_ROWS
 from varve.plans.matches import match_dashboard_extract, match_details_by_day
 from varve.session import session_settings
+from varve.sources.buckets import BucketedTable, join_bucketed
 from varve.sources.csv import write_csv
+from varve.sources.tables import Layout, replace_table
 
 FIRST, SECOND = date(2016, 1, 1), date(2016, 1, 2)
 MATCHES = [
@@ -35,7 +39,7 @@ def plans(spark, monkeypatch):
 
     for name in ("stage", "replace_table"):
         monkeypatch.setattr(jobs, name, noting(getattr(jobs, name)))
-    with session_settings(spark, AS_IF_LARGE | {MIN_HOT_ROWS: "1000"}):
+    with session_settings(spark, AS_IF_LARGE | {MIN_HOT_ROWS: "1000", "spark.sql.shuffle.partitions": "200"}):
         yield seen
 
 
@@ -71,13 +75,80 @@ def test_the_analysis_is_as_wide_as_a_shuffle_and_splits_a_hot_match(spark, data
     wide = {"spark.sql.shuffle.partitions": str(width), "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     with session_settings(spark, wide):
         jobs.analyse_matches(matches, results, medals, database, f"{database}.analysis")
-    analysis = spark.table(f"{database}.analysis")
-    hot_rows = [count for _, count in rows(analysis.where("match_id = '0'").groupBy("_metadata.file_path").count())]
+    analysis, file = spark.table(f"{database}.analysis"), F.input_file_name()
+    hot_rows = [count for _, count in rows(analysis.where("match_id = '0'").groupBy(file).count())]
     assert analysis.count() == 6_000 and len(data_files(analysis)) == width and max(hot_rows) < sum(hot_rows) / 2
     stored = data_files(spark.table(f"{database}.match_details_bucketed"))
     assert len({file.name.split("_")[-1][:5] for file in stored}) == 16 and len(stored) <= 16 + 4 * width
 
 
+@pytest.mark.parametrize(("buckets", "overloaded", "most_shuffled"), [(16, 1, 3_000), (2, 2, 5_000)])
+def test_a_day_shuffles_only_its_own_results_and_splits_a_hot_match(
+    spark, database, as_if_large, tmp_path, monkeypatch, leftovers, buckets, overloaded, most_shuffled
+):
+    # One match in twenty is of the first day. A third of all results are of match 1, which is not, and 2,000 of 0.
+    matches = [{"match_id": str(n), "completion_date": datetime(2016, 1, 1 + (n % 20 > 0))} for n in range(2_000)]
+    match = "string(CASE WHEN id < 2000 THEN 0 WHEN id % 3 = 0 THEN 1 ELSE id % 2000 END) AS match_id"
+    results = spark.range(60_000).selectExpr(match, "string(id)", "1", "2").toDF(*jobs.RESULT_COLUMNS)
+    write_csv(raw(spark, "arena_matches", matches), f"{tmp_path}/matches")
+    write_csv(results, f"{tmp_path}/results")
+    jobs.load_bucketed_matches(spark, f"{tmp_path}/matches", f"{tmp_path}/results", database, buckets)
+    expected, stage, seen = rows(results.where("match_id % 20 = 0")), jobs.stage, []
+
+    def watched_stage(joined):
+        seen.extend([physical_plan(joined), sum(shuffled_rows(joined)), spark.conf.getAll])
+        return stage(joined)
+
+    monkeypatch.setattr(jobs, "stage", watched_stage)
+    wide = {"spark.sql.shuffle.partitions": "200", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
+    with session_settings(spark, wide):
+        settings = spark.conf.getAll
+        assert len(BucketedTable.named(spark, f"{database}.match_details_bucketed").overloaded()) == overloaded
+        day = jobs.results_of_day(spark, database, FIRST)
+    plan, shuffled, settings_meanwhile = seen
+    assert rows(day, *jobs.RESULT_COLUMNS) == expected
+    # The day has 3,934 of the 60,000 results. Its matches are shuffled too, the hot one once per slice.
+    assert ", 200)" in plan and 0 < shuffled < most_shuffled
+    assert settings_meanwhile == settings and len(leftovers()) == 1
+    if overloaded == buckets:
+        assert max(rows(day.where("match_id = '0'").groupBy(F.input_file_name()).count(), "count")) < (700,)
+
+
+def test_a_hot_key_is_sliced_while_the_other_buckets_stay_in_place(spark, database, as_if_large):
+    layout, keys = Layout((), ("key",), 8), spark.range(300).toDF("key")
+    facts = spark.range(9_000).selectExpr("if(id % 3 = 0, 0, id % 301) AS key", "id")
+    for name, df in {"facts": facts, "keys": keys}.items():
+        replace_table(layout.arrange(df), f"{database}.{name}", layout)
+    joined = join_bucketed(f"{database}.facts", spark.table(f"{database}.keys"))
+    assert rows(joined) == rows(facts.where("key < 300")) and sum(shuffled_rows(joined)) < 4_500
+    tasks = joined.withColumn("task", F.spark_partition_id()).where("key = 0").groupBy("task").count()
+    assert max(rows(tasks, "count")) < (1_500,)
+
+
+def test_a_bucketed_write_computes_its_rows_once_and_shares_out_a_hot_bucket(spark, database):
+    computed, layout = spark.sparkContext.accumulator(0), Layout(("day",), ("key",), 4)
+    source = spark.range(0, 48_000, numPartitions=12).selectExpr("if(id % 3 = 0, 0, id) AS key", "key % 4 AS day", "id")
+    counted = source.mapInArrow(lambda batches: (computed.add(len(one)) or one for one in batches), source.schema)
+    sizes = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k", "spark.sql.shuffle.partitions": "200"}
+    with session_settings(spark, sizes):
+        replace_table(layout.arrange(counted), f"{database}.facts", layout)
+    stored = spark.table(f"{database}.facts")
+    assert computed.value == stored.count() == 48_000
+    assert stored.where("key = 0").select(F.input_file_name()).distinct().count() > 1 and len(data_files(stored)) < 24
+
+
+def test_ids_that_were_inferred_as_different_types_are_compared_as_text(spark, database, tmp_path):
+    files = {
+        "matches": "match_id,is_team_game,completion_date\n1,true,2016-01-01\n2,false,2016-01-02\n",
+        "results": "match_id,player_gamertag,player_total_kills\n1,ann,9\n01,bo,10\nx9,cy,11\n",
+    }
+    for name, content in files.items():
+        (tmp_path / name).write_text(content)
+        load_inferred_csv(spark, str(tmp_path / name), f"{database}.{name}")
+    figures = jobs.kills_by_game_mode(*[spark.table(f"{database}.{name}") for name in files])
+    assert rows(figures) == [("ann", True, 1, 9, 9, datetime(2016, 1, 1), datetime(2016, 1, 1))]
+
+
 def test_days_load_in_any_order_and_leave_the_files_of_others_alone(spark, database):
     matches, results = raw(spark, "arena_matches", MATCHES), raw(spark, "match_details", RESULTS)
 

@@ -5,20 +5,21 @@ since a plain join would count a player's kills once per medal.
 """
 
 from collections.abc import Mapping
-from contextlib import AbstractContextManager
 from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from varve.functions.nulls import not_null
 from varve.operators.joins import join_dimension
 from varve.operators.ranking import mark_leaders
 from varve.operators.sets import union_all, union_labelled
-from varve.operators.skew import gather_by, hot_keys
-from varve.scratch import stage
-from varve.session import run_together, session_settings, shuffle_width
+from varve.operators.skew import gather_by
+from varve.scratch import intermediates, stage
+from varve.session import own_session, run_together
+from varve.sources.buckets import BucketedTable, join_bucketed
 from varve.sources.csv import read_csv
 from varve.sources.layout import compare_layouts
 from varve.sources.raw import SCHEMAS
@@ -26,7 +27,6 @@ from varve.sources.tables import (
     Layout,
     append_table,
     create_table,
-    describe,
     overwrite_partition,
     read_partition,
     replace_table,
@@ -52,8 +52,13 @@ def kills_per_player(results: DataFrame) -> DataFrame:
 
 
 def kills_by_game_mode(matches: DataFrame, results: DataFrame) -> DataFrame:
-    """Each player's matches, kills and first and last completion, apart for team games and the others."""
+    """Each player's matches, kills and first and last completion, apart for team games and the others.
+
+    Tables whose types were inferred apart may disagree on that of the id. Such ids are compared as text.
+    """
     described = matches.select("match_id", "is_team_game", "completion_date")
+    if not all(isinstance(side.schema["match_id"].dataType, NumericType) for side in (described, results)):
+        described, results = (side.withColumn("match_id", F.expr("string(match_id)")) for side in (described, results))
     return (
         join_dimension(results, described, ["match_id"])
         .groupBy("player_gamertag", "is_team_game")
@@ -93,14 +98,17 @@ def load_bucketed_matches(
 
 
 def results_of_day(spark: SparkSession, database: str, day: date) -> DataFrame:
-    """Join the bucketed results to the matches completed on one day, opening no other day's matches."""
+    """Join the bucketed results to the matches completed on one day, opening no other day's matches.
+
+    The results of other days are shed as they are read, so they are neither sorted nor shuffled.
+    """
     matches = read_partition(spark, f"{database}.matches_bucketed", {DAY: day})
-    results = spark.table(f"{database}.match_details_bucketed")
-    with _joining(spark, by_buckets=_has_enough_buckets(spark, f"{database}.match_details_bucketed")):
-        described = matches.select("match_id", "is_team_game", "playlist_id", "completion_date")
-        return stage(join_dimension(results.select(*RESULT_COLUMNS), described, ["match_id"]))
+    described = matches.select("match_id", "is_team_game", "playlist_id", "completion_date")
+    with intermediates() as lifetime:
+        return lifetime.keep(stage(join_bucketed(f"{database}.match_details_bucketed", described)))
 
 
+@intermediates()
 def analyse_matches(
     matches: DataFrame,
     results: DataFrame,
@@ -111,14 +119,19 @@ def analyse_matches(
 ) -> DataFrame:
     """Replace the analysis table of results with their match and medals, and report the standing leaders.
 
-    The inputs are first stored in ``database``, bucketed alike. They are joined bucket by bucket if
-    that keeps all tasks busy, and else by a shuffle that slices hot matches. The leaders are kept in
-    ``<target>_leaders``.
+    The inputs are first stored in ``database``, bucketed alike. They are joined bucket by bucket unless
+    one would hold up the others, and else by a shuffle that slices hot matches. The leaders are kept
+    in ``<target>_leaders``.
     """
     spark = matches.sparkSession
-    matches, results, medals = _store_bucketed(
-        database, buckets, matches, match_details=results, match_medals=medals
-    )
+    tables = _store_bucketed(database, buckets, matches, match_details=results, match_medals=medals)
+    is_even = not any(BucketedTable.named(spark, table).overloaded() for table in tables[1:])
+    joining = {
+        "spark.sql.sources.bucketing.enabled": str(is_even),
+        # By default Spark would shuffle a join on match and player although both sides are bucketed by match.
+        "spark.sql.requireAllClusterKeysForCoPartition": "false",
+    }
+    matches, results, medals = map(own_session(spark, joining).table, tables)
     featured = F.when(F.col("medal_name") == FEATURED_MEDAL, F.col("medal_count"))
     medals_per_result = medals.groupBy(*RESULT_KEY).agg(
         F.count("*").alias("medal_types"),
@@ -126,13 +139,11 @@ def analyse_matches(
         F.sum(featured).alias("killing_sprees"),
     )
     tallies = medals_per_result.drop(*RESULT_KEY).columns
-    is_wide = _has_enough_buckets(spark, f"{database}.match_details_bucketed")
-    with _joining(spark, by_buckets=is_wide and hot_keys(union_all([results, medals]), ["match_id"]) is None):
-        decorated = results.join(medals_per_result, RESULT_KEY, "left").fillna(0, subset=tallies)
-        analysis = join_dimension(decorated, matches, ["match_id"], skewed_like=results).select(
-            *RESULT_KEY, "playlist_id", "mapid", "map_name", "player_total_kills", "player_total_deaths", *tallies
-        )
-        replace_table(analysis, target)
+    decorated = results.join(medals_per_result, RESULT_KEY, "left").fillna(0, subset=tallies)
+    analysis = join_dimension(decorated, matches, ["match_id"], skewed_like=results).select(
+        *RESULT_KEY, "playlist_id", "mapid", "map_name", "player_total_kills", "player_total_deaths", *tallies
+    )
+    replace_table(analysis, target)
     replace_table(standing_leaders(spark.table(target)), f"{target}_leaders")
     return spark.table(f"{target}_leaders")
 
@@ -156,6 +167,7 @@ def standing_leaders(analysis: DataFrame) -> DataFrame:
     return marked.where("is_top").drop("is_top")
 
 
+@intermediates()
 def store_results_by_day(matches: DataFrame, results: DataFrame, target: str) -> None:
     """Replace a table with all player results and their matches, partitioned by completion day ``ds``."""
     day = F.to_date("completion_date").cast("string").alias("ds")
@@ -178,6 +190,7 @@ def compare_result_layouts(matches: DataFrame, results: DataFrame, table_prefix:
     return mark_leaders(report, -F.col("size_bytes"), "is_smallest")
 
 
+@intermediates()
 def rebuild_match_dashboard(matches: DataFrame, results: DataFrame, medals: DataFrame, target: str) -> None:
     """Replace the dashboard table, with exact figures for every combination of day, playlist and map.
 
@@ -202,13 +215,15 @@ def rebuild_match_dashboard(matches: DataFrame, results: DataFrame, medals: Data
     replace_table(cube.select(*DASHBOARD_FILTERS, *filters, "num_matches", "num_players", *sums), target)
 
 
+@intermediates()
 def backfill_match_days(matches: DataFrame, results: DataFrame, database: str, buckets: int = BUCKETS) -> None:
     """Replace a database's matches, results and daily summary, all partitioned by completion day."""
     spark, dated = matches.sparkSession, _with_day(matches)
     with replacing(spark, *[f"{database}.{name}" for name in DAILY_TABLES]) as (*drafts, summary):
 
         def store(rows: DataFrame, draft: str) -> DataFrame:
-            append_table(_by_bucket(rows, buckets), draft, _layout(rows, buckets))
+            layout = _layout(rows, buckets)
+            append_table(layout.arrange(rows), draft, layout)
             return spark.table(draft)
 
         inputs = dated, _dated_results(results, dated)
@@ -216,6 +231,7 @@ def backfill_match_days(matches: DataFrame, results: DataFrame, database: str, b
         append_table(_daily_summary(*stored), summary, Layout((DAY,)))
 
 
+@intermediates()
 def load_match_day(
     matches: DataFrame, results: DataFrame, database: str, day: date | None = None, buckets: int = BUCKETS
 ) -> None:
@@ -229,10 +245,11 @@ def load_match_day(
 
     def store(rows: DataFrame, table: str, layout: Layout) -> DataFrame:
         create_table(spark, table, rows.schema, layout)
-        overwrite_partition(rows, table, partition)
+        overwrite_partition(layout.arrange(rows), table, partition)
+        spark.catalog.refreshTable(table)
         return read_partition(spark, table, partition)
 
-    inputs = [_by_bucket(rows, buckets) for rows in (dated, _dated_results(results, dated))]
+    inputs = dated, _dated_results(results, dated)
     stored = run_together(spark, *[partial(store, *pair, _layout(dated, buckets)) for pair in zip(inputs, tables)])
     store(_daily_summary(*stored), summary_table, Layout((DAY,)))
 
@@ -242,7 +259,7 @@ def _with_day(matches: DataFrame) -> DataFrame:
 
 
 def _dated_results(results: DataFrame, dated_matches: DataFrame) -> DataFrame:
-    return stage(join_dimension(results, dated_matches.select("match_id", DAY), ["match_id"]))
+    return join_dimension(results, dated_matches.select("match_id", DAY), ["match_id"])
 
 
 def _daily_summary(matches: DataFrame, results: DataFrame) -> DataFrame:
@@ -260,14 +277,14 @@ def _sums(sources: Mapping[str, str]) -> list[Column]:
     return [F.zeroifnull(F.sum(source)).alias(name) for name, source in sources.items()]
 
 
-def _store_bucketed(database: str, buckets: int, matches: DataFrame, **others: DataFrame) -> list[DataFrame]:
-    """Store each input as ``<name>_bucketed``, the matches partitioned by day, and return the tables."""
+def _store_bucketed(database: str, buckets: int, matches: DataFrame, **others: DataFrame) -> list[str]:
+    """Store each input as ``<name>_bucketed``, the matches partitioned by day, and return the tables' names."""
     spark = matches.sparkSession
 
-    def store(name: str, rows: DataFrame) -> DataFrame:
-        table = f"{database}.{name}_bucketed"
-        replace_table(_by_bucket(rows, buckets), table, _layout(rows, buckets))
-        return spark.table(table)
+    def store(name: str, rows: DataFrame) -> str:
+        table, layout = f"{database}.{name}_bucketed", _layout(rows, buckets)
+        replace_table(layout.arrange(rows), table, layout)
+        return table
 
     inputs = {"matches": _with_day(matches)} | others
     return run_together(spark, *[partial(store, name, rows) for name, rows in inputs.items()])
@@ -275,23 +292,3 @@ def _store_bucketed(database: str, buckets: int, matches: DataFrame, **others: D
 
 def _layout(rows: DataFrame, buckets: int) -> Layout:
     return Layout((DAY,) if DAY in rows.columns else (), ("match_id",), buckets)
-
-
-def _by_bucket(rows: DataFrame, buckets: int) -> DataFrame:
-    """Give each folder's bucket one writer, or several if it is large, instead of a file from every task."""
-    numbered = rows.withColumn("_bucket", F.pmod(F.hash("match_id"), F.lit(buckets)))
-    return gather_by(numbered, [*_layout(rows, buckets).partition_by, "_bucket"]).drop("_bucket")
-
-
-def _has_enough_buckets(spark: SparkSession, table: str) -> bool:
-    """A join by buckets has one task for each, which only serves if a shuffle would not have more."""
-    return int(describe(spark, table)["Num Buckets"]) >= shuffle_width(spark)
-
-
-def _joining(spark: SparkSession, by_buckets: bool) -> AbstractContextManager:
-    settings = {
-        "spark.sql.sources.bucketing.enabled": str(by_buckets),
-        # By default Spark would shuffle a join on match and player although both sides are bucketed by match.
-        "spark.sql.requireAllClusterKeysForCoPartition": "false",
-    }
-    return session_settings(spark, settings)
