@@ -11,8 +11,10 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.support import NOON, at, data_files, day, frame, hit, payload, physical_plan, raw, rows
+from varve.files import FileSystem
 from varve.jobs.streams import (
     count_windows,
+    deduplicate_hits,
     forward_hits,
     land_messages,
     locate_hits,
@@ -25,6 +27,7 @@ from varve.jobs.streams import (
 from varve.operators.event_time import late_arrivals, sessionize, window_counts
 from varve.sources.raw import SCHEMAS, read_raw
 from varve.streaming.archive import archive_source, replay_messages
+from varve.streaming.clock import Finite
 from varve.streaming.connectors import Folder, KafkaTopic, Table, output_to_records, records_to_messages
 from varve.streaming.database import Database
 from varve.streaming.messages import decode_messages, valid_hits
@@ -157,12 +160,83 @@ def test_a_failing_sink_stops_its_sibling_and_the_job(spark, database, topic, ch
             return schedule.writer(output.rows).foreachBatch(lambda *_: 1 / 0).start()
 
     topic.send(payload(0))
-    healthy = Table(f"{database}.counts")
+    healthy, ranges = Table(f"{database}.processed"), raw(spark, "ip_ranges", [])
     with pytest.raises(StreamingQueryException, match="ZeroDivisionError"):
-        count_windows(spark, topic.source, healthy, checkpoint, BrokenSink(), every=timedelta(seconds=1))
+        process_hits(spark, topic.source, ranges, healthy, BrokenSink(), checkpoint, every=timedelta(seconds=1))
     assert spark.streams.active == []
 
 
+@pytest.mark.parametrize("step", ["prepare", "touch", "move"])
+def test_one_query_feeds_two_sinks_exactly_once_across_a_crash_between_them(
+    spark, database, topic, checkpoint, crash, tmp_path, monkeypatch, leftovers, step
+):
+    by_host, by_referrer = Table(f"{database}.by_host"), Folder(str(tmp_path / "by_referrer"))
+    owner = Folder if step == "prepare" else FileSystem
+    act = getattr(owner, step)
+
+    def act_and_die(*arguments):
+        act(*arguments)
+        if "by_referrer" in str(arguments) or "ledgers/host_referrer" in str(arguments):
+            raise OSError("made-up crash")
+
+    def run(**options):
+        return count_windows(spark, topic.source, by_host, checkpoint, by_referrer, **options)["host_referrer"]
+
+    topic.send(*[payload(second, referrer=str(second % 20)) for second in range(40)], payload(400))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
+        patch.setattr(owner, step, act_and_die)
+        run(every=timedelta(seconds=0.1))
+    assert rows(spark.table(by_host.name)) == [(NOON, "a.example", 40)] and spark.streams.active == []
+    topic.send(payload(401), payload(900))
+    assert run().rows_read == 2
+    crash()
+    run()
+    assert rows(spark.table(by_host.name)) == [(NOON, "a.example", 40), (at(300), "a.example", 2)]
+    assert rows(spark.read.parquet(by_referrer.path), "window_start", "num_hits") == [(NOON, 2)] * 20 + [(at(300), 2)]
+    assert len(list((tmp_path / "checkpoint").glob("*/state/*"))) == 1 and not leftovers()
+
+
+def test_a_table_that_has_a_query_of_its_own_takes_no_batches(spark, database, topic, tmp_path):
+    topic.send(payload(0))
+    forward_hits(spark, topic.source, Table(f"{database}.hits"), f"{tmp_path}/first")
+    with pytest.raises(ValueError, match="query of its own"):
+        deduplicate_hits(spark, topic.source, Table(f"{database}.hits"), f"{tmp_path}/second")
+
+
+@pytest.mark.parametrize(("job", "counted"), [(count_windows, "num_hits"), (track_sessions, "num_events")])
+def test_no_message_ends_a_stream_but_its_announcement_does(spark, database, topic, checkpoint, tmp_path, job, counted):
+    source, sink = Finite(topic.source, str(tmp_path / "control")), Table(f"{database}.closed")
+
+    def run():
+        job(spark, source, sink, checkpoint, max_lead=timedelta(hours=1))
+        return rows(spark.table(sink.name), counted)
+
+    raw(spark, "web_traffic", [(None, NOON, payload(0)), (None, None, None)]).write.parquet(topic.source.path)
+    topic.send(payload(0, event_time="9999-12-31T23:59:59.999Z"))
+    assert run() == []
+    topic.send(*map(payload, range(10)))
+    source.announce_end(spark)
+    assert run() == [(12,)]
+
+
+def test_each_hit_is_kept_once_as_it_first_arrived(spark, database, topic, checkpoint, crash, tmp_path):
+    sink, old = Table(f"{database}.hits"), payload(-90_000)
+
+    def deliver(*messages):
+        raw(spark, "web_traffic", messages).write.parquet(topic.source.path, mode="append")
+        deduplicate_hits(spark, topic.source, sink, checkpoint)
+        return [number for (number,) in rows(spark.table(sink.name), "message_id")]
+
+    assert deliver((1, at(9), payload(0)), (3, at(8), payload(0)), (2, at(8), payload(0)), (4, at(9), old)) == [2, 4]
+    crash()
+    written = set(data_files(spark.table(sink.name)))
+    assert deliver((5, at(10), old), (6, at(10), payload(0) + " "), (7, at(10), "ping")) == [2, 4, 6]
+    for file in min((tmp_path / "checkpoint").glob("*/seen/slot=*")).glob("*.parquet"):
+        file.write_text("made-up damage that would fail any read")
+    assert deliver((8, at(10**6), payload(0)), (9, at(10**6), payload(0, headers="{}"))) == [2, 4, 6, 9]
+    assert written < set(data_files(spark.table(sink.name)))
+
+
 def test_open_sessions_survive_a_restart_and_split_only_beyond_the_gap(spark, database, topic, checkpoint):
     sessions = Table(f"{database}.sessions")
     for seconds in ([0, 300], [600, 900.001], [9000]):

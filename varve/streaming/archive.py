@@ -1,7 +1,6 @@
 """Feeding archived rows to a streaming job, to reprocess history with the code that runs live."""
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +9,9 @@ from pyspark.sql import functions as F
 from varve.operators.event_time import TIME
 from varve.scratch import scratch_path, stage
 from varve.sources.raw import SCHEMAS, raw_path, read_raw
+from varve.streaming.clock import Finite
 from varve.streaming.connectors import Folder
-from varve.streaming.messages import decode_messages, end_of_stream
-from varve.streaming.runner import Source
+from varve.streaming.messages import decode_messages
 
 # Keeps each micro-batch, and so its state and the work that a crash can cost, bounded at any size of archive.
 BATCH_BYTES = 256 * 1024**3
@@ -22,24 +21,13 @@ class UnorderedArchive(Folder):
     """Batches in no order of time. They suit any job without a watermark, and the others refuse them."""
 
 
-@dataclass(frozen=True)
-class Replay:
-    """The portions of an archive that are due so far, and the folder in which its end is announced."""
-
-    portions: Folder
-    ending: Folder
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        return self.portions.read(spark).unionByName(self.ending.read(spark))
-
-
 def archive_source(data_dir: str, name: str, batch_bytes: int = BATCH_BYTES) -> UnorderedArchive:
     """Stream a raw table from where it lies."""
     limit = {"maxBytesPerTrigger": str(batch_bytes)}
     return UnorderedArchive(_pattern(data_dir, name), schema=SCHEMAS[name], options=limit)
 
 
-def replay_messages(spark: SparkSession, data_dir: str, batch_bytes: int = BATCH_BYTES) -> Iterator[Source]:
+def replay_messages(spark: SparkSession, data_dir: str, batch_bytes: int = BATCH_BYTES) -> Iterator[Finite]:
     """Yield the message archive in portions of event time, for a windowed job to run once on each.
 
     Each portion is one batch and follows the one before in time, so no message is late. The last one ends
@@ -48,10 +36,11 @@ def replay_messages(spark: SparkSession, data_dir: str, batch_bytes: int = BATCH
     listing = spark.read.format("binaryFile").load(_pattern(data_dir, "web_traffic"))
     wanted = ceil((listing.agg(F.sum("length")).first()[0] or 0) / batch_bytes)
     patterns = _cut_by_time(spark, data_dir, wanted) if wanted > 1 else [_pattern(data_dir, "web_traffic")]
-    ending = Folder(scratch_path(spark, "ending"))
-    for number, pattern in enumerate(patterns, start=1):
-        end_of_stream(spark).limit(int(number == len(patterns))).write.parquet(ending.path, mode="append")
-        yield Replay(Folder(pattern), ending)
+    control = scratch_path(spark, "control")
+    *earlier, last = (Finite(Folder(pattern), control) for pattern in patterns)
+    yield from earlier
+    last.announce_end(spark)
+    yield last
 
 
 def _cut_by_time(spark: SparkSession, data_dir: str, portions: int) -> list[str]:

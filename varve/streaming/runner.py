@@ -47,18 +47,31 @@ class Source(Protocol):
     def read(self, spark: SparkSession) -> DataFrame: ...
 
 
-class Sink(Protocol):
-    """Where a stream goes."""
+class Destination(Protocol):
+    """What takes all rows of a query."""
 
     def start(self, output: Output, schedule: Schedule) -> StreamingQuery: ...
 
 
+class Sink(Destination, Protocol):
+    """Where a stream goes: as the end of a query of its own, or a batch at a time through a ``Ledger``."""
+
+    def open(self, output: Output) -> None:
+        """Get ready for batches with the columns of ``output``."""
+
+    def prepare(self, output: Output, parcel: str) -> None:
+        """Store a batch as a parcel. If that fails, another parcel with the same rows will follow."""
+
+    def publish(self, spark: SparkSession, parcel: str, is_own: bool = False) -> None:
+        """Let readers see whatever is still hidden of a parcel. ``is_own`` says that this run has prepared it."""
+
+
 @dataclass(frozen=True)
 class Output:
     """A stream and its sink. ``key`` identifies a row; ``columns`` are those to publish, if not all."""
 
     rows: DataFrame
-    sink: Sink
+    sink: Destination
     key: Sequence[str] = ()
     columns: Sequence[str] = ()
 
@@ -89,9 +102,9 @@ class Schedule:
 class Report:
     """What one output did in one run.
 
-    ``dropped_late`` counts rows where the stream has ``tally_windows``. For sessions it counts the partial
-    sessions that Spark had formed of them. ``open_state`` is the number of windows or sessions still open
-    at the end, and unknown if the run found nothing to do.
+    ``dropped_late`` counts rows where the stream has ``tally_windows``. Otherwise it counts the partial
+    windows or sessions that Spark had formed of them. ``open_state`` is the number of windows or sessions still
+    open at the end, and unknown if the run found nothing to do.
     """
 
     rows_read: int = 0
