@@ -1,5 +1,6 @@
 """The basketball property graph: teams, players and games, and who played in, on, with and against whom."""
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,11 +17,13 @@ from varve.operators.graph import (
     vertices_json,
     vertices_map,
 )
+from varve.operators.joins import join_dimension
 from varve.operators.quality import require_domains, require_key
 from varve.operators.sets import dedupe, union_all
-from varve.scratch import stage
+from varve.scratch import intermediates, stage
 from varve.session import run_together
 from varve.sources.tables import Layout, append_table, overwrite_partition, replace_table, replacing
+from varve.sources.totals import TotalsTable
 
 # The types that the graph allows.
 VERTEX_TYPES = ("player", "team", "game")
@@ -30,6 +33,11 @@ PLAYER, TEAM, GAME = Vertex("player", "player_id"), Vertex("team", "team_id"), V
 TEAM_PROPERTIES = ("abbreviation", "nickname", "city", "arena", "year_founded")
 APPEARANCE_PROPERTIES = ("start_position", "pts", "team_id", "team_abbreviation")
 
+PAIR_KEY = ("left_player_id", "right_player_id", "edge_type")
+PAIR_TOTALS = dict.fromkeys(("num_games", "left_points", "right_points", "merged_games"), "sum") | {
+    "last_merged_day": "max"
+}
+
 
 def first_listings(teams: DataFrame) -> DataFrame:
     """One row per team: its first line in the team list."""
@@ -71,6 +79,7 @@ def load_game_edges(game_details: DataFrame, target: str) -> None:
     overwrite_partition(_game_edges(box_scores(game_details)), target, {"edge_type": "plays_in"})
 
 
+@intermediates()
 def rebuild_graph(
     teams: DataFrame, games: DataFrame, game_details: DataFrame, vertex_table: str, edge_table: str
 ) -> DataFrame:
@@ -102,6 +111,52 @@ def publish_graph(vertices: DataFrame, edges: DataFrame, vertex_table: str, edge
         )
 
 
+def game_days(games: DataFrame) -> DataFrame:
+    """Each dated game's ``day``. One that is listed with several dates was played on the last."""
+    return games.groupBy("game_id").agg(F.max("game_date_est").alias("day")).where(not_null("day"))
+
+
+@intermediates()
+def rebuild_pair_edges(
+    games: DataFrame, game_details: DataFrame, target: str, before: date | None = None, buckets: int | None = None
+) -> None:
+    """Replace the table of player pairs with the totals of all games, or of all but those from ``before`` on.
+
+    Undated and unlisted games count. The days that are left out can be added by ``merge_pair_edges``.
+    """
+    dated = stage(game_days(games))
+    is_left_out = F.lit(False) if before is None else F.col("day") >= before
+    details = join_dimension(game_details, dated.where(is_left_out).select("game_id"), ["game_id"], "anti")
+    _pair_table(games.sparkSession, target).rebuild(_pair_totals(details, None), dated.where(~is_left_out), buckets)
+
+
+@intermediates()
+def merge_pair_edges(games: DataFrame, game_details: DataFrame, target: str, day: date) -> None:
+    """Add one day's games to the table of player pairs, unless the table has that day already.
+
+    The work is that of the day's own pairs: no stored edge is read, and no stored file changes.
+    """
+    table = _pair_table(games.sparkSession, target)
+    if not table.has(day):
+        played = stage(game_days(games).where(F.col("day") == day).select("game_id"))
+        table.merge(_pair_totals(join_dimension(game_details, played, ["game_id"], "semi"), day), day)
+
+
+def settle_pair_edges(spark: SparkSession, target: str, buckets: int | None = None) -> None:
+    """Fold the merged days into one row per pair, which changes no total and makes the table quicker to read."""
+    _pair_table(spark, target).settle(buckets)
+
+
+def _pair_table(spark: SparkSession, name: str) -> TotalsTable:
+    return TotalsTable(spark, name, PAIR_KEY, PAIR_TOTALS)
+
+
+def _pair_totals(game_details: DataFrame, merged_day: date | None) -> DataFrame:
+    pairs = player_pairs(stage(box_scores(game_details).select("game_id", "player_id", "team_abbreviation", "pts")))
+    merged_games = F.col("num_games") * int(merged_day is not None)
+    return pairs.withColumns({"merged_games": merged_games, "last_merged_day": F.lit(merged_day).cast("date")})
+
+
 def _vertices(teams: DataFrame, games: DataFrame, game_details: DataFrame) -> DataFrame:
     def by_greatest(rows: DataFrame, vertex: Vertex, name: str) -> DataFrame:
         entities = rows.where(not_null(vertex.column)).groupBy(vertex.column).agg(F.max(name).alias(name))

@@ -5,9 +5,12 @@ from pyspark.sql import functions as F
 
 from varve.jobs.graph import (
     box_scores,
+    game_days,
     load_game_edges,
+    merge_pair_edges,
     player_pairs,
     rebuild_graph,
+    rebuild_pair_edges,
     rebuild_team_vertices,
     rebuild_vertices,
 )
@@ -19,6 +22,8 @@ from varve.scratch import materialize, scratch_database
 from varve.sources.raw import read_raw
 from varve.sources.tables import replace_table
 
+NEW_DAYS = 3
+
 # Shared by the DuckDB statements below.
 PAIRS = f"""
     {BOX_SCORES},
@@ -101,6 +106,31 @@ def player_pair_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 PLAYER_PAIR_EDGES_SQL = f"WITH {PAIRS} SELECT * FROM pairs"
 
 
+def graph_edges_daily_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored pairs of players after the three latest days are merged in, and the first of them again."""
+    table, (_, games, details) = f"{scratch_database(spark)}.player_pairs", _sources(spark, data_dir)
+    latest = game_days(games).select("day").distinct().orderBy(F.desc("day")).take(NEW_DAYS)
+    days = sorted(row.day for row in latest)
+    rebuild_pair_edges(games, details, table, before=min(days, default=None))
+    for day in days + days[:1]:
+        merge_pair_edges(games, details, table, day)
+    return spark.table(table)
+
+
+GRAPH_EDGES_DAILY_MERGE_SQL = f"""
+    WITH {BOX_SCORES},
+    new_games AS (
+        SELECT game_id, max(game_date_est) AS day FROM games GROUP BY game_id HAVING day IS NOT NULL
+        QUALIFY dense_rank() OVER (ORDER BY day DESC) <= {NEW_DAYS})
+    SELECT a.player_id AS left_player_id, b.player_id AS right_player_id,
+        if(a.team_abbreviation = b.team_abbreviation, 'shares_team', 'plays_against') AS edge_type,
+        count(*) AS num_games, sum(a.pts) AS left_points, sum(b.pts) AS right_points,
+        count(day) AS merged_games, max(day) AS last_merged_day
+    FROM scores a JOIN scores b USING (game_id) LEFT JOIN new_games USING (game_id)
+    WHERE a.player_id > b.player_id GROUP BY ALL
+"""
+
+
 def property_graph_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a checked load of the whole graph stored: rows per type, and edges whose target is unknown."""
     database = scratch_database(spark)
