@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varve.functions.arrays import comma_list
+from varve.jobs.audit import publish_audited_hits
 from varve.jobs.dimensions import SEASON_FIELDS, load_career_spans, store_typed_seasons
 from varve.jobs.hits import compare_hit_layouts, export_hits, restate_day, store_hits_by_day
 from varve.operators.typed import FAILED, screen
@@ -88,3 +89,32 @@ KEYED_UPSERT_SQL = """
         first(pts ORDER BY season DESC, pts DESC NULLS LAST) AS pts
     FROM player_seasons WHERE season <= 2022 GROUP BY player_name
 """
+
+
+def hits_audit_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The audit of each day's hits, with the checks that it failed and the rows that were published."""
+    return publish_audited_hits(read_raw(spark, data_dir, "web_events"), f"{scratch_database(spark)}.audited_hits")
+
+
+HITS_AUDIT_PUBLISH_SQL = """
+    WITH counted AS (
+        SELECT event_time::DATE AS event_date, count(*) AS n, count(DISTINCT hit) AS different,
+            count(*) FILTER (url IS NULL OR host IS NULL OR event_time IS NULL) AS incomplete
+        FROM web_events hit GROUP BY 1),
+    calendar AS (
+        SELECT unnest(generate_series(min(event_date), max(event_date), INTERVAL 1 DAY))::DATE AS event_date
+        FROM counted),
+    days AS (
+        SELECT event_date, coalesce(n, 0) AS num_rows, coalesce(n - different, 0) AS num_repeats,
+            coalesce(incomplete, 0) AS num_incomplete
+        FROM calendar FULL JOIN counted USING (event_date)),
+    compared AS (
+        SELECT *, (SELECT coalesce(sum(n), 0)::BIGINT FROM counted c
+                   WHERE days.event_date - c.event_date BETWEEN 1 AND 7) AS prior_rows
+        FROM days)
+    SELECT *, concat_ws(',', if(num_rows = 0 OR 14 * num_rows < prior_rows, 'volume', NULL),
+            if(20 * num_repeats > num_rows, 'repeats', NULL),
+            if(20 * num_incomplete > num_rows, 'incomplete', NULL)) AS failed_checks,
+        if(failed_checks = '', num_rows - num_repeats, 0) AS published_rows
+    FROM compared
+"""
