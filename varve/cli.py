@@ -15,18 +15,22 @@ from typing import Any, get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
-from varve.jobs import activity, deliveries, dimensions, graph, hits, matches, monthly, returns, streams
+from varve.jobs import activity, audit, deliveries, dimensions, graph, hits, matches, monthly, returns, streams
 from varve.plans import all_plans
+from varve.scratch import intermediates
 from varve.session import build_session
 from varve.sources.csv import profile_csv
+from varve.sources.tables import list_editions
 from varve.streaming.connectors import Folder, KafkaTopic, Table
 from varve.streaming.database import Database
 from varve.streaming.runner import Sink, Source
 
 JOBS = (
+    list_editions,
     profile_csv,
     deliveries.load_deliveries,
     deliveries.load_inferred_csv,
+    deliveries.load_csv_dump,
     dimensions.backfill_players,
     dimensions.load_players,
     dimensions.rebuild_player_classes,
@@ -59,10 +63,14 @@ JOBS = (
     hits.rebuild_device_dashboard,
     hits.stage_user_devices,
     hits.store_visitor_sketches,
+    audit.publish_audited_hits,
     graph.rebuild_team_vertices,
     graph.rebuild_vertices,
     graph.load_game_edges,
     graph.rebuild_graph,
+    graph.rebuild_pair_edges,
+    graph.merge_pair_edges,
+    graph.settle_pair_edges,
     matches.load_bucketed_matches,
     matches.results_of_day,
     matches.analyse_matches,
@@ -75,6 +83,7 @@ JOBS = (
     returns.score_returns,
     streams.land_messages,
     streams.forward_hits,
+    streams.deduplicate_hits,
     streams.process_hits,
     streams.publish_ranges,
     streams.locate_hits,
@@ -128,6 +137,9 @@ OPTION_HELP = {
     "buckets": "the number of hash buckets of a new table",
     "checkpoint": "the durable folder for the stream's progress and state",
     "every": "keep running at this interval instead of ending once caught up",
+    "max_lead": "count a hit at its receipt if it is dated further ahead, so that no bad clock makes others late",
+    "allow_rounding": "store numbers as doubles even if they lose digits",
+    "split_bytes": "the most bytes of the file that one task reads",
 }
 
 
@@ -180,6 +192,7 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[..., Any]) -> N
             )
 
 
+@intermediates()
 def run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run the command of parsed ``options``. An input with a slash is a Parquet path, else a table."""
     arguments = {}
