@@ -4,7 +4,7 @@ from itertools import pairwise, product
 import numpy as np
 import pytest
 
-from varve.llm import tokens
+from varve.llm import crf, tokens
 from varve.llm.crf import Crf, train_crf
 
 LENGTHS = np.array([3, 1, 5, 3, 2])
@@ -16,9 +16,12 @@ def model():
     return Crf(np.arange(6, dtype=np.uint64), chance.normal(size=(7, 3)), chance.normal(size=(3, 3)))
 
 
-def test_marginals_and_viterbi_equal_the_enumeration_of_all_labellings(model):
+@pytest.mark.parametrize("block_tokens", [512, 2, 1])
+def test_marginals_and_viterbi_equal_the_enumeration_of_all_labellings(model, monkeypatch, block_tokens):
+    monkeypatch.setattr(crf, "BLOCK_TOKENS", block_tokens)
+    monkeypatch.setattr(crf, "BATCH_TOKENS", 3 * block_tokens)
     features = np.random.default_rng(8).integers(9, size=(2, LENGTHS.sum()), dtype=np.uint64)
-    marginals, best = model.marginals(features, LENGTHS), model.viterbi(features, LENGTHS)
+    marginals, best = model.marginals(model.scores(features), LENGTHS), model.viterbi(model.scores(features), LENGTHS)
     for start, stop in pairwise([0, *np.cumsum(LENGTHS)]):
         emissions = model.weights[np.minimum(features[:, start:stop], 6)].sum(axis=0)
         paths = np.array(list(product(range(3), repeat=stop - start)))
@@ -29,12 +32,20 @@ def test_marginals_and_viterbi_equal_the_enumeration_of_all_labellings(model):
 
 
 def test_a_very_long_chain_neither_overflows_nor_vanishes(model):
-    assert np.allclose(model.marginals(np.zeros((4, 20_000), np.uint64), np.array([20_000])).sum(axis=0), 1)
+    scores = model.scores(np.zeros((4, 20_000), np.uint64))
+    assert np.allclose(model.marginals(scores, np.array([20_000])).sum(axis=0), 1)
+
+
+def test_blocks_break_a_tie_alike_and_keep_to_the_allowed_transitions():
+    alternating = Crf(np.zeros(0, np.uint64), np.zeros((1, 3)), np.where([[0, 1, 1], [0, 0, 1], [0, 1, 0]], 0, -np.inf))
+    labels = alternating.viterbi(np.zeros((2_001, 3)), np.array([2_001]))
+    assert labels.all() and np.diff(labels).all()
 
 
 def test_training_learns_what_only_the_transitions_can_say():
     features, labels, lengths = np.zeros((1, 120), np.uint64), np.tile([1, 2, 0], 40), np.full(20, 6)
-    assert train_crf(features, labels, lengths, 3, 0.1).viterbi(features, lengths).tolist() == labels.tolist()
+    trained = train_crf(features, labels, lengths, 3, 0.1)
+    assert trained.viterbi(trained.scores(features), lengths).tolist() == labels.tolist()
 
 
 @pytest.mark.parametrize("fine, pattern", [(False, r"[^\W_]+"), (True, r"[^\W\d_]+|\d+|\S")])
@@ -44,4 +55,5 @@ def test_tokens_keep_their_offsets_across_slabs(fine, pattern):
     found = [token for slab in slabs for token in zip(slab.row, slab.start, slab.end)]
     assert found == [(row, *match.span()) for row, text in enumerate(texts) for match in re.finditer(pattern, text)]
     assert len(slabs) == 3 and slabs[0].hashes()[0] == slabs[-1].hashes()[-1]
-    assert sum(slab.line_lengths().sum() for slab in slabs) == len(found)
+    lengths = [length for lines in tokens.whole_lines(texts, tokens.Tokens.hashes, fine) for length in lines.lengths]
+    assert lengths == [count for line in "\n".join(texts).split("\n") if (count := len(re.findall(pattern, line)))]

@@ -12,7 +12,7 @@ from tests.llm.support import DOCS, column, documents, with_clashes
 from tests.support import frame, rows
 from varve.llm.pii import PiiTagger, find_personal_data, fit_tagger, match_patterns, passes_luhn, redact_personal_data
 from varve.llm.pii_examples import SCHEMA, labelled_sentence, starter_examples
-from varve.llm.queries import personal_data_findings
+from varve.llm.queries import personal_data_findings, read_table
 
 FRAGMENTS = [*"@.+-_ ()a1", "0", "255", "256", "1.2.3", "b.c", "4111 1111 1111 1111", "0" * 12, "+1 555", "é"]
 
@@ -61,6 +61,72 @@ def test_held_out_sentences_are_tagged_exactly(tagger):
     assert 2 * len(found & wanted) / (len(found) + len(wanted)) > 0.95
 
 
+# Sentences written by hand, with the personal data in braces.
+HAND_WRITTEN = """
+    You can reach the front desk on {020 7946 0958} between nine and five.
+    My mobile is {07911 123456}, but I rarely answer it.
+    Send the signed form to {john at example dot com} before Friday.
+    Questions? Ring {(212) 555-0187} and ask for the manager.
+    Unser Büro erreichen Sie unter {030 9018204}.
+    Appelez-nous au {01 99 00 12 34} pour réserver une table.
+    She paid with {5500 0055 5555 5559}, which expires next spring.
+    The toll-free line, {1-800-555-0199}, is closed on holidays.
+    Bug reports go to {maintainers [at] project [dot] org}.
+    Our gateway at {192.0.2.17} stopped responding overnight.
+    Fax {617.555.0143} if the portal is down.
+    Write to {zoë.müller@büro.example} for a press pass.
+    Text {+44 7700 900123} to opt out.
+    The receipt shows card {3782 822463 10005} and nothing else.
+    Try {maria dot lopez at school dot edu} instead.
+    Leave a message at {303-555-0164} and somebody will call back.
+    Reception: {(02) 5550 1234}
+    His old number was {555 0123}, I think.
+    Mail {ann AT mail DOT net} for details.
+    Revenue grew in each of 2019 2020 2021 2022 according to the table.
+    The loop stops when arr[at].size reaches zero.
+    See clause 1.2.3.4.5 of the agreement.
+    Its object identifier is 1.3.6.1.4.1.343 in the registry.
+    We met at noon and left at six on the dot.
+    The invoice dated 2024-02-29 came to $12,480.50 including tax.
+    Upgrade from 2.14.1 to 2.17.0 as soon as you can.
+    The population rose from 1,204,000 to 1,387,500 between 1990-2010.
+    Order 5829104736251843 shipped on 03/11/2021 at 14:05.
+    The final score was 102-98 after two overtimes.
+    Follow @citylibrary or visit www.library.example for news.
+    The sequence begins 1 1 2 3 5 8 13 21 34.
+    ISBN 978-0-00-000000-2 is out of print.
+    Images are scaled to 1024 2048 4096 8192 pixels.
+"""
+
+
+def test_hand_written_sentences_are_tagged_with_high_precision_and_recall(tagger):
+    marked = [line.strip() for line in HAND_WRITTEN.strip().splitlines()]
+    texts = [re.sub("[{}]", "", line) for line in marked]
+    wanted = {value for line in marked for value in re.findall("{(.*?)}", line)}
+    found = {text[span.start : span.end] for text, spans in zip(texts, tagger.tag(texts)) for span in spans}
+    assert len(found & wanted) >= 0.8 * max(len(found), len(wanted))
+
+
+def test_no_cut_of_a_line_changes_its_spans(tagger, monkeypatch):
+    chance = random.Random(17)
+    line = " ".join(labelled_sentence(chance)[0] for _ in range(60))
+    texts = [line, "", line.replace(" ", ","), f"{'x' * 99} call (415) 555-0132\n{line}{'7' * 99}"]
+    monkeypatch.setattr("varve.llm.crf.BLOCK_TOKENS", 10**6)
+    uncut = tagger.tag(texts)
+    for name, size in {"tokens.SLAB_CHARACTERS": 13, "crf.BLOCK_TOKENS": 3, "pii.BATCH_TOKENS": 7}.items():
+        monkeypatch.setattr(f"varve.llm.{name}", size)
+    assert tagger.tag(texts) == uncut and len(uncut[0]) > 30
+
+
+def test_the_report_of_the_sample_equals_the_plain_patterns(spark, sample_dir):
+    kinds = "email", "ip", "card", "phone"
+    texts = rows(read_table(spark, sample_dir, "documents").fillna(""), "doc_id", "text")
+    for (key, text), (*report, spans) in zip(texts, rows(personal_data_findings(spark, sample_dir)), strict=True):
+        base = ["{}:{}:{}".format(*match) for match in sorted(plain_matches(text), key=lambda match: match[1])]
+        counts = [sum(span.startswith(kind) for span in base) for kind in kinds]
+        assert report == [key, *counts, sha256(",".join(base).encode()).hexdigest()] and {*base} <= {*spans.split(",")}
+
+
 def test_the_tagger_adds_what_patterns_miss_and_leaves_look_alikes(spark, tagger):
     values = {"phone": "(415) 555-0132", "email": "jo [at] site [dot] org", "card": "4111 1111 1111 1112"}
     text = "😀 Call {phone} or write to {email} about {card}, please.".format(**values)

@@ -1,13 +1,17 @@
 import random
 import re
+from itertools import groupby
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import DOCS, column, documents, with_clashes, words
 from tests.support import frame, in_order, rows
-from varve.llm.queries import HELD_OUT, read_table, toxicity_scores
+from varve.llm import toxicity
+from varve.llm.queries import HELD_OUT, read_table, toxicity_model, toxicity_scores
+from varve.llm.tokens import tokenize
 from varve.llm.toxicity import SampleBound, ToxicityModel, drop_toxic, fit_on_documents, fit_on_spans, score_toxicity
 
 # Insults made up for the tests.
@@ -48,6 +52,42 @@ def test_only_toxic_rows_go_however_odd_or_long_the_texts(spark, model):
     assert rows(drop_toxic(documents(spark, []), model)) == []
 
 
+def plain_findings(model, text):
+    """The score and spans of a text, by forward-backward over one token of one line at a time."""
+    moves, marginals, spans = np.exp(model.tagger.transitions.astype(float)), [], []
+    for line in re.finditer(".+", text):
+        (tokens,) = tokenize([line[0]])
+        odds = np.exp(model.tagger.scores(toxicity._features(tokens)).astype(float))
+        forward, backward = [np.array([1.0, 0.0])], [np.ones(2)]
+        for ahead, behind in zip(odds, odds[::-1]):
+            forward.append(forward[-1] @ moves * ahead / forward[-1].sum())
+            backward.append(moves @ (behind * backward[-1]) / backward[-1].sum())
+        own = [before[1] * after[1] / (before @ after) for before, after in zip(forward[1:], backward[-2::-1])]
+        runs = [list(run) for is_likely, run in groupby(range(len(own)), lambda at: own[at] >= 0.5) if is_likely]
+        spans += [(line.start() + tokens.start[run[0]], line.start() + tokens.end[run[-1]]) for run in runs]
+        marginals += own
+    mass = np.square(marginals).sum()
+    summary = [1, max(marginals, default=0), np.log1p(mass), np.log1p(100 * mass / max(len(marginals), 100))]
+    return pytest.approx(bool(marginals) / (1 + np.exp(-model.calibration @ summary))), spans
+
+
+def test_the_query_equals_a_plain_forward_backward(spark, sample_dir):
+    model, texts = toxicity_model(spark, sample_dir), column(read_table(spark, sample_dir, "documents"), "text")
+    expected = [plain_findings(model, text or "") for text in texts]
+    assert [found[1:] for found in rows(toxicity_scores(spark, sample_dir), "doc_id", "score", "spans")] == [
+        (score, ",".join(f"{start}:{end}" for start, end in spans)) for score, spans in expected
+    ]
+
+
+def test_no_cut_of_a_line_changes_its_findings(model, monkeypatch):
+    texts = [prose(1, 9, 200), "", f"{prose(2, 30)}\n{prose(3, 30)}".replace(" ", ","), "x" * 99 + " grumpkin"]
+    expected = [plain_findings(model, text) for text in texts]
+    monkeypatch.setattr("varve.llm.tokens.SLAB_CHARACTERS", 13)
+    monkeypatch.setattr("varve.llm.crf.BLOCK_TOKENS", 3)
+    found = model(pa.array(texts)).to_pylist()
+    assert [(one["score"], [(span["start"], span["end"]) for span in one["spans"]]) for one in found] == expected
+
+
 def test_a_stored_model_gives_the_same_findings(spark, model, tmp_path):
     model.save(spark, f"{tmp_path}/model")
     texts = pa.array(TRAINING[:20])

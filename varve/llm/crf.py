@@ -2,6 +2,9 @@
 
 Features come as a matrix of 64-bit keys with a row per template and a column per token. Label 0 is the
 background, which is taken to precede every sequence. See Lafferty, McCallum and Pereira (ICML 2001).
+
+A long sequence would take one array step per token. It is therefore decoded in blocks, side by side, after the
+blocks' transfer matrices have told each what lies before and after it. The result is that of the uncut sequence.
 """
 
 from collections import deque
@@ -14,7 +17,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from varve.llm.hashing import scramble
-from varve.llm.runtime import offsets_of
+from varve.llm.runtime import offsets_of, ranges
+
+BLOCK_TOKENS = 512
+
+# About this many tokens are decoded together.
+BATCH_TOKENS = 1 << 18
 
 
 def feature_keys(templates: Sequence[np.ndarray]) -> np.ndarray:
@@ -28,7 +36,7 @@ class Chains:
     """Orders the tokens of consecutive sequences by position, so that one step advances all sequences.
 
     Longer sequences come first. The tokens at a position are then one slice, and their predecessors are the
-    start of the slice before. ``slots`` says where each token went.
+    start of the slice before. ``slots`` says where each token went, and ``ranks`` where each sequence did.
     """
 
     def __init__(self, lengths: np.ndarray):
@@ -39,7 +47,7 @@ class Chains:
         self.slots = offsets[positions] + np.repeat(ranks, lengths)
         self.tokens = np.empty_like(self.slots)
         self.tokens[self.slots] = np.arange(len(self.slots))
-        self.heads = slice(0, len(lengths))
+        self.heads, self.ranks = slice(0, len(lengths)), ranks
         self._offsets = offsets.tolist()
 
     def steps(self, backwards: bool = False) -> Iterator[tuple[slice, slice]]:
@@ -50,6 +58,26 @@ class Chains:
             yield slice(before, before + stop - start), slice(start, stop)
 
 
+class Blocks:
+    """The ``scores`` of consecutive sequences, cut into blocks. ``runs`` has the blocks of each cut sequence."""
+
+    def __init__(self, scores: np.ndarray, lengths: np.ndarray):
+        counts = -(-lengths // BLOCK_TOKENS)
+        bounds = offsets_of(counts)
+        self.scores, self.lengths = scores, np.full(bounds[-1], BLOCK_TOKENS)
+        self.lengths[bounds[1:] - 1] = (lengths - 1) % BLOCK_TOKENS + 1
+        self.starts = offsets_of(self.lengths)
+        self.runs = [range(*bounds[cut : cut + 2]) for cut in np.flatnonzero(counts > 1)]
+
+    def batches(self, chosen: np.ndarray) -> Iterator[tuple[np.ndarray, Chains, np.ndarray, np.ndarray]]:
+        """Some of the ``chosen`` blocks at a time, with their chains and the token and the scores of each slot."""
+        cuts = np.flatnonzero(np.diff(np.cumsum(self.lengths[chosen]) // BATCH_TOKENS)) + 1
+        for blocks in filter(len, np.split(chosen, cuts)):
+            chains = Chains(self.lengths[blocks])
+            tokens = ranges(self.starts[blocks], self.lengths[blocks])[chains.tokens]
+            yield blocks, chains, tokens, np.ascontiguousarray(self.scores.take(tokens, axis=0).T)
+
+
 @dataclass(frozen=True)
 class Crf:
     """``weights`` has a column per label, a row per key of ``vocabulary`` and a last row for all other keys.
@@ -61,23 +89,68 @@ class Crf:
     weights: np.ndarray
     transitions: np.ndarray
 
-    def marginals(self, features: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    def marginals(self, scores: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The probability of each label (row) at each token (column), by the forward-backward algorithm."""
-        chains = Chains(lengths)
-        emissions = self.emissions(self.look_up(features), chains)
-        return self.forward_backward(emissions, chains)[0].take(chains.slots, axis=1)
+        marginals = np.empty(scores.shape)
+        for chains, tokens, emissions, entries in self._in_context(Blocks(scores.astype(float), lengths), np.logaddexp):
+            marginals[tokens] = self.forward_backward(emissions, chains, entries)[0].T
+        return marginals.T
 
-    def viterbi(self, features: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    def viterbi(self, scores: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The label of each token in the likeliest labelling of its sequence."""
-        chains = Chains(lengths)
-        best = self.emissions(self.look_up(features), chains)
-        best[:, chains.heads] += self.transitions[0][:, None]
-        for before, here in chains.steps():
-            best[:, here] += (best[:, None, before] + self.transitions[:, :, None]).max(axis=0)
-        labels = best.argmax(axis=0)
-        for before, here in chains.steps(backwards=True):
-            labels[before] = (best[:, before] + self.transitions[:, labels[here]]).argmax(axis=0)
-        return labels[chains.slots]
+        decoded = np.empty(len(scores), np.int32)
+        for chains, tokens, best, entries in self._in_context(Blocks(scores, lengths), np.maximum):
+            best[:, chains.heads] += entries
+            for before, here in chains.steps():
+                best[:, here] += (best[:, None, before] + self.transitions[:, :, None]).max(axis=0)
+            labels = best.argmax(axis=0)
+            for before, here in chains.steps(backwards=True):
+                labels[before] = (best[:, before] + self.transitions[:, labels[here]]).argmax(axis=0)
+            decoded[tokens] = labels
+        return decoded
+
+    def _in_context(self, blocks: Blocks, combine: np.ufunc) -> Iterator[tuple]:
+        """Batches of blocks that can be decoded alone: their chains, tokens, emissions and scores of entry."""
+        entries, exits = self._borders(blocks, combine)
+        for chosen, chains, tokens, emissions in blocks.batches(np.arange(len(blocks.lengths))):
+            emissions[:, chains.slots[np.cumsum(blocks.lengths[chosen]) - 1]] += exits[chosen].T
+            yield chains, tokens, emissions, entries[chosen[np.argsort(chains.ranks)]].T
+
+    def _borders(self, blocks: Blocks, combine: np.ufunc) -> tuple[np.ndarray, np.ndarray]:
+        """What the rest of its sequence adds to each first label and to each last label of a block.
+
+        ``combine`` adds up alternative labellings or takes the best. In that case the label at each cut is settled
+        here, so that two blocks cannot break a tie in different ways.
+        """
+        only = np.where(np.eye(len(self.transitions)), 0, -np.inf)
+        entries = np.tile(self.transitions[0].astype(float), (len(blocks.lengths), 1))
+        exits, transfers = np.zeros_like(entries), dict(self._transfers(blocks, combine))
+        for run in blocks.runs:
+            for block in reversed(run[1:]):
+                ahead = combine.reduce(transfers[block] + exits[block], axis=1)
+                exits[block - 1] = ahead - ahead.max()
+            behind = only[0]
+            for block in run[:-1]:
+                behind = combine.reduce(behind[:, None] + transfers[block])
+                behind -= behind.max()
+                if combine is np.maximum:
+                    behind = exits[block] = only[(behind + exits[block]).argmax()]
+                entries[block + 1] = combine.reduce(behind[:, None] + self.transitions)
+        return entries, exits
+
+    def _transfers(self, blocks: Blocks, combine: np.ufunc) -> Iterator[tuple[int, np.ndarray]]:
+        """Each block of a cut sequence with its score from the label before it (row) to its last (column)."""
+        moves = self.transitions[:, :, None]
+        for chosen, chains, _, emissions in blocks.batches(np.fromiter(chain(*blocks.runs), int)):
+            through = moves + emissions[:, chains.heads]
+            for _, here in chains.steps():
+                going = through[:, :, : here.stop - here.start]
+                going[:] = combine.reduce(going[:, :, None] + moves, axis=1) + emissions[:, here]
+            yield from zip(chosen.tolist(), through.transpose(2, 0, 1)[chains.ranks])
+
+    def scores(self, features: np.ndarray) -> np.ndarray:
+        """The score of each token (row) under each label (column)."""
+        return self._summed(self.look_up(features))
 
     def look_up(self, features: np.ndarray) -> np.ndarray:
         """The row of weights for each key."""
@@ -86,18 +159,24 @@ class Crf:
 
     def emissions(self, weight_rows: np.ndarray, chains: Chains) -> np.ndarray:
         """The score of each label (row) at each slot (column)."""
+        return np.ascontiguousarray(self._summed(weight_rows).take(chains.tokens, axis=0).T)
+
+    def _summed(self, weight_rows: np.ndarray) -> np.ndarray:
         scores = self.weights.take(weight_rows[0], axis=0)
         for rows in weight_rows[1:]:
             scores += self.weights.take(rows, axis=0)
-        return np.ascontiguousarray(scores.take(chains.tokens, axis=0).T)
+        return scores
 
-    def forward_backward(self, emissions: np.ndarray, chains: Chains) -> tuple[np.ndarray, np.ndarray, float]:
+    def forward_backward(
+        self, emissions: np.ndarray, chains: Chains, entries: np.ndarray | None = None
+    ) -> tuple[np.ndarray, np.ndarray, float]:
         """The marginals by slot, the expected count of each transition, and the sum of log partitions."""
         peaks = emissions.max(axis=0)
         odds, moves = np.exp(emissions - peaks, dtype=float), np.exp(self.transitions, dtype=float)
         forward, scales = odds.copy(), np.empty(odds.shape[1])
+        first_moves = moves[0][:, None] if entries is None else np.exp(entries)
         for before, here in chain([(None, chains.heads)], chains.steps()):
-            forward[:, here] *= moves[0][:, None] if before is None else moves.T @ forward[:, before]
+            forward[:, here] *= first_moves if before is None else moves.T @ forward[:, before]
             scales[here] = forward[:, here].sum(axis=0)
             forward[:, here] /= scales[here]
 

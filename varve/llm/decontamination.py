@@ -22,9 +22,9 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructField, StructType
 
 from varve.llm.columns import unused_name
-from varve.llm.runtime import prepare_workers, readable, task_memory
+from varve.llm.runtime import prepare_workers, ranges, readable, task_memory
 from varve.llm.suffix_array import SuffixArray, SuffixSearch
-from varve.llm.words import Scan, Words, byte_class, ranges
+from varve.llm.words import Scan, Words, byte_class
 from varve.operators.joins import join_dimension
 from varve.operators.sets import union_all
 from varve.scratch import intermediates, stage

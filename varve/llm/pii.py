@@ -16,12 +16,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from varve.llm.crf import Crf, feature_keys, train_crf
+from varve.llm.crf import BATCH_TOKENS, Crf, feature_keys, train_crf
 from varve.llm.hashing import scramble
 from varve.llm.runtime import map_texts
 from varve.llm.spans import ARROW_SPANS, SPANS, Span, combine, redact
 from varve.llm.storage import load_arrays, save_arrays
-from varve.llm.tokens import DIGIT, LETTER, SPACE, Tokens, tokenize
+from varve.llm.tokens import DIGIT, LETTER, Lines, Tokens, whole_lines
 
 # The runs of token shapes that describe a token, each as its length and its first offset from the token.
 SHAPE_RUNS = ((1, 0), (2, -1), (2, 0), (3, -2), (3, -1), (3, 0), (3, -5), (3, 2), (3, 4))
@@ -75,9 +75,8 @@ class PiiTagger:
     def tag(self, texts: list[str]) -> list[list[Span]]:
         """The spans of the likeliest labelling of each line."""
         spans = [[] for _ in texts]
-        for tokens in tokenize(texts, fine=True):
-            lengths = tokens.line_lengths()
-            labels = self.crf.viterbi(_features(tokens, lengths), lengths)
+        for tokens in whole_lines(texts, _describe, fine=True):
+            labels = self.crf.viterbi(np.concatenate([*map(self.crf.scores, _features(tokens))]), tokens.lengths)
             inside = np.flatnonzero(labels)
             opens = labels[inside] % 2 == 1
             for first, last in zip(inside[opens], inside[np.roll(opens, -1)]):
@@ -107,8 +106,8 @@ class PiiTagger:
 def find_personal_data(docs: DataFrame, tagger: PiiTagger, text: str = "text", output: str = "spans") -> DataFrame:
     """Add the spans of personal data in each whole text, ordered by start and kind.
 
-    A null or empty text has none. Every row is kept as it is, repeats too, except that a column named like
-    ``output`` is replaced.
+    A null or empty text has none, and a line of any length is one chain. Every row is kept as it is, repeats too,
+    except that a column named like ``output`` is replaced. An empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tagger)
 
@@ -141,13 +140,13 @@ def fit_tagger(examples: DataFrame, max_rows: int = 5_000, max_length: int = 2_0
     kinds = (*PATTERNS, *sorted({span["kind"] for row in sample for span in row.spans} - set(PATTERNS)))
 
     slabs = []
-    for tokens in tokenize([row.text for row in sample] or [""], fine=True):
-        labels, lengths = np.zeros(len(tokens), int), tokens.line_lengths()
+    for tokens in whole_lines([row.text for row in sample] or [""], _describe, fine=True):
+        labels = np.zeros(len(tokens.row), int)
         for row, first, count in zip(*np.unique(tokens.row, return_index=True, return_counts=True)):
             for span in sample[row].spans:
                 start, stop = first + tokens.start[first : first + count].searchsorted([span["start"], span["end"]])
                 labels[start:stop] = 2 * kinds.index(span["kind"]) + 1 + (np.arange(start, stop) > start)
-        slabs.append((_features(tokens, lengths), labels, lengths))
+        slabs.append((np.hstack([*_features(tokens)]), labels, tokens.lengths))
     crf = train_crf(*map(np.hstack, zip(*slabs)), 2 * len(kinds) + 1, penalty=0.1)
 
     # A span can only go on after it has begun.
@@ -159,25 +158,32 @@ def fit_tagger(examples: DataFrame, max_rows: int = 5_000, max_length: int = 2_0
 def _shapes(tokens: Tokens) -> np.ndarray:
     """A word's capitalisation, a number's length or a symbol itself, and whether white space precedes it.
 
-    A short number is marked if it is too large for an address, and a long one if it passes the Luhn test.
+    A number is marked if it is short but too large for an address, may be a year, or passes the Luhn test.
     """
     kind, initial = tokens.kinds.take(tokens.first), tokens.characters.take(tokens.first)
     length = tokens.stop - tokens.first
-    is_marked = (length == 3) & (initial > ord("2"))
+    is_marked = length == np.where(initial > ord("2"), 3, 4)
     for place in np.flatnonzero((kind == DIGIT) & np.isin(length, CARD_DIGITS)):
         is_marked[place] = passes_luhn("".join(map(chr, tokens.characters[tokens.first[place] : tokens.stop[place]])))
     number = 2 * np.minimum(length, 20) + is_marked
     detail = np.select([kind == LETTER, kind == DIGIT], [initial != tokens.lowered.take(tokens.first), number], initial)
-    return (8 * detail + 2 * kind + (tokens.kinds.take(tokens.first - 1) == SPACE)).astype(np.uint64)
-
-
-def _features(tokens: Tokens, line_lengths: np.ndarray) -> np.ndarray:
-    """The shapes around each token, and the spelling of itself and its neighbours, all within its line."""
-    places = np.arange(len(tokens)) + CONTEXT * np.repeat(np.arange(1, len(line_lengths) + 1), line_lengths)
-    shapes, words = np.zeros((2, len(tokens) + CONTEXT * (len(line_lengths) + 1)), np.uint64)
-    shapes[places], words[places] = _shapes(tokens), tokens.hashes(head=8)
-    runs = {1: scramble(shapes)}
-    for length in (2, 3):
-        runs[length] = scramble(runs[length - 1][:-1] + shapes[length - 1 :])
-    around = [runs[length].take(places + offset) for length, offset in SHAPE_RUNS]
-    return feature_keys([*around, *(words.take(places + offset) for offset in WORD_OFFSETS)])
+    return (8 * detail + 2 * kind + tokens.follow_space()).astype(np.uint64)
+
+
+def _describe(tokens: Tokens) -> np.ndarray:
+    return np.column_stack([_shapes(tokens), tokens.hashes(head=8)])
+
+
+def _features(lines: Lines) -> Iterator[np.ndarray]:
+    """The shapes around each token and the spelling of itself and its neighbours in its line, a batch at a time."""
+    count, lengths = len(lines.row), lines.lengths
+    spaced = np.arange(count) + CONTEXT * np.repeat(np.arange(1, len(lengths) + 1), lengths)
+    shapes, words = np.zeros((2, count + CONTEXT * (len(lengths) + 1)), np.uint64)
+    shapes[spaced], words[spaced] = lines.values.T
+    for batch in np.array_split(spaced, count // BATCH_TOKENS + 1):
+        near = slice(batch.min(initial=len(shapes)) - CONTEXT, batch.max(initial=0) + CONTEXT + 1)
+        runs = {1: scramble(shapes[near])}
+        for length in (2, 3):
+            runs[length] = scramble(runs[length - 1][:-1] + shapes[near][length - 1 :])
+        around = [runs[length].take(batch + (offset - near.start)) for length, offset in SHAPE_RUNS]
+        yield feature_keys([*around, *(words.take(batch + offset) for offset in WORD_OFFSETS)])

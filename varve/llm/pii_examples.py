@@ -15,13 +15,17 @@ SCHEMA = "text string, spans array<struct<kind: string, start: int, end: int>>"
 FORMATS = {
     "email": [
         *["~@~.`", "~.~@~.`", "~##@~.`", "~.##@~#.~.`", "~_~@~-~.`", "~+~@~.~.`", "~-~.#@~##.`", "~.~.~@~.`"],
-        *["~ [at] ~ [dot] `", "~(at)~(dot)`", "~.~ (at) ~.`", "~[at]~.`"],
+        *["~ [at] ~ [dot] `", "~(at)~(dot)`", "~.~ (at) ~.`", "~[at]~.`", "~ at ~ dot `", "~ dot ~ at ~ dot `"],
     ],
     "ip": ["^.^.^.^"],
-    "card": ["###############!", "##############!", "#### #### #### ####", "####-####-####-####", "#### ###### #####"],
+    "card": [
+        *["###############!", "##############!", "3### ###### #####"],
+        *[mark.join([f"{issuer}###", *["####"] * 3]) for issuer in "45" for mark in " -"],
+    ],
     "phone": [
         *["+# (###) ###-####", "+## ## #### ####", "+###########", "+#-###-###-####", "+## ### #######"],
         *["(###) ###-####", "###-###-####", "###.###.####", "0## #### ####", "0# ## ## ## ##"],
+        *["0#### ######", "0### ### ####", "0## #######", "(0#) #### ####", "1-###-###-####", "### ### ####"],
     ],
 }
 
@@ -36,7 +40,9 @@ DECOYS = [
     *["@~", "~.`", "www.~.`", "https://~.`/~/##", "~.~()", "~_~", "~-~", "~ @ ##", "[~]", "(~)", "# # ## #"],
     *["\\", "~=\\", '~ = "\\"', "~################~", "~###############~#", "########################"],
     *["############?", "##############?", "###############?", "#################?", "order ###############?"],
-    *["At ~ on the dot", "at at at at at at at at", "At At At At At At At At", "dot dot dot"],
+    *["At ~ on the dot", "at at at at at at at at", "At At At At At At At At", "dot dot dot dot dot dot dot dot"],
+    *["20## 20## 20## 20##", "19## 19## 20## 20## 20##", "19##-20##", "20##-##-##", "#.#.#.#.#", "#.#.##.#.#.#"],
+    *["~[at].~", "~[~].~", "~(at).~", "~.at(#)", "~ at ~", "### ### ### ###", "` ` ` ` ` `", "~ ###############?"],
 ]
 
 LEADS = {

@@ -2,8 +2,8 @@
 
 import sys
 import unicodedata
-from collections.abc import Iterable, Iterator
-from functools import cache
+from collections.abc import Callable, Iterable, Iterator
+from functools import cache, lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -13,14 +13,28 @@ from varve.llm.runtime import offsets_of
 
 SPACE, SYMBOL, LETTER, DIGIT = range(4)
 
-# No more characters than this are tokenized together, however long a text is.
+# No more characters than this are tokenized together, however long a text is, unless they are one token.
 SLAB_CHARACTERS = 1 << 19
 
 
 class Passage(NamedTuple):
+    """A part of a text. It may stop inside a line, and may be glued to the one before without white space."""
+
     row: int
     start: int
     text: str
+    ends_line: bool
+    is_glued: bool
+
+
+class Lines(NamedTuple):
+    """The tokens of some whole lines with a row of ``values`` each, and the number of tokens in each line."""
+
+    row: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
+    values: np.ndarray
+    lengths: np.ndarray
 
 
 class Tokens:
@@ -31,8 +45,9 @@ class Tokens:
     """
 
     def __init__(self, passages: list[Passage], fine: bool):
-        rows, starts, texts = zip(*passages)
-        self.characters = np.frombuffer(("\n".join(texts) + "\n").encode("utf-32-le"), np.uint32)
+        rows, starts, texts, ends_line, is_glued = zip(*passages)
+        joined = "".join(text + ("\n" if ends else " ") for text, ends in zip(texts, ends_line))
+        self.characters, self.ends_line = np.frombuffer(joined.encode("utf-32-le"), np.uint32), ends_line[-1]
         all_kinds, lower_case = _character_tables()
         self.kinds, self.lowered = all_kinds.take(self.characters), lower_case.take(self.characters)
 
@@ -47,22 +62,27 @@ class Tokens:
         counts = np.diff(self.first.searchsorted(origins))
         shift = np.repeat(starts - origins[:-1], counts)
         self.row, self.start, self.end = np.repeat(rows, counts), self.first + shift, self.stop + shift
-        self._sums = np.zeros(len(self.lowered) + 1, np.uint64)
-        np.cumsum(self.lowered * _powers()[0][: len(self.lowered)], out=self._sums[1:])
+        self._glued = origins[:-1][list(is_glued)]
+        self._powers = _powers(max(len(joined), SLAB_CHARACTERS))
+        self._sums = np.zeros(len(joined) + 1, np.uint64)
+        np.cumsum(self.lowered * self._powers[0][: len(joined)], out=self._sums[1:])
 
     def __len__(self) -> int:
         return len(self.row)
 
-    def line_lengths(self) -> np.ndarray:
-        """The number of tokens in each line that has any. A line never spans two texts."""
-        lengths = np.diff(self.first.searchsorted(np.flatnonzero(self.characters == ord("\n"))), prepend=0)
-        return lengths[lengths > 0]
+    def line_ends(self) -> np.ndarray:
+        """The number of tokens before each end of a line or text."""
+        return self.first.searchsorted(np.flatnonzero(self.characters == ord("\n")))
+
+    def follow_space(self) -> np.ndarray:
+        """Whether white space or the start of its text precedes each token."""
+        return (self.kinds.take(self.first - 1) == SPACE) & ~np.isin(self.first, self._glued)
 
     def hashes(self, head: int | None = None, tail: int | None = None) -> np.ndarray:
         """A polynomial hash of each lower-cased token, or of its first ``head`` or last ``tail`` characters."""
         first = self.first if tail is None else np.maximum(self.first, self.stop - tail)
         stop = self.stop if head is None else np.minimum(self.stop, self.first + head)
-        return (self._sums.take(stop) - self._sums.take(first)) * _powers()[1].take(first)
+        return (self._sums.take(stop) - self._sums.take(first)) * self._powers[1].take(first)
 
 
 def tokenize(texts: Iterable[str], fine: bool = False) -> Iterator[Tokens]:
@@ -70,7 +90,7 @@ def tokenize(texts: Iterable[str], fine: bool = False) -> Iterator[Tokens]:
     slab, held = [], 0
     for row, text in enumerate(texts):
         for passage in _passages(row, text):
-            if held + len(passage.text) >= SLAB_CHARACTERS:
+            if slab and held + len(passage.text) >= SLAB_CHARACTERS:
                 yield Tokens(slab, fine)
                 slab, held = [], 0
             slab.append(passage)
@@ -79,14 +99,37 @@ def tokenize(texts: Iterable[str], fine: bool = False) -> Iterator[Tokens]:
         yield Tokens(slab, fine)
 
 
+def whole_lines(texts: Iterable[str], describe: Callable[[Tokens], np.ndarray], fine: bool = False) -> Iterator[Lines]:
+    """The tokens of whole texts with what ``describe`` says of each. A line that spans slabs is put together again."""
+    slabs, ends, count = [], [], 0
+    for tokens in tokenize(texts, fine):
+        slabs.append((*np.array([tokens.row, tokens.start, tokens.end], np.int32), describe(tokens)))
+        ends.append(count + tokens.line_ends())
+        count += len(tokens)
+        if tokens.ends_line:
+            lengths = np.diff(np.concatenate(ends), prepend=0)
+            lines = Lines(*map(np.concatenate, zip(*slabs)), lengths[lengths > 0])
+            slabs, ends, count = [], [], 0
+            yield lines
+
+
 def _passages(row: int, text: str) -> Iterator[Passage]:
-    """Cut a text that exceeds a slab after a line break, or failing that after a space."""
-    start = 0
+    """Cut a text that exceeds a slab after a line break, or failing that between two tokens."""
+    start, is_glued = 0, False
     while len(text) > (limit := start + SLAB_CHARACTERS - 1):
-        stop = text.rfind("\n", start, limit) + 1 or text.rfind(" ", start, limit) + 1 or limit
-        yield Passage(row, start, text[start:stop])
-        start = stop
-    yield Passage(row, start, text[start:])
+        stop = text.rfind("\n", start, limit) + 1 or _border(text, start)
+        yield Passage(row, start, text[start:stop], text[stop - 1] == "\n", is_glued)
+        start, is_glued = stop, _character_tables()[0][ord(text[stop - 1])] != SPACE
+    yield Passage(row, start, text[start:], True, is_glued)
+
+
+def _border(text: str, start: int) -> int:
+    """The place after the last character of a slab that is no letter or digit, or of the next slab that has one."""
+    for first in range(start, len(text), SLAB_CHARACTERS - 1):
+        characters = np.frombuffer(text[first : first + SLAB_CHARACTERS - 1].encode("utf-32-le"), np.uint32)
+        if len(borders := np.flatnonzero(_character_tables()[0].take(characters) < LETTER)):
+            return first + int(borders[-1]) + 1
+    return len(text)
 
 
 @cache
@@ -104,8 +147,8 @@ def _character_tables() -> tuple[np.ndarray, np.ndarray]:
     return kinds, lower_case
 
 
-@cache
-def _powers() -> tuple[np.ndarray, ...]:
+@lru_cache(maxsize=1)
+def _powers(size: int) -> tuple[np.ndarray, ...]:
     """The powers of the hash's base, and of its inverse modulo 2 ** 64, for each position in a slab."""
     bases = int(GOLDEN), pow(int(GOLDEN), -1, 2**64)
-    return tuple(np.cumprod(np.full(SLAB_CHARACTERS, base, np.uint64)) for base in bases)
+    return tuple(np.cumprod(np.full(size, base, np.uint64)) for base in bases)

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from varve.llm.columns import unused_name
 from varve.llm.crf import Crf, feature_keys, minimize, train_crf
 from varve.llm.hashing import hash_runs
-from varve.llm.runtime import map_texts
+from varve.llm.runtime import map_texts, offsets_of
 from varve.llm.storage import load_arrays, save_arrays
-from varve.llm.tokens import Tokens, tokenize
+from varve.llm.tokens import Lines, Tokens, tokenize, whole_lines
 from varve.scratch import stage
 
 FINDINGS = "score double, spans array<struct<start: int, end: int, probability: double>>"
@@ -37,17 +37,21 @@ CUE_LIFT = 30
 CUE_EVIDENCE = 11
 WORD_LIFT = 5
 
-# The CRF is trained on excerpts of this many tokens: all with a toxic token or a cue, and some others.
-EXCERPT_TOKENS = 8
-PLAIN_EXCERPTS = 12_000
-
 
 @dataclass(frozen=True)
 class SampleBound:
-    """The most documents and characters of each class that training collects, drawn by a hash."""
+    """All that bounds training. Scoring has no bounds.
+
+    Of each class at most ``documents`` whole texts with ``characters`` in all are collected, drawn by a hash from
+    those of at most ``longest_text`` characters. The scores are fitted on all of them. The CRF learns from their
+    excerpts of ``excerpt_tokens``: all that have a toxic token or a cue, and about ``plain_excerpts`` others.
+    """
 
     documents: int = 3_000
     characters: int = 3_000_000
+    longest_text: int = 300_000
+    excerpt_tokens: int = 8
+    plain_excerpts: int = 12_000
 
 
 @dataclass(frozen=True)
@@ -77,7 +81,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", ou
     """Add a struct of each whole text's ``score``, from 0 to 1, and its offending ``spans``.
 
     A span has code point offsets and its greatest marginal. A text that is null or has no words scores 0.
-    Every row is kept as it is, repeats too, except that a column named like ``output`` is replaced.
+    A line of any length is one chain. Every row is kept as it is, repeats too, except that a column named like
+    ``output`` is replaced. An empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return docs.withColumn(output, map_texts(docs.sparkSession, text, lambda texts: shared.value(texts), FINDINGS))
@@ -103,7 +108,7 @@ def fit_on_spans(examples: DataFrame, bound: SampleBound = SampleBound()) -> Tox
         own = slice(*corpus.row.searchsorted([number, number + 1]))
         for span in example.spans:
             is_toxic[own] |= (corpus.start[own] >= span["start"]) & (corpus.start[own] < span["end"])
-    return _fit(corpus, is_toxic, is_toxic, np.array([row.toxic for row in sample], bool))
+    return _fit(corpus, is_toxic, is_toxic, np.array([row.toxic for row in sample], bool), bound)
 
 
 def fit_on_documents(
@@ -126,12 +131,12 @@ def fit_on_documents(
     sample = _collect_sample(stage(labelled.select("text", "toxic").distinct()), bound)
 
     corpus, toxic = _Corpus([row.text for row in sample]), np.array([row.toxic for row in sample], bool)
-    return _fit(corpus, *_label_tokens(corpus, toxic[corpus.row]), toxic)
+    return _fit(corpus, *_label_tokens(corpus, toxic[corpus.row]), toxic, bound)
 
 
 def _collect_sample(labelled: DataFrame, bound: SampleBound) -> list:
-    """Distinct whole texts of each class. One that would take over a tenth of the characters is left out."""
-    usable = labelled.dropna().where(F.length("text") <= bound.characters / 10).distinct()
+    """Distinct whole texts of each class."""
+    usable = labelled.dropna().where(F.length("text") <= bound.longest_text).distinct()
     drawn = _draw_per_class(usable, bound.documents)
     characters = F.sum(F.length("text")).over(Window.partitionBy("toxic").orderBy("draw"))
     within = drawn.withColumn("characters", characters).where(F.col("characters") <= bound.characters)
@@ -187,16 +192,18 @@ def _label_tokens(corpus: _Corpus, in_toxic: np.ndarray) -> tuple[np.ndarray, np
     return in_toxic & has_cue & is_enriched(corpus.features[0], WORD_LIFT, 0), has_cue
 
 
-def _fit(corpus: _Corpus, is_toxic: np.ndarray, is_telling: np.ndarray, toxic_texts: np.ndarray) -> ToxicityModel:
+def _fit(
+    corpus: _Corpus, is_toxic: np.ndarray, is_telling: np.ndarray, toxic_texts: np.ndarray, bound: SampleBound
+) -> ToxicityModel:
     """Train the tagger on labelled tokens, around the telling ones, and then the scores on whole texts."""
     if not is_toxic.any():
         silent = Crf(np.zeros(0, np.uint64), np.zeros((1, 2)), np.array([[0, NEVER], [0, NEVER]]))
         return ToxicityModel(silent, np.array([NEVER, 0, 0, 0]))
 
     position = np.arange(len(corpus.row)) - corpus.row.searchsorted(corpus.row)
-    excerpt = np.cumsum(position % EXCERPT_TOKENS == 0) - 1
+    excerpt = np.cumsum(position % bound.excerpt_tokens == 0) - 1
     lengths = np.bincount(excerpt)
-    is_used = np.random.default_rng(0).random(len(lengths)) < PLAIN_EXCERPTS / len(lengths)
+    is_used = np.random.default_rng(0).random(len(lengths)) < bound.plain_excerpts / len(lengths)
     is_used[excerpt[is_telling]] = True
     used = is_used[excerpt]
     tagger = train_crf(corpus.features[:, used], is_toxic[used].astype(int), lengths[is_used], classes=2, penalty=0.3)
@@ -218,8 +225,8 @@ def _summarise(tagger: Crf, texts: Sequence[str]) -> tuple[np.ndarray, list[list
     """
     words, peak, mass = np.zeros((3, len(texts)))
     spans = [[] for _ in texts]
-    for tokens in tokenize(texts):
-        marginals = tagger.marginals(_features(tokens), tokens.line_lengths())[1]
+    for tokens in whole_lines(texts, lambda slab: tagger.scores(_features(slab))):
+        marginals = tagger.marginals(tokens.values, tokens.lengths)[1]
         words += np.bincount(tokens.row, minlength=len(texts))
         mass += np.bincount(tokens.row, marginals**2, len(texts))
         np.maximum.at(peak, tokens.row, marginals)
@@ -229,9 +236,10 @@ def _summarise(tagger: Crf, texts: Sequence[str]) -> tuple[np.ndarray, list[list
     return np.column_stack([words > 0, peak, np.log1p(mass), np.log1p(rate)]), spans
 
 
-def _likely_runs(tokens: Tokens, marginals: np.ndarray) -> Iterable[tuple]:
+def _likely_runs(tokens: Lines, marginals: np.ndarray) -> Iterable[tuple]:
     likely = np.flatnonzero(marginals >= SPAN_FROM)
-    opens = (np.diff(likely, prepend=-2) > 1) | (np.diff(tokens.row[likely], prepend=-1) != 0)
+    lines = offsets_of(tokens.lengths).searchsorted(likely, "right")
+    opens = (np.diff(likely, prepend=-2) > 1) | (np.diff(lines, prepend=0) != 0)
     first, last = likely[opens], likely[np.roll(opens, -1)]
     peaks = np.maximum.reduceat(marginals[likely], np.flatnonzero(opens))
     return zip(tokens.row[first].tolist(), tokens.start[first].tolist(), tokens.end[last].tolist(), peaks.tolist())

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from varve.llm.hashing import scramble
-from varve.llm.runtime import offsets_of
+from varve.llm.runtime import offsets_of, ranges
 
 SPACE = ord(" ")
 
@@ -18,12 +18,6 @@ def byte_class(pattern: bytes) -> np.ndarray:
     return np.array([bool(re.fullmatch(pattern, bytes([byte]))) for byte in range(256)])
 
 
-def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """All numbers of some ranges, one range after the other."""
-    offsets = offsets_of(lengths)
-    return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
-
-
 def string_bytes(strings: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all strings, and where each string starts and the last one ends."""
     _, offsets, data = strings.buffers()
