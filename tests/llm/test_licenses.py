@@ -1,4 +1,6 @@
 import random
+import re
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +18,60 @@ def names(index, texts) -> list[list[str]]:
     return [[match["license"] for match in matches] for matches in index(pa.array(texts)).to_pylist()]
 
 
+def plain_notices(text):
+    """Try every template on every run of words, and keep the best runs that do not overlap."""
+    places, runs = list(re.finditer(r"[^\W_]+", text.lower())), []
+    for name, notice in NOTICES:
+        template = re.findall(r"[^\W_]+", notice.lower())
+        width, spelled = min(len(template), 3), [place[0] for place in places]
+        wanted, own = (list(zip(*[found[skip:] for skip in range(width)])) for found in (template, spelled))
+        longest, wanted = int(1.25 * len(wanted)), set(wanted)
+        hits = [place for place, shingle in enumerate(own) if shingle in wanted]
+        for first, last in product(hits, hits):
+            if 0.8 * len(wanted) - 1 <= last - first < longest:
+                run = own[first : last + 1]
+                found, foreign = len(wanted.intersection(run)), sum(shingle not in wanted for shingle in run)
+                if found / len(wanted) >= 0.8:
+                    demerit = len(wanted) - 2 * found + foreign
+                    runs.append((demerit, last + width - first, name, first, found / len(wanted)))
+    kept = []
+    for _, length, name, first, share in sorted(runs):
+        if all(min(first + length, stop) - max(first, start) <= (name != other) for start, stop, other, _ in kept):
+            kept.append((first, first + length, name, share))
+    return [(name, places[first].start(), places[stop - 1].end(), share) for first, stop, name, share in sorted(kept)]
+
+
+@pytest.mark.parametrize("joint", [" or ", "\n"])
+def test_two_notices_side_by_side_give_both_licences(joint):
+    # Every text and heading of the common licences, and some of the others.
+    some = [notice for place, notice in enumerate(NOTICES) if len(notice[1]) > 99 or notice[0] == "MIT" or place % 9 == 0]
+    pairs = list(product(some, some))
+    found = names(LicenseIndex(), [one + joint + other for (_, one), (_, other) in pairs])
+    assert found == [[one, other] for (one, _), (other, _) in pairs]
+
+
+def test_copies_of_a_notice_are_counted_one_by_one():
+    assert names(LicenseIndex(), [f"{text}\n" * 3 for _, text in NOTICES]) == [[name] * 3 for name, _ in NOTICES]
+
+
+def test_headings_are_notices_and_a_tie_goes_to_the_first_name():
+    assert names(LicenseIndex(), ["MIT License", "License: MIT", "mit Lizenz"]) == [["MIT"], ["MIT"], []]
+    assert names(LicenseIndex([("B", "free for all"), ("A", "Free, for all!")]), ["free for all"]) == [["A"]]
+
+
+def test_the_query_equals_a_scan_of_all_runs_on_texts_with_several_damaged_notices(spark, tmp_path):
+    chance, texts = random.Random(16), []
+    for _ in range(60):
+        notices = chance.choices([text for _, text in NOTICES], [len(text) for _, text in NOTICES], k=4)
+        damaged = [chance.choices([word, "", f"{word} smudge"], [70, 1, 1])[0] for word in " ".join(notices).split()]
+        texts.append(" ".join(damaged))
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    assert rows(license_findings(spark, str(tmp_path)), "doc_id", "best_containment", "spans") == [
+        (key, max(share for *_, share in found), ",".join("{}:{}:{}".format(*notice) for notice in found))
+        for key, found in enumerate(map(plain_notices, texts))
+    ]
+
+
 def test_every_template_is_told_from_its_relatives_wherever_it_stands():
     chance = random.Random(11)
     shouted = [text.upper() for _, text in NOTICES]
@@ -65,7 +121,7 @@ def test_the_command_line_writes_the_report(spark, tmp_path):
 
 def test_a_template_without_a_shingle_is_refused():
     with pytest.raises(ValueError):
-        LicenseIndex([("MIT", "MIT License")])
+        LicenseIndex([("MIT", "MIT")])
 
 
 def test_the_sample_documents_name_the_licences_that_they_mention(spark, sample_dir):

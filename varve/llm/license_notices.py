@@ -61,10 +61,9 @@ _WORDINGS = [
     ("MIT", "under the MIT License"),
     ("Apache-2.0", _APACHE),
     ("Apache-2.0", "Apache License, Version 2.0"),
+    ("Apache-2.0", "Apache License 2.0"),
     ("BSD-2-Clause", _BSD),
-    ("BSD-2-Clause", "BSD 2-Clause License"),
     ("BSD-3-Clause", _BSD + _NO_ENDORSEMENT),
-    ("BSD-3-Clause", "BSD 3-Clause License"),
     ("ISC", _ISC),
     ("MPL-2.0", _MPL),
     ("MPL-2.0", "Mozilla Public License, Version 2.0"),
@@ -84,8 +83,10 @@ _WORDINGS = [
     ],
 ]
 
+_HEADINGS = ("SPDX-License-Identifier: {}", "{} License", "License: {}")
+
 NOTICES = (
     *_WORDINGS,
-    *[(name, f"SPDX-License-Identifier: {name}") for name in dict(_WORDINGS)],
+    *[(name, heading.format(name)) for name in dict(_WORDINGS) for heading in _HEADINGS],
     ("LicenseRef-AllRightsReserved", "All rights reserved."),
 )

@@ -3,13 +3,16 @@
 A notice is a tiny part of its document, so the document is looked at through overlapping windows that are
 not much longer than the notice. Templates are grouped by length, each group with its own windows. A window
 that contains enough of a template then has a known least Jaccard similarity with it, and the number of
-bands follows from that. Every collision is verified against the template's shingles.
+bands follows from that. Every collision is verified against the template's shingles, within a run of the
+window that is hardly longer than the template, so a notice does not reach over its neighbours.
 """
 
+from bisect import bisect
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, field
+from heapq import heapify, heappop, heappush
 from math import ceil, log
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +20,7 @@ from pyspark.sql import DataFrame
 
 from varve.llm.hashing import hash_runs, scramble
 from varve.llm.license_notices import NOTICES
-from varve.llm.runtime import map_texts
+from varve.llm.runtime import map_texts, ranges
 from varve.llm.tokens import tokenize
 
 MATCHES = "array<struct<license: string, start: int, end: int, containment: double>>"
@@ -25,10 +28,12 @@ ARROW_MATCHES = pa.list_(
     pa.struct([("license", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("containment", pa.float64())])
 )
 
+# A shingle has three words. A heading of two is one shingle by itself.
 SHINGLE_WORDS = 3
+HEADING_WORDS = 2
 BAND_ROWS = 2
 
-# A notice may be this many times as long as its template, through insertions, and still fit a window.
+# A notice may be this many times as long as its template, through insertions.
 STRETCH = 1.25
 
 # The index is broadcast, so the templates are bounded. The full texts of some hundred licences fit.
@@ -37,19 +42,61 @@ MAX_TEMPLATE_CHARACTERS = 8_000_000
 VOCABULARY_BITS = 24
 
 
-class Template(NamedTuple):
-    license: str
-    shingles: np.ndarray
-
+@dataclass(order=True)
+class Match:
+    """A template found from the word ``first`` on, as the best run among the shingles ``searched``.
 
-class Match(NamedTuple):
-    """A template found between two word positions. ``merit`` is its shingles found less those missing."""
+    Better matches sort first. ``demerit`` is the template's missing shingles and the run's foreign ones, less
+    those found.
+    """
 
-    merit: int
+    demerit: int
+    words: int
     license: str
     first: int
-    last: int
     containment: float
+    template: "Template" = field(compare=False)
+    searched: range = field(compare=False)
+
+    @property
+    def stop(self) -> int:
+        return self.first + self.words
+
+    def barred(self, license: str) -> tuple[int, int]:
+        """The words that a match of ``license`` must keep clear of. Another licence may share the outer ones."""
+        shared = license != self.license
+        return self.first + shared, self.stop - shared
+
+
+class Template:
+    """The distinct shingles, of ``width`` words each, of one wording of a licence."""
+
+    def __init__(self, license: str, shingles: np.ndarray, width: int = SHINGLE_WORDS):
+        self.license, self.width = license, width
+        self.shingles, self.longest_run = np.unique(shingles), int(STRETCH * len(shingles))
+
+    def best_match(self, shingles: np.ndarray, searched: range, containment: float) -> Match | None:
+        """The best run of some of a text's shingles that has the share ``containment`` of this template's."""
+        size, window = len(self.shingles), shingles[searched.start : searched.start + len(searched)]
+        least = ceil(containment * size - 1e-9)
+        places = np.flatnonzero(_is_among(window, self.shingles))
+        if len(places) < least:
+            return None
+        by_shingle = np.argsort(window[places], kind="stable")
+        repeats = np.flatnonzero(np.diff(window[places[by_shingle]]) == 0)
+        seen_at = np.full(len(places), -1)
+        seen_at[by_shingle[repeats + 1]] = by_shingle[repeats]
+
+        runs = []
+        for skip in range(len(places) - least + 1):
+            offsets = places[skip : places.searchsorted(places[skip] + self.longest_run)] - places[skip]
+            found = np.cumsum(seen_at[skip : skip + len(offsets)] < skip)
+            if found[-1] >= least:
+                demerits, enough = size - 2 * found + offsets - np.arange(len(offsets)), found.searchsorted(least)
+                end = enough + demerits[enough:].argmin()
+                place = int(offsets[end]) + self.width, self.license, searched[places[skip]]
+                runs.append(Match(int(demerits[end]), *place, found[end] / size, self, searched))
+        return min(runs, default=None)
 
 
 def bands_needed(similarity: float, miss_rate: float) -> int:
@@ -64,6 +111,7 @@ class LengthGroup:
         self.stride = span // 2
         self.window = span + self.stride
         self.templates, self.containment = templates, containment
+        self.shingles = np.unique(np.concatenate([template.shingles for template in templates]))
         smallest = min(len(template.shingles) for template in templates)
         self.least_overlap = containment * smallest
         self.bands = bands_needed(self.least_overlap / (self.window + smallest - self.least_overlap), miss_rate)
@@ -82,56 +130,68 @@ class LengthGroup:
         """The templates that agree with a window in all rows of some band."""
         keys = self.band_keys(window)
         first, stop = self.keys.searchsorted(keys), self.keys.searchsorted(keys, "right")
-        owners = {owner for hit in np.flatnonzero(stop > first) for owner in self.owners[first[hit] : stop[hit]]}
-        return [self.templates[owner] for owner in owners]
+        return [self.templates[owner] for owner in np.unique(self.owners[ranges(first, stop - first)])]
 
     def matches(self, shingles: np.ndarray, familiar: np.ndarray) -> Iterator[Match]:
-        """Search one text. A window with too few ``familiar`` positions could not pass, so it is not signed."""
+        """Search one text, which can have shingles of templates only at the ``familiar`` positions.
+
+        A window with too few of this group's shingles could not pass, so it is not signed.
+        """
+        if len(familiar) < self.least_overlap - 1e-9:
+            return
+        familiar = familiar[_is_among(shingles[familiar], self.shingles)]
         starts = np.arange(0, len(shingles), self.stride)
         counts = familiar.searchsorted(starts + self.window) - familiar.searchsorted(starts)
         for start in starts[counts >= self.least_overlap - 1e-9].tolist():
-            window = shingles[start : start + self.window]
-            for name, wanted in self.retrieve(window):
-                places = np.intersect1d(window, wanted, return_indices=True)[1] + start
-                if (share := len(places) / len(wanted)) >= self.containment:
-                    last = places.max() + SHINGLE_WORDS - 1
-                    yield Match(2 * len(places) - len(wanted), name, places.min(), last, share)
+            for template in self.retrieve(shingles[start : start + self.window]):
+                if match := template.best_match(shingles, range(start, start + self.window), self.containment):
+                    yield match
 
 
 class LicenseIndex:
     """Finds notices that contain at least the share ``containment`` of a template's three-word shingles.
 
-    ``notices`` are pairs of a licence name and a template of at least three words; case, punctuation and
+    ``notices`` are pairs of a licence name and a template of at least two words; case, punctuation and
     line breaks do not matter. Such a notice escapes the bands with a probability of at most ``miss_rate``.
     """
 
     def __init__(self, notices: Sequence[tuple[str, str]] = NOTICES, containment: float = 0.8, miss_rate: float = 1e-6):
         if len(notices) > MAX_TEMPLATES or sum(len(text) for _, text in notices) > MAX_TEMPLATE_CHARACTERS:
             raise ValueError("the templates are too many or too long to broadcast")
-        self.vocabulary = np.zeros(2**VOCABULARY_BITS, bool)
-        by_span = defaultdict(list)
-        for (name, _), (shingles, _, _) in zip(notices, _shingle([text for _, text in notices])):
-            if not len(shingles):
-                raise ValueError(f"a template of {name} has fewer than {SHINGLE_WORDS} words")
-            self.vocabulary[_slots(shingles)] = True
-            by_span[2 ** ceil(np.log2(STRETCH * len(shingles)))].append(Template(name, np.unique(shingles)))
-        self.groups = [LengthGroup(*group, containment, miss_rate) for group in by_span.items()]
+        self.vocabulary, self.containment = np.zeros(2**VOCABULARY_BITS, bool), containment
+        alike = defaultdict(list)
+        for (name, _), (shingles, starts, _) in zip(notices, _shingle([text for _, text in notices])):
+            if (width := min(len(starts), SHINGLE_WORDS)) < HEADING_WORDS:
+                raise ValueError(f"a template of {name} has fewer than {HEADING_WORDS} words")
+            own = shingles[width]
+            self.vocabulary[_slots(own)] = True
+            alike[width, 2 ** ceil(np.log2(STRETCH * len(own)))].append(Template(name, own, width))
+        self.groups = [(width, LengthGroup(span, own, containment, miss_rate)) for (width, span), own in alike.items()]
 
     def __call__(self, texts: pa.StringArray) -> pa.ListArray:
         return pa.array([self._search(*words) for words in _shingle(texts.to_pylist())], ARROW_MATCHES)
 
-    def _search(self, shingles: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[tuple]:
-        """Related licences share most of their words, so of overlapping matches only the best is kept."""
-        familiar = np.flatnonzero(self.vocabulary.take(_slots(shingles)))
-        if not len(familiar):
-            return []
-        kept, is_taken = [], np.zeros(len(starts), bool)
-        found = {match for group in self.groups for match in group.matches(shingles, familiar)}
-        for _, name, first, last, share in sorted(found, key=lambda m: (-m.merit, m.last - m.first, m)):
-            if not is_taken[first : last + 1].any():
-                is_taken[first : last + 1] = True
-                kept.append((name, int(starts[first]), int(ends[last]), share))
-        return sorted(kept, key=lambda match: match[1])
+    def _search(self, shingles: dict[int, np.ndarray], starts: np.ndarray, ends: np.ndarray) -> list[tuple]:
+        """Related licences share most of their words, so matches are kept best first unless they overlap.
+
+        Whether a match is kept or barred, the rest of its window is searched again on both sides.
+        """
+        familiar = {width: np.flatnonzero(self.vocabulary.take(_slots(own))) for width, own in shingles.items()}
+        queue = [match for width, group in self.groups for match in group.matches(shingles[width], familiar[width])]
+        heapify(queue)
+        kept: list[Match] = []
+        while queue:
+            match = heappop(queue)
+            after = bisect(kept, match.stop - 2, key=lambda other: other.first)
+            near = [other.barred(match.license) for other in kept[max(after - 1, 0) : after + 1]]
+            if not (bars := [(first, stop) for first, stop in near if first < match.stop and match.first < stop]):
+                kept.insert(after, match)
+                bars = [match.barred(match.license)]
+            (first, stop), template, searched = bars[0], match.template, match.searched
+            for rest in (range(searched.start, first - template.width + 1), range(stop, searched.stop)):
+                if further := template.best_match(shingles[template.width], rest, self.containment):
+                    heappush(queue, further)
+        return [(one.license, int(starts[one.first]), int(ends[one.stop - 1]), one.containment) for one in kept]
 
 
 def find_licenses(
@@ -141,19 +201,25 @@ def find_licenses(
 
     Offsets count code points. Of templates that fit a place equally well, the first by name wins. A null or
     empty text has no notices. Every row is kept as it is, repeats too, except that a column named like
-    ``output`` is replaced.
+    ``output`` is replaced. Texts may have any length and any number of notices, and an empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(index or LicenseIndex())
     return docs.withColumn(output, map_texts(docs.sparkSession, text, lambda texts: shared.value(texts), MATCHES))
 
 
-def _shingle(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Each text's shingles in reading order, and the starts and ends of its words."""
+def _shingle(texts: list[str]) -> Iterator[tuple[dict[int, np.ndarray], np.ndarray, np.ndarray]]:
+    """Each text's shingles of both widths in reading order, and the starts and ends of its words."""
     slabs = [(tokens.row, tokens.hashes(), tokens.start, tokens.end) for tokens in tokenize(texts or [""])]
     rows, words, starts, ends = map(np.concatenate, zip(*slabs))
-    shingles, bounds = hash_runs(words, SHINGLE_WORDS), rows.searchsorted(np.arange(len(texts) + 1)).tolist()
+    shingles = {width: hash_runs(words, width) for width in (HEADING_WORDS, SHINGLE_WORDS)}
+    bounds = rows.searchsorted(np.arange(len(texts) + 1)).tolist()
     for first, stop in zip(bounds, bounds[1:]):
-        yield shingles[first:stop][: 1 - SHINGLE_WORDS], starts[first:stop], ends[first:stop]
+        own = {width: hashes[first:stop][: 1 - width] for width, hashes in shingles.items()}
+        yield own, starts[first:stop], ends[first:stop]
+
+
+def _is_among(shingles: np.ndarray, ordered: np.ndarray) -> np.ndarray:
+    return ordered.take(ordered.searchsorted(shingles), mode="clip") == shingles
 
 
 def _slots(shingles: np.ndarray) -> np.ndarray:
