@@ -1,13 +1,14 @@
 """All credentials here are made up for the tests."""
 
+import re
 from hashlib import sha256
 
 import pytest
 
 from tests.llm.support import DOCS, column, documents, with_clashes
 from tests.support import frame, rows
-from varve.llm.queries import secret_findings
-from varve.llm.secret_scan import find_secrets, redact_secrets, scan_text, score_literals
+from varve.llm.queries import read_table, secret_findings
+from varve.llm.secret_scan import TRACES, find_secrets, redact_secrets, scan_text, score_literals
 
 
 @pytest.mark.parametrize(
@@ -34,12 +35,69 @@ from varve.llm.secret_scan import find_secrets, redact_secrets, scan_text, score
         ('if pwd == "x9!Tq2": pass', []),
         ("Her secret: patience.", []),
         ("a = b\nb = a\npwd = a", []),
+        ('pwd = "x9!" +\n    "Tq2"\nuser = "kim"', ["x9!", "Tq2"]),
+        ('pwd = "x9!"\n    + "Tq2";', ["x9!", "Tq2"]),
+        ('pwd = (\n  "x9!"\n  "Tq2"\n)\n"Docs."', ["x9!", "Tq2"]),
+        ('pwd = "x9!" \\\n  "Tq2"', ["x9!", "Tq2"]),
+        ("api_keys:\n  - x9!Tq2\n  - 'y8?Up3'\nuser: kim4", ["x9!Tq2", "y8?Up3"]),
+        ("db:\n  private_key: |-\n    line 1\n\n    line 2\n  user: kim4", ["line 1\n\n    line 2"]),
+        ("[client]\npwd = hunter2\n", ["hunter2"]),
+        ("pwd = hunter22\npwd: my_pass_9\nPWD=eDkhVHEyCg==", ["hunter22", "my_pass_9", "eDkhVHEyCg=="]),
+        ("""code = "a = 'x9!'; pwd = '' + a + 'Tq2'" """, ["x9!", "Tq2"]),
+        ("pwd = cfg.db_pass2\nDB_PWD = other\nconnect(pwd=arg1)\npwd = pwd_b64\nx = {pwd: form.pass1}", []),
+        ('pwd = getpass("Enter 4 digits: ")\npwd = os.environ["DB_PASS2"]\npwd = os.getenv("DB_PASS2")', []),
+        ('pwd = f"{head1}-{tail1}"; log("pwd: " + pwd1 + " given")', []),
+        ('PWD=\nUSER=kim4\nsecret:\n  name2: x\n"credentials": [\n  {"host1": "db"}]', []),
     ],
 )
 def test_literals_are_judged_by_the_names_they_reach(text, literals):
     assert [text[start:end] for start, end, _ in sorted(score_literals(text))] == literals
 
 
+@pytest.mark.parametrize(
+    "text",
+    [
+        'user, pwd = "kimberly", "x9!Tq2"',
+        '(pwd, port, user) = ("x9!Tq2", read(), "kimberly")',
+        'connect(host, pwd="x9!Tq2", user="kimberly")',
+        "Hello, pwd=x9!Tq2, thanks",
+        'k="x9!Tq2"\npassword = "pre-${k}"',
+        'k = "x9!Tq2"\ntoken = f"Bearer {k}"',
+        '$k = "x9!Tq2"; $pwd = "" . $k;',
+        'pwd = backup = "x9!Tq2"',
+        '{"pwd":\n    "x9!Tq2",\n "user":\n    "kimberly"}',
+        'body = "{\\"pwd\\": \\"x9!Tq2\\"}"',
+        'pwd = ("x9!Tq2")',
+        '"pwd": ["x9!Tq2"], "users": ["kimberly"]',
+        "pwd: >\n  x9!Tq2\nuser: kim4",
+        "pwd:\n  x9!Tq2\nuser: kim4",
+        '#define DB_PASS "x9!Tq2"\n#define PORT 5432',
+        "FROM base:3.1\nENV DB_PASS x9!Tq2\nENV HOME /srv",
+        'pwd = os.getenv("DB_PASS", "x9!Tq2")',
+        'pwd = os.environ.get("DB2", default="x9!Tq2")',
+        'pwd = os.environ.get("DB2") or "x9!Tq2"',
+        "const pwd = process.env.DB2 || 'x9!Tq2';",
+        "pwd=${DB2:-x9!Tq2}",
+        'url = "postgres://kim:x9!Tq2@db.example:5432/shop"',
+        'char pwd[16] = "x9!Tq2";',
+        'var pwd string = "x9!Tq2"',
+        'pwd = SecretStr("x9!Tq2")',
+        f'pwd: Union[{"int, " * 50}str] | None = "x9!Tq2"',
+        'size="5 pwd="x9!Tq2"',
+    ],
+)
+def test_each_form_marks_the_secret_and_nothing_else(text):
+    assert [text[start:end] for start, end, _ in score_literals(text)] == ["x9!Tq2"]
+    assert re.search(TRACES, text)
+
+
+@pytest.mark.parametrize("padding", [1_024, 300_000])
+def test_a_value_is_judged_whole_however_long_it_is_or_becomes(padding):
+    assert [span[:2] for span in score_literals(f'pwd = "{"A" * padding}x9!Tq2"')] == [(7, padding + 13)]
+    doublings = 'a = "A"\n' + "a = a + a\n" * 3_000 + 'pwd = a + "x9!Tq2"'
+    assert [doublings[start:end] for start, end, _ in sorted(score_literals(doublings))] == ["A", "x9!Tq2"]
+
+
 @pytest.mark.parametrize(
     "text, matches",
     [
@@ -54,7 +112,13 @@ def test_patterns_drop_matches_that_are_too_short(text, matches):
     assert [span[:3] for span in scan_text(text) if span.by_pattern] == matches
 
 
-@pytest.mark.parametrize("unit", ["a=", 'a="', "a = a + a\n", "x", "<a>", "k:'''", 'a="b="+'])
+@pytest.mark.parametrize(
+    "unit",
+    [
+        *["a=", 'a="', "a = a + a\n", "x", "<a>", "k:'''", 'a="b="+', "a=(", "a=f(", "a,", "a: b[", "a=${", 'a=\\"'],
+        *['a=get("b", default=', "://a:", "a: |\n", "a:\n", " ", "ENV a b\n", "a = 1 +\n", "a:\n- "],
+    ],
+)
 def test_hostile_texts_are_scanned_to_their_end(unit):
     text = 'a = "q"\n' + unit * 20_000 + '\n\npwd = "x9!Tq2"'
     assert scan_text(text)[-1] == ("assign", len(text) - 7, len(text) - 1, False)
@@ -83,3 +147,21 @@ def test_the_report_counts_and_digests_only_pattern_matches(spark, tmp_path):
         (0, 0, 0, 0, sha256(b"").hexdigest(), ""),
         (1, 1, 0, 1, sha256(matched.encode()).hexdigest(), matched + ",assign:38:44"),
     ]
+
+
+def test_the_report_of_the_sample_equals_the_plain_patterns(spark, sample_dir):
+    patterns = {
+        "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+        "access": ("AKIA[A-Z0-9]+", 0, 20),
+        "hex": ("[0-9a-f]+", 0, 24),
+    }
+    texts = rows(read_table(spark, sample_dir, "documents").fillna(""), "doc_id", "text")
+    for (key, text), (*report, spans) in zip(texts, rows(secret_findings(spark, sample_dir)), strict=True):
+        found = sorted(
+            (match.start(), place, f"{kind}:{match.start()}:{match.end()}")
+            for place, (kind, (pattern, group, least)) in enumerate(patterns.items())
+            for match in re.finditer(pattern, text)
+            if len(match[group]) >= least
+        )
+        base, counts = [span for *_, span in found], [sum(one[1] == place for one in found) for place in range(3)]
+        assert report == [key, *counts, sha256(",".join(base).encode()).hexdigest()] and {*base} <= {*spans.split(",")}

@@ -1,114 +1,204 @@
-"""Reading name-value pairs out of source code and configuration, and folding their constants.
+"""Reading name-value pairs out of source code and configuration.
 
-Documents mix prose with fragments of many languages, so no grammar would accept a whole one. The lexer
-starts from each assignment operator instead, reads the target to its left and the operands to its right.
-That covers C-like languages, Python, shell, PHP, Ruby, JSON, YAML, TOML, INI, XML and query strings.
+Documents mix prose with fragments of many languages, so no grammar would accept a whole one. The lexer looks for
+the head of a binding instead, reads its targets to the left and parses its expression to the right. That covers
+C-like languages, Python, shell, PHP, Ruby, Dockerfiles, JSON, YAML, TOML, INI, XML, addresses and query strings.
+It goes on after each expression, and lexes the contents of its strings once more, so its time is linear.
 """
 
+import re
 from collections.abc import Iterator
-from dataclasses import dataclass, field
-from itertools import islice
-from typing import NamedTuple
 
 import regex
 
-OPERATOR = regex.compile(r"[=!<>]==?|::|://|(?P<assigns>:=|=>|[+.]?=|:)")
-TARGET = regex.compile(r"""(?r)(?P<name>[\w.-]++)["']?+\]?+[ \t]*+""")
-ANNOTATION = regex.compile(r"[ \t]+[\w.&\[\]|?]{1,80}[ \t]+=(?!=)")
-OPERAND = regex.compile(
-    r"""[ \t]*+(?:
-        [bfru]?(?P<quote>"{3}|'{3})(?P<quoted>(?s:.*?))(?P=quote)
-      | [bfru]?(?P<quote>["'`])(?P<quoted>(?:\\.|(?!(?P=quote))[^\\\n])*+)(?P=quote)
-      | (?P<bare>\$\{[\w.-]+\}|[^\s,;&"'`<>(){}\[\]=:]++=*+)(?![(\[])
-    )""",
-    regex.VERBOSE,
-)
-JOINER = regex.compile(r"""[ \t]*+(?:\+|\.\.?(?=[ \t]*["'$])|\|\||(?=["']))""")
-PLACEHOLDER = regex.compile(r"\$\{?([\w.-]+)\}?|\{\{? ?([\w.-]+) ?\}?\}|%([\w.-]+)%")
-
-# Forms that bind a name without an operator: an XML element, and a call such as define("NAME", "value").
-ELEMENT = regex.compile(r"<(?P<name>[\w.:-]++)>(?P<value>[^<>\n]++)</")
-PAIR_CALL = regex.compile(r"""\( ?(["'])(?P<name>[\w.-]++)\1, ?(["'])(?P<value>[^"'\n]++)\3 ?\)""")
-
-# Folding keeps this much of a value, so that a chain of doublings cannot exhaust memory. Spans stay whole.
-FOLDED_LENGTH = 1_024
+from varve.llm.constants import Assignment, Form, Operand
 
 
-class Operand(NamedTuple):
-    text: str
-    start: int
-    is_quoted: bool
+def _syntax(pattern: str) -> regex.Pattern:
+    return regex.compile(pattern, regex.VERBOSE | regex.MULTILINE)
 
 
-@dataclass(eq=False)
-class Assignment:
-    """After ``fold_constants`` it also has its ``value``, its own ``literals`` and its ``sources``."""
-
-    name: str
-    operator: str
-    operands: list[Operand]
-    value: str = ""
-    literals: list[Operand] = field(default_factory=list)
-    sources: list["Assignment"] = field(default_factory=list)
+HEAD = _syntax(
+    r"""[=!<>]==? | :: | :// | (?P<assigns> := | => | [+.?]?= | : )
+      | ^[ \t]*+ (?: \#[ \t]*+define | ENV | setenv ) [ \t]++ (?P<defines>\w++) (?=[ \t]++[^=])"""
+)
+TARGET = _syntax(r"""(?r) (?P<name>[\w.-]++) (?: \\?+["'] | [ ]string )?+ (?: \[\d*+\] | [\])] )?+ [ \t]*+""")
+EARLIER_TARGETS = _syntax(r"(?r) (?: (?P<name>[\w.]++) [ \t]*+ , [ \t]*+ \$?+ )*+")
+ANNOTATION = _syntax(r"[ \t]++ [\w.&?]++ (?: [\[<] [^:=\n]* [\]>] )? (?: [ ]?\|[ ]? [\w.]++ )*+ [ \t]++ =(?!=)")
+BLOCK = _syntax(r"[ \t]++ [|>][-+\d]{0,2} [ \t]*+ \r?$")
+BLOCK_LINE = _syntax(r"(?: [ \t\r]*+\n )++ (?P<indent>[ \t]*+) (?P<content> [^\r\n]*\S )")
+SECTION = _syntax(r'^\[ [\w .:"-]++ \] \r?$')
+
+OPERAND = _syntax(
+    r"""(?P<gap> (?: \s | \\\r?\n )*+ ) (?:
+        (?P<prefix>[bfru@$]{0,2}+) (?>
+            (?P<quote> "{3} | '{3} ) (?P<quoted>(?s:.*?)) (?P=quote)
+          | (?P<quote>["'`]) (?P<quoted> (?: \\. | (?!(?P=quote))[^\\\n] )*+ ) (?P=quote)
+          | \\" (?P<quoted>.*?) \\"
+        ) (?!\w)
+      | (?P<opens>[(\[])
+      | (?:new[ ])? (?P<call>[\w.$]++) (?=[(\[])
+      | (?P<bare> \$\{[^{}\n]*+\} | [\w.$]++(?=\+["']) | [^\s,;&"'`<>(){}\[\]=:]++ (?: ={1,2}+ (?![^\s,;&]) )?+ )
+    )"""
+)
+CLOSERS = _syntax(r"(?: \s*+ (?P<closer>[)\]]) )*+")
+JOINER = _syntax(
+    r"""(?P<comma> [ \t]*+, ) | (?P<joins> \s*+ (?: \+ | \|\| | \?[?:] | (?: \.\.? | or ) (?=\s*+["'$]) ) )
+      | (?: [ \t] | \\\r?\n )*+ (?=["']) | (?P<breaks> \s++ (?=["']) )"""
+)
+ITEM = _syntax(r"[ \t]*+ \r?\n [ \t]*+ -(?=[ ])")
+ASSIGNS = _syntax(r"[ \t]*+ [:=]")
+ENDS_ARGUMENT = _syntax(r"[ \t]*+ [,)}+]")
+
+# Calls that pass on their arguments, and calls that look a key up and pass on the default after it.
+WRAPPERS = {"str", "bytes", "String", "SecretStr", "Secret", "b64decode", "atob", "from"}
+LOOKUPS = {"getenv", "env", "get", "fetch", "getProperty", "getOrDefault", "setdefault", "config"}
+LOOKUP_KEY = _syntax(r"""\( \s*+ ["':]?+[\w.-]++["']?+ \s*+ , (?: \s*+ (?:default|fallback) \s*+ = )?+""")
+ARGUMENTS = _syntax(r"(?: \( [^()\n]*+ \) | \[ [^\[\]\n]*+ \] )++")
+VARIABLE = re.compile(r"@?[^\W\d]\w*+(?:[.+]\w++)*+")
+
+# Forms that bind without an operator, by a mark that they all have: an XML element, a call such as
+# define("NAME", "value"), and the login of an address.
+OTHER_FORMS = {
+    "</": _syntax(r"< (?P<name>[\w.:-]++) > (?P<value>[^<>\n]++) </"),
+    "(": _syntax(r"""\([ ]? (["']) (?P<name>[\w.-]++) \1 ,[ ]? (["']) (?P<value>[^"'\n]++) \3 [ ]?\)"""),
+    "://": _syntax(r""":// [^\s:/@]*+ : (?P<value>[^\s/"'<>]+) @"""),
+}
 
 
 def lex_assignments(text: str) -> list[Assignment]:
-    """Every assignment of literals, names or a concatenation of them, in reading order."""
-    found = list(_operator_assignments(text)) if "=" in text or ":" in text else []
-    for mark, form in (("</", ELEMENT), ("(", PAIR_CALL)):
+    """Every assignment of literals, names or expressions of them, in reading order."""
+    section = SECTION.search(text) if "[" in text else None
+    found = list(_Lexer(text, section.end() if section else len(text)).assignments(0, len(text)))
+    for mark, form in OTHER_FORMS.items():
         for match in form.finditer(text) if mark in text else ():
-            found.append(Assignment(match["name"], "=", [Operand(match["value"], match.start("value"), True)]))
+            value = Operand(match["value"], match.start("value"), Form.QUOTED)
+            found.append(Assignment(match.groupdict().get("name", "password"), "=", [value]))
     return sorted(found, key=lambda assignment: assignment.operands[0].start)
 
 
-def fold_constants(assignments: list[Assignment]) -> list[Assignment]:
-    """Replace names by the values last assigned to them.
-
-    The second pass starts from what the first one learnt, since configuration may refer to later entries.
+class _Lexer:
+    """One text. From ``settings_from`` on it has had an INI section, so ``name = word`` is a setting and not code."""
+
+    def __init__(self, text: str, settings_from: int):
+        self.text, self.settings_from = text, settings_from
+
+    def assignments(self, position: int, end: int) -> Iterator[Assignment]:
+        """The assignments that lie wholly between two places."""
+        text, floor = self.text, position
+        while head := HEAD.search(text, position, end):
+            operator = head["assigns"]
+            target = operator and TARGET.match(text, floor, head.start())
+            names = [target["name"].lstrip("-")] if target else head.captures("defines")
+            if target and operator in ("=", ":=") and position < target.start():
+                names[:0] = reversed(EARLIER_TARGETS.match(text, position, target.start()).captures("name"))
+            floor = position = head.end()
+            if not names:
+                continue
+            if operator == ":" and (block := BLOCK.match(text, position, end)):
+                yield Assignment(names[0], operator, [self._block(target.start(), block.end(), end)])
+                continue
+            if operator == ":" and (typed := ANNOTATION.match(text, position, end)):
+                operator, floor, position = "=", typed.end(), typed.end()
+
+            is_spaced = bool(operator) and text[position - len(operator) - 1] in " \t"
+            is_code = is_spaced and operator != ":" and position < self.settings_from
+            expression = _Expression(text, position, end, len(names), operator == ":", is_code)
+            values = expression.values
+            if len(values) > 1 and not (is_spaced or any(last.form is Form.QUOTED for last in values[-1])):
+                values = values[:1]
+            for name, operands in zip(names[-len(values) :], values):
+                if operands:
+                    yield Assignment(name, operator or "=", operands)
+            for string in expression.strings:
+                yield from self.assignments(string.start, string.end)
+            position = expression.position
+
+    def _block(self, key: int, position: int, end: int) -> Operand:
+        """A YAML block: the following lines that are indented further than the ``key`` stands."""
+        column, start = key - self.text.rfind("\n", 0, key) - 1, None
+        while (line := BLOCK_LINE.match(self.text, position, end)) and len(line["indent"]) > column:
+            start, position = start or line.start("content"), line.end()
+        return Operand(self.text[start or position : position], start or position, Form.QUOTED)
+
+
+class _Expression:
+    """The right side of an assignment to some ``targets``, parsed up to ``position``.
+
+    ``values`` has for each target the operands that flow into it, whether they are joined, listed or fall back on
+    each other. Open brackets are counted and not recursed into, so they may nest to any depth.
     """
-    latest: dict[str, Assignment] = {}
-    for assignment in 2 * assignments:
-        earlier = latest.get(assignment.name)
-        appends = assignment.operator in ("+=", ".=") and earlier and _precedes(earlier, assignment)
-        assignment.sources, assignment.literals = [earlier] if appends else [], []
-        parts = [source.value for source in assignment.sources]
-        for operand in assignment.operands:
-            placeholder = PLACEHOLDER.fullmatch(operand.text)
-            name = placeholder[placeholder.lastindex] if placeholder else not operand.is_quoted and operand.text
-            if source := latest.get(name):
-                assignment.sources.append(source)
-                parts.append(source.value)
-            elif not placeholder:
-                assignment.literals.append(operand)
-                parts.append(operand.text)
-        assignment.value = "".join(parts)[:FOLDED_LENGTH]
-        latest[assignment.name] = assignment
-    return assignments
-
-
-def _precedes(one: Assignment, other: Assignment) -> bool:
-    return one.operands[0].start < other.operands[0].start
-
-
-def _operator_assignments(text: str) -> Iterator[Assignment]:
-    """Strings are searched too, as they may hold settings. Those get one operand, so no chain is read twice."""
-    position = read_to = 0
-    while operator := OPERATOR.search(text, position):
-        target = operator["assigns"] and TARGET.match(text, position, operator.start())
-        position = operator.end()
-        if not target:
-            continue
-        if typed := operator[0] == ":" and ANNOTATION.match(text, position):
-            position = typed.end()
-        if operands := list(islice(_operands(text, position), 1 if position <= read_to else None)):
-            read_to = max(read_to, operands[-1].start + len(operands[-1].text))
-            yield Assignment(target["name"].lstrip("-"), "=" if typed else operator[0], operands)
-
-
-def _operands(text: str, position: int) -> Iterator[Operand]:
-    while operand := OPERAND.match(text, position):
-        form = "bare" if operand["bare"] else "quoted"
-        yield Operand(operand[form], operand.start(form), form == "quoted")
-        if not (joiner := JOINER.match(text, operand.end())):
-            return
-        position = joiner.end()
+
+    def __init__(self, text: str, position: int, end: int, targets: int, is_mapping: bool, is_code: bool):
+        self.text, self.position, self.end = text, position, end
+        self.targets, self.is_mapping, self.is_code = targets, is_mapping, is_code
+        self.values: list[list[Operand]] = [[]]
+        self.strings: list[Operand] = []
+        self.depth, self.is_first, self.is_joined = 0, True, False
+        self.is_list = is_mapping and bool(self._take(ITEM))
+        while self._operand():
+            self.is_first = False
+            if not self._goes_on():
+                return
+        if len(self.values) > 1 and not self.values[-1]:
+            self.values.pop()
+
+    def _peek(self, syntax: regex.Pattern, position: int) -> regex.Match | None:
+        return syntax.match(self.text, position, self.end)
+
+    def _take(self, syntax: regex.Pattern) -> regex.Match | None:
+        if found := self._peek(syntax, self.position):
+            self.position = found.end()
+        return found
+
+    def _operand(self) -> bool:
+        """Read past opening brackets and one operand. The result of an unknown call is one without a value."""
+        while found := self._peek(OPERAND, self.position):
+            is_below = "\n" in found["gap"]
+            if (is_below or self.depth or self.is_list or not self.is_first) and self._peek(ASSIGNS, found.end()):
+                return False
+            if is_below and self.is_first and not self.depth and found["quoted"] is None:
+                if found["gap"].endswith("\n") or not (self.is_mapping or self.is_code):
+                    return False
+            self.position, called = found.end(), (found["call"] or "").rpartition(".")[2]
+            if found["opens"] or (called in LOOKUPS and self._take(LOOKUP_KEY)):
+                self.depth += 1
+            elif not found["call"]:
+                self.values[-1].append(self._literal_or_name(found))
+                return True
+            elif called not in WRAPPERS:
+                return bool(self._take(ARGUMENTS))
+        return False
+
+    def _literal_or_name(self, found: regex.Match) -> Operand:
+        if found["quoted"] is not None:
+            form = Form.TEMPLATE if {*found["prefix"]} & {"f", "$"} else Form.QUOTED
+            self.strings.append(Operand(found["quoted"], found.start("quoted"), form))
+            return self.strings[-1]
+        word, in_code = found["bare"], self.is_code or self.depth or self._peek(ENDS_ARGUMENT, found.end())
+        is_name = not word.startswith("$") and (self.is_joined or _is_variable(word, bool(in_code)))
+        return Operand(word, found.start("bare"), Form.NAME if is_name else Form.BARE)
+
+    def _goes_on(self) -> bool:
+        """Read past closing brackets and what links the last operand to another, if anything does."""
+        self.depth -= len(self._take(CLOSERS).captures("closer"))
+        if self.is_list and self._take(ITEM):
+            return True
+        link = self._peek(JOINER, self.position)
+        if self.depth < 0 or not link:
+            return False
+        if link["comma"] and self.depth <= 1 and len(self.values) < self.targets:
+            self.values.append([])
+        elif (link["comma"] or link["breaks"]) and not self.depth:
+            return False
+        self.position, self.is_joined = link.end(), bool(link["joins"])
+        return True
+
+
+def _is_variable(word: str, in_code: bool) -> bool:
+    """Tell an unquoted name from an unquoted value by its shape: names have parts, and few digits."""
+    numbers = re.findall(r"\d+", word)
+    if not VARIABLE.fullmatch(word) or len(numbers) > 2:
+        return False
+    has_few_digits = len("".join(numbers)) < 2
+    return (has_few_digits or not word.isalnum()) if in_code else has_few_digits and "." in word

@@ -7,7 +7,6 @@ found, and ``password_file = "/etc/creds"`` is not added.
 
 import math
 import re
-from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -15,7 +14,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from varve.llm.assignments import Assignment, fold_constants, lex_assignments
+from varve.llm.assignments import lex_assignments
+from varve.llm.constants import Assignment, Form, fold_constants
 from varve.llm.runtime import map_texts
 from varve.llm.spans import ARROW_SPANS, SPANS, Span, combine, redact
 
@@ -32,7 +32,7 @@ PATTERNS = {
 }
 
 # Neither the patterns nor the lexer can find anything in a text without one of these.
-TRACES = r"""[:=]|</|\( ?["']|AKIA|[0-9a-f]{24}"""
+TRACES = r"""[:=]|</|\( ?["']|define|ENV|setenv|AKIA|[0-9a-f]{24}"""
 
 # Words in a name that mark a credential surely or possibly, and last words that say it is only about one.
 SURE_WORDS = re.compile(
@@ -44,7 +44,6 @@ DESCRIBING_WORDS = {
     *["file", "path", "dir", "url", "uri", "endpoint", "name", "id", "type", "field", "label", "header"],
     *["length", "len", "size", "count", "limit", "expiry", "ttl", "policy", "prompt", "hint", "enabled"],
 }
-STAND_IN = re.compile(r"(?i)none|null|nil|true|false|string|required|todo|example|your[ _-].*|<.*>|\[.*\]|(.)\1*")
 
 
 def find_secrets(docs: DataFrame, text: str = "text", output: str = "spans", min_score: float = MIN_SCORE) -> DataFrame:
@@ -52,6 +51,7 @@ def find_secrets(docs: DataFrame, text: str = "text", output: str = "spans", min
 
     Literals that score at least ``min_score`` come as further spans of the kind ``assign``. A null or empty
     text has none. Every row is kept as it is, repeats too, except that a column like ``output`` is replaced.
+    Texts and values may have any length, and an empty table gives no rows.
     """
 
     def find(texts: pa.StringArray) -> pa.ListArray:
@@ -90,14 +90,16 @@ def score_literals(text: str, min_score: float = MIN_SCORE) -> Iterator[tuple[in
         for assignment in fold_constants(lex_assignments(text))
         if (weight := sensitivity(assignment.name))
     }
-    seen = set()
+    seen, best = set(), {}
     for target, score in sorted(scores.items(), key=lambda scored: -scored[1]):
         pending = [target] if score >= min_score else []
         while pending:
             if (assignment := pending.pop()) not in seen:
                 seen.add(assignment)
                 pending += assignment.sources
-                yield from ((start, start + len(value), score) for value, start, _ in assignment.literals if value)
+                for literal in assignment.literals:
+                    best.setdefault((literal.start, literal.end), score)
+    return ((*span, score) for span, score in best.items())
 
 
 def sensitivity(name: str) -> float:
@@ -109,16 +111,15 @@ def sensitivity(name: str) -> float:
 
 
 def _plausibility(assignment: Assignment) -> float:
-    """From 0.5 for any real value up to 1 for one with 64 bits of entropy that is not plain words."""
-    value = assignment.value
-    if len(value) < 4 or STAND_IN.fullmatch(value):
+    """From 0.5 for any real value up to 1 for one that is not plain words and has room for 64 bits."""
+    value, letters = assignment.value, assignment.value.alphabet.bit_count()
+    if value.length < 4 or letters < 2 or value.is_stand_in:
         return 0.0
-    if re.fullmatch(r"(?:[^\W\d]|[ .!?-])+", value):
-        # Unquoted words are prose or an unknown variable, except in the style of an environment file.
+    if value.is_words:
+        # Unquoted words are prose, except in the style of an environment file.
         is_setting = assignment.operator == "=" and assignment.name.isupper()
-        return 0.5 if is_setting or all(literal.is_quoted for literal in assignment.literals) else 0.2
-    bits = sum(count * math.log2(len(value) / count) for count in Counter(value).values())
-    return 0.5 + min(bits, 64) / 128
+        return 0.5 if is_setting or all(literal.form is not Form.BARE for literal in assignment.literals) else 0.2
+    return 0.5 + min(value.length * math.log2(letters), 64) / 128
 
 
 def _matches(text: str) -> Iterator[tuple[str, re.Match]]:
