@@ -41,6 +41,17 @@ def test_differencing_gives_the_textbook_partitions():
     assert sorted(window.load for window in balance(singles, 3)) == [8, 11, 11]
 
 
+@settings(max_examples=300, deadline=None, derandomize=True, database=None)
+@given(st.lists(st.integers(1, 70), min_size=1, max_size=40), st.integers(1, 8))
+def test_differencing_equals_that_of_full_lists_of_loads(lengths, windows):
+    partitions = [[0] * (windows - 1) + [length] for length in lengths]
+    while len(partitions) > 1:
+        one, other, *rest = sorted(partitions, key=lambda loads: loads[0] - loads[-1])
+        partitions = [*rest, sorted(map(sum, zip(one, reversed(other))))]
+    balanced = balance([alone(Piece(item, 0, length)) for item, length in enumerate(lengths)], windows)
+    assert sorted(window.load for window in balanced) == [load for load in partitions[0] if load]
+
+
 def test_the_window_count_rises_before_anything_is_cut():
     assert sorted(pack_lengths([6, 6, 6], 10, max_padding=1)) == [[(item, 0, 6)] for item in range(3)]
     assert len(pack_lengths([6, 6, 6], 10, max_padding=0)) == 2

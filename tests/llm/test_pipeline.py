@@ -19,13 +19,15 @@ def write_corpus(spark, folder, records, labels) -> str:
     return str(folder)
 
 
-def test_the_sequences_hold_each_clean_text_once_with_secrets_masked(spark, tmp_path):
+def test_the_sequences_hold_each_clean_text_once_with_secrets_masked(spark, tmp_path, leftovers):
     # The insult and the password are made up.
     chance = random.Random(14)
     vocabulary = words(chance, 300)
     texts = {key: " ".join(chance.choices(vocabulary, k=80)) for key in range(160)}
     toxic = {key: f"grumpkin {text[:99]} grumpkin {text[99:]}" for key, text in texts.items() if key % 4 == 0}
     extra = {200: texts[1], 201: texts[2] + " more", 202: None, 203: "", 204: "set password=hunter22 now", None: "hi"}
+    long = " ".join(chance.choices(vocabulary, k=100_000))
+    extra[205] = f'{long} pwd = "x9!Tq2"'
     records = [*(texts | toxic | extra).items(), (3, texts[3])]
     folder = write_corpus(spark, tmp_path, records, [(key, int(key in toxic)) for key in texts])
 
@@ -33,7 +35,8 @@ def test_the_sequences_hold_each_clean_text_once_with_secrets_masked(spark, tmp_
     for key, _, piece in rows(corpus_pipeline.run(spark, folder), "doc_id", "start", "ids"):
         ids.setdefault(key, []).extend(np.frombuffer(piece, "<u4").tolist())
     expected = {key: text for key, text in texts.items() if key not in toxic}
-    expected |= {202: "", 203: "", 204: "set password=[SECRET] now", None: "hi"}
+    expected |= {202: "", 203: "", 204: "set password=[SECRET] now", 205: f'{long} pwd = "[SECRET]"', None: "hi"}
+    assert len(leftovers()) == 1
     assert {key: library.decode(own[:-1]) for key, own in ids.items()} == expected
 
 
@@ -71,7 +74,7 @@ def test_a_rerun_does_only_the_stages_that_are_missing_or_outdated(spark, databa
     broken.clear()
     assert (rerun(first), calls) == ([(4,)], [2, 3])
     assert (rerun(first), calls) == ([(4,)], [])
-    spark.sql(f"DROP TABLE {database}.after_without_2")
+    spark.sql(f"DROP VIEW {database}.after_without_2")
     assert (rerun(first), calls) == ([(4,)], [2, 3])
     assert (rerun(second), calls) == ([(5,)], [1, 2, 3])
 

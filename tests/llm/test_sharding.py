@@ -1,7 +1,8 @@
+import random
 import re
 import zlib
 from collections import Counter
-from itertools import pairwise, product
+from itertools import count, pairwise, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -61,3 +62,36 @@ def test_the_sample_documents_are_sharded_without_python(spark, tiny_dir):
     assert_even_and_gapless([place[:2] for place in placed], 24)
     assert all(one[2] <= other[2] for one, other in pairwise(placed))
     assert not re.search("Python|Arrow|Pandas", physical_plan(sharded))
+
+
+def plain_curve_index(point, bits):
+    """Descend through the sub-cubes, reflecting or swapping the finer bits at each."""
+    point, index = list(point), 0
+    for level in reversed(range(bits)):
+        finer = 2**level - 1
+        for axis in range(len(point)):
+            bit = point[axis] >> level & 1
+            index = 2 * index + (index + bit) % 2
+            swapped = (point[0] ^ point[axis]) & finer
+            point[0] ^= finer if bit else swapped
+            point[axis] ^= 0 if bit else swapped
+    return index
+
+
+def test_the_query_equals_a_plain_sort_and_cut_of_odd_documents(spark, tmp_path):
+    chance, texts = random.Random(18), [None, "", "é" * 2_000_000, *["same"] * 197]
+    columns = [chance.choices(values, k=200) for values in (["de", "en", "en", None], "aaabcdé", [None, *range(99)])]
+    schema = "doc_id bigint, text string, lang string, source string, n_chars bigint"
+    frame(spark, schema, zip(count(), texts, *columns)).write.parquet(f"{tmp_path}/documents.parquet")
+
+    def cell(value, values):
+        below = 0 if value is None else sum(other is None or other < value for other in values)
+        return 0 if value is None else (2 * below + values.count(value)) * 256 // (2 * len(values))
+
+    points = zip(*[[cell(value, values) for value in values] for values in columns])
+    order = [key for _, key in sorted((plain_curve_index(point, 8), key) for key, point in enumerate(points))]
+    shards, contents = [place * 24 // 200 for place in range(200)], [(text or "").encode() for text in texts]
+    assert rows(document_shards(spark, str(tmp_path)), "doc_id", "size", "text_crc32", "shard", "slot") == sorted(
+        (key, len(contents[key]) + 8, zlib.crc32(contents[key]), shard, place - shards.index(shard))
+        for place, (key, shard) in enumerate(zip(order, shards))
+    )

@@ -27,6 +27,7 @@ def encode_texts(docs: DataFrame, definition: str, text: str = "text", output: s
 
     No special tokens are added, but those written in a text are recognised. A null or empty text has no
     ids. Every row is kept as it is, repeats too, except that a column named like ``output`` is replaced.
+    An empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 

@@ -16,7 +16,9 @@ to one of its members, which connects a group of near copies with as many compar
 exhaustive scan that follows only has to pair what still lies in different components.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from itertools import count
 
 import numpy as np
@@ -24,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varve.operators.components import label_components
-from varve.scratch import stage
+from varve.scratch import intermediates, stage
 
 # Each set carries the parities of its elements in 64 times this many classes, which bound differences.
 PARITY_WORDS = 8
@@ -75,18 +77,20 @@ def link_sets(sets: DataFrame, threshold: Threshold, heavy_from: int | None = No
     boundary = choose_boundary(prefixes, threshold) if heavy_from is None else heavy_from
     set_count = prefixes.count()
 
-    def connect(labels: DataFrame, pairs: DataFrame) -> DataFrame:
-        if not (pair_count := pairs.count()):
-            return labels
-        links = _verify(pairs, sets, threshold).select("label", "other_label")
-        merged = labels.join(label_components(links, pair_count).toDF("label", "merged"), "label", "left")
-        return stage(merged.select("set_id", F.coalesce("merged", "label").alias("label")), set_count)
+    def connect(labels: DataFrame, find_pairs: Callable[[], DataFrame], most_pairs: int) -> DataFrame:
+        with intermediates() as lifetime:
+            pairs = stage(find_pairs(), most_pairs)
+            if not (pair_count := pairs.count()):
+                return labels
+            links = _verify(pairs, sets, threshold).select("label", "other_label")
+            merged = labels.join(label_components(links, pair_count).toDF("label", "merged"), "label", "left")
+            return lifetime.keep(stage(merged.selectExpr("set_id", "coalesce(merged, label) AS label"), set_count))
 
     labels = prefixes.select("set_id", F.col("set_id").alias("label"))
     entries = _list_entries(prefixes.withColumn("label", F.col("set_id")), threshold, boundary)
     earlier_work = float("inf")
     for attempt in count():
-        labels = connect(labels, stage(_pair_with_leaders(entries, threshold, attempt), set_count))
+        labels = connect(labels, partial(_pair_with_leaders, entries, threshold, attempt), set_count)
         entries = _list_entries(stage(prefixes.join(labels, "set_id")), threshold, boundary)
         lists = stage(_mixed_lists(entries))
         length = F.col("length").cast("double")
@@ -95,7 +99,7 @@ def link_sets(sets: DataFrame, threshold: Threshold, heavy_from: int | None = No
             return labels
         # New leaders are tried while that is cheaper than the scan, and the last ones made it shorter.
         if work <= rows * ROW_COST * SLICE_SETS or work > 0.9 * earlier_work:
-            return connect(labels, stage(_scan_lists(entries, lists, threshold), int(work)))
+            return connect(labels, partial(_scan_lists, entries, lists, threshold), int(work))
         earlier_work = work
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from varve.llm.heavy_light import Threshold, join_sets, link_sets
 from varve.llm.shingles import shingle_set
 from varve.operators.joins import join_dimension
-from varve.scratch import RELEASE_SHUFFLES, stage
+from varve.scratch import RELEASE_SHUFFLES, intermediates, stage
 from varve.session import session_settings
 
 # The counted part of the hash range, as a multiple of the share of a set that a linked set may lack.
@@ -45,15 +45,15 @@ def jaccard_join(
     group of near copies grow with the square of its size, and its components do not.
     """
     threshold = Threshold(percent)
-    with session_settings(docs.sparkSession, RELEASE_SHUFFLES):
+    with session_settings(docs.sparkSession, RELEASE_SHUFFLES), intermediates() as lifetime:
         profiles, distinct, sets, _ = _reduce(docs, words, threshold, id_column, text)
         sets = stage(sets.dropDuplicates(["digest"]))
-        pairs = stage(join_sets(sets, threshold))
-    ids = sets.select("set_id", "row.id")
-    named = pairs.join(ids, "set_id").join(ids.toDF("other_id", "other"), "other_id")
-    links = named.select(F.least("id", "other"), F.greatest("id", "other"), "similarity")
-    members = _with_first_rows(profiles, distinct).select("row.id", "first_row.id")
-    return JaccardJoin(members.toDF(id_column, "class_id"), links.toDF("class_id", "other_id", "similarity"))
+        pairs, ids = stage(join_sets(sets, threshold)), sets.select("set_id", "row.id")
+        named = pairs.join(ids, "set_id").join(ids.toDF("other_id", "other"), "other_id")
+        links = named.select(F.least("id", "other"), F.greatest("id", "other"), "similarity")
+        members = _with_first_rows(profiles, distinct).select("row.id", "first_row.id")
+        results = members.toDF(id_column, "class_id"), links.toDF("class_id", "other_id", "similarity")
+        return JaccardJoin(*[lifetime.keep(stage(result)) for result in results])
 
 
 def jaccard_components(
@@ -64,7 +64,8 @@ def jaccard_components(
     Two documents link if their sets of ``words``-word shingles have a Jaccard similarity of at least
     ``percent``. A text that is null or has no words links to nothing and is its own component. Repeated
     rows and ids are judged one by one and each get a row. A null id links like any other, but names a
-    component only if there is no other id in it. Other columns are ignored; no rows give no rows.
+    component only if there is no other id in it. Texts of any length are shingled whole. Other columns are
+    ignored; no rows give no rows.
     """
     return _group_rows(docs, words, Threshold(percent), id_column, text).select(
         F.col("row.id").alias(id_column),
@@ -109,16 +110,16 @@ def _reduce(docs: DataFrame, words: int, threshold: Threshold, id_column: str, t
 
 def _group_rows(docs: DataFrame, words: int, threshold: Threshold, id_column: str, text: str) -> DataFrame:
     """Each ``row`` key with the ``size`` of its set and the ``first_row`` of its component."""
-    with session_settings(docs.sparkSession, RELEASE_SHUFFLES):
+    with session_settings(docs.sparkSession, RELEASE_SHUFFLES), intermediates() as lifetime:
         profiles, distinct, sets, row_count = _reduce(docs, words, threshold, id_column, text)
         by_set = sets.join(link_sets(sets, threshold), "set_id").groupBy("digest")
         linked = stage(by_set.agg(F.min("row").alias("row"), F.min("label").alias("label")), row_count)
 
-    # Both sides of the joins on label and digest are stored, so adaptive execution can split a huge group.
-    leaders = stage(linked.groupBy("label").agg(F.min("row").alias("leader")), row_count)
-    led = distinct.join(linked.join(leaders, "label"), "digest", "left")
-    firsts = led.select("digest", F.coalesce("leader", "first_row").alias("first_row"))
-    return _with_first_rows(profiles, stage(firsts, row_count))
+        # Both sides of the joins on label and digest are stored, so adaptive execution can split a huge group.
+        leaders = stage(linked.groupBy("label").agg(F.min("row").alias("leader")), row_count)
+        led = distinct.join(stage(linked.join(leaders, "label"), row_count), "digest", "left")
+        firsts = led.select("digest", F.coalesce("leader", "first_row").alias("first_row"))
+        return lifetime.keep(stage(_with_first_rows(profiles, stage(firsts, row_count)), row_count))
 
 
 def _with_first_rows(profiles: DataFrame, firsts: DataFrame) -> DataFrame:

@@ -45,6 +45,7 @@ def top_inner_products(
     row that shares no term with a query scores 0. Ties go to the smaller id, and a query never finds its
     own. Rows with a null id or map take no part; of rows with one id, that with the least terms counts.
     Without queries or rows the result is empty. Scores that might exceed 62 bits raise ``OverflowError``.
+    Other columns are ignored whatever their names.
     """
     index, asked = (stage(_usable(side, id_column, terms)) for side in (rows, queries))
     hits = search_tiles(index, asked, partial(search_shard, k=k), "bigint", k, tiling)

@@ -91,7 +91,10 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's place in 24 shards of equal row counts, clustered by language, source and length."""
+    """Each document's place in 24 shards of equal row counts, clustered by language, source and length.
+
+    Only those three place a document, so equal texts may fall into different shards. A null text is empty.
+    """
     dimensions, text = ["lang", "source", "n_chars"], F.coalesce("text", F.lit(""))
     described = read_table(spark, data_dir, "documents").select(
         "doc_id",

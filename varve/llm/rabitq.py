@@ -112,7 +112,7 @@ def nearest_neighbours(
     The score is the exact Euclidean distance, ties go to the smaller id, and a query never finds its own
     id. Queries are screened like indexed rows; without queries or vectors there are no rows.
     ``confidence`` is the width of the error bound in standard deviations: at 2.5 a true neighbour is
-    missed with a probability below one percent.
+    missed with a probability below one percent. Other columns are ignored whatever their names.
     """
     search = partial(search_shard, quantizer=index.quantizer, k=k, confidence=confidence)
     hits = search_tiles(index.codes, stage(_usable(queries, id_column, vector)), search, "double", k, tiling)
