@@ -19,7 +19,7 @@ from varve.llm.pieces import read_tokenizer
 from varve.llm.queries import BYTE_TOKENIZER, TRAINING_SEQUENCES, read_table, toxicity_model
 from varve.llm.secret_scan import redact_secrets
 from varve.llm.toxicity import drop_toxic
-from varve.scratch import stage
+from varve.scratch import intermediates, stage
 from varve.session import build_session
 from varve.sources.tables import append_table, read_note, replacing, write_note
 
@@ -64,23 +64,26 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, each on the stored result of the one before."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
-    return docs
+    with intermediates() as results:
+        for _, apply in STAGES:
+            with intermediates() as steps:
+                earlier, docs = docs, steps.keep(stage(apply(spark, docs, sf_dir)))
+            results.release(earlier)
+        return results.keep(docs)
 
 
 def run_into_tables(spark: SparkSession, sf_dir: str, database: str) -> dict[str, DataFrame]:
     """Like ``run``, but keep each stage's result as the table ``after_<stage>``, and return them by stage.
 
     A table appears only once it is whole, and its stage is skipped while its input is the same. So a rerun
-    goes on after a crash, and dropping a table has that stage and all later ones done again. Another folder
+    goes on after a crash, and DROP VIEW on one has that stage and all later ones done again. Another folder
     starts afresh; changes inside the same folder are not noticed.
     """
     docs, version, results = read_table(spark, sf_dir, "documents"), sha256(sf_dir.encode()).hexdigest(), {}
     for name, apply in STAGES:
         table = f"{database}.after_{name}"
         if read_note(spark, table, BUILT_ON) != version:
-            with replacing(spark, table) as (draft,):
+            with replacing(spark, table) as (draft,), intermediates():
                 append_table(apply(spark, docs, sf_dir), draft)
                 write_note(spark, draft, BUILT_ON, version)
                 write_note(spark, draft, VERSION, uuid4().hex)
