@@ -1,7 +1,6 @@
 """Mining phrases whose words occur together far more often than their parts would by chance."""
 
 from dataclasses import dataclass, replace
-from math import isqrt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 from varve.llm.prefix_free import Parsing, build_dictionary, frequent_ngrams, word_totals
 from varve.llm.runtime import readable
 from varve.operators.joins import join_dimension
-from varve.operators.ranking import top_k
+from varve.operators.sequences import running_totals
 from varve.scratch import RELEASE_SHUFFLES, intermediates, stage
 from varve.session import moved_to, under_settings
 
@@ -56,7 +55,7 @@ def mine_collocations(
         scored = stage(_weakest_cuts(_uncovered(counts, mining.covered_percent), counts, totals))
         ranked = lifetime.keep(stage(_best(scored, mining.top)))
     figures = "count", "left_count", "right_count", "total", "score"
-    report = ranked.select("group", F.col("place").cast("bigint"), "phrase", *figures)
+    report = ranked.select("group", "place", "phrase", *figures)
     return moved_to(docs.sparkSession, report).toDF(group, "rank", "phrase", *figures)
 
 
@@ -89,8 +88,7 @@ def _weakest_cuts(candidates: DataFrame, counts: DataFrame, totals: DataFrame) -
 
 
 def _best(scored: DataFrame, top: int) -> DataFrame:
-    """Rank in heats first, so that no task sorts all phrases of a group."""
-    order = [F.desc("score"), F.desc("count"), "phrase"]
-    heats = scored.withColumn("heat", F.pmod(F.xxhash64("phrase"), F.lit(isqrt(scored.count() // top) + 1)))
-    finalists = top_k(heats, order, top, per=["group", "heat"]).drop("heat", "place")
-    return top_k(finalists, order, top, per=["group"])
+    """Rank by a running count over ranges of the order, so that no task sorts all phrases of a group."""
+    ordered = scored.withColumns({"by_score": -F.col("score"), "by_count": -F.col("count")})
+    ranked = running_totals(ordered, ["group"], ["by_score", "by_count", "phrase"], {"place": F.lit(1)})
+    return ranked.where(F.col("place") <= top)
