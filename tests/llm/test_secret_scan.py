@@ -1,6 +1,7 @@
 """All credentials here are made up for the tests."""
 
 import re
+import time
 from hashlib import sha256
 
 import pytest
@@ -35,6 +36,7 @@ from varve.llm.secret_scan import TRACES, find_secrets, redact_secrets, scan_tex
         ('if pwd == "x9!Tq2": pass', []),
         ("Her secret: patience.", []),
         ("a = b\nb = a\npwd = a", []),
+        ('class Token:\n    """Lasts 24 hours."""\n    def check(pwd):\n        """Tries 3 times."""', []),
         ('pwd = "x9!" +\n    "Tq2"\nuser = "kim"', ["x9!", "Tq2"]),
         ('pwd = "x9!"\n    + "Tq2";', ["x9!", "Tq2"]),
         ('pwd = (\n  "x9!"\n  "Tq2"\n)\n"Docs."', ["x9!", "Tq2"]),
@@ -119,9 +121,11 @@ def test_patterns_drop_matches_that_are_too_short(text, matches):
         *['a=get("b", default=', "://a:", "a: |\n", "a:\n", " ", "ENV a b\n", "a = 1 +\n", "a:\n- "],
     ],
 )
-def test_hostile_texts_are_scanned_to_their_end(unit):
+def test_hostile_texts_are_scanned_to_their_end_in_linear_time(unit):
+    started = time.process_time()
     text = 'a = "q"\n' + unit * 20_000 + '\n\npwd = "x9!Tq2"'
     assert scan_text(text)[-1] == ("assign", len(text) - 7, len(text) - 1, False)
+    assert time.process_time() - started < 10
 
 
 def test_odd_rows_are_redacted_and_keep_their_names(spark):

@@ -55,26 +55,29 @@ def test_only_toxic_rows_go_however_odd_or_long_the_texts(spark, model):
 def plain_findings(model, text):
     """The score and spans of a text, by forward-backward over one token of one line at a time."""
     moves, marginals, spans = np.exp(model.tagger.transitions.astype(float)), [], []
+    (tokens,) = tokenize([text])
+    scores = model.tagger.scores(toxicity._features(tokens)).astype(float)
     for line in re.finditer(".+", text):
-        (tokens,) = tokenize([line[0]])
-        odds = np.exp(model.tagger.scores(toxicity._features(tokens)).astype(float))
+        first, stop = tokens.start.searchsorted(line.span())
+        odds = np.exp(scores[first:stop])
         forward, backward = [np.array([1.0, 0.0])], [np.ones(2)]
         for ahead, behind in zip(odds, odds[::-1]):
             forward.append(forward[-1] @ moves * ahead / forward[-1].sum())
             backward.append(moves @ (behind * backward[-1]) / backward[-1].sum())
         own = [before[1] * after[1] / (before @ after) for before, after in zip(forward[1:], backward[-2::-1])]
         runs = [list(run) for is_likely, run in groupby(range(len(own)), lambda at: own[at] >= 0.5) if is_likely]
-        spans += [(line.start() + tokens.start[run[0]], line.start() + tokens.end[run[-1]]) for run in runs]
+        spans += [(tokens.start[first + run[0]], tokens.end[first + run[-1]]) for run in runs]
         marginals += own
     mass = np.square(marginals).sum()
     summary = [1, max(marginals, default=0), np.log1p(mass), np.log1p(100 * mass / max(len(marginals), 100))]
     return pytest.approx(bool(marginals) / (1 + np.exp(-model.calibration @ summary))), spans
 
 
-def test_the_query_equals_a_plain_forward_backward(spark, sample_dir):
-    model, texts = toxicity_model(spark, sample_dir), column(read_table(spark, sample_dir, "documents"), "text")
+def test_the_query_equals_a_plain_forward_backward(spark, tiny_dir):
+    model, texts = toxicity_model(spark, tiny_dir), column(read_table(spark, tiny_dir, "documents"), "text")
     expected = [plain_findings(model, text or "") for text in texts]
-    assert [found[1:] for found in rows(toxicity_scores(spark, sample_dir), "doc_id", "score", "spans")] == [
+    assert any(spans for _, spans in expected)
+    assert [found[1:] for found in rows(toxicity_scores(spark, tiny_dir), "doc_id", "score", "spans")] == [
         (score, ",".join(f"{start}:{end}" for start, end in spans)) for score, spans in expected
     ]
 

@@ -23,6 +23,8 @@ HEAD = _syntax(
       | ^[ \t]*+ (?: \#[ \t]*+define | ENV | setenv ) [ \t]++ (?P<defines>\w++) (?=[ \t]++[^=])"""
 )
 TARGET = _syntax(r"""(?r) (?P<name>[\w.-]++) (?: \\?+["'] | [ ]string )?+ (?: \[\d*+\] | [\])] )?+ [ \t]*+""")
+KEY = _syntax(r"""(?r) (?: ["'] | ^[ \t-]*+ [\w.-]++ ) [ \t]*+""")
+LINE_END = _syntax(r"[ \t\r]*+ $")
 EARLIER_TARGETS = _syntax(r"(?r) (?: (?P<name>[\w.]++) [ \t]*+ , [ \t]*+ \$?+ )*+")
 ANNOTATION = _syntax(r"[ \t]++ [\w.&?]++ (?: [\[<] [^:=\n]* [\]>] )? (?: [ ]?\|[ ]? [\w.]++ )*+ [ \t]++ =(?!=)")
 BLOCK = _syntax(r"[ \t]++ [|>][-+\d]{0,2} [ \t]*+ \r?$")
@@ -33,7 +35,7 @@ OPERAND = _syntax(
     r"""(?P<gap> (?: \s | \\\r?\n )*+ ) (?:
         (?P<prefix>[bfru@$]{0,2}+) (?>
             (?P<quote> "{3} | '{3} ) (?P<quoted>(?s:.*?)) (?P=quote)
-          | (?P<quote>["'`]) (?P<quoted> (?: \\. | (?!(?P=quote))[^\\\n] )*+ ) (?P=quote)
+          | (?<!\\) (?P<quote>["'`]) (?P<quoted> (?: \\. | (?!(?P=quote))[^\\\n] )*+ ) (?P=quote)
           | \\" (?P<quoted>.*?) \\"
         ) (?!\w)
       | (?P<opens>[(\[])
@@ -93,7 +95,7 @@ class _Lexer:
             if target and operator in ("=", ":=") and position < target.start():
                 names[:0] = reversed(EARLIER_TARGETS.match(text, position, target.start()).captures("name"))
             floor = position = head.end()
-            if not names:
+            if not names or (operator == ":" and self._opens_suite(head, end)):
                 continue
             if operator == ":" and (block := BLOCK.match(text, position, end)):
                 yield Assignment(names[0], operator, [self._block(target.start(), block.end(), end)])
@@ -114,6 +116,11 @@ class _Lexer:
                 yield from self.assignments(string.start, string.end)
             position = expression.position
 
+    def _opens_suite(self, colon: regex.Match, end: int) -> bool:
+        """Whether a colon ends the head of a statement. Only a proper key has its value on the following lines."""
+        is_key = KEY.match(self.text, 0, colon.start())
+        return not is_key and bool(self.text[colon.start() - 1] == ")" or LINE_END.match(self.text, colon.end(), end))
+
     def _block(self, key: int, position: int, end: int) -> Operand:
         """A YAML block: the following lines that are indented further than the ``key`` stands."""
         column, start = key - self.text.rfind("\n", 0, key) - 1, None
