@@ -15,6 +15,7 @@ from tests.llm.plain_repair import cheapest_repair, faults, plain_report
 from tests.llm.support import with_clashes
 from tests.support import frame, in_order, rows
 from varve.llm.conversations import Columns, repair_conversations, transcript_digests
+from varve.llm.queries import repaired_conversations
 from varve.llm.re_pair import compress
 from varve.llm.transfer import END, START, TERMINALS, Costs, leaves, transfer_matrices
 
@@ -61,7 +62,7 @@ def test_no_audit_of_any_spelling_beats_the_one_found(roles):
         for edit in audit:
             own = "" if edit == "I" else rest.pop(0)
             made += {"D": "", "K": own}.get(edit, "a" if made.endswith("u") else "u")
-        return sum({"D": 3, "I": 1, "K": 0, "R": 2}[edit] for edit in audit) if re.fullmatch("(s?(ua)+)?", made) else 99
+        return sum(map("KIRD".index, audit)) if re.fullmatch("(s?(ua)+)?", made) else 99
 
     audits = ["".join(edits) for length in range(8) for edits in product("DIKR", repeat=length)]
     best = min((cost(audit), audit) for audit in audits if len(audit) - audit.count("I") == len(roles))
@@ -119,6 +120,13 @@ def test_one_huge_conversation_is_spread_over_the_tasks(spark, turn, text):
     assert rows(repair.report(), "audit") == [("D" * 24_000 if turn == "0" else "KR" * 12_000,)]
 
 
+def test_the_repaired_sample_is_well_formed(spark, tiny_dir):
+    initials = defaultdict(str)
+    for conversation, _, role in rows(repaired_conversations(spark, tiny_dir), "conv_id", "turn", "role"):
+        initials[conversation] += role[0]
+    assert initials and all(re.fullmatch("s?(ua)+", own) for own in initials.values())
+
+
 def test_an_empty_table_gives_no_rows(spark):
     repair = repair_conversations(frame(spark, TURNS, []))
     assert rows(repair.report()) == rows(repair.turns) == rows(transcript_digests(repair.turns)) == []

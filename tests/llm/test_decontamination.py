@@ -62,7 +62,8 @@ def odd_tables():
     docs = [(number, text(chance.randrange(60))) for number in range(80)]
     items = [(number, text(chance.randrange(3, 14))) for number in range(25)]
     docs += [docs[0], (1, items[0][1] * 9), (None, items[1][1]), (90, None), (91, ""), (92, "?!"), (93, "Lone word")]
-    return docs, [*items, items[0], (2, text(9)), (None, "lone"), (30, None), (31, ""), (32, "absent"), (33, docs[5][1])]
+    items += [items[0], (2, text(9)), (None, "lone"), (30, None), (31, ""), (32, "absent"), (33, docs[5][1])]
+    return docs, items
 
 
 @settings(deadline=None, max_examples=200)

@@ -5,10 +5,11 @@ from itertools import combinations
 import pytest
 
 from tests.llm.support import DOCS, documents, with_clashes, words
-from tests.support import frame, in_order, rows
+from tests.support import executed_nodes, frame, in_order, rows
 from varve.llm import heavy_light, queries
 from varve.llm.heavy_light import Threshold, choose_boundary, link_sets, rank_prefixes
 from varve.llm.jaccard import drop_near_duplicates, jaccard_components, jaccard_join
+from varve.session import session_settings
 
 SETS = "set_id bigint, size bigint, shingles array<bigint>"
 
@@ -121,3 +122,20 @@ def test_a_threshold_of_one_half_is_refused():
 def test_the_sample_documents_equal_brute_force(spark, tiny_dir):
     texts = dict(queries.read_table(spark, tiny_dir, "documents").select("doc_id", "text").collect())
     assert rows(queries.near_duplicate_components(spark, tiny_dir)) == brute_force(texts, 4, 85)
+
+
+def test_a_shingle_of_every_document_is_shared_among_tasks(spark, as_if_large):
+    shingles = "array(0L, xxhash64(id div 2), xxhash64(id, 1)) AS shingles"
+    sets = spark.range(0, 30_000, numPartitions=16).selectExpr("xxhash64(id) AS set_id", "3L AS size", shingles)
+    # Spark's limits for splitting a partition, scaled down from hundreds of megabytes.
+    small = {
+        "spark.sql.shuffle.partitions": "64",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
+    }
+    with session_settings(spark, small):
+        reads = executed_nodes(rank_prefixes(sets, Threshold(60)), "AQEShuffleRead")
+    (tasks,) = [read.partitionSpecs() for read in reads if read.hasSkewedPartition()]
+    sizes = [tasks.apply(task).dataSize() for task in range(tasks.size())]
+    sizes = [size if isinstance(size, int) else size.get() for size in sizes]
+    assert max(sizes) < sum(sizes) / 20

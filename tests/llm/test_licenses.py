@@ -43,8 +43,8 @@ def plain_notices(text):
 
 @pytest.mark.parametrize("joint", [" or ", "\n"])
 def test_two_notices_side_by_side_give_both_licences(joint):
-    # Every text and heading of the common licences, and some of the others.
-    some = [notice for place, notice in enumerate(NOTICES) if len(notice[1]) > 99 or notice[0] == "MIT" or place % 9 == 0]
+    # Every long notice, every wording of one licence, and some of the others.
+    some = sorted({*NOTICES[::9], *[(name, text) for name, text in NOTICES if len(text) > 99 or name == "MIT"]})
     pairs = list(product(some, some))
     found = names(LicenseIndex(), [one + joint + other for (_, one), (_, other) in pairs])
     assert found == [[one, other] for (one, _), (other, _) in pairs]

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from varve.llm import pii, secret_scan, toxicity
 from varve.llm.bpe import round_trip
 from varve.llm.collocations import mine_collocations
+from varve.llm.conversations import repair_conversations
 from varve.llm.decontamination import find_contamination
 from varve.llm.jaccard import jaccard_components
 from varve.llm.licenses import find_licenses
@@ -155,6 +156,11 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_contamination(docs, benchmark).by_item()
 
 
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The turns of all conversations after the cheapest edits that make users and assistants take turns."""
+    return repair_conversations(read_table(spark, data_dir, "conversations")).turns
+
+
 QUERIES = (
     nearest_embeddings,
     toxicity_scores,
@@ -169,6 +175,7 @@ QUERIES = (
     phrase_collocations,
     benchmark_overlaps,
     benchmark_leaks,
+    repaired_conversations,
 )
 
 
