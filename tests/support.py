@@ -108,19 +108,24 @@ def physical_plan(df: DataFrame) -> str:
 
 def shuffled_rows(df: DataFrame) -> list[int]:
     """Run a query, and return the number of rows that went into each of its shuffles."""
+    return [node.metrics().apply("shuffleRecordsWritten").value() for node in executed_nodes(df, "Exchange")]
+
+
+def executed_nodes(df: DataFrame, name: str) -> list:
+    """Run a query, and return the nodes of one kind in its final plan."""
     df.collect()
-    pending, counts = [df._jdf.queryExecution().executedPlan()], []
+    pending, found = [df._jdf.queryExecution().executedPlan()], []
     while pending:
         node = pending.pop()
-        if node.nodeName() == "Exchange":
-            counts.append(node.metrics().apply("shuffleRecordsWritten").value())
+        if node.nodeName() == name:
+            found.append(node)
         if node.nodeName() == "AdaptiveSparkPlan":
             pending.append(node.executedPlan())
         elif node.nodeName().endswith("QueryStage"):
             pending.append(node.plan())
         else:
             pending += map(node.children().apply, range(node.children().size()))
-    return counts
+    return found
 
 
 def data_files(df) -> list[Path]:

@@ -156,7 +156,8 @@ def test_a_large_file_is_read_by_several_tasks_with_equal_rows(spark, tmp_path):
 @pytest.mark.parametrize(("line_end", "split_bytes"), [("\n", 331), ("\r\n", 500), ("\n", None)])
 def test_records_are_those_of_a_plain_parser_wherever_the_file_is_cut(spark, tmp_path, line_end, split_bytes):
     # Made-up fields: quoted ones that look like records, and bare ones with stray quotes.
-    fields = ["", "é", '5"', 'a""b"', '""', '"\n"', '"x\n1,2\n"",""\n"', '""""', '"\r\n\n,"', '"' + "long\n" * 90 + '"']
+    fields = ["", "é", '5"', 'a""b"', '""', '"\n"', '"x\n1,2\n"",""\n"', '""""', '"\r\n\n,"']
+    fields.append('"' + "long\n" * 90 + '"')
     chance = random.Random(split_bytes or 0)
     records = [",".join(chance.choices(fields, [9] * 9 + [1], k=chance.choice([2, 2, 2, 1, 3]))) for _ in range(250)]
     content = line_end.join(["a,b", *records, "last,line"])

@@ -44,7 +44,7 @@ def test_a_merge_opens_no_stored_file_and_a_failed_one_needs_only_a_rerun(spark,
 
     # A made-up crash that has left a part of the day's files, but not its entry in the catalog.
     (merged,) = set(data_files(spark.table(table))) - {stored}
-    spark.sql(f"ALTER TABLE {current_edition(spark, table)} DROP PARTITION (_part = '{day(3)}')")
+    spark.sql(f"ALTER TABLE {current_edition(spark, table)} DROP PARTITION (totals_part = '{day(3)}')")
     merged.parent.mkdir()
     merged.write_bytes(content)
     assert rows(spark.table(table), "num_games") == [(1,)]

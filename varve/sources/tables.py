@@ -158,7 +158,7 @@ def replace_table(df: DataFrame, name: str, layout: Layout = Layout()) -> None:
 
 def append_table(df: DataFrame, name: str, layout: Layout = Layout()) -> None:
     """Add rows to a table, creating it if it is missing."""
-    _append(df, _writable(df.sparkSession, name), layout)
+    _append(df, backing_table(df.sparkSession, name), layout)
 
 
 def _append(df: DataFrame, table: str, layout: Layout) -> None:
@@ -166,8 +166,8 @@ def _append(df: DataFrame, table: str, layout: Layout) -> None:
     layout.writer(df).saveAsTable(table, mode="append")
 
 
-def _writable(spark: SparkSession, name: str) -> str:
-    """The table that takes a name's new rows. A view that is not simply its edition stays, for Spark to refuse."""
+def backing_table(spark: SparkSession, name: str) -> str:
+    """The table to write or stream for a name. A view that is not simply its edition stays, for Spark to refuse."""
     plain = re.fullmatch(rf"SELECT \* FROM \S+({EDITION_SUFFIX})`?", view_text(spark, name) or "")
     return name + plain[1] if plain else name
 
@@ -179,7 +179,7 @@ def overwrite_rows(df: DataFrame, name: str, layout: Layout = Layout()) -> None:
     new partitions and moves them in once every task has finished, so ``df`` may read the partitions
     that it replaces, and a failed task leaves them as they were.
     """
-    _overwrite(df, _writable(df.sparkSession, name), layout)
+    _overwrite(df, backing_table(df.sparkSession, name), layout)
 
 
 def _overwrite(df: DataFrame, table: str, layout: Layout) -> None:
@@ -207,7 +207,7 @@ def read_partition(spark: SparkSession, name: str, partition: Partition) -> Data
 
 def overwrite_partition(df: DataFrame, name: str, partition: Partition, layout: Layout | None = None) -> None:
     """Make ``df`` the contents of one partition, which exists afterwards even if ``df`` is empty."""
-    spark, name = df.sparkSession, _writable(df.sparkSession, name)
+    spark, name = df.sparkSession, backing_table(df.sparkSession, name)
 
     def files() -> set[str]:
         stored = read_partition(spark, name, partition)
@@ -230,7 +230,7 @@ def overwrite_partition(df: DataFrame, name: str, partition: Partition, layout:
 
 def add_partition(spark: SparkSession, name: str, partition: Partition) -> None:
     """List a partition in the catalog, so that one without rows can be told from one never written."""
-    spec, arguments = _partition_spec(_writable(spark, name), partition)
+    spec, arguments = _partition_spec(backing_table(spark, name), partition)
     spark.sql(f"ALTER TABLE IDENTIFIER(:name) ADD IF NOT EXISTS PARTITION ({spec})", arguments)
 
 

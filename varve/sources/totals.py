@@ -25,7 +25,7 @@ from varve.sources.tables import (
     replacing,
 )
 
-PART, SETTLED = "_part", "settled"
+PART, SETTLED = "totals_part", "settled"
 
 
 @dataclass(frozen=True)

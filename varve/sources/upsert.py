@@ -29,7 +29,7 @@ from varve.sources.tables import (
     write_note,
 )
 
-SHARD, SIDE = "_shard", "_side"
+SHARD, SIDE = "key_shard", "shard_side"
 BY_SHARD = Layout((SHARD, SIDE))
 MIN_SHARDS = 16
 
