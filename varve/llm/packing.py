@@ -9,7 +9,7 @@ that is repeated, id and all, beyond one task's share is spread over several lan
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import accumulate, count, groupby
+from itertools import accumulate, count, groupby, islice
 from math import ceil
 from typing import Any, NamedTuple
 
@@ -32,6 +32,9 @@ from varve.session import shuffle_width
 PIECE_COLUMNS = "start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
 TOKEN_ID = np.dtype("<u4")
 
+# Pieces leave a task this many at a time, so that neither Python nor the JVM holds a copy of a whole lane.
+PIECES_PER_BATCH = 256
+
 
 @dataclass(frozen=True)
 class Packing:
@@ -101,7 +104,10 @@ def _pack_lanes(
         for lane, members in groupby(documents, lambda document: document.lane):
             sequence_ids = count(lane << 32)
             for load in _loads(members, 2 * packing.lane_bytes):
-                yield pa.record_batch(list(map(list, zip(*_piece_rows(load, packing, sequence_ids)))), schema)
+                pieces = _piece_rows(load, packing, sequence_ids)
+                while some := list(islice(pieces, PIECES_PER_BATCH)):
+                    yield pa.record_batch(list(map(list, zip(*some))), schema)
+                load.clear()
 
 
 def _tokenize(batches: Iterator[pa.RecordBatch], definition: Broadcast, end_id: int) -> Iterator[Document]:
