@@ -10,7 +10,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
-from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructField, StructType
 
 from varve.llm.columns import unused_name
-from varve.llm.runtime import prepare_workers, ranges, readable, task_memory
+from varve.llm.runtime import measured_blocks, prepare_workers, ranges, readable, task_memory
 from varve.llm.suffix_array import SuffixArray, SuffixSearch
 from varve.llm.words import Scan, Words, byte_class
 from varve.operators.joins import join_dimension
@@ -241,17 +240,9 @@ def _shards(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
         yield pa.concat_batches(held)
 
 
-def _blocks(items: DataFrame, size: int, depth: int = 0) -> Iterator[pa.Table]:
-    """Collect items a block at a time. Each block is measured first, and split until it fits or is one item."""
+def _blocks(items: DataFrame, size: int) -> Iterator[pa.Table]:
     weight = F.octet_length("text") + F.zeroifnull(F.octet_length("item")) + ROW_OVERHEAD_BYTES
-    count, total = items.agg(F.count("*"), F.zeroifnull(F.sum(weight))).first()
-    if count > 1 and total > size:
-        parts = min(count, ceil(1.25 * total / size))
-        part = F.pmod(F.xxhash64(F.lit(depth), F.isnull("item"), "item", "text"), F.lit(parts))
-        for number in range(parts):
-            yield from _blocks(items.where(part == number), size, depth + 1)
-    elif count or not depth:
-        yield items.toArrow()
+    return measured_blocks(items, [F.isnull("item"), F.col("item"), F.col("text")], weight, size)
 
 
 def _merge_passes(passes: DataFrame) -> DataFrame:

@@ -8,8 +8,6 @@ that are still competitive. See Turtle and Flood, "Query evaluation: strategies
 Rows are taken a window at a time for a batch of queries, so that each step is one array operation.
 """
 
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -17,11 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varve.llm.runtime import offsets_of
-from varve.llm.tiles import Shortlist, Tiling, search_tiles
-from varve.scratch import stage
+from varve.llm.sweep import Method, Shortlist, Sweep, search_index
+from varve.scratch import intermediates, stage
 
-BATCH_QUERIES = 128
 WINDOW_ROWS = 1_024
+SCORE_LIMIT = 2**62
 
 
 def dense_to_terms(vector: str, scale: int) -> Column:
@@ -37,7 +35,7 @@ def top_inner_products(
     k: int = 20,
     id_column: str = "vec_id",
     terms: str = "terms",
-    tiling: Tiling = Tiling(),
+    sweep: Sweep = Sweep(),
 ) -> DataFrame:
     """Each query's ``k`` best rows: ``query_id``, ``rank`` from 1, the id and the inner product ``score``.
 
@@ -47,8 +45,11 @@ def top_inner_products(
     Without queries or rows the result is empty. Scores that might exceed 62 bits raise ``OverflowError``.
     Other columns are ignored whatever their names.
     """
-    index, asked = (stage(_usable(side, id_column, terms)) for side in (rows, queries))
-    hits = search_tiles(index, asked, partial(search_shard, k=k), "bigint", k, tiling)
+    query_bytes = 16 * F.size("terms").cast("bigint") + F.octet_length(F.col("terms").cast("string"))
+    method = Method(search_shard, SCORE_LIMIT, query_bytes)
+    index, asked = (_usable(side, id_column, terms) for side in (rows, queries))
+    with intermediates() as lifetime:
+        hits = lifetime.keep(search_index(stage(index), asked, method, k, sweep))
     return hits.withColumn("cost", -F.col("cost")).toDF("query_id", "rank", id_column, "score")
 
 
@@ -98,9 +99,11 @@ class QueryBatch:
 
         highest, lowest = postings.highest[terms], postings.lowest[terms]
         span = (np.abs(weights.astype(float)) * (highest.astype(float) - lowest + 1)).sum(axis=1).max()
-        if span >= 2**62:
+        if span >= SCORE_LIMIT:
             raise OverflowError("the weights are too large for exact 64-bit scores")
         self.dtype = np.int32 if span < 2**30 else np.int64
+        # Floats multiply far faster, and are exact for as long as every partial sum fits their mantissa.
+        self.product_dtype = np.float32 if span < 2**24 else np.float64 if span < 2**52 else np.int64
 
         bounds = np.maximum(weights * highest, weights * lowest)
         order = np.arange(len(bounds))[:, None], np.argsort(-bounds, axis=1, kind="stable")
@@ -113,13 +116,18 @@ class QueryBatch:
         """How many leading terms each query has before the rest alone cannot exceed its threshold."""
         return np.minimum((self.remaining > thresholds[:, None]).sum(axis=1), self.lengths)
 
+    def traverse(self, essential: np.ndarray, window: np.ndarray) -> np.ndarray:
+        """What each query's essential lists alone add to the rows of a decoded window."""
+        queries, places = np.nonzero(np.arange(self.lists.shape[1]) < essential[:, None])
+        traversed, columns = np.unique(self.lists[queries, places], return_inverse=True)
+        weights = np.zeros((len(essential), len(traversed)), self.product_dtype)
+        weights[queries, columns] = self.weights[queries, places]
+        return (weights @ window[traversed].astype(self.product_dtype)).astype(self.dtype)
+
     def score_above(self, thresholds: np.ndarray, window: np.ndarray) -> tuple[np.ndarray, ...]:
         """The queries, rows and scores of all pairs in a decoded window that exceed the query's threshold."""
         essential = self.essential_counts(thresholds)
-        partial_scores = np.zeros((len(thresholds), window.shape[1]), self.dtype)
-        for place in range(essential.max()):
-            asking = slice(None) if place < essential.min() else np.flatnonzero(place < essential)
-            partial_scores[asking] += window[self.lists[asking, place]] * self.weights[asking, place, None]
+        partial_scores = self.traverse(essential, window)
 
         # A cursor is the position in the flattened matrices of the term that a pair probes next.
         width = self.lists.shape[1]
@@ -136,24 +144,16 @@ class QueryBatch:
         return cursors // width, rows, scores
 
 
-def search_shard(shard: pa.Table, block: pa.Table, k: int) -> pa.Table:
-    """Find the best rows of one shard for a block of queries; the cost of a hit is its negated score."""
+def search_shard(shard: pa.Table, lists: list[Shortlist]) -> None:
+    """Offer each list the competitive rows of one shard; the cost of a row is its negated score."""
     postings, ids = Postings(shard), shard["id"].to_numpy()
-    hits = []
-    for queries in block.to_batches(BATCH_QUERIES):
-        batch, query_ids = QueryBatch(queries, postings), queries["id"].to_numpy()
-        best = Shortlist(len(query_ids), k, 2**62)
-        # Thresholds rise fastest at first, so the windows start small. A later row has a greater id and
-        # must exceed the threshold to be listed.
-        start, length = 0, 2 * k
-        while start < len(ids):
-            window = postings.decode(batch.terms, start, min(start + length, len(ids)), batch.dtype)
-            asked, rows, scores = batch.score_above(-best.limits, window)
-            other = ids[rows + start] != query_ids[asked]
-            best.offer(asked[other], rows[other] + start, -scores[other])
-            start, length = start + length, min(2 * length, WINDOW_ROWS)
-        hits.append(best.hits(query_ids, ids))
-    return pa.concat_tables(hits)
+    for best in lists:
+        batch = QueryBatch(best.queries, postings)
+        for window in best.windows(len(ids), WINDOW_ROWS):
+            impacts = postings.decode(batch.terms, window.start, window.stop, batch.dtype)
+            # Scores are whole, so where a tie could still win, one less is the score to exceed.
+            asked, rows, scores = batch.score_above(-best.limits - best.takes_ties(ids[window.start]), impacts)
+            best.offer(asked, ids[window][rows], -scores)
 
 
 def _usable(rows: DataFrame, id_column: str, terms: str) -> DataFrame:

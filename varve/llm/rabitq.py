@@ -4,6 +4,9 @@ A vector is centred, rotated at random and reduced to the signs of its component
 scalars give an unbiased estimate of its distance to any query, and a bound on the estimate's error. Only
 vectors whose lower bound could still beat the k-th nearest are compared exactly. See Gao and Long,
 "RaBitQ" (SIGMOD 2024).
+
+Each vector is stored beside its code and reranked in the task that reads it, so that neither the vectors nor
+the many candidates of a query have to be shuffled.
 """
 
 from collections.abc import Iterator
@@ -19,13 +22,12 @@ from pyspark.sql import functions as F
 
 from varve.llm.runtime import prepare_workers
 from varve.llm.storage import load_arrays, save_arrays
-from varve.llm.tiles import Shortlist, Tiling, search_tiles
-from varve.scratch import stage
+from varve.llm.sweep import Method, Shortlist, Sweep, search_index
+from varve.scratch import intermediates, stage
 
 CODE_SCHEMA = "id bigint, vector array<double>, code binary, radius double, alignment double"
 
-# Estimates are made for this many queries and codes at a time, and exact distances for this many values.
-BATCH_QUERIES = 128
+# Estimates are made for this many codes at a time, and exact distances for this many values.
 WINDOW_ROWS = 2_048
 EXACT_VALUES = 1 << 20
 
@@ -88,14 +90,15 @@ def build_index(
     non-finite component. Of rows with one id, the least vector counts. Shorter vectors end in zeros.
     """
     prepare_workers(vectors.sparkSession)
-    usable = stage(_usable(vectors, id_column, vector))
-    sums = usable.select(F.posexplode("vector")).groupBy("pos").agg(F.sum("col"), F.count("*")).collect()
-    totals = np.array(sorted(sums) or [(0, 0.0, 1)])
-    centre = totals[:, 1] / totals[0, 2]
-    bits = -(-max(len(centre), min_bits) // 8) * 8
-    rotation = np.linalg.qr(np.random.default_rng(seed).standard_normal((bits, len(centre)))).Q.T
-    quantizer = Quantizer(centre, rotation)
-    return BitIndex(quantizer, stage(usable.mapInArrow(quantizer.encode, CODE_SCHEMA)))
+    with intermediates() as lifetime:
+        usable = stage(_usable(vectors, id_column, vector))
+        sums = usable.select(F.posexplode("vector")).groupBy("pos").agg(F.sum("col"), F.count("*")).collect()
+        totals = np.array(sorted(sums) or [(0, 0.0, 1)])
+        centre = totals[:, 1] / totals[0, 2]
+        bits = -(-max(len(centre), min_bits) // 8) * 8
+        rotation = np.linalg.qr(np.random.default_rng(seed).standard_normal((bits, len(centre)))).Q.T
+        quantizer = Quantizer(centre, rotation)
+        return BitIndex(quantizer, lifetime.keep(stage(usable.mapInArrow(quantizer.encode, CODE_SCHEMA))))
 
 
 def nearest_neighbours(
@@ -105,7 +108,7 @@ def nearest_neighbours(
     id_column: str = "vec_id",
     vector: str = "embedding",
     confidence: float = 2.5,
-    tiling: Tiling = Tiling(),
+    sweep: Sweep = Sweep(),
 ) -> DataFrame:
     """Each query's ``k`` nearest vectors found: ``query_id``, ``rank`` from 1, the id and ``score``.
 
@@ -114,33 +117,27 @@ def nearest_neighbours(
     ``confidence`` is the width of the error bound in standard deviations: at 2.5 a true neighbour is
     missed with a probability below one percent. Other columns are ignored whatever their names.
     """
-    search = partial(search_shard, quantizer=index.quantizer, k=k, confidence=confidence)
-    hits = search_tiles(index.codes, stage(_usable(queries, id_column, vector)), search, "double", k, tiling)
+    scan = partial(search_shard, quantizer=index.quantizer, confidence=confidence)
+    method = Method(scan, worst=np.inf, query_bytes=8 * F.size("vector").cast("bigint"))
+    hits = search_index(index.codes, _usable(queries, id_column, vector), method, k, sweep)
     return hits.toDF("query_id", "rank", id_column, "score")
 
 
-def search_shard(shard: pa.Table, block: pa.Table, quantizer: Quantizer, k: int, confidence: float) -> pa.Table:
-    """Scan one shard's codes for a block of queries, and rerank the rows that the bounds cannot rule out."""
-    width = max(len(quantizer.centre), pc.max(pc.list_value_length(block["vector"])).as_py())
+def search_shard(shard: pa.Table, lists: list[Shortlist], quantizer: Quantizer, confidence: float) -> None:
+    """Scan one shard's codes for the queries of each list, and rerank the rows that the bounds cannot rule out."""
+    longest = [pc.max(pc.list_value_length(nearest.queries["vector"])).as_py() for nearest in lists]
+    width = max([len(quantizer.centre), *longest])
     vectors = _matrix(shard["vector"], width)
     ids, radii, alignments = (shard[name].to_numpy() for name in ("id", "radius", "alignment"))
     codes = np.frombuffer(b"".join(shard["code"].to_pylist()), np.uint8).reshape(len(ids), -1)
 
-    hits = []
-    for batch in block.to_batches(BATCH_QUERIES):
-        query_ids, points = batch["id"].to_numpy(), _matrix(batch["vector"], width)
+    for nearest in lists:
+        points = _matrix(nearest.queries["vector"], width)
         estimator = DistanceEstimator(quantizer, points, confidence)
-        nearest = Shortlist(len(points), k, np.inf)
-        # Until k rows are listed nothing can be ruled out, so the windows start small.
-        start, length = 0, k
-        while start < len(ids):
-            window = slice(start, start + length)
+        for window in nearest.windows(len(ids), WINDOW_ROWS):
             squares, errors = estimator.estimate(codes[window], radii[window], alignments[window])
-            rows, asked = np.nonzero((squares - errors <= nearest.limits**2) & (ids[window, None] != query_ids))
-            nearest.offer(asked, rows + start, _distances(vectors[window], rows, points, asked))
-            start, length = start + length, min(2 * length, WINDOW_ROWS)
-        hits.append(nearest.hits(query_ids, ids))
-    return pa.concat_tables(hits)
+            rows, asked = np.nonzero(squares - errors <= nearest.limits**2)
+            nearest.offer(asked, ids[window][rows], _distances(vectors[window], rows, points, asked))
 
 
 class DistanceEstimator:

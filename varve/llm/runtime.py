@@ -1,13 +1,14 @@
 """Running array code over a column of texts inside Spark tasks, in portions of bounded size."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from itertools import pairwise
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varve.session import ship_package
@@ -72,6 +73,23 @@ def portions(texts: pa.Array, size: int = PORTION_BYTES) -> Iterator[pa.StringAr
             yield pa.concat_arrays([texts[start:stop]]).cast(pa.string())
 
 
+def measured_blocks(
+    rows: DataFrame, identity: Sequence[Column], weight: Column, size: int, depth: int = 0
+) -> Iterator[pa.Table]:
+    """Collect stored rows a block at a time. Each is measured first, and split until it fits or is one row.
+
+    ``identity`` tells any two rows apart and ``weight`` gives a row's bytes. No rows give one empty block.
+    """
+    count, total = rows.agg(F.count("*"), F.zeroifnull(F.sum(weight))).first()
+    if count > 1 and total > size:
+        parts = min(count, ceil(1.25 * total / size))
+        part = F.pmod(F.xxhash64(F.lit(depth), *identity), F.lit(parts))
+        for number in range(parts):
+            yield from measured_blocks(rows.where(part == number), identity, weight, size, depth + 1)
+    elif count or not depth:
+        yield rows.toArrow()
+
+
 def offsets_of(lengths) -> np.ndarray:
     """Where each of consecutive runs of the given lengths starts, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
