@@ -7,6 +7,7 @@ from tests.support import frame, in_order, physical_plan, rows
 from varve.operators.joins import BROADCAST_BYTES, fits_broadcast, join_dimension, join_pairs
 from varve.operators.ranking import mark_leaders, top_k
 from varve.operators.rollups import collect_pages, grouping_levels, member_lists
+from varve.operators.scd import History, join_version_at
 from varve.operators.sets import dedupe, dedupe_counting
 from varve.operators.skew import gather_by, hot_keys, row_spread
 from varve.session import session_settings
@@ -45,6 +46,20 @@ def test_sliced_join_spreads_the_hot_keys(facts, dimension, as_if_large):
     assert largest_task_share(join_dimension(facts, dimension, ["key"], "left")) < 0.3
 
 
+def test_a_point_in_time_join_spreads_a_busy_entity_and_finds_each_version(spark, facts, as_if_large):
+    grades = History(keys=("key",), tracked=("grade",), period="year")
+    spans = [(0, "a", 1, 3), (0, "b", 4, 4), (0, "a", 7, 8)]
+    versions = frame(spark, "key bigint, grade string, start_date int, end_date int", spans)
+    joined = join_version_at(facts, versions, grades, at=F.col("id") % 11)
+
+    def grade(key, year):
+        return next((grade for owner, grade, start, end in spans if owner == key and start <= year <= end), None)
+
+    assert joined.columns == [*facts.columns, "grade"]
+    assert rows(joined, "id", "grade") == [(id, grade(key, id % 11)) for id, key in rows(facts, "id", "key")]
+    assert largest_task_share(joined) < 0.3
+
+
 def test_a_rows_salt_is_the_same_when_its_task_sees_the_rows_in_another_order(facts):
     rerun = facts.sortWithinPartitions(F.desc("id"))
     assert rows(rerun, "id", row_spread(rerun)) == rows(facts, "id", row_spread(facts))

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from varve.operators.joins import CURRENT, PREVIOUS, align
+from varve.operators.joins import CURRENT, PREVIOUS, align, join_dimension
 
 # An entity's state, by whether it was active in the previous period and whether it is in this one.
 CAREER_STATES = {
@@ -80,13 +80,17 @@ def scd2_step(versions: DataFrame | None, snapshots: DataFrame, history: History
     return versions.where(~is_open).unionByName(merged)
 
 
-def join_version_at(facts: DataFrame, versions: DataFrame, history: History, at: Column) -> DataFrame:
-    """Add the tracked columns that were valid in each fact's period ``at``; null where none were."""
-    renamed = {name: f"_version_{name}" for name in (*history.keys, history.start, history.end)}
-    matches = [F.col(key) == F.col(renamed[key]) for key in history.keys]
-    matches.append(at.between(F.col(renamed[history.start]), F.col(renamed[history.end])))
-    lookup = versions.select(*history.columns).withColumnsRenamed(renamed)
-    return facts.join(lookup, matches, "left").drop(*renamed.values())
+def join_version_at(
+    facts: DataFrame, versions: DataFrame, history: History, at: Column, skewed_like: DataFrame | None = None
+) -> DataFrame:
+    """Add the tracked columns that were valid in each fact's period ``at``; null where none were.
+
+    The join is a ``join_dimension``, so the facts of a busy entity are shared among tasks.
+    """
+    bounds = {name: f"_version_{name}" for name in (history.start, history.end)}
+    lookup = versions.select(*history.columns).withColumnsRenamed(bounds)
+    is_valid = at.between(F.col(bounds[history.start]), F.col(bounds[history.end]))
+    return join_dimension(facts, lookup, history.keys, "left", is_valid, skewed_like).drop(*bounds.values())
 
 
 def state_changes(

@@ -197,8 +197,8 @@ def points_by_prior_class(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("player_name", "season")
         .agg(F.count("*").alias("games"), F.sum("pts").alias("pts"))
     )
-    classes = scd2_backfill(_snapshots(spark, data_dir), PLAYER_CLASSES)
-    rated = join_version_at(yearly, classes, PLAYER_CLASSES, at=F.col("season") - 1)
+    classes = materialize(scd2_backfill(_snapshots(spark, data_dir), PLAYER_CLASSES))
+    rated = join_version_at(yearly, classes, PLAYER_CLASSES, at=F.col("season") - 1, skewed_like=scored)
     return (
         rated.fillna({"scoring_class": "unrated"})
         .groupBy("season", "scoring_class")
