@@ -137,6 +137,14 @@ def test_a_bucketed_write_computes_its_rows_once_and_shares_out_a_hot_bucket(spa
     assert stored.where("key = 0").select(F.input_file_name()).distinct().count() > 1 and len(data_files(stored)) < 24
 
 
+def test_writers_are_gathered_even_in_a_session_without_adaptive_execution(spark, database):
+    layout = Layout(("day",))
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        source = spark.range(0, 100, numPartitions=10).selectExpr("id", "id % 2 AS day")
+        replace_table(layout.arrange(source), f"{database}.facts", layout)
+    assert len(data_files(spark.table(f"{database}.facts"))) == 2
+
+
 def test_ids_that_were_inferred_as_different_types_are_compared_as_text(spark, database, tmp_path):
     files = {
         "matches": "match_id,is_team_game,completion_date\n1,true,2016-01-01\n2,false,2016-01-02\n",

@@ -56,8 +56,9 @@ class Layout:
         Spark sizes the writers by the statistics of this very shuffle, so ``df`` is computed only once.
         """
         bucket = F.pmod(F.hash(*self.bucket_by), F.lit(self.buckets)) if self.buckets else F.lit(0)
-        gathered = df.withColumn("_bucket", bucket).hint("rebalance", *self.partition_by, "_bucket")
-        return under_settings(gathered.drop("_bucket"), SIZED_WRITERS)
+        # The settings come first: without adaptive execution, as in a stream's batch, Spark ignores the hint.
+        bucketed = under_settings(df.withColumn("_bucket", bucket), SIZED_WRITERS)
+        return bucketed.hint("rebalance", *self.partition_by, "_bucket").drop("_bucket")
 
     def clauses(self) -> str:
         """This layout as the clauses of a CREATE TABLE statement."""
