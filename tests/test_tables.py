@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import AnalysisException
 
-from tests.support import data_files, day, frame, hit, raw, rows
+from tests.support import data_files, day, frame, hit, raw, rows, shuffled_rows
 from varve.jobs.dimensions import load_career_spans
 from varve.jobs.hits import restate_day, stage_user_devices, store_hits_by_day
 from varve.operators.quality import ConstraintError, key_violations
@@ -24,7 +24,7 @@ from varve.sources.tables import (
     replace_table,
     replacing,
 )
-from varve.sources.upsert import replace_keyed_table, upsert_table
+from varve.sources.upsert import SHARD_BYTES, replace_keyed_table, upsert_table
 
 STOCK = "shop string, item int, added int, price int"
 
@@ -156,6 +156,35 @@ def test_updating_one_key_reads_and_writes_one_shard(spark, database):
         append_table(stock, table)
 
 
+def test_an_overgrown_table_gets_more_shards_once_and_keeps_its_rows(spark, database):
+    table, stock = f"{database}.stock", spark.range(2_000).selectExpr("id AS item", "sha2(string(id), 256) AS label")
+    replace_keyed_table(stock, table, ["item"], shards=2)
+    size, changes, files = sum(file.stat().st_size for file in data_files(spark.table(table))), {}, []
+    with session_settings(spark, {SHARD_BYTES: str(size // 12 + 1)}):
+        for item in (7, 2_000):
+            changes[item] = "new"
+            upsert_table(frame(spark, "item bigint, label string", [(item, "new")]), table, ["item"], ["label"])
+            files.append(set(data_files(spark.table(table))))
+    assert (len(files[0]), len(files[0] & files[1]), list_editions(spark, table).count()) == (12, 11, 2)
+    assert rows(spark.table(table)) == sorted((dict(rows(stock)) | changes).items())
+
+
+def test_an_upsert_joins_only_rows_that_may_change_and_fills_an_empty_shard(spark, database, monkeypatch):
+    table, stock = f"{database}.stock", spark.range(5_000).selectExpr("id AS item", "0 AS price")
+    replace_keyed_table(stock.limit(0), table, ["item"], shards=1)
+    upsert_table(stock, table, ["item"], ["price"])
+    shuffles, write = [], upsert.overwrite_rows
+
+    def watched_write(df, name):
+        shuffles.extend(shuffled_rows(df))
+        write(df, name)
+
+    monkeypatch.setattr(upsert, "overwrite_rows", watched_write)
+    upsert_table(frame(spark, "item bigint, price int", [(7, 1)]), table, ["item"], ["price"])
+    assert 5_000 <= sum(shuffles) < 5_100
+    assert rows(spark.table(table)) == [(item, int(item == 7)) for item in range(5_000)]
+
+
 def test_loading_an_earlier_season_again_changes_no_career(spark, database):
     lines = [{"player_name": "a", "season": season, "pts": pts} for season, pts in [(2021, 5), (2022, 9)]]
     for season in (2021, 2022, 2021):

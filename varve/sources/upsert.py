@@ -3,18 +3,22 @@
 A keyed table is partitioned into shards by a hash of its key, so an upsert rewrites only the shards that it touches.
 Each shard has two sides, and the table's view shows one of them. An upsert writes to the other sides and then
 repoints the view, so it takes effect at once or not at all, and never writes to files that a new reader would open.
+Shards multiply as the table grows, so that the cost of changing one key stays bounded.
 """
 
 import re
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from varve.operators.bloom import may_match
 from varve.operators.joins import CURRENT, PREVIOUS, align, join_dimension
 from varve.operators.quality import require_key
 from varve.scratch import intermediates, materialize
 from varve.session import shuffle_width
+from varve.sources.layout import file_stats
 from varve.sources.tables import (
     Layout,
     append_table,
@@ -31,7 +35,11 @@ from varve.sources.tables import (
 
 SHARD, SIDE = "key_shard", "shard_side"
 BY_SHARD = Layout((SHARD, SIDE))
-MIN_SHARDS = 16
+MIN_SHARDS, MAX_SHARDS = 16, 100_000
+
+# Session setting: the size that a shard's files are meant to have. At twice that, the table gets more shards.
+SHARD_BYTES = "spark.varve.shardBytes"
+DEFAULT_SHARD_BYTES = 512 * 1024 * 1024
 
 # The table property that names the columns by which a table is sharded.
 SHARDED_BY = "varve.sharded_by"
@@ -61,7 +69,7 @@ def upsert(
 def replace_keyed_table(df: DataFrame, name: str, keys: Sequence[str], shards: int | None = None) -> None:
     """Store rows for later upserts by ``keys``, by default in as many shards as a shuffle has tasks.
 
-    A shard is the least that an upsert rewrites. To give a grown table more of them, store it again.
+    A shard is the least that an upsert rewrites. If they are too large, the next upsert makes more of them.
     """
     spark = df.sparkSession
     sides = "0" * (shards or max(MIN_SHARDS, shuffle_width(spark)))
@@ -78,7 +86,8 @@ def upsert_table(
 
     Only the touched shards are read and written, and after a failure a rerun is enough. A table that is missing
     or has no partitions becomes a keyed table on the way. One that is partitioned by some of its keys stays so,
-    and has the touched partitions replaced.
+    and has the touched partitions replaced. An upsert that finds the shards at twice ``SHARD_BYTES`` writes a new
+    edition with enough of them instead; the table must double before that happens again.
     """
     spark = updates.sparkSession
     stored = spark.table(name) if spark.catalog.tableExists(name) else None
@@ -103,14 +112,32 @@ def _upsert_shards(
 ) -> None:
     spark = updates.sparkSession
     edition, sides = current_edition(spark, name), re.findall("'([01]+)'", view_text(spark, name))[-1]
-    if touched := set(updates.agg(F.collect_set(_shard(keys, len(sides)))).first()[0]):
-        stored = spark.table(edition).where(_is_shown(sides)).where(F.col(SHARD).isin(touched)).drop(SHARD, SIDE)
+    if not (touched := set(updates.agg(F.collect_set(_shard(keys, len(sides)))).first()[0])):
+        return
+    stored = spark.table(edition).where(_is_shown(sides)).where(F.col(SHARD).isin(touched)).drop(SHARD, SIDE)
+    may_change = may_match(updates, keys)
+
+    def merged(rows: DataFrame) -> DataFrame:
+        """Rows that certainly have no update pass by the join, its shuffle and its sort."""
+        return upsert(rows.where(may_change), updates, keys, replace, version).unionByName(rows.where(~may_change))
+
+    # Shards are about equal, so the touched ones tell whether the whole table is worth listing.
+    is_large = _shards_for(stored) > 2 * len(touched)
+    if is_large and (wanted := min(_shards_for(spark.table(name)), MAX_SHARDS)) > 2 * len(sides):
+        replace_keyed_table(merged(spark.table(name)), name, keys, wanted)
+    else:
         flipped = "".join(str(int(side) ^ (shard in touched)) for shard, side in enumerate(sides))
-        overwrite_rows(_placed(upsert(stored, updates, keys, replace, version), keys, flipped), edition)
+        overwrite_rows(_placed(merged(stored), keys, flipped), edition)
         spark.catalog.refreshTable(edition)
         publish(spark, name, edition, _view(stored.columns, flipped))
 
 
+def _shards_for(stored: DataFrame) -> int:
+    """How many shards the files behind a scan would fill. None of them is opened."""
+    size = int(stored.sparkSession.conf.get(SHARD_BYTES, str(DEFAULT_SHARD_BYTES)))
+    return ceil(file_stats(stored).first().size_bytes / size)
+
+
 def _shard(keys: Sequence[str], shards: int) -> Column:
     return F.pmod(F.xxhash64(*sorted(keys)), F.lit(shards)).cast("int")
 
