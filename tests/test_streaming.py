@@ -25,13 +25,14 @@ from varve.jobs.streams import (
     track_sessions,
 )
 from varve.operators.event_time import late_arrivals, sessionize, window_counts
+from varve.session import session_settings
 from varve.sources.raw import SCHEMAS, read_raw
 from varve.streaming.archive import archive_source, replay_messages
 from varve.streaming.clock import Finite
-from varve.streaming.connectors import Folder, KafkaTopic, Table, output_to_records, records_to_messages
+from varve.streaming.connectors import OWNER_FOLDER, Folder, KafkaTopic, Table, output_to_records, records_to_messages
 from varve.streaming.database import Database
 from varve.streaming.messages import decode_messages, valid_hits
-from varve.streaming.runner import Output, Schedule, run_outputs
+from varve.streaming.runner import ForeignCheckpoint, Output, Schedule, run_outputs
 
 
 @dataclass
@@ -42,8 +43,9 @@ class Topic:
     source: Folder
     ids: count = field(default_factory=lambda: count(1))
 
-    def send(self, *payloads):
-        messages = raw(self.spark, "web_traffic", [(next(self.ids), NOON, text) for text in payloads])
+    def send(self, *payloads, received_at=at(10**9)):
+        """Unless the test says when, the broker receives a message after its hit has happened."""
+        messages = raw(self.spark, "web_traffic", [(next(self.ids), received_at, text) for text in payloads])
         messages.coalesce(1).write.parquet(self.source.path, mode="append")
 
 
@@ -176,7 +178,8 @@ def test_one_query_feeds_two_sinks_exactly_once_across_a_crash_between_them(
 
     def act_and_die(*arguments):
         act(*arguments)
-        if "by_referrer" in str(arguments) or "ledgers/host_referrer" in str(arguments):
+        is_delivery = OWNER_FOLDER not in str(arguments)
+        if is_delivery and ("by_referrer" in str(arguments) or "ledgers/host_referrer" in str(arguments)):
             raise OSError("made-up crash")
 
     def run(**options):
@@ -196,6 +199,74 @@ def test_one_query_feeds_two_sinks_exactly_once_across_a_crash_between_them(
     assert len(list((tmp_path / "checkpoint").glob("*/state/*"))) == 1 and not leftovers()
 
 
+@pytest.mark.parametrize("by_day", [None, "event_timestamp"])
+def test_a_sink_refuses_a_new_checkpoint_or_layout_but_follows_a_moved_checkpoint(
+    spark, database, topic, tmp_path, by_day
+):
+    hits, changed = Table(f"{database}.hits", by_day), Table(f"{database}.hits", None if by_day else "event_timestamp")
+    topic.send(payload(0))
+    forward_hits(spark, topic.source, hits, f"{tmp_path}/first")
+    topic.send(payload(1))
+    (tmp_path / "first").rename(tmp_path / "moved")
+    with pytest.raises(ForeignCheckpoint):
+        forward_hits(spark, topic.source, hits, f"{tmp_path}/first")
+    with pytest.raises(ForeignCheckpoint if by_day else ValueError):
+        forward_hits(spark, topic.source, changed, f"{tmp_path}/moved")
+    forward_hits(spark, topic.source, hits, f"{tmp_path}/moved")
+    assert rows(spark.table(hits.name), "message_id") == [(1,), (2,)]
+
+
+def test_a_folder_without_a_named_owner_is_taken_only_by_a_stream_that_has_begun(spark, topic, tmp_path):
+    landing = Folder(str(tmp_path / "landing"))
+    topic.send(payload(0))
+    output = Output(topic.source.read(spark), landing)
+    Schedule(f"{tmp_path}/first/landed").writer(output.rows).start(landing.path).awaitTermination()
+    topic.send(payload(1))
+    with pytest.raises(ForeignCheckpoint):
+        run_outputs(spark, {"landed": output}, Schedule(f"{tmp_path}/second"))
+    # Left to itself, Spark's sink takes the new checkpoint's first batch for one that it has, and drops it.
+    Schedule(f"{tmp_path}/third").writer(output.rows).start(landing.path).awaitTermination()
+    assert rows(spark.read.parquet(landing.path), "message_id") == [(1,)]
+    run_outputs(spark, {"landed": output}, Schedule(f"{tmp_path}/first"))
+    assert rows(spark.read.parquet(landing.path), "message_id") == [(1,), (2,)]
+
+
+def test_sinks_are_partitioned_by_utc_day_exactly_once_across_a_crash(
+    spark, database, topic, checkpoint, tmp_path, monkeypatch
+):
+    by_host, move = Table(f"{database}.by_host", "window_start"), FileSystem.move
+    by_referrer = Folder(str(tmp_path / "by_referrer"), by_day="window_start")
+
+    def move_and_die(*arguments):
+        move(*arguments)
+        raise OSError("made-up crash")
+
+    def run():
+        with session_settings(spark, {"spark.sql.session.timeZone": "Pacific/Auckland"}):
+            count_windows(spark, topic.source, by_host, checkpoint, by_referrer)
+
+    topic.send(payload(0), payload(43_199), payload(43_200), payload(50_000))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
+        patch.setattr(FileSystem, "move", move_and_die)
+        run()
+    topic.send(payload(90_000))
+    run()
+    expected = [(NOON, day(31)), (at(42_900), day(31)), (at(43_200), day(32)), (at(49_800), day(32))]
+    for stored in (spark.table(by_host.name), spark.read.parquet(by_referrer.path)):
+        assert rows(stored, "window_start", "event_date") == expected
+    (file,) = data_files(spark.table(by_host.name).where(F.col("event_date") == day(31)))
+    assert file.parent.name == "event_date=2023-03-31"
+
+
+def test_rows_without_a_time_have_a_partition_that_other_streams_read_too(spark, database, topic, tmp_path):
+    landed, copy = Table(f"{database}.landed", "event_timestamp"), Table(f"{database}.copy")
+    topic.send(payload(0), "ping")
+    land_messages(spark, topic.source, landed, f"{tmp_path}/first")
+    run_outputs(spark, {"copy": Output(landed.read(spark), copy)}, Schedule(f"{tmp_path}/second"))
+    for table in (landed, copy):
+        assert rows(spark.table(table.name), "message_id", "event_date") == [(1, day(31)), (2, None)]
+
+
 def test_a_table_that_has_a_query_of_its_own_takes_no_batches(spark, database, topic, tmp_path):
     topic.send(payload(0))
     forward_hits(spark, topic.source, Table(f"{database}.hits"), f"{tmp_path}/first")
@@ -212,13 +283,23 @@ def test_no_message_ends_a_stream_but_its_announcement_does(spark, database, top
         return rows(spark.table(sink.name), counted)
 
     raw(spark, "web_traffic", [(None, NOON, payload(0)), (None, None, None)]).write.parquet(topic.source.path)
-    topic.send(payload(0, event_time="9999-12-31T23:59:59.999Z"))
+    topic.send(payload(0, event_time="9999-12-31T23:59:59.999Z"), received_at=NOON)
     assert run() == []
     topic.send(*map(payload, range(10)))
     source.announce_end(spark)
     assert run() == [(12,)]
 
 
+@pytest.mark.parametrize(("job", "counted"), [(count_windows, "num_hits"), (track_sessions, "num_events")])
+def test_no_clock_that_is_ahead_makes_others_late_on_a_live_topic(spark, database, topic, checkpoint, job, counted):
+    sink = Table(f"{database}.closed")
+    topic.send(payload(0, event_time="9999-12-31T23:59:59.999Z"), payload(400), received_at=NOON)
+    job(spark, topic.source, sink, checkpoint)
+    topic.send(*map(payload, range(10)), payload(900), received_at=at(900))
+    (report,) = job(spark, topic.source, sink, checkpoint).values()
+    assert rows(spark.table(sink.name), counted) == [(12,)] and report.dropped_late == 0
+
+
 def test_each_hit_is_kept_once_as_it_first_arrived(spark, database, topic, checkpoint, crash, tmp_path):
     sink, old = Table(f"{database}.hits"), payload(-90_000)
 

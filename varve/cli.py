@@ -137,7 +137,7 @@ OPTION_HELP = {
     "buckets": "the number of hash buckets of a new table",
     "checkpoint": "the durable folder for the stream's progress and state",
     "every": "keep running at this interval instead of ending once caught up",
-    "max_lead": "count a hit at its receipt if it is dated further ahead, so that no bad clock makes others late",
+    "max_lead": "count a hit at its receipt if it is dated further ahead than this, or by default than the wait",
     "allow_rounding": "store numbers as doubles even if they lose digits",
     "split_bytes": "the most bytes of the file that one task reads",
 }

@@ -38,6 +38,9 @@ class FileSystem:
         """Create an empty file that does not exist yet, and its folder."""
         self._system.create(self._path(file), False).close()
 
+    def make_folder(self, folder: str) -> None:
+        self._system.mkdirs(self._path(folder))
+
     def move(self, old: str, new: str) -> None:
         if not self._system.rename(self._path(old), self._path(new)):
             raise OSError(f"could not move {old} to {new}")

@@ -40,15 +40,21 @@ class Finite:
         return records.select(F.timestamp_seconds("seconds").alias(TIME))
 
 
-def clocked_hits(spark: SparkSession, source: Source, members: Sequence[str], max_lead: timedelta | None) -> DataFrame:
+def clocked_hits(
+    spark: SparkSession, source: Source, members: Sequence[str], wait: timedelta, max_lead: timedelta | None
+) -> DataFrame:
     """The members and times of a source's valid messages, and the tick of its end, whose own window never closes.
 
-    One hit dated in the future would make all others late. With ``max_lead``, a hit that claims to have happened
-    more than that after it was received counts at the time of its receipt.
+    One hit dated in the future would make all others late. So a hit that claims to have happened more than
+    ``max_lead`` after it was received counts at the time of its receipt, or of its batch if it has none. By default
+    the lead is the ``wait`` for stragglers, with which the watermark never passes the broker's clock. Only a
+    ``Finite`` source is by default taken at its word, as a replay must count every hit where the archive has it.
     """
     hits = valid_hits(source.read(spark), members)
+    if max_lead is None and not isinstance(source, Finite):
+        max_lead = wait
     if max_lead is not None:
-        received = utc_micros(F.col("received_at"))
+        received = F.coalesce(utc_micros(F.col("received_at")), F.unix_micros(F.current_timestamp()))
         is_ahead = F.unix_micros(TIME) > received + micros(max_lead)
         hits = hits.withColumn(TIME, F.when(is_ahead, F.timestamp_micros(received)).otherwise(F.col(TIME)))
     hits = hits.select(*members, TIME)

@@ -39,7 +39,7 @@ class FirstCopies:
 
     def start(self, output: Output, schedule: Schedule) -> StreamingQuery:
         ledger, seen = Ledger(output.rows.sparkSession, f"{schedule.checkpoint}/ledger"), f"{schedule.checkpoint}/seen"
-        self.sink.open(output)
+        self.sink.open(output, schedule)
 
         @intermediates()
         def deliver(batch: DataFrame, batch_id: int) -> None:

@@ -8,6 +8,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from datetime import timedelta
 from typing import Protocol
+from uuid import uuid4
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
+from varve.files import FileSystem
 from varve.operators.event_time import interval_text, window_end_micros
 from varve.operators.sets import union_labelled
 from varve.session import session_settings
@@ -41,6 +43,10 @@ STATE_SETTINGS = {
 }
 
 
+class ForeignCheckpoint(RuntimeError):
+    """A sink was written by a stream with another checkpoint, so this one would repeat rows there or lose them."""
+
+
 class Source(Protocol):
     """Where a stream comes from."""
 
@@ -56,8 +62,8 @@ class Destination(Protocol):
 class Sink(Destination, Protocol):
     """Where a stream goes: as the end of a query of its own, or a batch at a time through a ``Ledger``."""
 
-    def open(self, output: Output) -> None:
-        """Get ready for batches with the columns of ``output``."""
+    def open(self, output: Output, schedule: Schedule) -> None:
+        """Get ready for batches with the columns of ``output``, from the stream with that ``schedule``."""
 
     def prepare(self, output: Output, parcel: str) -> None:
         """Store a batch as a parcel. If that fails, another parcel with the same rows will follow."""
@@ -97,6 +103,17 @@ class Schedule:
             return writer.trigger(availableNow=True)
         return writer.trigger(processingTime=interval_text(self.every))
 
+    def identity(self, spark: SparkSession) -> str:
+        """A name for the stream that is kept in its checkpoint, so it moves with that folder and ends with it."""
+        files, folder = FileSystem(spark, self.checkpoint), f"{self.checkpoint}/identity"
+        if not files.names(folder):
+            files.touch(f"{folder}/{uuid4().hex}")
+        return min(files.names(folder))
+
+    def has_begun(self, spark: SparkSession) -> bool:
+        """Whether the stream has ever taken a batch."""
+        return bool(FileSystem(spark, self.checkpoint).names(f"{self.checkpoint}/offsets"))
+
 
 @dataclass
 class Report:

@@ -21,7 +21,7 @@ from varve.sources.tables import (
     read_note,
     write_note,
 )
-from varve.streaming.runner import Output, Schedule
+from varve.streaming.runner import ForeignCheckpoint, Output, Schedule
 
 # Table properties: the stream that a table belongs to, and the edition of a table of address ranges.
 OWNER = "varve.stream"
@@ -31,10 +31,6 @@ ACTIVITY_SCHEMA = "host string, num_hits bigint, unique_visitors bigint, last_ba
 BY_ARRIVAL = Layout(("arrival_date",))
 
 
-class ForeignCheckpoint(RuntimeError):
-    """A table was written by a stream with another checkpoint, whose rows this one would count again."""
-
-
 @dataclass(frozen=True)
 class HostActivityTable:
     """Upserts the changed tallies of ``track_host_activity`` into a partition per day.
