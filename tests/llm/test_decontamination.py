@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tests.llm.support import DOCS, documents, with_clashes, words
 from tests.support import frame, in_order, rows
 from varve.llm.decontamination import Search, drop_contaminated, find_contamination
-from varve.llm.queries import benchmark_leaks, benchmark_overlaps, read_table
+from varve.llm.queries import benchmark_leaks, benchmark_overlaps, decontaminated_documents, read_table
 from varve.llm.suffix_array import SuffixArray, SuffixSearch
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -133,3 +133,5 @@ def test_the_queries_equal_a_plain_search_of_the_sample(spark, sample_dir):
     ]
     leaked = {(item,) for *_, items, _ in expected for item in items}
     assert rows(benchmark_leaks(spark, sample_dir), "item") == sorted(leaked) != []
+    clean, whole = {doc for doc, _, hit, *_ in expected if not hit}, rows(read_table(spark, sample_dir, "documents"))
+    assert rows(decontaminated_documents(spark, sample_dir)) == [row for row in whole if row[0] in clean] != whole

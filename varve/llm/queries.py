@@ -12,7 +12,7 @@ from varve.llm import pii, secret_scan, toxicity
 from varve.llm.bpe import round_trip
 from varve.llm.collocations import mine_collocations
 from varve.llm.conversations import repair_conversations
-from varve.llm.decontamination import find_contamination
+from varve.llm.decontamination import drop_contaminated, find_contamination
 from varve.llm.jaccard import jaccard_components
 from varve.llm.licenses import find_licenses
 from varve.llm.maxscore import dense_to_terms, top_inner_products
@@ -156,6 +156,11 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_contamination(docs, benchmark).by_item()
 
 
+def decontaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents, with all their columns, that hold no ten-word passage of the benchmark."""
+    return drop_contaminated(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
 def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The turns of all conversations after the cheapest edits that make users and assistants take turns."""
     return repair_conversations(read_table(spark, data_dir, "conversations")).turns
@@ -175,6 +180,7 @@ QUERIES = (
     phrase_collocations,
     benchmark_overlaps,
     benchmark_leaks,
+    decontaminated_documents,
     repaired_conversations,
 )
 
