@@ -3,6 +3,7 @@ import random
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 from itertools import count
+from types import SimpleNamespace
 from uuid import uuid4
 
 import pytest
@@ -28,7 +29,7 @@ from varve.operators.event_time import late_arrivals, sessionize, window_counts
 from varve.session import session_settings
 from varve.sources.raw import SCHEMAS, read_raw
 from varve.streaming.archive import archive_source, replay_messages
-from varve.streaming.clock import Finite
+from varve.streaming.clock import Finite, clocked_hits
 from varve.streaming.connectors import OWNER_FOLDER, Folder, KafkaTopic, Table, output_to_records, records_to_messages
 from varve.streaming.database import Database
 from varve.streaming.messages import decode_messages, valid_hits
@@ -300,6 +301,15 @@ def test_no_clock_that_is_ahead_makes_others_late_on_a_live_topic(spark, databas
     assert rows(spark.table(sink.name), counted) == [(12,)] and report.dropped_late == 0
 
 
+def test_a_hit_may_lead_by_exactly_the_wait_and_one_without_a_receipt_is_held_to_the_present(spark):
+    sent = [(NOON, 15), (NOON, 15.001), (None, 7), (None, 10**11)]
+    records = [(n, received_at, payload(second, url=str(n))) for n, (received_at, second) in enumerate(sent)]
+    messages = raw(spark, "web_traffic", records)
+    hits = clocked_hits(spark, SimpleNamespace(read=lambda _: messages), ["url"], timedelta(seconds=15), None)
+    assert rows(hits.where("event_timestamp != current_timestamp()")) == [("0", at(15)), ("1", NOON), ("2", at(7))]
+    assert hits.count() == 4
+
+
 def test_each_hit_is_kept_once_as_it_first_arrived(spark, database, topic, checkpoint, crash, tmp_path):
     sink, old = Table(f"{database}.hits"), payload(-90_000)
 
