@@ -1,5 +1,6 @@
 """The few file operations that Spark's readers and writers lack, on any file system that Spark can reach."""
 
+from collections.abc import Iterable
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -17,6 +18,11 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def mounted_path(self, path: str) -> str | None:
+        """The name under which the operating system opens a path, or ``None`` if it lies in a remote store."""
+        address = self._system.makeQualified(self._path(path)).toUri()
+        return address.getPath() if address.getScheme() == "file" else None
+
     def size(self, file: str) -> int:
         return self._system.getFileStatus(self._path(file)).getLen()
 
@@ -38,6 +44,14 @@ class FileSystem:
         """Create an empty file that does not exist yet, and its folder."""
         self._system.create(self._path(file), False).close()
 
+    def concatenate(self, head: bytes, parts: Iterable[str], file: str) -> None:
+        """Stream ``head`` and then each part, through a small buffer, into a file that does not exist yet."""
+        with closing(self._system.create(self._path(file), False)) as whole:
+            whole.write(head)
+            for part in parts:
+                with closing(self._system.open(self._path(part))) as stream:
+                    self._java.org.apache.hadoop.io.IOUtils.copyBytes(stream, whole, 1024 * 1024)
+
     def make_folder(self, folder: str) -> None:
         self._system.mkdirs(self._path(folder))
 
