@@ -1,4 +1,5 @@
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,12 +13,14 @@ from tests.support import (
     run_sql,
     write_raw,
 )
+from varve.files import FileSystem
 from varve.jobs.hits import compare_hit_layouts, load_hits_from_csv
 from varve.jobs.matches import analyse_matches
 from varve.plans import matches
 from varve.plans.loads import events_layout_comparison, events_sorted_export
+from varve.session import session_settings
 from varve.sources.csv import write_csv
-from varve.sources.layout import export_sorted
+from varve.sources.layout import compare_layouts, export_sorted
 from varve.sources.raw import read_raw
 
 
@@ -53,6 +56,36 @@ def test_layout_report_gives_the_true_sizes_of_equally_split_copies(spark, datab
     assert rows(spark.table(f"{database}.hits_sorted")) == rows(spark.table(f"{database}.hits_unsorted"))
 
 
+def test_layouts_sort_a_large_partition_in_bounded_files_that_hold_the_same_rows(spark, database):
+    numbers = spark.range(1_100_000, numPartitions=1).select("id", F.negate("id").alias("falling"))
+    halves = numbers.withColumn("half", F.when(F.col("id") % 2 == 0, 0))
+    orders = {"sorted": ["falling"], "unsorted": []}
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1m", "spark.sql.files.maxPartitionNum": "2"}):
+        report = compare_layouts(halves, f"{database}.numbers", orders, partition_by=("half",))
+    assert rows(report, "num_rows", "num_files") == [(1_100_000, 4)] * 2
+
+    def ids_by_file(layout):
+        files = data_files(spark.table(f"{database}.numbers_{layout}"))
+        return sorted((pq.ParquetFile(file).read(["id"])["id"].to_pylist() for file in files), key=min)
+
+    unsorted = ids_by_file("unsorted")
+    assert list(map(len, unsorted)) == [500_000, 500_000, 50_000, 50_000]
+    assert ids_by_file("sorted") == [ids[::-1] for ids in unsorted]
+
+
+def test_layouts_need_about_one_table_of_scratch_space(spark, database, monkeypatch):
+    freed, remove = [], FileSystem.remove
+
+    def measure_and_remove(files, folder):
+        freed.extend(file.stat().st_size for file in Path(urlparse(folder).path).rglob("part-*"))
+        remove(files, folder)
+
+    monkeypatch.setattr(FileSystem, "remove", measure_and_remove)
+    wide = spark.range(20_000, numPartitions=2).withColumn("label", F.lit("x" * 200))
+    report = compare_layouts(wide, f"{database}.wide", {"unsorted": []})
+    assert 0 < sum(freed) < 2 * report.first().size_bytes
+
+
 def test_hit_layouts_hold_all_joined_rows(spark, rough_dir, as_if_large):
     counts = """
         SELECT count(*), count(DISTINCT event_time::DATE) FROM web_events LEFT JOIN devices USING (device_id)

@@ -9,7 +9,7 @@ from __future__ import annotations
 import logging
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -112,8 +112,8 @@ def materialize(df: DataFrame) -> DataFrame:
     return _owned(stored, stored._jdf.logicalPlan().rdd().getCheckpointFile().get())
 
 
-def stage(df: DataFrame, rows: int | None = None) -> DataFrame:
-    """Compute a DataFrame once, now, into a Parquet folder.
+def stage(df: DataFrame, rows: int | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Compute a DataFrame once, now, into a Parquet folder, with subfolders by ``partition_by``.
 
     Unlike a checkpoint, the copy can be read by column and has a true size. That suits wide rows, and
     loops, in which a checkpoint's size estimate would compound from pass to pass. Given a bound on the
@@ -122,5 +122,5 @@ def stage(df: DataFrame, rows: int | None = None) -> DataFrame:
     if rows is not None:
         df = df.coalesce(rows // NARROW_ROWS_PER_TASK + 1)
     path = scratch_path(df.sparkSession, "stage")
-    _owned(df, path).write.parquet(path)
+    _owned(df, path).write.parquet(path, partitionBy=list(partition_by) or None)
     return _owned(df.sparkSession.read.schema(df.schema).parquet(path), path)

@@ -8,13 +8,26 @@ from pyspark.sql import functions as F
 
 from varve.operators.sets import union_labelled
 from varve.operators.skew import row_spread
-from varve.scratch import intermediates, materialize
-from varve.session import run_together, shuffle_width
+from varve.scratch import intermediates, stage
+from varve.session import run_together, shuffle_width, under_settings
 from varve.sources.tables import Layout, replace_table
 
 # Spark numbers its files with five digits; beyond that, name order would no longer be task order.
 MAX_ORDERED_FILES = 100_000
 
+# At 400 bytes a row, a file of this many is sorted in 200 MB of memory.
+ROWS_PER_FILE = 500_000
+
+# With several files open at once, a task deals its rows into partition folders without sorting them first.
+OPEN_WRITERS = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+
+# Opening a file counts as a full task's work, so that a scan neither splits files nor combines them.
+TASK_PER_FILE = {
+    "spark.sql.files.maxPartitionBytes": "64g",
+    "spark.sql.files.openCostInBytes": "64g",
+    "spark.sql.files.maxPartitionNum": str(2**31 - 1),
+}
+
 
 def cluster_sort(df: DataFrame, partitions: int, by: Sequence[str], sort_by: Sequence[str]) -> DataFrame:
     """Cut the rows into consecutive ranges of ``by`` and sort each partition by ``sort_by``.
@@ -59,15 +72,18 @@ def compare_layouts(
     orders: Mapping[str, Sequence[str]],
     checks: Sequence[Column] = (),
     partition_by: tuple[str, ...] = (),
+    rows_per_file: int = ROWS_PER_FILE,
 ) -> DataFrame:
     """Store the same rows once per sort order, as ``<table_prefix>_<layout>``, and measure each copy.
 
-    The rows are computed once and only sorted within their partitions, so all copies have the same
-    split into files. The report has ``layout``, ``num_rows``, the ``checks`` aggregates, which show that
-    the copies agree, ``num_files`` and ``size_bytes``.
+    The rows are computed once, into as many files of at most ``rows_per_file`` as they need. Each copy
+    rewrites those one by one, so all have the same split into files and no sort grows with the table.
+    The report has ``layout``, ``num_rows``, the ``checks`` aggregates, which show that the copies agree,
+    ``num_files`` and ``size_bytes``.
     """
     spark = df.sparkSession
-    rows = materialize(df)
+    settings = OPEN_WRITERS | TASK_PER_FILE | {"spark.sql.files.maxRecordsPerFile": str(rows_per_file)}
+    rows = stage(under_settings(df, settings), partition_by=partition_by)
 
     def store_and_measure(layout: str, order: Sequence[str]) -> DataFrame:
         name = f"{table_prefix}_{layout}"
