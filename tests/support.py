@@ -2,9 +2,11 @@
 
 import json
 import math
+from collections.abc import Callable
 from datetime import date, datetime, timedelta
 from pathlib import Path
 from urllib.parse import urlparse
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -128,6 +130,19 @@ def executed_nodes(df: DataFrame, name: str) -> list:
     return found
 
 
+def stages_of(spark, action: Callable[[], object]) -> list:
+    """Run an action, and return the counters of each stage of its jobs."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    spark.sparkContext.addJobTag(tag := uuid4().hex)
+    try:
+        action()
+    finally:
+        spark.sparkContext.removeJobTag(tag)
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, context.statusTracker().getJobIdsForTag(tag))
+    return [context.statusStore().lastStageAttempt(stage) for stage in {id for job in jobs for id in job.stageIds}]
+
+
 def data_files(df) -> list[Path]:
     return sorted(Path(urlparse(name).path) for name in df.inputFiles())
 

@@ -9,7 +9,7 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, rows
+from tests.support import frame, rows, stages_of
 from varve.jobs.deliveries import load_csv_dump, load_deliveries, load_inferred_csv
 from varve.jobs.hits import read_typed_hits
 from varve.operators.typed import infer_types, profile_text_columns
@@ -193,3 +193,44 @@ def test_a_wrong_header_or_an_endless_record_stops_a_scan_but_an_empty_file_does
     monkeypatch.setattr("varve.sources.csv_records.MAX_RECORD_BYTES", 100)
     with pytest.raises(ValueError, match="record 1 .* unclosed"):
         scan_records(spark, str(tmp_path), "a string")
+
+
+def test_a_dump_reads_its_stored_records_once_and_sorts_none(spark, database, tmp_path):
+    # Made-up damage in every fiftieth record, and line breaks that some cuts fall on.
+    records = [f'{n if n % 50 else "n/a"},' + ('"two\nlines"' if n % 10 == 1 else "x") for n in range(1, 5_001)]
+    (dump := tmp_path / "dump.csv").write_text(content := "\n".join(["n,text", *records]))
+    stages = stages_of(spark, lambda: load_csv_dump(spark, str(dump), "n int, text string", f"{database}.dump", 2_000))
+    assert sum(stage.inputRecords() for stage in stages) < 2 * len(content.splitlines()) + 1.1 * len(records)
+    assert not any(stage.peakExecutionMemory() for stage in stages if stage.inputRecords() >= len(records))
+    assert rows(spark.table(f"{database}.dump"), "record_no", "n") == [(n, n) for n in range(1, 5_001) if n % 50]
+    assert rows(spark.table(f"{database}.dump_quarantine"), "record_no") == [(n,) for n in range(50, 5_001, 50)]
+
+
+@pytest.mark.parametrize(
+    ("records", "sound", "damaged"),
+    [
+        ([], [], []),
+        (["x,y", "1"], [], [(1, "bad_value", "x,y"), (2, "bad_shape", "1")]),
+        (["1,a", "1,a", "", ","], [(1, 1, "a"), (2, 1, "a"), (4, None, None)], [(3, "bad_shape", "")]),
+    ],
+)
+def test_a_dump_may_be_bare_all_damaged_or_hold_repeats_and_nulls(spark, database, tmp_path, records, sound, damaged):
+    (tmp_path / "dump.csv").write_text("\n".join(["n,text", *records, ""]))
+    load_csv_dump(spark, str(tmp_path / "dump.csv"), "n int, text string", f"{database}.dump")
+    assert rows(spark.table(f"{database}.dump")) == sound
+    assert rows(spark.table(f"{database}.dump_quarantine")) == damaged
+
+
+@pytest.mark.parametrize("header", ["", "a", "a,b,c", 'a,"b"c', '"a\n\n\n\n\n",b'])
+def test_a_misshapen_header_stops_a_scan_even_if_it_is_cut(spark, tmp_path, header):
+    (tmp_path / "bad.csv").write_text(f"{header}\n1,2\n")
+    with pytest.raises(ValueError, match="header"):
+        scan_records(spark, str(tmp_path), "a int, b int", split_bytes=4)
+
+
+@pytest.mark.parametrize(("status", "damage"), [("bad_shape", "1\nx,2\n"), ("bad_value", "x,2\n1\n")])
+def test_a_shared_read_names_the_earliest_damage(spark, tmp_path, monkeypatch, status, damage):
+    monkeypatch.setattr("varve.sources.csv.MAX_HEADERS", 0)
+    (tmp_path / "bad.csv").write_text(f"a,b\n\n1,2\n{damage}")
+    with pytest.raises(ValueError, match=f"{status} in record 3 "):
+        read_csv(spark, str(tmp_path), "a int, b int")

@@ -107,8 +107,9 @@ def _split(spark: SparkSession) -> int:
 def _read_shared(records: DataFrame, file_column: str | None) -> DataFrame:
     """Hold scanned records to the rules of Spark's reader: blank lines are skipped, and damage is an error."""
     records = records.where("text IS DISTINCT FROM ''")
-    if damaged := records.where(F.col("status") != OK).select("status", "record_no", "file").first():
-        raise ValueError("{} in record {} of {}".format(*damaged))
+    damaged = records.where(F.col("status") != OK).select("status", "record_no", "file")
+    if earliest := damaged.orderBy("file", "record_no").first():
+        raise ValueError("{} in record {} of {}".format(*earliest))
     return records.select("values.*", *([F.col("file").alias(file_column)] if file_column else []))
 
 

@@ -6,6 +6,8 @@ outlines gives every range its true state and first record number. A second pass
 types them. Only the few records that straddle two ranges are shuffled. See Ge and others, "Speculative distributed
 CSV data parsing for big data analytics" (SIGMOD 2019), where this is the two-pass approach.
 
+The records are stored in a folder per status, so a search for fragments or damage does not read the sound ones.
+
 A quote opens only at the start of a field, so a stray one within a value does not upset the rest of the file.
 """
 
@@ -23,9 +25,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from varve.scratch import stage
-from varve.session import moved_to, own_session, ship_package
+from varve.session import moved_to, own_session, ship_package, under_settings
 
 OK, BAD_SHAPE, BAD_VALUE = "ok", "bad_shape", "bad_value"
+_FRAGMENT, _BAD_HEADER = "fragment", "bad_header"
+
+# A task that may keep more files open than there are statuses writes its records without sorting them first.
+_UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "6"}
 
 FILE_PATH = "_metadata.file_path"
 SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
@@ -65,16 +71,21 @@ def scan_records(
     is_whole = F.isnull("part")
     fragment = F.when(~is_whole, F.struct("start", "part", "text")).alias("fragment")
     sorted_out = pieces.select("file", "record_no", "is_crlf", fragment, F.when(is_whole, F.col("text")).alias("text"))
-    stored = moved_to(spark, stage(_typed(sorted_out, schema)))
+    stored = _stage_by_status(spark, _typed(sorted_out, schema))
     entries.destroy()
 
-    mended = stage(_typed(_mend(stored.where(F.isnotnull("fragment"))), schema))
-    records = stored.where(F.isnull("fragment")).drop("fragment").unionByName(mended)
-    if header := records.where((F.col("record_no") == 0) & (F.col("status") != OK)).select("file").first():
+    is_fragment = F.col("status") == _FRAGMENT
+    mended = _stage_by_status(spark, _typed(_mend(stored.where(is_fragment)), schema))
+    records = stored.where(~is_fragment).drop("fragment").unionByName(mended)
+    if header := records.where(F.col("status") == _BAD_HEADER).select("file").first():
         raise ValueError(f"the header of {header.file} does not name the columns {schema.names}")
     return records.where("record_no > 0").select("file", "record_no", "status", "values", "text")
 
 
+def _stage_by_status(spark: SparkSession, records: DataFrame) -> DataFrame:
+    return moved_to(spark, stage(under_settings(records, _UNSORTED_WRITE), partition_by=["status"]))
+
+
 def _lines(spark: SparkSession, path: str, split_bytes: int | None, file_options: dict) -> DataFrame:
     """Each line with its range. The cuts are fixed, so that both passes agree on them if executors come or go."""
     cuts = {
@@ -175,7 +186,10 @@ def _mend(fragments: DataFrame) -> DataFrame:
 
 
 def _typed(records: DataFrame, schema: StructType) -> DataFrame:
-    """Turn each record's ``text`` into ``status`` and ``values``. Record 0 is sound if it names the columns."""
+    """Turn each record's ``text`` into ``status`` and ``values``.
+
+    Record 0 is sound if it names the columns. A row without text is a fragment, which is judged once it is mended.
+    """
     text, names = F.col("text"), [f"field_{place}" for place in range(len(schema))]
     ends_in_cr = F.col("is_crlf") & (F.substring("text", -1, 1) == F.lit(b"\r"))
     trimmed = records.withColumn("text", F.substring("text", 1, F.length(text) - ends_in_cr.cast("int")).cast("string"))
@@ -187,9 +201,11 @@ def _typed(records: DataFrame, schema: StructType) -> DataFrame:
 
     misfits = [F.isnotnull(name) & F.col("values")[field].isNull() for name, field in zip(names, schema.names)]
     is_header = F.array(*map(F.lower, names)) == F.lit([name.lower() for name in schema.names])
+    is_misshapen = (F.size("fields") != len(schema)) | (F.array_join("fields", ",") != text)
     status = (
-        F.when((F.size("fields") != len(schema)) | (F.array_join("fields", ",") != text), BAD_SHAPE)
-        .when(F.col("record_no") == 0, F.when(is_header, OK).otherwise(BAD_VALUE))
+        F.when(text.isNull(), _FRAGMENT)
+        .when(F.col("record_no") == 0, F.when(is_header & ~is_misshapen, OK).otherwise(_BAD_HEADER))
+        .when(is_misshapen, BAD_SHAPE)
         .when(reduce(lambda either, other: either | other, misfits), BAD_VALUE)
         .otherwise(OK)
     )
