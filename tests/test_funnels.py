@@ -1,14 +1,17 @@
 import random
 import re
 from collections import defaultdict
-from itertools import product
+from itertools import combinations, product
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import at, day, frame, hit, in_order, physical_plan, raw, rows
+from tests.support import at, day, frame, hit, in_order, physical_plan, raw, rows, stages_of
 from varve.operators import funnels
 from varve.operators.funnels import later_page_counts, page_conversion
+from varve.operators.skew import MIN_HOT_ROWS
 from varve.operators.trends import fill_calendar, rolling_sums
+from varve.session import session_settings
 from varve.sources.raw import read_raw
 
 
@@ -70,6 +73,39 @@ def test_later_page_counts_equal_pairing_every_two_hits(spark, as_if_large, monk
     )
 
 
+@pytest.mark.parametrize("crawled", [0, 100])
+def test_the_hits_of_quiet_users_are_shuffled_once_and_their_pairs_never(spark, monkeypatch, crawled):
+    monkeypatch.setattr(funnels, "HITS_PER_SLOT", 50)
+    visits = [hit(user, 1, second, url=f"/{second}") for user in range(1, 601) for second in range(6)]
+    hits = raw(spark, "web_events", [*visits, *[hit(0, 1, 800 * n, url="/feed") for n in range(crawled)]])
+    found = []
+    stages = stages_of(spark, lambda: found.extend(rows(later_page_counts(hits))))
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 2 * len(visits)
+    of_crawler = [("/feed", "/feed", 4_950, 1)] if crawled else []
+    assert found == in_order([*[(f"/{a}", f"/{b}", 600, 600) for a, b in combinations(range(6), 2)], *of_crawler])
+
+
+def test_a_user_with_many_small_days_is_spread_over_tasks_and_counted_once(spark, monkeypatch):
+    gathered, timelines = [], funnels._timelines
+    monkeypatch.setattr(funnels, "_timelines", lambda hits, keys: gathered.append(hits) or timelines(hits, keys))
+    days = [*[(1, date) for date in range(1, 29)], (2, 1)]
+    hits = raw(spark, "web_events", [hit(user, date, second) for user, date in days for second in range(5)] * 2)
+    with session_settings(spark, {MIN_HOT_ROWS: "1"}):
+        assert rows(later_page_counts(hits)) == [("/", "/", 290, 2)]
+    tasks = gathered[0].select(F.spark_partition_id().alias("task"))
+    per_task = [count for _, count in rows(tasks.groupBy("task").count())]
+    assert max(per_task) < 0.3 * sum(per_task)
+
+
+def test_later_page_counts_skip_nulls_copies_and_ties_and_stay_in_the_callers_session(spark):
+    sound = [hit(1, 1, 0, url=""), hit(1, 1, 5, url="/a"), hit(1, 1, 5, url="/b")]
+    incomplete = [hit(None, 1, 1), hit(None, 1, 2), hit(1, 1, 3, url=None), {"user_id": 1, "url": "/a"}]
+    counts = later_page_counts(raw(spark, "web_events", [*sound, *sound, *incomplete]))
+    assert rows(counts) == [("", "/a", 1, 1), ("", "/b", 1, 1)]
+    assert counts.sparkSession is spark
+    assert rows(later_page_counts(raw(spark, "web_events", incomplete))) == []
+
+
 def test_funnels_work_on_any_columns(spark):
     steps = frame(spark, "who string, ts timestamp, step string", [("a", at(0), "cart"), ("a", at(1), "pay")])
     names = {"user": "who", "time": "ts", "page": "step"}

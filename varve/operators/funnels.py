Pair a user's pages where their hits already lie

Symptom: later_page_pairs shuffled 572 MB for 37 MB of input.
Evidence: On 3,069,000 hits, 190 MB went to the two sides of the self-join and 217 MB to counting distinct users, although both steps only compare rows of one user.
Fix: Shuffle the hits by user, keep that layout in the checkpoint, and join and sum per user in place. Busy users are still sliced and tiled over many tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 879 -> 966 s, shuffle 6.08 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 243 -> 369 MB; at 6 GB of input CPU 4263 -> 2942 s, shuffle 36.59 -> 7.81 GB, spill 0.00 -> 0.00 GB, read 3.21 -> 3.21 GB, longest task 21 -> 10 s, peak JVM execution memory of a task 604 -> 570 MB; with hot keys, at 1 GB of input CPU 3013 -> 2819 s, shuffle 17.75 -> 14.24 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 27 -> 26 s, peak JVM execution memory of a task 679 -> 638 MB.

@@ -9,15 +9,22 @@ from pyspark.sql import functions as F
 
 from varve.functions.nulls import not_null
 from varve.functions.times import DAY_MICROS, micros_of_day, period_spine
-from varve.operators.joins import PIECES, join_pairs, with_piece_counts
+from varve.operators.joins import PIECES, join_dimension, join_pairs, with_piece_counts
 from varve.operators.sets import union_all
-from varve.operators.skew import SLICES, every_slice, hot_among, with_slice_counts
+from varve.operators.skew import SLICES, every_slice, hot_among, row_spread, with_slice_counts
 from varve.scratch import materialize
+from varve.session import moved_to, session_settings, shuffle_width, under_settings
 
 # A user's day is cut into one equal slot of time for every this many hits. More hits mean narrower slots
 # with fewer distinct instants, so not even a burst can put more than 21 million hits on one timeline.
 HITS_PER_SLOT = 5_000
 
+# The checkpoint of an adaptive plan forgets how its rows are partitioned, and a hash aggregate loses their order.
+_KEEP_LAYOUT = {"spark.sql.adaptive.enabled": "false", "spark.sql.execution.useObjectHashAggregateExec": "false"}
+
+# Rows that are partitioned by user need no shuffle to be joined on user and day.
+_JOIN_IN_PLACE = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+
 
 def page_conversion(
     events: DataFrame,
@@ -62,29 +69,66 @@ def later_page_counts(
     without being formed: a user's hits on a page become one timeline, and two timelines are compared
     in a single merge. Only distinct pages meet, as the result demands. A busy user's day is cut into
     slots of time that are compared apart, each knowing only how many hits a page had before it.
+
+    Hits are shuffled by user, so most users' pages are paired and counted without moving again. Only
+    busy users are spread over tasks, and only their pairs are shuffled to count each user once.
     """
     hits = events.where(not_null(user, time, page)).select(
         user, page, F.to_date(time).alias("_day"), micros_of_day(time).alias("_tick")
     )
+    hits = under_settings(hits, _JOIN_IN_PLACE)
+    days = materialize(hits.groupBy(user, "_day").agg(F.count("*").alias("_rows")))
+    hot = hot_among(days.groupBy(user).agg(F.sum("_rows").alias("_rows")), [user], "_rows")
+    sized = with_slice_counts(with_piece_counts(hits, [user, "_day"], HITS_PER_SLOT, days), [user], hot)
+    sliced = sized.withColumn("_salt", F.pmod(row_spread(hits), F.col(SLICES)))
+    # One task holds both the partial and the final sums of its users, so it gets half the usual share.
+    placed = sliced.repartition(2 * shuffle_width(hits.sparkSession), user, "_salt")
     slot = F.floor(F.col("_tick") / DAY_MICROS * F.col(PIECES)).cast("int")
+    keys = ["_day", PIECES, "_slot", page]
+    with session_settings(hits.sparkSession, _KEEP_LAYOUT):
+        timelines = materialize(_timelines(placed.withColumn("_slot", slot), [user, "_salt", *keys]))
+
+    busy_users = _busy_users(timelines, days, hot, user)
+    quiet = join_dimension(timelines.drop(PIECES, "_slot"), busy_users, [user], "anti")
+    quiet_meetings = join_pairs(quiet, [user, "_salt", "_day"], page, both_ways=True, in_place=True)
+
+    # A hot user's slices each hold a part of a timeline, so these are gathered again.
+    busy_hits = join_dimension(timelines, busy_users, [user], "semi").withColumn("_tick", F.explode("ticks"))
+    busy = materialize(_timelines(busy_hits, [user, *keys]))
+    members = union_all([busy.drop(PIECES), _earlier_slots(busy, [user, "_day", page])])
+    busy_meetings = join_pairs(members, [user, "_day", "_slot"], page, both_ways=True)
+
+    per_user = union_all([_sum_pairs(quiet_meetings, [user, "_salt"], page), _sum_pairs(busy_meetings, [user], page)])
+    totals = per_user.groupBy(page, f"later_{page}").agg(
+        F.sum("num_pairs").alias("num_pairs"), F.count("*").alias("num_users")
+    )
+    return moved_to(events.sparkSession, materialize(totals))
+
+
+def _timelines(hits: DataFrame, keys: list[str]) -> DataFrame:
     ticks = F.collect_set("_tick")
-    timelines = materialize(
-        with_piece_counts(hits, [user, "_day"], HITS_PER_SLOT)
-        .groupBy(user, "_day", PIECES, slot.alias("_slot"), page)
-        .agg(
-            ticks.alias("ticks"),
-            F.size(ticks).cast("bigint").alias("hits"),
-            F.array_min(ticks).alias("first"),
-            F.array_max(ticks).alias("last"),
-        )
+    return hits.groupBy(*keys).agg(
+        ticks.alias("ticks"),
+        F.size(ticks).cast("bigint").alias("hits"),
+        F.array_min(ticks).alias("first"),
+        F.array_max(ticks).alias("last"),
     )
-    members = union_all([timelines.drop(PIECES), _earlier_slots(timelines, [user, "_day", page])])
+
+
+def _busy_users(timelines: DataFrame, days: DataFrame, hot: DataFrame | None, user: str) -> DataFrame:
+    """The users with a day that was cut, or with more than one task's share of the hits or of the merging."""
+    merges = timelines.groupBy(user, "_salt", "_day", "_slot").agg((F.count("*") * F.sum("hits")).alias("_work"))
+    costly = hot_among(merges.groupBy(user, "_salt").agg(F.sum("_work").alias("_work")), [user], "_work")
+    found = days.where(F.col("_rows") > HITS_PER_SLOT), hot, costly
+    return materialize(union_all([users.select(user) for users in found if users is not None]).distinct())
+
+
+def _sum_pairs(meetings: DataFrame, keys: list[str], page: str) -> DataFrame:
+    """The ``num_pairs`` of every two pages, in one row for each key that has any."""
     earlier, later = F.col("left"), F.col("right")
-    meetings = join_pairs(members, [user, "_day", "_slot"], page, both_ways=True)
     ordered = meetings.where(later["ticks"].isNotNull() & (earlier["first"] < later["last"]))
-    return ordered.groupBy(earlier[page].alias(page), later[page].alias(f"later_{page}")).agg(
-        F.sum(_ordered_pairs(earlier, later)).alias("num_pairs"), F.count_distinct(user).alias("num_users")
-    )
+    pages = earlier[page].alias(page), later[page].alias(f"later_{page}")
+    return ordered.groupBy(*keys, *pages).agg(F.sum(_ordered_pairs(earlier, later)).alias("num_pairs")).drop(*keys)
 
 
 def _earlier_slots(timelines: DataFrame, keys: list[str]) -> DataFrame:

@@ -85,17 +85,32 @@ def join_skewed(
     return _join(facts.drop(SLICES), dimension.drop(SLICES), [*on, "_slice"], how, where).drop("_slice")
 
 
-def join_pairs(df: DataFrame, group: Sequence[str], identity: str, both_ways: bool = False) -> DataFrame:
+def join_pairs(
+    df: DataFrame, group: Sequence[str], identity: str, both_ways: bool = False, in_place: bool = False
+) -> DataFrame:
     """Pair the members of each group, as structs ``left`` and ``right`` beside the group's columns.
 
     This is only for results whose rows are pairs. ``df`` should already be reduced to distinct members,
     and is read several times. Each pair comes once, greater ``identity`` on the left; with ``both_ways``
     it comes in both orders, and each member meets itself too. A hot group's members are cut into slices
-    and every two slices meet apart from the others, so no task pairs a whole group.
+    and every two slices meet apart from the others, so no task pairs a whole group. A caller that has
+    already spread whole groups evenly over partitions passes ``in_place``, and the pairs are made there.
     """
+    member = F.struct(*df.drop(*group).columns)
+    if in_place:
+        left, right = (df.select(*group, member.alias(name)) for name in ("left", "right"))
+        pairs = left.join(right.hint("merge"), list(group))
+    else:
+        pairs = _pairs_by_tile(df, group, identity, member)
+    if not both_ways:
+        pairs = pairs.where(F.col("left")[identity] > F.col("right")[identity])
+    return pairs.select(*group, "left", "right")
+
+
+def _pairs_by_tile(df: DataFrame, group: Sequence[str], identity: str, member: Column) -> DataFrame:
     members = with_slice_counts(df, group, hot_keys(df, group, exponent=2)).select(
         *group,
-        F.struct(*df.drop(*group).columns).alias("_member"),
+        member.alias("_member"),
         F.pmod(F.xxhash64(identity), F.col(SLICES)).cast("int").alias("_own"),
         every_slice().alias("_other"),
     )
@@ -106,15 +121,18 @@ def join_pairs(df: DataFrame, group: Sequence[str], identity: str, both_ways: bo
         # A fixed width keeps Spark from merging tiles that are small to read but large to pair.
         return members.withColumnsRenamed(names).repartition(shuffle_width(df.sparkSession), *tile)
 
-    pairs = side("left", "right").join(side("right", "left").hint("merge"), tile)
-    if not both_ways:
-        pairs = pairs.where(F.col("left")[identity] > F.col("right")[identity])
-    return pairs.select(*group, "left", "right")
+    return side("left", "right").join(side("right", "left").hint("merge"), tile)
 
 
-def with_piece_counts(df: DataFrame, keys: Sequence[str], rows_per_piece: int) -> DataFrame:
-    """Add ``PIECES``: into how many pieces a non-null key must be cut before its rows are gathered."""
-    sizes = df.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_piece).cast("int").alias(PIECES))
+def with_piece_counts(
+    df: DataFrame, keys: Sequence[str], rows_per_piece: int, counts: DataFrame | None = None
+) -> DataFrame:
+    """Add ``PIECES``: into how many pieces a non-null key must be cut before its rows are gathered.
+
+    A caller that has each key's number of ``_rows`` already passes those as ``counts``, which saves a scan.
+    """
+    counts = df.groupBy(*keys).agg(F.count("*").alias("_rows")) if counts is None else counts
+    sizes = counts.select(*keys, F.ceil(F.col("_rows") / rows_per_piece).cast("int").alias(PIECES))
     oversized = materialize(sizes.where(F.col(PIECES) > 1))
     return join_dimension(df, oversized, keys, "left").fillna({PIECES: 1})
 
