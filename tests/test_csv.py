@@ -234,3 +234,16 @@ def test_a_shared_read_names_the_earliest_damage(spark, tmp_path, monkeypatch, s
     (tmp_path / "bad.csv").write_text(f"a,b\n\n1,2\n{damage}")
     with pytest.raises(ValueError, match=f"{status} in record 3 "):
         read_csv(spark, str(tmp_path), "a int, b int")
+
+
+def test_large_deliveries_read_their_stored_records_once_and_keep_repeats_and_nulls(spark, database, tmp_path):
+    lines = ["n,text", *["1,a", "1,a", ",", '2,""'] * 500]
+    for sender, line_end in {"lf": "\n", "crlf": "\r\n"}.items():
+        (tmp_path / sender).mkdir()
+        (tmp_path / sender / "part.csv").write_bytes(line_end.join(lines).encode())
+    with session_settings(spark, {SPLIT_BYTES: "4k"}):
+        stages = stages_of(spark, lambda: load_deliveries(spark, str(tmp_path), "n int, text string", f"{database}.d"))
+    # Two passes over the files and one over the stored records.
+    assert sum(stage.inputRecords() for stage in stages) < 3.1 * 2 * len(lines)
+    counted = spark.table(f"{database}.d").groupBy("n", "text").count()
+    assert set(rows(counted)) == {(1, "a", 2_000), (2, "", 1_000), (None, None, 1_000)}
